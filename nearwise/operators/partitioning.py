@@ -1,0 +1,65 @@
+"""Spreading work over tasks, and gathering fixed-size summaries from them."""
+
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nearwise.kernels.arrays import to_numpy
+
+_SMALL_BYTES_PER_CORE = 8 << 20
+_REDUCERS = {"sum": (np.add, F.sum, 0.0), "min": (np.minimum, F.min, np.inf)}
+
+
+def _is_small(frame: DataFrame) -> bool:
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate < _SMALL_BYTES_PER_CORE * core_count(frame)
+
+
+def core_count(frame: DataFrame) -> int:
+    """How many tasks the frame's cluster runs at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of a small frame that is about to cost much work per row.
+
+    Spark sizes tasks by bytes, which leaves such a frame to a few cores. A large frame already has
+    enough partitions and is not shuffled.
+    """
+    return frame.repartition(core_count(frame)) if _is_small(frame) else frame
+
+
+def cluster_by(frame: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together for a partitioned write, splitting those with too many rows."""
+    if _is_small(frame):
+        return frame.repartition(core_count(frame), column)
+    return frame.hint("rebalance", column)
+
+
+def reduce_summaries(
+    frame: DataFrame,
+    summarize: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    shape: tuple[int, ...],
+    how: str = "sum",
+) -> np.ndarray:
+    """The element-wise ``sum`` or ``min`` of the arrays that ``summarize`` makes from the rows.
+
+    Each task folds its own arrays and Spark aggregates the rest by element, so only one array of
+    ``shape`` is collected however many tasks there are.
+    """
+    fold, aggregate, neutral = _REDUCERS[how]
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = reduce(fold, summarize(batches), np.full(shape, neutral)).ravel()
+        places = np.flatnonzero(values != neutral)
+        yield pa.record_batch({"place": places, "value": values[places]})
+
+    partials = frame.mapInArrow(elements, "place long, value double")
+    reduced = partials.groupBy("place").agg(aggregate("value").alias("value")).toArrow()
+    result = np.full(shape, neutral)
+    result.flat[to_numpy(reduced["place"])] = to_numpy(reduced["value"])
+    return result

@@ -41,6 +41,12 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def rows_to_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
+    """A matrix of bytes as a column with one binary value per row."""
+    content = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, content])
+
+
 def slices(start: int, stop: int, step: int) -> Iterator[slice]:
     """Consecutive slices of at most ``step`` (and at least one) positions."""
     step = max(step, 1)

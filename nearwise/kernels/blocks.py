@@ -13,6 +13,7 @@ from nearwise.kernels.arrays import (
     contiguous,
     grouped,
     places_in_runs,
+    rows_to_bytes,
     to_lists,
     to_matrix,
     to_numpy,
@@ -31,7 +32,7 @@ ROW = "_row"
 
 # How many hits, and how many pairs of query and cell, one portion of queries may have in memory.
 PORTION_HITS = 1 << 20
-PORTION_ROUTES = 1 << 22
+PORTION_ROUTES = 1 << 21
 
 
 def portions(batches: Iterable[pa.RecordBatch], cell_count: int = 1) -> Iterator[pa.RecordBatch]:
@@ -63,10 +64,7 @@ def arrange(candidates: pa.Table, centres: Centres, metric: Metric) -> pa.Table:
         codes = contiguous(candidates[GROUP]).dictionary_encode().indices
         zones = zones + len(centres) * to_numpy(codes).astype(np.int64)
 
-    identities = np.hstack([zones[:, None].view(np.uint8), stored.view(np.uint8)])
-    identities = pa.FixedSizeBinaryArray.from_buffers(
-        pa.binary(identities.shape[1]), len(identities), [None, pa.py_buffer(identities)]
-    )
+    identities = rows_to_bytes(np.hstack([zones[:, None].view(np.uint8), stored.view(np.uint8)]))
     kinds = to_numpy(identities.dictionary_encode().indices)
     by_kind = np.argsort(kinds, kind="stable")
     copies = np.empty(len(kinds), np.int32)

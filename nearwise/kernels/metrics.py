@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 
-from nearwise.kernels.arrays import ArrowColumn, to_matrix
+from nearwise.kernels.arrays import ArrowColumn, ArrowRows, to_matrix
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
@@ -52,6 +52,14 @@ class Metric:
         """The vectors as points of the Euclidean space that is divided into cells."""
         return vectors.astype(np.float64, copy=False)
 
+    def candidate_points(self, rows: ArrowRows, dim: int) -> np.ndarray:
+        """The places of a batch of candidates."""
+        return self.place(self.decode(self.read(rows[self.stored], dim)))
+
+    def query_points(self, rows: ArrowRows, dim: int) -> np.ndarray:
+        """The places of a batch of queries."""
+        return self.place(to_matrix(rows["vector"], dim))
+
     def prepare(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The queries' side of the matrix product, and what each adds to all its estimates."""
         raise NotImplementedError

@@ -42,8 +42,12 @@ def spread_seeds(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
         distances = roughly_nearest(points, points[drawn])[1]
         weights = np.minimum(weights, distances) if len(chosen) else distances
         chosen = np.append(chosen, drawn)
+    return points[chosen]
 
-    centres = points[chosen]
+
+def polish(sample: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Move seeds toward the means of their sample points, which saves passes over all rows."""
+    centres, count = seeds.copy(), len(seeds)
     for _ in range(min(POLISH_ITERATIONS, POLISH_PAIRS // (len(sample) * count))):
         nearest = roughly_nearest(sample, centres)[0]
         sizes = np.bincount(nearest, minlength=count)[:, None]

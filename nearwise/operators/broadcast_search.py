@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from nearwise.kernels.blocks import EXCLUDED, Block, arrange, portions
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import Metric
-from nearwise.operators.partitioning import spread
+from nearwise.operators.tasks import spread
 
 
 class BroadcastSearch:

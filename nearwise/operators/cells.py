@@ -1,18 +1,17 @@
 """Placing vectors in the cells of their nearest centres. Nothing here shuffles a vector."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nearwise.config import MAX_CELLS, require_positive
 from nearwise.kernels.arrays import rows_to_lists, to_matrix, to_numpy
-from nearwise.kernels.blocks import portions
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2, Metric
+from nearwise.operators.tasks import with_batch_columns
 
 
 def centres_from_frame(table: DataFrame) -> Centres:
@@ -34,29 +33,18 @@ def cell_frame(spark: SparkSession, centres: Centres, **columns: np.ndarray) ->
 
 
 def with_cell_columns(
-    table: DataFrame,
-    centres: Centres,
-    columns: str,
-    compute: Callable[[np.ndarray, pa.RecordBatch], list],
+    table: DataFrame, centres: Centres, columns: str, compute: Callable[[pa.RecordBatch], list]
 ) -> DataFrame:
-    """Append the ``columns`` (DDL) that ``compute`` derives from a batch's vectors and rows."""
-    added = StructType.fromDDL(columns)
-    names = added.fieldNames()
-
-    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, len(centres)):
-            values = compute(to_matrix(batch["vector"], centres.dim), batch)
-            yield pa.record_batch([*batch.columns, *values], [*batch.schema.names, *names])
-
+    """Append columns that compare each row with the centres. Without centres no row is left."""
     placeable = table if len(centres) else table.where(F.lit(False))
-    return placeable.mapInArrow(append, StructType([*table.schema.fields, *added.fields]))
+    return with_batch_columns(placeable, columns, compute, len(centres))
 
 
 def assign_cells(table: DataFrame, centres: Centres, metric: Metric = SQUARED_L2) -> DataFrame:
     """Add each row's ``cell`` and ``centre_distance``. A tie goes to the lower cell."""
 
-    def nearest(vectors: np.ndarray, _: pa.RecordBatch) -> list:
-        slots, distances = centres.nearest(metric.place(vectors))
+    def nearest(batch: pa.RecordBatch) -> list:
+        slots, distances = centres.nearest(metric.candidate_points(batch, centres.dim))
         return [centres.cells[slots[:, 0]], distances[:, 0]]
 
     return with_cell_columns(table, centres, "cell long, centre_distance double", nearest)
@@ -68,8 +56,9 @@ def with_probe_order(
     """Add arrays ``cells`` and ``centre_distances`` of each row's ``nprobe`` nearest centres."""
     require_positive(nprobe=nprobe)
 
-    def nearest(vectors: np.ndarray, _: pa.RecordBatch) -> list:
-        slots, distances = centres.nearest(metric.place(vectors), nprobe, metric.for_centres())
+    def nearest(batch: pa.RecordBatch) -> list:
+        points = metric.query_points(batch, centres.dim)
+        slots, distances = centres.nearest(points, nprobe, metric.for_centres())
         return [rows_to_lists(centres.cells[slots]), rows_to_lists(distances)]
 
     columns = "cells array<long>, centre_distances array<double>"

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from nearwise import config
 from nearwise.config import Limits, require_positive
-from nearwise.kernels.arrays import to_matrix, to_numpy
+from nearwise.kernels.arrays import to_numpy
 from nearwise.kernels.blocks import AT, GROUP, NPROBE, SINCE, UNTIL, K, portions
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import SQUARED_L2, Metric
@@ -21,7 +21,7 @@ from nearwise.operators.broadcast_search import BroadcastSearch
 from nearwise.operators.cells import assign_cells, with_cell_columns
 from nearwise.operators.kmeans import train_centroids
 from nearwise.operators.neighbors import flatten_neighbors
-from nearwise.operators.partitioning import reduce_summaries
+from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.tiled_search import TiledSearch
 from nearwise.operators.vectors import Staged, stage
 
@@ -40,7 +40,7 @@ class IvfIndex:
         self.centres, self.metric = centres, metric
         self._staged = stage(lists)
         self.lists = self._staged.frame
-        self.row_count = self._staged.rows
+        self.row_count = self._staged.rows if len(centres) else 0
         self._searches: dict[tuple, BroadcastSearch | TiledSearch] = {}
 
     @classmethod
@@ -48,10 +48,10 @@ class IvfIndex:
         cls, candidates: DataFrame | Staged, centres: Centres, metric: Metric = SQUARED_L2
     ) -> "IvfIndex":
         """Index a vector table under the given centres."""
-        staged = stage(candidates)
-        lists = assign_cells(staged.frame, centres, metric)
-        rows = staged.rows if len(centres) else 0
-        return cls(centres, replace(staged, frame=lists, rows=rows), metric)
+        if isinstance(candidates, DataFrame):
+            return cls(centres, assign_cells(candidates, centres, metric), metric)
+        lists = assign_cells(candidates.frame, centres, metric)
+        return cls(centres, replace(candidates, frame=lists), metric)
 
     @classmethod
     def build(
@@ -162,8 +162,9 @@ class IvfIndex:
         require_positive(k=k, nprobe=nprobe)
         centres, metric, sizes = self.centres, self.metric, self.cell_sizes
 
-        def probes_to_fill(vectors: np.ndarray, _: pa.RecordBatch) -> list:
-            points, short, count = metric.place(vectors), np.arange(len(vectors)), nprobe
+        def probes_to_fill(batch: pa.RecordBatch) -> list:
+            points = metric.query_points(batch, centres.dim)
+            short, count = np.arange(len(points)), nprobe
             probes = np.full(len(points), len(centres), np.int32)
             while count < len(centres) and len(short):
                 slots, _ = centres.nearest(points[short], count, metric.for_centres())
@@ -204,8 +205,8 @@ class IvfIndex:
 
         def clearances(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in portions(batches, len(centres)):
-                vectors = metric.decode(metric.read(batch[metric.stored], centres.dim))
-                yield centres.clearances(metric.place(vectors), centres.slots(to_numpy(batch["cell"])))
+                points = metric.candidate_points(batch, centres.dim)
+                yield centres.clearances(points, centres.slots(to_numpy(batch["cell"])))
 
         members = self.lists.select(metric.stored, "cell")
         shape = (len(centres), len(centres))

@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.config import Limits
 from nearwise.functions.vectors import squared_l2
+from nearwise.operators.vectors import Staged
 
 # The hot keys are broadcast, so only this many of the hottest are split. Any other key then holds
 # less than one part in this many of the rows.
@@ -25,26 +26,34 @@ def salted_join(
     how: str,
     salt_by: list[str],
     hot: DataFrame | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join in which the facts of a hot key, or of null, are split.
 
     A hot key's facts are dealt out by the hash of ``salt_by``, and its rows of ``table`` are
     repeated for each share. Other keys are not repeated. ``hot`` defaults to ``hot_keys`` of the
-    facts; pass it to count the keys on something cheaper.
+    facts; pass it to count the keys on something cheaper. ``hint`` names a join strategy, for a
+    table whose size Spark would misjudge.
     """
     hot = F.broadcast(hot_keys(facts, key) if hot is None else hot)
     splits = F.coalesce("_splits", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         matched = side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
         return matched.withColumn("_salt", salt).drop("_hot", "_splits")
 
     dealt = salted(facts, F.pmod(F.xxhash64(*salt_by), splits))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), splits - 1)))
-    joined = dealt.join(repeated, [key, "_salt"], how)
+    joined = dealt.join(repeated.hint(hint) if hint else repeated, [key, "_salt"], how)
     return joined.select(*facts.columns, *(name for name in table.columns if name != key))
 
 
+def broadcast_if_small(table: Staged) -> DataFrame:
+    """The table, marked for broadcast if its measured size is within ``Limits.broadcast_bytes``."""
+    small = table.bytes <= Limits.of(table.frame.sparkSession).broadcast_bytes
+    return F.broadcast(table.frame) if small else table.frame
+
+
 def attach_vectors(
     pairs: DataFrame, queries: DataFrame, candidates: DataFrame, how: str = "left"
 ) -> DataFrame:

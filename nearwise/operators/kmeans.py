@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.config import MAX_CELLS, SEED, require_positive
-from nearwise.kernels.arrays import sum_by_key, to_matrix
+from nearwise.kernels.arrays import sum_by_key
 from nearwise.kernels.blocks import portions
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2, Metric
-from nearwise.kernels.seeding import spread_seeds
-from nearwise.operators.partitioning import reduce_summaries
+from nearwise.kernels.seeding import polish, spread_seeds
+from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.vectors import Staged, id_column, stage
 
 SEED_ROWS_PER_CELL = 128
@@ -51,7 +51,7 @@ def iterate(
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in portions(batches, len(centres)):
-            points = metric.place(to_matrix(batch["vector"], centres.dim))
+            points = metric.candidate_points(batch, centres.dim)
             slots, distances = centres.nearest(points)
             ones = np.ones(slots.shape)
             changed = ones if previous is None else previous.nearest(points)[0] != slots
@@ -60,7 +60,7 @@ def iterate(
 
     sums = np.zeros((len(centres), 3 + centres.dim))
     if len(centres):
-        sums = reduce_summaries(table.select("vector"), totals, sums.shape)
+        sums = reduce_summaries(table.select(metric.stored), totals, sums.shape)
     counts, distances, changed, points = np.split(sums, [1, 2, 3], axis=1)
     means = np.divide(points, counts, out=centres.vectors.copy(), where=counts > 0)
     return Iteration(
@@ -107,8 +107,8 @@ def train_centroids(
     staged = stage(table)
     if staged.rows == 0:
         return Centres.numbered(np.empty((0, 0)))
-    sample = metric.place(sample_vectors(staged, SEED_ROWS_PER_CELL * nlist, seed))
-    centres = Centres.numbered(spread_seeds(sample, min(nlist, staged.rows), seed))
+    sample = sample_points(staged, SEED_ROWS_PER_CELL * nlist, seed, metric)
+    centres = Centres.numbered(polish(sample, spread_seeds(sample, min(nlist, staged.rows), seed)))
     for _ in range(iterations):
         latest = iterate(staged.frame, centres, metric=metric)
         gain = latest.counts @ np.square(latest.moved.vectors - centres.vectors).sum(axis=1)
@@ -118,19 +118,19 @@ def train_centroids(
     return centres
 
 
-def sample_vectors(staged: Staged, size: int, seed: int) -> np.ndarray:
+def sample_points(staged: Staged, size: int, seed: int, metric: Metric = SQUARED_L2) -> np.ndarray:
     """The vectors of the ``size`` distinct rows with the lowest hashes, at most ``MAX_SEED_ROWS``.
 
     Rows whose hash is too high to be among them are dropped before the shuffle. Where copies make
     the table look richer than it is, the threshold is raised and the draw repeated.
     """
     size = min(size, MAX_SEED_ROWS)
-    draw = F.xxhash64(id_column(staged.frame), "vector", F.lit(seed)) / 2.0**64 + 0.5
-    drawn = staged.frame.select(draw.alias("draw"), "vector")
+    draw = F.xxhash64(id_column(staged.frame), metric.stored, F.lit(seed)) / 2.0**64 + 0.5
+    drawn = staged.frame.select(draw.alias("draw"), metric.stored)
     share = 2.0 * size / staged.rows
     while True:
         lowest = drawn.where(F.col("draw") <= share).distinct().orderBy("draw").limit(size)
-        sample = to_matrix(lowest.toArrow()["vector"], staged.dim)
+        sample = metric.candidate_points(lowest.toArrow(), staged.dim)
         if len(sample) == size or share >= 1.0:
             return sample
         share *= 2.0 * size / (len(sample) + 1)

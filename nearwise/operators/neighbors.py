@@ -39,6 +39,13 @@ def pad_neighbors(lists: DataFrame, k: int, column: str = "neighbors") -> DataFr
     return flatten_neighbors(lists.withColumn(column, padded), column)
 
 
+def without_self(lists: DataFrame, k: int) -> DataFrame:
+    """Cut lists of ``k + 1`` distinct ids to the best ``k`` that differ from the query's own."""
+    key = lists.schema["neighbors"].dataType.elementType.names[0]
+    others = F.filter("neighbors", lambda hit: hit[key] != F.col(quoted(lists.columns[0])))
+    return lists.withColumn("neighbors", F.slice(others, 1, k))
+
+
 def attach_candidates(hits: DataFrame, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Look ``columns`` up in a table whose first column is a unique key of the candidates.
 

@@ -1,14 +1,17 @@
-"""Spreading work over tasks, and gathering fixed-size summaries from them."""
+"""Spreading rows over tasks, computing on Arrow batches there, and gathering summaries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nearwise.kernels.arrays import to_numpy
+from nearwise.kernels.blocks import portions
 
 _SMALL_BYTES_PER_CORE = 8 << 20
 _REDUCERS = {"sum": (np.add, F.sum, 0.0), "min": (np.minimum, F.min, np.inf)}
@@ -40,6 +43,26 @@ def cluster_by(frame: DataFrame, column: str) -> DataFrame:
     return frame.hint("rebalance", column)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A frame of a few rows with the given columns (DDL), which needs no Python task to read."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, x)) for x in rows], schema))
+
+
+def with_batch_columns(
+    frame: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], list], width: int = 1
+) -> DataFrame:
+    """Append the ``columns`` (DDL) that ``compute`` derives, using ``width`` numbers per row."""
+    schema = StructType([*frame.schema.fields, *StructType.fromDDL(columns).fields])
+    names = schema.fieldNames()
+
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, width):
+            yield pa.record_batch([*batch.columns, *compute(batch)], names)
+
+    return frame.mapInArrow(append, schema)
+
+
 def reduce_summaries(
     frame: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],

@@ -28,7 +28,7 @@ from nearwise.kernels.centres import Centres, Router, Routes
 from nearwise.kernels.metrics import Metric
 from nearwise.operators.cells import with_cell_columns
 from nearwise.operators.joins import salted_join
-from nearwise.operators.partitioning import core_count, spread
+from nearwise.operators.tasks import core_count, spread
 from nearwise.storage.scratch import checkpoint, checkpoint_with_totals
 
 CELLS = "_cells"
@@ -106,7 +106,7 @@ class TiledSearch:
         """Add the array of cells that ``choose`` picks from each query's route."""
         sizes, centres = self.sizes, self.centres
 
-        def cells(_: np.ndarray, batch: pa.RecordBatch) -> list:
+        def cells(batch: pa.RecordBatch) -> list:
             routes = route(router, batch)
             visits = choose(routes, sizes[routes.slots], batch, centres)
             return [to_lists(centres.cells[routes.slots[visits]], visits.sum(axis=1))]

@@ -45,6 +45,12 @@ def vector_table(spark, name, vectors, ids=None):
     return spark.createDataFrame(pa.table({name: ids, "vector": column}))
 
 
+def squared_distances(queries, candidates) -> np.ndarray:
+    """All pairs' squared distances, summed in double precision from the first component on."""
+    queries, candidates = np.asarray(queries, np.float64), np.asarray(candidates, np.float64)
+    return sum(np.subtract.outer(q, c) ** 2 for q, c in zip(queries.T, candidates.T))
+
+
 def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

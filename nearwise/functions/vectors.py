@@ -11,6 +11,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def computed_once(column: Column) -> Column:
+    """The same column, but one that Spark computes before any later filter and in a stage apart.
+
+    Spark otherwise repeats an expression inside every filter that uses it. For one that touches
+    each component, that multiplies the work, and the JVM takes many seconds to compile the result.
+    """
+    return F.explode(F.transform(F.array(column), lambda value: value))
+
+
 def vector_defect(vector: str, dim: int) -> Column:
     """Why a vector cannot be searched, or null if it has exactly ``dim`` finite components."""
     vector = quoted(vector)

@@ -53,6 +53,14 @@ def slices(start: int, stop: int, step: int) -> Iterator[slice]:
     return (slice(low, min(low + step, stop)) for low in range(start, stop, step))
 
 
+def true_positions(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a mask that is mostly false, which it skips eight entries at a time."""
+    packed = np.packbits(mask, axis=None)
+    occupied = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[occupied]).view(bool))
+    return (occupied[bits >> 3] << 3) + (bits & 7)
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """For sorted non-negative integer keys, each element's place among its equals, from 0."""
     counts = np.bincount(keys)

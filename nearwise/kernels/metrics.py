@@ -6,8 +6,6 @@ The *exact* cost sums in double precision from the first component to the last,
 for bit to the same formula in SQL. Only exact costs are ever ranked or returned.
 """
 
-from functools import reduce
-
 import numpy as np
 
 from nearwise.kernels.arrays import ArrowColumn, ArrowRows, to_matrix
@@ -27,7 +25,10 @@ def rough_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sum_in_order(terms: np.ndarray) -> np.ndarray:
-    return reduce(np.add, terms.T, 0.0)
+    # NumPy adds whole rows one after the other, but within a row it adds in pairs.
+    if len(terms) == 1:
+        return terms.cumsum(axis=1)[:, -1] + 0.0
+    return np.ascontiguousarray(terms.T).sum(axis=0, initial=0.0)
 
 
 class Metric:
@@ -104,7 +105,8 @@ class SquaredL2(Metric):
         return 4.0 * (norms + np.abs(costs))
 
     def exact(self, queries, vectors):
-        differences = queries - vectors
+        differences = vectors.astype(np.float64)
+        differences -= queries
         return _sum_in_order(np.square(differences, out=differences))
 
     def least_cost(self, gaps):

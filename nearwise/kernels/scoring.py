@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nearwise.kernels.arrays import places_in_runs, slices
+from nearwise.kernels.arrays import places_in_runs, slices, true_positions
 from nearwise.kernels.metrics import Metric, squared_norms
 
-SLAB_CANDIDATES = 4096
+SLAB_CANDIDATES = 2048
 SLAB_PAIRS = 1 << 19
-EXACT_PAIRS = 1024
+EXACT_PAIRS = 500
 # Squared lengths for which single-precision products neither overflow nor underflow.
 SINGLE_PRECISION_NORMS = (1e-20, 1e20)
 
@@ -46,7 +46,10 @@ class Hits(NamedTuple):
 
 def best_hits(hits: Hits, k: np.ndarray, ids: pa.Array) -> Hits:
     """Each row's ``k[row]`` best hits, ordered by row, cost and candidate id."""
-    hits = hits.take(_by_row_and_cost(hits))
+    order = np.argsort(hits.costs)
+    # NumPy sorts narrow integers by radix, several times faster than a two-key sort.
+    rows = hits.rows.astype(np.min_scalar_type(len(k)))
+    hits = hits.take(order[np.argsort(rows[order], kind="stable")])
     repeats = (hits.costs[1:] == hits.costs[:-1]) & (hits.rows[1:] == hits.rows[:-1])
     if repeats.any():
         tied = np.flatnonzero(np.append(repeats, False) | np.append(False, repeats))
@@ -57,11 +60,23 @@ def best_hits(hits: Hits, k: np.ndarray, ids: pa.Array) -> Hits:
     return hits.take(places_in_runs(hits.rows) < k[hits.rows])
 
 
-def _by_row_and_cost(hits: Hits) -> np.ndarray:
-    order = np.argsort(hits.costs)
-    # NumPy sorts narrow integers by radix, several times faster than a two-key sort.
-    rows = hits.rows.astype(np.min_scalar_type(hits.rows.max(initial=0)))
-    return order[np.argsort(rows[order], kind="stable")]
+def _kth_costs(hits: Hits, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have ``k[row]`` hits, and their k-th costs rounded up to single precision.
+
+    A row and a cost then fit into one integer, and a plain sort of those is very fast.
+    """
+
+    def ordered(bits: np.ndarray) -> np.ndarray:
+        return bits ^ ((bits >> 31) & 0x7FFFFFFF)
+
+    with np.errstate(over="ignore"):
+        keys = (hits.rows << 32) + ordered(hits.costs.astype(np.float32).view(np.int32))
+    keys.sort()
+    counts = np.bincount(hits.rows, minlength=len(k))
+    rows = np.flatnonzero((counts >= k) & (counts > 0))
+    bits = keys[(np.cumsum(counts) - counts + k - 1)[rows]] - (rows << 32)
+    costs = np.nextafter(ordered(bits.astype(np.int32)).view(np.float32), np.inf)
+    return rows, costs.astype(np.float64)
 
 
 class Scorer:
@@ -83,7 +98,9 @@ class Scorer:
         self, rows: np.ndarray, span: slice
     ) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
         """Slabs that together cover ``rows`` by ``span``, each with its matrix of estimates."""
-        for slab in slices(span.start, span.stop, SLAB_CANDIDATES):
+        size = span.stop - span.start
+        width = -(-size // max(size // SLAB_CANDIDATES, 1))
+        for slab in slices(span.start, span.stop, width):
             vectors = self.metric.decode(self.candidates.stored[slab])
             for part in slices(0, len(rows), SLAB_PAIRS // len(vectors)):
                 operands = self.prepared[rows[part]], vectors, self.candidates.norms[slab]
@@ -136,12 +153,13 @@ class Shortlist:
         for part, slab, estimates in self.scorer.estimates(rows, span):
             if self.barred:
                 estimates[self.barred(part, slab)] = np.inf
-            passing = self.scorer.within(part, estimates, self._limits(part))
-            if np.count_nonzero(passing) > 1.5 * self.k[part].sum():
+            unbounded = np.isinf(self.bounds[part]).all()
+            pairs = None if unbounded else self._passing(part, estimates)
+            if unbounded or len(pairs) > 1.5 * self.k[part].sum():
                 self._bound_by_slab(part, estimates)
-                passing = self.scorer.within(part, estimates, self._limits(part))
-            pairs = np.flatnonzero(passing)
-            row, column = np.divmod(pairs, estimates.shape[1])
+                pairs = self._passing(part, estimates)
+            row = pairs // estimates.shape[1]
+            column = pairs - row * estimates.shape[1]
             costs = estimates.ravel()[pairs] + self.scorer.addends[part][row]
             self._found.append(Hits(part[row], column + slab.start, costs))
             self._size += len(pairs)
@@ -151,12 +169,9 @@ class Shortlist:
     def tighten(self) -> None:
         """Lower the bounds to what has been found, and forget the hits beyond them."""
         hits = Hits(*map(np.concatenate, zip(*self._found)))
-        order = _by_row_and_cost(hits)
-        counts = np.bincount(hits.rows, minlength=len(self.k))
-        full = np.flatnonzero((counts >= self.k) & (counts > 0))
-        self._lower(full, hits.costs[order[(np.cumsum(counts) - counts + self.k - 1)[full]]])
+        self._lower(*_kth_costs(hits, self.k))
         limits = self._limits(np.arange(len(self.k)))
-        self._keep(hits.take(hits.costs <= limits[hits.rows]))
+        self._keep(hits.take(np.flatnonzero(hits.costs <= limits[hits.rows])))
         if self._size > 2 * self._places + SLAB_PAIRS // 2:
             # The estimates cannot tell these hits apart: cut by exact cost and screen more finely.
             self._keep(self._exact_best())
@@ -179,6 +194,9 @@ class Shortlist:
     def _limits(self, rows: np.ndarray) -> np.ndarray:
         return self.bounds[rows] + self.scorer.slack(rows, self.bounds[rows])
 
+    def _passing(self, rows: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        return true_positions(self.scorer.within(rows, estimates, self._limits(rows)))
+
     def _lower(self, rows: np.ndarray, kth_estimates: np.ndarray) -> None:
         bounds = kth_estimates + self.scorer.slack(rows, kth_estimates)
         self.bounds[rows] = np.minimum(self.bounds[rows], bounds)
@@ -207,6 +225,6 @@ class Tally:
                 slack = self.scorer.slack(part, np.full(len(part), limit))
                 inside = self.scorer.within(part, estimates, limit - slack)
                 doubtful = self.scorer.within(part, estimates, limit + slack) ^ inside
-                row, column = np.divmod(np.flatnonzero(doubtful), estimates.shape[1])
+                row, column = np.divmod(true_positions(doubtful), estimates.shape[1])
                 inside[row, column] = self.scorer.exact(part[row], column + slab.start) <= limit
                 counts[part] += inside.sum(axis=1, dtype=np.uint16)

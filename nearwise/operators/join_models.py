@@ -1,17 +1,25 @@
-"""Logistic models of whether a visit to a club ends in joining it."""
+"""Logistic models of whether a visit to a club ends in joining it.
 
+Both learn from the visits whose ``joined`` is not null, and read them several times.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearwise.kernels.arrays import to_matrix, to_numpy
+from nearwise.operators.tasks import reduce_summaries, with_batch_columns
+
 MAX_NEWTON_PASSES = 500
-NEWTON_TOLERANCE = 1e-7
-# Strength of the ridge penalty on standardised features, as a number of visits.
-RIDGE_VISITS = 20.0
+# Strength of the reranker's ridge penalty on standardised features.
+RIDGE = 20.0
+
+Features = Callable[[pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -23,65 +31,27 @@ class DistanceCalibration:
 
     @classmethod
     def fit(cls, visits: DataFrame) -> "DistanceCalibration":
-        """The maximum-likelihood fit to the rows of ``distance`` whose ``joined`` is not null.
-
-        It is unique and finite exactly if the distances of the two outcomes overlap. Newton's
-        method then finds it in a few passes, each of which adds up six numbers.
-        """
-        labelled = visits.where("joined IS NOT NULL")
-        overlap, rate, middle = labelled.selectExpr(
-            """min(distance) FILTER (WHERE joined) < max(distance) FILTER (WHERE NOT joined)
-               AND min(distance) FILTER (WHERE NOT joined) < max(distance) FILTER (WHERE joined)""",
-            "avg(double(joined))",
-            "approx_percentile(distance, 0.5, 100)",
-        ).first()
+        """The maximum-likelihood fit, which is unique and finite if the outcomes' distances overlap."""
+        overlap, rate, middle = (
+            visits.where("joined IS NOT NULL")
+            .selectExpr(
+                """min(distance) FILTER (WHERE joined) < max(distance) FILTER (WHERE NOT joined) AND
+                   min(distance) FILTER (WHERE NOT joined) < max(distance) FILTER (WHERE joined)""",
+                "avg(double(joined))",
+                "approx_percentile(distance, 0.5, 100)",
+            )
+            .first()
+        )
         if not overlap:
             return cls(None, None)
-
-        points = labelled.select((F.col("distance") - middle).alias("x"), "joined")
-        best, best_likelihood = np.array([np.log(rate / (1 - rate)), 0.0]), -np.inf
-        step = np.zeros(2)
-        for _ in range(MAX_NEWTON_PASSES):
-            likelihood, gradient, curvature = _likelihood(points, *(best + step))
-            if likelihood < best_likelihood * (1 + 1e-12):
-                step /= 2
-                continue
-            best, best_likelihood = best + step, likelihood
-            step = np.linalg.solve(curvature, gradient)
-            if (np.abs(step) <= NEWTON_TOLERANCE * (np.abs(best) + np.diag(curvature) ** -0.5)).all():
-                a, b = best + step
-                return cls(float(a - b * middle), float(b))
-        raise ArithmeticError("the calibration did not converge")
+        centred = visits.select("joined", (F.col("distance") - middle).alias("offset"))
+        a, b = fit_logistic(centred, lambda batch: to_numpy(batch["offset"])[:, None], 1, rate)
+        return cls(float(a - b * middle), float(b))
 
     def probability(self, distance: Column) -> Column:
         if self.a is None:
             return F.lit(None).cast("double")
-        return _sigmoid(self.a + self.b * distance)
-
-
-def _sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _likelihood(points: DataFrame, a: float, b: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log-likelihood of a line, its gradient and its negated second derivatives."""
-    sign = F.expr("if(joined, 1D, -1D)")
-    margins = points.select("x", sign.alias("sign"), (sign * (F.col("x") * b + a)).alias("margin"))
-    terms = margins.selectExpr(
-        "x",
-        "least(margin, 0D) - log1p(exp(-abs(margin))) AS likelihood",
-        "sign / (1 + exp(margin)) AS residual",
-        "1 / (2 + 2 * cosh(margin)) AS weight",
-    )
-    likelihood, g0, g1, h00, h01, h11 = terms.selectExpr(
-        "sum(likelihood)",
-        "sum(residual)",
-        "sum(residual * x)",
-        "sum(weight)",
-        "sum(weight * x)",
-        "sum(weight * x * x)",
-    ).first()
-    return likelihood, np.array([g0, g1]), np.array([[h00, h01], [h01, h11]])
+        return 1 / (1 + F.exp(-(self.a + self.b * distance)))
 
 
 @dataclass(frozen=True)
@@ -97,26 +67,83 @@ class PairScorer:
 
     @classmethod
     def fit(cls, visits: DataFrame, dim: int) -> "PairScorer":
-        """Learn from the visits whose ``joined`` is not null, which are read more than once.
-
-        Without examples of both outcomes, the score falls with plain distance.
-        """
-        count, joins = visits.agg(F.count("joined"), F.count_if("joined")).first()
-        if joins in (0, count):
+        """Learn the weights. Without examples of both outcomes, the score falls with distance."""
+        rate = visits.selectExpr("avg(double(joined))").first()[0]
+        if rate in (None, 0.0, 1.0):
             return cls(0.0, [-1.0] * dim + [0.0] * dim)
-        examples = visits.where("joined IS NOT NULL").select(
-            array_to_vector(_pair_features()).alias("features"), F.expr("double(joined) AS label")
-        )
-        model = LogisticRegression(regParam=RIDGE_VISITS / count, maxIter=30, tol=1e-4).fit(examples)
-        return cls(model.intercept, model.coefficients.toArray().tolist())
-
-    def score(self) -> Column:
-        """The chance of joining, between 0 and 1."""
-        terms = F.zip_with(_pair_features(), F.lit(np.array(self.weights)), lambda x, w: x * w)
-        return _sigmoid(F.aggregate(terms, F.lit(self.intercept), lambda total, x: total + x))
-
-
-def _pair_features() -> Column:
-    return F.expr("""concat(
-        zip_with(query_vector, candidate_vector, (q, c) -> (double(q) - c) * (double(q) - c)),
-        CAST(candidate_vector AS ARRAY<DOUBLE>))""")
+        examples = visits.select("joined", "query_vector", "candidate_vector")
+        features = partial(_pair_features, dim=dim)
+        intercept, *weights = fit_logistic(examples, features, 2 * dim, rate, RIDGE, 0.1).tolist()
+        return cls(intercept, weights)
+
+    def with_score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``score``, the chance of joining. Equal pairs get the same bits in any batch."""
+        intercept, weights = self.intercept, np.array(self.weights)
+
+        def score(batch: pa.RecordBatch) -> list:
+            terms = _pair_features(batch, len(weights) // 2) * weights
+            return [intercept + terms.cumsum(axis=1)[:, -1]]
+
+        scored = with_batch_columns(pairs, "score double", score)
+        return scored.withColumn("score", F.expr("1 / (1 + exp(-score))"))
+
+
+def _pair_features(batch: pa.RecordBatch, dim: int) -> np.ndarray:
+    candidates = to_matrix(batch["candidate_vector"], dim).astype(np.float64)
+    return np.hstack([np.square(to_matrix(batch["query_vector"], dim) - candidates), candidates])
+
+
+def fit_logistic(
+    visits: DataFrame,
+    features: Features,
+    width: int,
+    rate: float,
+    ridge: float = 0.0,
+    tolerance: float = 1e-6,
+) -> np.ndarray:
+    """The intercept and ``width`` weights of a logistic regression, by Newton's method.
+
+    A pass over the visits sums their likelihood, gradient and curvature. With so few features,
+    that takes a handful of passes where a gradient method takes dozens. The fit starts from the
+    overall ``rate`` of joining, and ends with a step below ``tolerance`` of each weight's size plus
+    its standard error.
+    """
+    labelled = visits.where("joined IS NOT NULL")
+    best, step = np.append(np.log(rate / (1 - rate)), np.zeros(width)), np.zeros(1 + width)
+    best_likelihood, penalties = -np.inf, None
+    for _ in range(MAX_NEWTON_PASSES):
+        trial = best + step
+        likelihood, gradient, curvature = _newton_sums(labelled, features, trial)
+        if penalties is None:
+            # At the start all visits weigh the same, so the curvature gives the features' variances.
+            moments = curvature / curvature[0, 0]
+            penalties = ridge * np.maximum(np.diag(moments) - moments[0] ** 2, 0.0)
+        likelihood -= penalties @ trial**2 / 2
+        if likelihood < best_likelihood * (1 + 1e-12):
+            step /= 2
+            continue
+        best, best_likelihood = trial, likelihood
+        curvature = curvature + np.diag(penalties)
+        errors = np.where(np.diag(curvature) > 0, np.diag(curvature), 1.0) ** -0.5
+        scaled = curvature * np.outer(errors, errors), errors * (gradient - penalties * best)
+        step = errors * np.linalg.lstsq(*scaled)[0]
+        if (np.abs(step) <= tolerance * (np.abs(best) + errors)).all():
+            return best + step
+    raise ArithmeticError("the logistic fit did not converge")
+
+
+def _newton_sums(
+    visits: DataFrame, features: Features, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            x = np.insert(features(batch), 0, 1.0, axis=1)
+            signs = np.where(to_numpy(batch["joined"]), 1.0, -1.0)
+            margins = signs * (x @ weights)
+            log_right, log_wrong = -np.logaddexp(0.0, -margins), -np.logaddexp(0.0, margins)
+            curvature = (x.T * np.exp(log_right + log_wrong)) @ x
+            yield np.hstack([log_right.sum(), (signs * np.exp(log_wrong)) @ x, curvature.ravel()])
+
+    size = len(weights)
+    totals = reduce_summaries(visits, sums, (1 + size + size * size,))
+    return totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)

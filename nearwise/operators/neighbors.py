@@ -71,11 +71,14 @@ def list_changes(lists: DataFrame, old: str, new: str) -> DataFrame:
     """The hits that are in only one of two list columns, with a ``movement`` of entered or left."""
     key = lists.schema[old].dataType.elementType.names[0]
     own = [name for name in lists.columns if name not in (old, new)]
-    sides = F.expr(f"""inline(array(
-        named_struct('movement', 'entered', 'neighbors', {new}, '_others', {old}.{key}),
-        named_struct('movement', 'left', 'neighbors', {old}, '_others', {new}.{key})))""")
-    hits = flatten_neighbors(lists.select(*own, sides))
-    return hits.where(f"NOT array_contains(_others, {key})").drop("_others")
+    sides = lists.selectExpr(
+        *own,
+        f"""stack(2, 'entered', {new}, {new}.{key}, {old}.{key},
+                     'left', {old}, {old}.{key}, {new}.{key}) AS (movement, _hits, _ids, _others)""",
+    )
+    moved = sides.selectExpr("*", "explode(array_except(_ids, _others)) AS _id")
+    placed = moved.selectExpr("*", "int(array_position(_ids, _id)) - 1 AS ranking")
+    return placed.selectExpr("*", "_hits[ranking] AS _hit").select(*own, "movement", "ranking", "_hit.*")
 
 
 def to_result(

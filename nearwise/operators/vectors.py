@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 
 from nearwise.config import require_choice, require_positive
 from nearwise.functions.ids import normalized_id
-from nearwise.functions.vectors import quoted, vector_defect
+from nearwise.functions.vectors import computed_once, quoted, vector_defect
 from nearwise.storage.scratch import checkpoint_with_totals
 
 
@@ -41,7 +41,8 @@ def pack_vectors(
     for name, kind in zip(names, types):
         if not isinstance(kind, NumericType):
             raise ValueError(f"column {name} holds {kind.simpleString()}, not numbers")
-    return table.selectExpr(quoted(id_col), f"{vector} AS vector")
+    packed = table.selectExpr(quoted(id_col), f"{vector} AS vector")
+    return packed.select(quoted(id_col), computed_once(F.col("vector")).alias("vector"))
 
 
 def row_defect(table: DataFrame, dim: int) -> Column:

@@ -4,5 +4,40 @@ import sys
 
 from pyspark import cloudpickle
 
+from nearwise.config import Limits, build_session
+from nearwise.jobs.csv_retrieval import retrieve_csv, retrieve_csv_batches
+from nearwise.jobs.table_retrieval import retrieve_table
+from nearwise.kernels.centres import Centres
+from nearwise.kernels.metrics import COSINE, INNER_PRODUCT, SQUARED_L2
+from nearwise.operators.index import IvfIndex
+from nearwise.operators.kmeans import train_centroids
+from nearwise.operators.knn import exact_knn_join, ivf_knn_join, knn_join_at_recall
+from nearwise.operators.vectors import check_vectors, pack_vectors
+from nearwise.sources.catalog import read_vector_table
+from nearwise.sources.shards import read_vector_csv
+from nearwise.storage.index_store import IndexStore
+
+__all__ = [
+    "COSINE",
+    "INNER_PRODUCT",
+    "SQUARED_L2",
+    "Centres",
+    "IndexStore",
+    "IvfIndex",
+    "Limits",
+    "build_session",
+    "check_vectors",
+    "exact_knn_join",
+    "ivf_knn_join",
+    "knn_join_at_recall",
+    "pack_vectors",
+    "read_vector_csv",
+    "read_vector_table",
+    "retrieve_csv",
+    "retrieve_csv_batches",
+    "retrieve_table",
+    "train_centroids",
+]
+
 # Tasks carry the code that they run, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

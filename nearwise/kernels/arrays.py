@@ -47,6 +47,12 @@ def rows_to_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, content])
 
 
+def row_codes(matrix: np.ndarray) -> np.ndarray:
+    """A number for each row, equal for rows with the same bits, from 0 in order of appearance."""
+    as_bytes = rows_to_bytes(np.ascontiguousarray(matrix).view(np.uint8))
+    return to_numpy(as_bytes.dictionary_encode().indices)
+
+
 def slices(start: int, stop: int, step: int) -> Iterator[slice]:
     """Consecutive slices of at most ``step`` (and at least one) positions."""
     step = max(step, 1)
@@ -68,10 +74,12 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
 
 
 def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the ascending positions that hold it."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+    """Each distinct non-negative integer key, with the ascending positions that hold it."""
+    # NumPy sorts narrow integers by radix, which is several times faster.
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    for positions in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+        if len(positions):
+            yield int(keys[positions[0]]), positions
 
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray, key_count: int) -> np.ndarray:

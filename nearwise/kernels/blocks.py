@@ -4,6 +4,7 @@ Settings travel with the rows, in columns whose names start with an underscore.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from nearwise.kernels.arrays import (
     contiguous,
     grouped,
     places_in_runs,
-    rows_to_bytes,
+    row_codes,
     to_lists,
     to_matrix,
     to_numpy,
@@ -30,6 +31,9 @@ EXCLUDED = "_excluded"
 AT, SINCE, UNTIL = "_at", "_since", "_until"
 ROW = "_row"
 
+# The open ends of a period, in microseconds.
+EARLIEST, LATEST = -(2**63), 2**63 - 1
+
 # How many hits, and how many pairs of query and cell, one portion of queries may have in memory.
 PORTION_HITS = 1 << 20
 PORTION_ROUTES = 1 << 21
@@ -53,9 +57,9 @@ def route(router: Router, batch: pa.RecordBatch) -> Routes:
 def arrange(candidates: pa.Table, centres: Centres, metric: Metric) -> pa.Table:
     """Lay candidates out as ``Block`` expects them.
 
-    A *zone* is a cell, or one group's part of it, and its rows lie together. Equal vectors in a
-    zone are numbered by id and later copies go last, so that a search for ``k`` neighbours can
-    stop before the copies that ``k`` others are sure to beat.
+    A *zone* is a cell, or one group's part of it, and its rows lie together. They are ordered by
+    ``_rivals``: how many equal vectors in the zone have a lower id and are valid at all times. A
+    search for ``k`` neighbours can stop at the first candidate that has ``k`` rivals.
     """
     candidates = candidates.sort_by(candidates.column_names[0])
     stored = metric.read(candidates[metric.stored], centres.dim)
@@ -64,16 +68,19 @@ def arrange(candidates: pa.Table, centres: Centres, metric: Metric) -> pa.Table:
         codes = contiguous(candidates[GROUP]).dictionary_encode().indices
         zones = zones + len(centres) * to_numpy(codes).astype(np.int64)
 
-    identities = rows_to_bytes(np.hstack([zones[:, None].view(np.uint8), stored.view(np.uint8)]))
-    kinds = to_numpy(identities.dictionary_encode().indices)
+    kinds = row_codes(np.column_stack([zones, row_codes(stored)]))
     by_kind = np.argsort(kinds, kind="stable")
-    copies = np.empty(len(kinds), np.int32)
-    copies[by_kind] = places_in_runs(kinds[by_kind])
-
-    layout = {"_zone": zones, "_copy": copies, "_norm": squared_norms(metric.decode(stored))}
+    lasting = np.ones(len(kinds), bool)
+    if SINCE in candidates.column_names:
+        lasting = (to_numpy(candidates[SINCE]) == EARLIEST) & (to_numpy(candidates[UNTIL]) == LATEST)
+    earlier = np.cumsum(lasting[by_kind]) - lasting[by_kind]
+    rivals = np.empty(len(kinds), np.int64)
+    rivals[by_kind] = earlier - earlier[np.arange(len(kinds)) - places_in_runs(kinds[by_kind])]
+
+    layout = {"_zone": zones, "_rivals": rivals, "_norm": squared_norms(metric.decode(stored))}
     for name, values in layout.items():
         candidates = candidates.append_column(name, pa.array(values))
-    return candidates.take(np.lexsort((copies, zones))).combine_chunks()
+    return candidates.take(np.lexsort((rivals, zones))).combine_chunks()
 
 
 class Block:
@@ -96,7 +103,7 @@ class Block:
             metric,
         )
         self.zones = to_numpy(arranged["_zone"])
-        self.copies = to_numpy(arranged["_copy"])
+        self.rivals = to_numpy(arranged["_rivals"])
         self.groups = pc.unique(arranged[GROUP]) if GROUP in arranged.column_names else None
 
     def nearest(self, batch: pa.RecordBatch, fields: list[str]) -> pa.ListArray:
@@ -104,18 +111,21 @@ class Block:
         k, metric = to_numpy(batch[K]).astype(np.int64), self.candidates.metric
         if k.min() < 1:
             raise ValueError("k must be at least 1")
-        barred, most_barred = self._restriction(batch)
-        depth = int(k.max()) + most_barred
-        shortlist = Shortlist(self._scorer(batch), k, _setting(batch, BOUND), barred)
+        depths = k
+        if EXCLUDED in batch.schema.names:
+            depths = k + to_numpy(batch[EXCLUDED].value_lengths().fill_null(0))
+        depths = 2 ** np.ceil(np.log2(depths)).astype(np.int64)
+        shortlist = Shortlist(self._scorer(batch), k, _setting(batch, BOUND), self._barred(batch))
         if self.router is None:
-            shortlist.scan(np.arange(len(k)), self._span(self.zones[0], depth))
+            self._scan(shortlist, np.arange(len(k)), self.zones[0], depths)
         else:
             routes = route(self.router, batch)
             zones, sizes = self._zones_along(routes, batch)
             first = routes.first_visits(sizes, k)
-            self._visit(shortlist, zones, first, depth)
+            self._visit(shortlist, zones, first, depths)
             shortlist.tighten()
-            self._visit(shortlist, zones, routes.visits_within(sizes, shortlist.bounds) & ~first, depth)
+            promising = routes.visits_within(sizes, shortlist.bounds)
+            self._visit(shortlist, zones, promising & ~first, depths)
 
         hits = shortlist.best()
         columns = [contiguous(self.table[name]).take(hits.positions) for name in fields]
@@ -132,7 +142,7 @@ class Block:
             routes = route(self.router, batch)
             zones, sizes = self._zones_along(routes, batch)
             visits = routes.visits_within(sizes, np.full(batch.num_rows, max(limits)))
-            self._visit(tally, zones, visits, everything)
+            self._visit(tally, zones, visits, np.full(batch.num_rows, everything))
         return list(tally.counts)
 
     def _scorer(self, batch: pa.RecordBatch) -> Scorer:
@@ -146,29 +156,30 @@ class Block:
         edges = np.searchsorted(self.zones, firsts[:, None] + np.arange(len(self.centres) + 1))
         return firsts[members, None] + routes.slots, np.diff(edges)[members[:, None], routes.slots]
 
-    def _span(self, zone: int, depth: int) -> slice:
-        start, stop = np.searchsorted(self.zones, [zone, zone + 1])
-        return slice(start, start + np.count_nonzero(self.copies[start:stop] < min(depth, stop)))
-
     def _visit(
-        self, collector: Shortlist | Tally, zones: np.ndarray, visits: np.ndarray, depth: int
+        self, collector: Shortlist | Tally, zones: np.ndarray, visits: np.ndarray, depths: np.ndarray
     ) -> None:
         rows, steps = np.nonzero(visits)
         for zone, members in grouped(zones[rows, steps]):
-            collector.scan(rows[members], self._span(zone, depth))
+            self._scan(collector, rows[members], zone, depths)
+
+    def _scan(
+        self, collector: Shortlist | Tally, rows: np.ndarray, zone: int, depths: np.ndarray
+    ) -> None:
+        """Offer each of the queries the zone's candidates that have fewer rivals than its depth."""
+        start, stop = np.searchsorted(self.zones, [zone, zone + 1])
+        for length, members in grouped(np.searchsorted(self.rivals[start:stop], depths[rows])):
+            collector.scan(rows[members], slice(start, start + length))
 
-    def _restriction(self, batch: pa.RecordBatch) -> tuple[Barred | None, int]:
-        """The pairs that must not match, and the most candidates that one query can lose so."""
-        rules, most_barred = [], 0
+    def _barred(self, batch: pa.RecordBatch) -> Barred | None:
+        rules = []
         if AT in batch.schema.names:
             rules.append(_outside_period(batch, self.table))
-            most_barred += len(self.zones)
         if EXCLUDED in batch.schema.names:
             rules.append(_listed(batch[EXCLUDED], self.candidates.ids))
-            most_barred += pc.max(batch[EXCLUDED].value_lengths()).as_py() or 0
         if not rules:
-            return None, 0
-        return lambda *slab: np.logical_or.reduce([rule(*slab) for rule in rules]), most_barred
+            return None
+        return lambda rows, slab: reduce(np.logical_or, (rule(rows, slab) for rule in rules))
 
 
 def _setting(batch: pa.RecordBatch, name: str) -> np.ndarray | None:

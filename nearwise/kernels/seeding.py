@@ -2,11 +2,11 @@
 
 import numpy as np
 
-from nearwise.kernels.arrays import slices, sum_by_key
-from nearwise.kernels.metrics import rough_distances
+from nearwise.kernels.arrays import row_codes, slices, sum_by_key
+from nearwise.kernels.metrics import squared_norms
 
-CHUNK_PAIRS = 1 << 20
-SEEDING_STEPS = 100
+CHUNK_PAIRS = 1 << 18
+SEEDING_STEPS = 50
 # The seeds are polished on the sample for at most this many iterations and scored pairs.
 POLISH_ITERATIONS = 10
 POLISH_PAIRS = 100_000_000
@@ -15,11 +15,13 @@ POLISH_PAIRS = 100_000_000
 def roughly_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre and its distance, with near ties left to rounding."""
     nearest, least = np.empty(len(points), np.intp), np.empty(len(points))
+    factors, norms = -2.0 * centres.T, squared_norms(centres)
     for part in slices(0, len(points), CHUNK_PAIRS // len(centres)):
-        distances = rough_distances(points[part], centres)
-        nearest[part] = distances.argmin(axis=1)
-        least[part] = distances[np.arange(len(distances)), nearest[part]]
-    return nearest, least
+        partial = points[part] @ factors
+        partial += norms
+        nearest[part] = partial.argmin(axis=1)
+        least[part] = partial[np.arange(len(partial)), nearest[part]]
+    return nearest, np.maximum(least + squared_norms(points), 0.0)
 
 
 def spread_seeds(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -29,7 +31,7 @@ def spread_seeds(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     several at a time when there are many to draw.
     """
     random = np.random.default_rng(seed)
-    points = np.unique(sample, axis=0)
+    points = sample[np.unique(row_codes(sample), return_index=True)[1]]
     if len(points) <= count:
         return points[np.arange(count) % len(points)]
 

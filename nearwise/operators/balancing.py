@@ -13,13 +13,15 @@ from nearwise.kernels.arrays import sum_by_key, to_numpy
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2
 from nearwise.kernels.seeding import equal_share_seeds
-from nearwise.operators.cells import with_cell_columns
-from nearwise.operators.kmeans import SEED_ROWS_PER_CELL, sample_points
+from nearwise.operators.cells import cell_totals, with_cell_columns
+from nearwise.operators.kmeans import sample_points
 from nearwise.operators.ranking import count_preceding
 from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.vectors import Staged, id_column, stage
 from nearwise.storage.scratch import checkpoint
 
+SAMPLE_ROWS_PER_CELL = 256
+
 
 def balanced_cells(
     table: DataFrame | Staged, nlist: int, capacity: int, seed: int = SEED
@@ -39,14 +41,12 @@ def balanced_cells(
     if staged.rows == 0:
         return waiting.withColumn("cell", F.lit(0).cast("long"))
 
-    sample = sample_points(staged, 2 * SEED_ROWS_PER_CELL * nlist, seed)
+    sample = sample_points(staged, SAMPLE_ROWS_PER_CELL * nlist, seed)
     seeds = equal_share_seeds(sample, min(nlist, len(sample)))
     room, placed = np.full(len(seeds), capacity), []
     while True:
         applied = checkpoint(_applications(waiting, seeds, room))
-        counted = applied.groupBy("cell").count().toArrow()
-        applicants = np.zeros_like(room)
-        applicants[to_numpy(counted["cell"])] = to_numpy(counted["count"])
+        applicants = cell_totals(applied, Centres.numbered(seeds), F.count("*"))
         crowded = F.col("cell").isin(np.flatnonzero(applicants > room).tolist())
         placed.append(applied.where(~crowded).select(*columns, "cell"))
         if (applicants <= room).all():

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.config import MAX_CELLS, require_positive
@@ -16,14 +16,15 @@ from nearwise.operators.tasks import with_batch_columns
 
 def centres_from_frame(table: DataFrame) -> Centres:
     """Centres from a table of a unique cell number and a vector, in that order."""
-    rows = table.limit(MAX_CELLS + 1).toArrow()
-    if rows.num_rows > MAX_CELLS:
+    rows = table.take(MAX_CELLS + 1)
+    if len(rows) > MAX_CELLS:
         raise ValueError(f"an index may have at most {MAX_CELLS} cells")
-    cells, vectors = rows.sort_by(rows.column_names[0]).columns[:2]
-    if len(cells.unique()) != len(cells) or cells.null_count:
+    vectors = {row[0]: row[1] for row in rows}
+    if len(vectors) != len(rows) or None in vectors:
         raise ValueError("every centre needs a cell number of its own")
-    matrix = to_matrix(vectors, len(vectors[0]) if rows.num_rows else 0)
-    return Centres(to_numpy(cells).astype(np.int64), matrix.astype(np.float64))
+    cells = sorted(vectors)
+    column = pa.array([vectors[cell] for cell in cells], pa.list_(pa.float64()))
+    return Centres(np.array(cells, np.int64), to_matrix(column, len(rows[0][1]) if rows else 0))
 
 
 def cell_frame(spark: SparkSession, centres: Centres, **columns: np.ndarray) -> DataFrame:
@@ -32,6 +33,14 @@ def cell_frame(spark: SparkSession, centres: Centres, **columns: np.ndarray) ->
     return spark.createDataFrame(pa.table({"cell": centres.cells, **values}))
 
 
+def cell_totals(table: DataFrame, centres: Centres, total: Column) -> np.ndarray:
+    """An integer aggregate per ``cell``, in the order of the centres and 0 for cells without rows."""
+    cells, values = map(to_numpy, table.groupBy("cell").agg(total).toArrow().columns)
+    totals = np.zeros(len(centres), np.int64)
+    totals[centres.slots(cells)] = values
+    return totals
+
+
 def with_cell_columns(
     table: DataFrame, centres: Centres, columns: str, compute: Callable[[pa.RecordBatch], list]
 ) -> DataFrame:

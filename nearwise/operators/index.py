@@ -14,11 +14,11 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from nearwise import config
 from nearwise.config import Limits, require_positive
 from nearwise.kernels.arrays import to_numpy
-from nearwise.kernels.blocks import AT, GROUP, NPROBE, SINCE, UNTIL, K, portions
+from nearwise.kernels.blocks import AT, EARLIEST, GROUP, LATEST, NPROBE, SINCE, UNTIL, K, portions
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import SQUARED_L2, Metric
 from nearwise.operators.broadcast_search import BroadcastSearch
-from nearwise.operators.cells import assign_cells, with_cell_columns
+from nearwise.operators.cells import assign_cells, cell_totals, with_cell_columns
 from nearwise.operators.kmeans import train_centroids
 from nearwise.operators.neighbors import flatten_neighbors
 from nearwise.operators.tasks import reduce_summaries
@@ -36,10 +36,17 @@ class IvfIndex:
     searched by broadcast, and beyond it in shuffled tiles. Both ways give the same rows.
     """
 
-    def __init__(self, centres: Centres, lists: DataFrame | Staged, metric: Metric = SQUARED_L2):
+    def __init__(
+        self,
+        centres: Centres,
+        lists: DataFrame | Staged,
+        metric: Metric = SQUARED_L2,
+        limits: Limits | None = None,
+    ):
         self.centres, self.metric = centres, metric
         self._staged = stage(lists)
         self.lists = self._staged.frame
+        self.limits = limits or Limits.of(self.lists.sparkSession)
         self.row_count = self._staged.rows if len(centres) else 0
         self._searches: dict[tuple, BroadcastSearch | TiledSearch] = {}
 
@@ -73,7 +80,8 @@ class IvfIndex:
     ) -> "IvfIndex":
         """An index whose cells only serve to skip candidates that are provably too far."""
         staged = stage(candidates)
-        if staged.rows > Limits.of(staged.frame.sparkSession).unindexed_rows:
+        limits = Limits.of(staged.frame.sparkSession)
+        if staged.rows > limits.unindexed_rows or not staged.fits_broadcast():
             return cls.build(staged, min(math.isqrt(staged.rows) // 2 + 1, MAX_EXACT_CELLS), metric)
         lists = staged.frame.withColumn("cell", F.lit(0).cast("long"))
         return cls(Centres.numbered(np.zeros((1, staged.dim))), replace(staged, frame=lists), metric)
@@ -81,10 +89,7 @@ class IvfIndex:
     @cached_property
     def cell_sizes(self) -> np.ndarray:
         """The number of candidates in each cell, in the order of the centres."""
-        counted = self.lists.groupBy("cell").count().toArrow()
-        sizes = np.zeros(len(self.centres), np.int64)
-        sizes[self.centres.slots(to_numpy(counted["cell"]))] = to_numpy(counted["count"])
-        return sizes
+        return cell_totals(self.lists, self.centres, F.count("*"))
 
     def search(
         self,
@@ -136,7 +141,7 @@ class IvfIndex:
         if same:
             settings[GROUP] = F.col(same)
         if valid_at:
-            settings[AT] = _microseconds(valid_at, np.iinfo(np.int64).max)
+            settings[AT] = _microseconds(valid_at, LATEST)
         keep = [name for name in queries.columns if name != "vector"]
         router = self._exact_router if nprobe is None else Router(self.centres, self.metric)
         search = self._search(tuple(carry), same, bool(valid_at))
@@ -186,13 +191,13 @@ class IvfIndex:
                 lists = lists.where(F.col(same).isNotNull())
                 columns.append(F.col(same).alias(GROUP))
             if dated:
-                columns.append(_microseconds("valid_from", np.iinfo(np.int64).min).alias(SINCE))
-                columns.append(_microseconds("valid_to", np.iinfo(np.int64).max).alias(UNTIL))
+                columns.append(_microseconds("valid_from", EARLIEST).alias(SINCE))
+                columns.append(_microseconds("valid_to", LATEST).alias(UNTIL))
             lists = lists.select(columns)
-            if self._staged.bytes <= Limits.of(lists.sparkSession).broadcast_bytes:
+            if self._staged.bytes <= self.limits.broadcast_bytes:
                 search = BroadcastSearch(lists, self.centres, self.metric)
             else:
-                search = TiledSearch(lists, self.centres, self.metric, self.cell_sizes)
+                search = TiledSearch(lists, self.centres, self.metric, self.limits)
             self._searches[carry, same, dated] = search
         return self._searches[carry, same, dated]
 
@@ -214,4 +219,4 @@ class IvfIndex:
 
 
 def _microseconds(timestamp: str, if_null: int) -> Column:
-    return F.coalesce(F.unix_micros(F.col(timestamp).cast("timestamp")), F.lit(int(if_null)))
+    return F.coalesce(F.unix_micros(F.col(timestamp).cast("timestamp")), F.lit(if_null))

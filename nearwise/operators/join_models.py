@@ -124,7 +124,7 @@ def fit_logistic(
             continue
         best, best_likelihood = trial, likelihood
         curvature = curvature + np.diag(penalties)
-        errors = np.where(np.diag(curvature) > 0, np.diag(curvature), 1.0) ** -0.5
+        errors = np.where(np.diag(curvature) > 0, np.diag(curvature), np.inf) ** -0.5
         scaled = curvature * np.outer(errors, errors), errors * (gradient - penalties * best)
         step = errors * np.linalg.lstsq(*scaled)[0]
         if (np.abs(step) <= tolerance * (np.abs(best) + errors)).all():

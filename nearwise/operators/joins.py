@@ -5,53 +5,53 @@ from pyspark.sql import functions as F
 
 from nearwise.config import Limits
 from nearwise.functions.vectors import squared_l2
-from nearwise.operators.vectors import Staged
+from nearwise.operators.vectors import Staged, stage
 
 # The hot keys are broadcast, so only this many of the hottest are split. Any other key then holds
 # less than one part in this many of the rows.
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The keys with more rows than one task should take, and the ``_splits`` that each needs."""
-    splits = F.ceil(F.count("*") / Limits.of(facts.sparkSession).task_rows).alias("_splits")
-    counted = facts.groupBy(F.col(key).alias("_hot")).agg(splits).where("_splits > 1")
-    return counted.orderBy(F.desc("_splits"), "_hot").limit(MAX_HOT_KEYS)
-
-
-def salted_join(
+def lookup(
     facts: DataFrame,
-    table: DataFrame,
-    key: str,
+    table: DataFrame | Staged,
     how: str,
     salt_by: list[str],
-    hot: DataFrame | None = None,
-    hint: str | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join in which the facts of a hot key, or of null, are split.
+    """An ``inner`` or ``left`` join of facts to a table, on the table's first column.
 
-    A hot key's facts are dealt out by the hash of ``salt_by``, and its rows of ``table`` are
-    repeated for each share. Other keys are not repeated. ``hot`` defaults to ``hot_keys`` of the
-    facts; pass it to count the keys on something cheaper. ``hint`` names a join strategy, for a
-    table whose size Spark would misjudge.
+    The table is measured, because Spark's own estimates are far too low for arrays and for the
+    output of searches. Within ``Limits.broadcast_bytes`` it is broadcast. Otherwise both sides are
+    shuffled: the facts of a hot key, or of null, are dealt out by the hash of ``salt_by``, and only
+    that key's rows of the table are repeated for each share.
+
+    Hot keys are counted on ``keys``, a frame with about the facts' keys that is cheap to compute.
+    Without it, the facts are checkpointed and counted.
     """
-    hot = F.broadcast(hot_keys(facts, key) if hot is None else hot)
-    splits = F.coalesce("_splits", F.lit(1))
+    table = stage(table)
+    key, *added = table.frame.columns
+    if table.fits_broadcast():
+        return facts.join(F.broadcast(table.frame), key, how).select(*facts.columns, *added)
+
+    if keys is None:
+        keys = facts = stage(facts).frame
+    hot, splits = F.broadcast(hot_keys(keys, key)), F.coalesce("_splits", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         matched = side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
         return matched.withColumn("_salt", salt).drop("_hot", "_splits")
 
     dealt = salted(facts, F.pmod(F.xxhash64(*salt_by), splits))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), splits - 1)))
-    joined = dealt.join(repeated.hint(hint) if hint else repeated, [key, "_salt"], how)
-    return joined.select(*facts.columns, *(name for name in table.columns if name != key))
+    repeated = salted(table.frame, F.explode(F.sequence(F.lit(0), splits - 1)))
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).select(*facts.columns, *added)
 
 
-def broadcast_if_small(table: Staged) -> DataFrame:
-    """The table, marked for broadcast if its measured size is within ``Limits.broadcast_bytes``."""
-    small = table.bytes <= Limits.of(table.frame.sparkSession).broadcast_bytes
-    return F.broadcast(table.frame) if small else table.frame
+def hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The keys with more rows than one task should take, and the ``_splits`` that each needs."""
+    splits = F.ceil(F.count("*") / Limits.of(facts.sparkSession).task_rows).alias("_splits")
+    counted = facts.groupBy(F.col(key).alias("_hot")).agg(splits).where("_splits > 1")
+    return counted.orderBy(F.desc("_splits"), "_hot").limit(MAX_HOT_KEYS)
 
 
 def attach_vectors(
@@ -59,13 +59,12 @@ def attach_vectors(
 ) -> DataFrame:
     """Add ``query_vector`` and ``candidate_vector`` to pairs that hold an id of either table.
 
-    Both vector tables must have one row per id. The pairs are read more than once.
+    Both vector tables must have one row per id.
     """
     joined = pairs
     for table, name in ((queries, "query_vector"), (candidates, "candidate_vector")):
-        key = table.columns[0]
-        vectors = table.select(key, F.col("vector").alias(name))
-        joined = salted_join(joined, vectors, key, how, pairs.columns, hot_keys(pairs, key))
+        vectors = table.select(table.columns[0], F.col("vector").alias(name))
+        joined = lookup(joined, vectors, how, salt_by=pairs.columns, keys=pairs)
     return joined
 
 

@@ -22,7 +22,7 @@ from nearwise.kernels.seeding import polish, spread_seeds
 from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.vectors import Staged, id_column, stage
 
-SEED_ROWS_PER_CELL = 128
+SEED_ROWS_PER_CELL = 64
 MAX_SEED_ROWS = 2 * MAX_CELLS
 
 

@@ -1,7 +1,7 @@
 """Nearest-neighbour joins of two vector tables, each in one call.
 
 All return the queries' columns without ``vector``, then the candidate's id, ``ranking`` (from 0)
-and the metric's value. The two id columns must have different names.
+and the metric's value.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from nearwise.config import NLIST, NPROBE, K, require_positive
 from nearwise.kernels.metrics import SQUARED_L2, Metric
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.joins import salted_join
+from nearwise.operators.joins import lookup
 from nearwise.operators.neighbors import flatten_neighbors, without_self
 from nearwise.operators.recall import probes_for_recall, sample_queries
 from nearwise.operators.tasks import spread
 from nearwise.operators.vectors import stage
-from nearwise.storage.scratch import checkpoint
 
 CALIBRATION_QUERIES = 1000
 
@@ -40,14 +39,14 @@ def mutual_knn_join(left: DataFrame, right: DataFrame, k: int = K) -> DataFrame:
     """The pairs that are among each other's true ``k`` nearest. Both tables need unique ids.
 
     Returns both ids, ``ranking`` in the left row's list, ``reverse_ranking`` in the right row's, and
-    ``distance``. The left lists are shuffled whole, so pass the larger table as ``left``.
+    ``distance``. Only the right lists are joined hit by hit, so pass the larger table as ``left``.
     """
     left_id, right_id = left.columns[0], right.columns[0]
     left, right = stage(left), stage(right)
     lists = IvfIndex.for_exact_search(right).search_lists(left.frame, k, None)
     listed = lists.select(left_id, F.col("neighbors")[right_id].alias("listed"))
-    reverse = checkpoint(IvfIndex.for_exact_search(left).search(right.frame, k, None))
-    paired = salted_join(reverse, listed, left_id, "inner", salt_by=[right_id], hint="merge")
+    reverse = IvfIndex.for_exact_search(left).search(right.frame, k, None)
+    paired = lookup(reverse, listed, "inner", salt_by=[right_id])
     return paired.select(
         left_id,
         right_id,

@@ -1,87 +1,133 @@
 """Giving each query at most one of its hits, when candidates have a limited number of seats."""
 
-from collections import Counter
+import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from nearwise.config import Limits
+from nearwise.kernels.arrays import contiguous, to_numpy
+from nearwise.operators.joins import lookup
 from nearwise.operators.ranking import count_preceding
-from nearwise.storage.scratch import checkpoint, checkpoint_with_totals
+from nearwise.operators.tasks import core_count
+from nearwise.storage.scratch import checkpoint_with_totals
 
 _HIT = ["query", "candidate", "ranking", "distance"]
 
 
-def assign_seats(hits: DataFrame, seats: DataFrame) -> DataFrame:
+def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
     """The hits that a greedy pass would accept, computed in parallel.
 
     That pass takes all hits in order of distance, query id and candidate id, and accepts each one
-    whose query is still unplaced and whose candidate has a seat left.
+    whose query is still unplaced and whose candidate has a seat left. Its outcome is the stable
+    matching, which has two useful properties:
 
-    Most hits can be decided without it (see ``_decide``), and each decision makes others possible.
-    The undecided hits shrink about fourfold per step. Once they are within ``Limits.task_rows``,
-    the pass itself finishes them.
+    - More competition never helps a query. So a hit that finds its candidate full among *some* of
+      the queries is refused among all of them (``_local_markets``).
+    - A hit with fewer hits than seats ahead of it cannot find its candidate full (``_decide``).
+
+    The two steps alternate, and each shrinks the undecided hits several times over. They end when
+    no query loses its first choice, or when the rest fits ``Limits.task_rows`` and so one market.
 
     Args:
-        hits: Query id, candidate id, ``ranking`` and ``distance``, with one list per query id.
+        lists: One row of ``neighbors`` per query id. Hits that carry their ``cell`` speed this up.
         seats: Candidate id and number of seats. Missing, null or negative means none.
     """
-    most_for_one_task = Limits.of(hits.sparkSession).task_rows
+    task_rows = Limits.of(lists.sparkSession).task_rows
+    query, (candidate, *carried) = lists.columns[0], lists.schema["neighbors"].dataType.elementType.names
+    cell = "get(neighbors, 0).cell" if "cell" in carried else "0"
+    hits = lists.where("size(neighbors) > 0").selectExpr(
+        f"{query} AS query",
+        f"shiftleft(bigint(hash({cell})), 31) + hash(get(neighbors, 0).{candidate}) AS region",
+        "posexplode(neighbors) AS (ranking, hit)",
+    )
+    hits = hits.selectExpr("query", f"hit.{candidate} AS candidate", "ranking", "hit.distance", "region")
     offered = seats.toDF("candidate", "seats").where("seats > 0")
-    undecided = hits.toDF(*_HIT).join(offered.hint("shuffle_hash"), "candidate")
-    undecided = undecided.withColumn("first", _is_first_choice())
-    accepted = []
+    undecided, accepted = lookup(hits, offered, "inner", salt_by=["query"]), []
+
     while True:
-        decided, totals = checkpoint_with_totals(
-            _decide(checkpoint(undecided)), left=F.expr("count_if(NOT accepted)")
+        undecided, size = checkpoint_with_totals(undecided, rows=F.count("*"))
+        markets = max(math.ceil(size["rows"] / task_rows), core_count(lists))
+        plausible, before = checkpoint_with_totals(
+            _local_markets(undecided, markets), firsts=F.count_if("first")
         )
-        accepted.append(decided.where("accepted").select(_HIT))
+        decided, after = checkpoint_with_totals(
+            _decide(plausible), firsts=F.count_if("first"), left=F.expr("count_if(NOT accepted)")
+        )
+        if after["firsts"] == before["firsts"]:
+            accepted.append(decided.where("first"))
+            break
+        accepted.append(decided.where("accepted"))
         taken = accepted[-1].groupBy("candidate").agg(F.count("*").alias("taken"))
         undecided = (
             decided.where("NOT accepted")
             .join(taken, "candidate", "left")
-            .select(*_HIT, "first", F.expr("seats - coalesce(taken, 0) AS seats"))
+            .selectExpr(*_HIT, "region", "seats - coalesce(taken, 0) AS seats")
         )
-        if totals["left"] <= most_for_one_task:
-            accepted.append(_take_in_order(undecided))
-            return reduce(DataFrame.unionByName, accepted).toDF(*hits.columns)
+        if after["left"] <= task_rows:
+            accepted.append(_local_markets(undecided, 1).where("first"))
+            break
+    together = reduce(DataFrame.union, (part.select(_HIT) for part in accepted))
+    return together.toDF(query, candidate, "ranking", "distance")
+
+
+def _local_markets(hits: DataFrame, count: int) -> DataFrame:
+    """Run the greedy pass in ``count`` even parts of the queries, each with all the seats.
 
+    Hits that find their candidate full are dropped. What the pass accepts is then each query's
+    ``first`` choice. Queries of one region compete most, so they share a part as far as it has room.
+    """
+
+    def greedy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        market = pa.Table.from_batches(batches).combine_chunks()
+        order = [(name, "ascending") for name in ("distance", "query", "candidate")]
+        order = to_numpy(pc.sort_indices(market, order))
+        queries, candidates = (
+            to_numpy(contiguous(market[name]).dictionary_encode().indices)[order].tolist()
+            for name in ("query", "candidate")
+        )
+        free = dict(zip(candidates, to_numpy(market["seats"])[order].tolist()))
+        placed, kept, firsts = set(), [], []
+        for position, (query, candidate) in enumerate(zip(queries, candidates)):
+            if free[candidate] > 0:
+                kept.append(position)
+                firsts.append(query not in placed)
+                free[candidate] -= firsts[-1]
+                placed.add(query)
+        survivors = market.take(order[np.array(kept, np.intp)])
+        yield from survivors.append_column("first", pa.array(firsts, pa.bool_())).to_batches()
 
-def _is_first_choice():
-    return F.col("ranking") == F.min("ranking").over(Window.partitionBy("query"))
+    schema = StructType([*hits.schema, StructField("first", BooleanType())])
+    return hits.repartitionByRange(count, "region", "query").mapInArrow(greedy, schema)
 
 
 def _decide(hits: DataFrame) -> DataFrame:
-    """Drop the hits that are sure to be refused, and mark those sure to be ``accepted``.
+    """Among all queries, drop the hits sure to be refused and mark those sure to be ``accepted``.
 
-    A hit is refused if enough first choices are ahead of it to fill its candidate. A hit is safe if
-    fewer hits than seats are ahead of it; its query then never needs a later one. A hit that is
-    both safe and a first choice is accepted.
+    A hit is refused if enough first choices are ahead of it to fill its candidate. It is safe if
+    fewer hits than seats are ahead of it; its query then never needs a later one, and takes it if
+    no earlier one is left.
     """
     queued = count_preceding(
         hits, ["candidate"], ["distance", "query"], ahead=F.lit(True), firsts_ahead=F.col("first")
     )
-    best_safe = F.min(F.expr("if(ahead < seats, ranking, NULL)")).over(Window.partitionBy("query"))
+    of_query = Window.partitionBy("query")
+    bests = {
+        "best": F.min("ranking").over(of_query),
+        "best_safe": F.min(F.expr("if(ahead < seats, ranking, NULL)")).over(of_query),
+    }
     return (
         queued.where("firsts_ahead < seats")
-        .withColumns({"best_safe": best_safe, "first": _is_first_choice()})
+        .withColumns(bests)
         .where("best_safe IS NULL OR ranking <= best_safe")
-        .select(*_HIT, "seats", "first", F.expr("first AND ahead < seats AS accepted"))
+        .selectExpr(*_HIT, "region", "seats", "first", "best <=> best_safe AS accepted")
     )
-
-
-def _take_in_order(hits: DataFrame) -> DataFrame:
-    def greedy(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("distance", "query", "candidate")])
-        columns = (rows[name].to_numpy().tolist() for name in ("query", "candidate", "seats"))
-        placed, taken = {}, Counter()
-        for position, (query, candidate, seats) in enumerate(zip(*columns)):
-            if query not in placed and taken[candidate] < seats:
-                placed[query] = position
-                taken[candidate] += 1
-        return rows.select(_HIT).take(pa.array(placed.values(), pa.int64()))
-
-    together = hits.select(*_HIT, "seats", F.lit(0).alias("remainder")).groupBy("remainder")
-    return together.applyInArrow(greedy, hits.select(_HIT).schema)

@@ -12,6 +12,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from nearwise.config import require_positive
 from nearwise.functions.vectors import quoted
+from nearwise.operators.joins import lookup
+from nearwise.operators.vectors import stage
+from nearwise.storage.scratch import checkpoint
 
 RESULT_SCHEMA = StructType(
     [
@@ -24,11 +27,15 @@ RESULT_SCHEMA = StructType(
 
 
 def flatten_neighbors(lists: DataFrame, column: str = "neighbors") -> DataFrame:
-    """One row per hit: the query's columns, the candidate's id, ``ranking`` and the hit's others."""
-    own = [quoted(name) for name in lists.columns if name != column]
-    first, *others = (f"_hit.{quoted(x)}" for x in lists.schema[column].dataType.elementType.names)
-    exploded = lists.select(*own, F.posexplode(column).alias("ranking", "_hit"))
-    return exploded.select(*own, first, "ranking", *others)
+    """One row per hit: the query's columns, the candidate's id, ``ranking`` and the hit's others.
+
+    A name that both sides have gets the prefixes ``query_`` and ``candidate_``.
+    """
+    own, fields = lists.drop(column).columns, lists.schema[column].dataType.elementType.names
+    query = (F.col(quoted(x)).alias(f"query_{x}" if x in fields else x) for x in own)
+    key, *others = (F.col("_hit")[x].alias(f"candidate_{x}" if x in own else x) for x in fields)
+    exploded = lists.select("*", F.posexplode(column).alias("ranking", "_hit"))
+    return exploded.select(*query, key, "ranking", *others)
 
 
 def pad_neighbors(lists: DataFrame, k: int, column: str = "neighbors") -> DataFrame:
@@ -46,14 +53,15 @@ def without_self(lists: DataFrame, k: int) -> DataFrame:
     return lists.withColumn("neighbors", F.slice(others, 1, k))
 
 
-def attach_candidates(hits: DataFrame, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Look ``columns`` up in a table whose first column is a unique key of the candidates.
+def attach_candidates(lists: DataFrame, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The hits of the lists, with ``columns`` from a table whose first is a key of the candidates.
 
-    No hit is added or dropped. A popular candidate is in each list once at most, and Spark's skew
-    handling splits its partition.
+    No hit is added or dropped; one without a row there gets nulls.
     """
-    key = candidates.columns[0]
-    return hits.join(candidates.select(key, *columns), key, "left").select(*hits.columns, *columns)
+    table = stage(candidates.select(candidates.columns[0], *columns))
+    # A shuffled lookup reads the hits twice, and they are far smaller while still in their lists.
+    hits = flatten_neighbors(lists if table.fits_broadcast() else checkpoint(lists))
+    return lookup(hits, table, "left", salt_by=hits.columns[:1], keys=hits)
 
 
 def drop_candidates(hits: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -61,8 +69,9 @@ def drop_candidates(hits: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     The former place is kept as ``stored_ranking``. The hits' first column must identify a list.
     """
-    kept = hits.join(unwanted, unwanted.columns[0], "anti")
-    kept = kept.withColumnRenamed("ranking", "stored_ranking")
+    marks = unwanted.withColumn("_unwanted", F.lit(True))
+    marked = lookup(hits, marks, "left", salt_by=hits.columns, keys=hits)
+    kept = marked.where("_unwanted IS NULL").withColumnRenamed("ranking", "stored_ranking")
     place = F.row_number().over(Window.partitionBy(hits.columns[0]).orderBy("stored_ranking"))
     return kept.withColumn("ranking", place - 1).select(*hits.columns, "stored_ranking")
 

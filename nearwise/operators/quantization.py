@@ -81,7 +81,7 @@ class CompressedIndex:
         (Location(spark, path) / "decoder.npz").write_bytes(decoder.getvalue())
         return cls(spark, path)
 
-    def search(self, queries: DataFrame, k: int = K) -> DataFrame:
+    def search_lists(self, queries: DataFrame, k: int = K) -> DataFrame:
         """Each query's ``k`` best candidates by ``code_distance``, an estimate of the true one."""
         rotation = self.codebook.rotation
         codes = replace(stage(self.codes), dim=rotation.shape[1])
@@ -92,4 +92,4 @@ class CompressedIndex:
         if codes.rows:
             rotated = with_batch_columns(spread(queries), "_rotated array<double>", rotate)
             queries = rotated.drop("vector").withColumnRenamed("_rotated", "vector")
-        return IvfIndex.for_exact_search(codes, self.codebook).search(queries, k, None)
+        return IvfIndex.for_exact_search(codes, self.codebook).search_lists(queries, k, None)

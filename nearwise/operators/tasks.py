@@ -1,10 +1,13 @@
 """Spreading rows over tasks, computing on Arrow batches there, and gathering summaries."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,7 +16,7 @@ from pyspark.sql.types import StructType
 from nearwise.kernels.arrays import to_numpy
 from nearwise.kernels.blocks import portions
 
-_SMALL_BYTES_PER_CORE = 8 << 20
+_SMALL_BYTES_PER_CORE = 64 << 20
 _REDUCERS = {"sum": (np.add, F.sum, 0.0), "min": (np.minimum, F.min, np.inf)}
 
 
@@ -43,6 +46,13 @@ def cluster_by(frame: DataFrame, column: str) -> DataFrame:
     return frame.hint("rebalance", column)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that a small one leaves no cores idle; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A frame of a few rows with the given columns (DDL), which needs no Python task to read."""
     schema = to_arrow_schema(StructType.fromDDL(columns))

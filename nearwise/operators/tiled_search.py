@@ -1,6 +1,7 @@
 """Searching an index of any size, with neither side held whole anywhere."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from nearwise.config import K as USUAL_K
+from nearwise import config
 from nearwise.config import Limits
 from nearwise.kernels.arrays import to_lists, to_numpy
 from nearwise.kernels.blocks import (
@@ -24,18 +25,29 @@ from nearwise.kernels.blocks import (
     portions,
     route,
 )
-from nearwise.kernels.centres import Centres, Router, Routes
+from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import Metric
-from nearwise.operators.cells import with_cell_columns
-from nearwise.operators.joins import salted_join
+from nearwise.operators.cells import cell_totals, with_cell_columns
+from nearwise.operators.joins import lookup
 from nearwise.operators.tasks import core_count, spread
 from nearwise.storage.scratch import checkpoint, checkpoint_with_totals
 
 CELLS = "_cells"
-# A side that is copied more often than this is first dealt out over enough tasks to write the copies.
+VISITED = "_visited"
+TASKS_PER_CORE = 4
+# Bands shrink when there are too few queries to give every task a full one, but not below this.
+MIN_BAND_QUERIES = 4096
+# A side that is copied more often than this is first dealt out over more tasks to write the copies.
 MAX_COPIES_IN_PLACE = 8
 
 
+class Routed(NamedTuple):
+    """Checkpointed queries with the cells that each is to visit, and the number of those visits."""
+
+    queries: DataFrame
+    visits: int
+
+
 class TiledSearch:
     """Shuffles queries and candidates into tiles of bounded size.
 
@@ -51,15 +63,14 @@ class TiledSearch:
     ``lists`` must give the same rows in the same order each time it is read.
     """
 
-    def __init__(self, lists: DataFrame, centres: Centres, metric: Metric, sizes: np.ndarray):
-        self.centres, self.metric, self.sizes = centres, metric, sizes
-        self.limits = Limits.of(lists.sparkSession)
+    def __init__(self, lists: DataFrame, centres: Centres, metric: Metric, limits: Limits):
+        self.centres, self.metric, self.limits = centres, metric, limits
         self.zone = [name for name in ("cell", GROUP) if name in lists.columns]
-        self.columns = lists.columns
         self.lists = lists.withColumn(ROW, F.monotonically_increasing_id())
         counted = lists.groupBy(self.zone).agg(F.count("*").alias("_size"))
-        blocks = F.ceil(F.col("_size") / self.limits.tile_candidates)
+        blocks = F.ceil(F.col("_size") / limits.tile_candidates)
         self.zones = checkpoint(counted.withColumn("_blocks", blocks))
+        self.sizes = cell_totals(self.zones, centres, F.sum("_size"))
 
     def nearest(
         self,
@@ -73,60 +84,66 @@ class TiledSearch:
         fields, metric = hit.fieldNames()[:-1], self.metric
         found = [StructField("neighbors", ArrayType(hit))]
 
-        def search_pass(routed: DataFrame) -> DataFrame:
+        def search_pass(routed: Routed) -> DataFrame:
+            if not routed.visits:
+                return routed.queries
             partial = self._on_tiles(routed, found, lambda b, x: [b.nearest(x, fields)], excluded)
-            rows = routed.unionByName(partial.where("size(neighbors) > 0"), allowMissingColumns=True)
+            partial = partial.where("size(neighbors) > 0")
+            rows = routed.queries.unionByName(partial, allowMissingColumns=True)
             rows = rows.repartition(ROW).sortWithinPartitions(ROW, F.col(K).asc_nulls_last())
             return rows.mapInArrow(lambda batches: merge_lists(batches, metric), rows.schema)
 
-        unanswered = {ROW: F.monotonically_increasing_id(), "neighbors": F.array().cast(ArrayType(hit))}
-        first = self._route(spread(queries), router, _nearest_cells).withColumns(unanswered)
-        answered = search_pass(checkpoint(first))
-        if len(self.centres) > 1:
-            kth = F.expr(f"get(neighbors, {K} - 1).{metric.column}") * metric.sign
-            bounded = answered.withColumn(BOUND, F.coalesce(kth, F.lit(np.inf)))
-            bounded = bounded.withColumnRenamed(CELLS, "_visited")
-            second = self._route(bounded, router, _promising_cells).drop("_visited")
-            answered = search_pass(checkpoint(second))
-        return answered.select(*keep, "neighbors")
+        unanswered = _numbered(queries).withColumn("neighbors", F.array().cast(ArrayType(hit)))
+        first = search_pass(self._route(unanswered, router))
+        kth = F.expr(f"get(neighbors, {K} - 1).{metric.column}") * metric.sign
+        bounded = first.withColumn(BOUND, F.coalesce(kth, F.lit(np.inf)))
+        second = search_pass(self._route(bounded.withColumnRenamed(CELLS, VISITED), router))
+        return second.select(*keep, "neighbors")
 
     def count_within(
         self, queries: DataFrame, keep: list[str], router: Router, limits: dict[str, float]
     ) -> DataFrame:
         """The queries' ``keep`` columns and one count per named limit, in a single pass."""
         costs = list(limits.values())
-        routed = self._route(spread(queries).withColumn(BOUND, F.lit(max(costs))), router, _cells_in_range)
-        routed = checkpoint(routed.withColumn(ROW, F.monotonically_increasing_id()))
+        routed = self._route(_numbered(queries).withColumn(BOUND, F.lit(max(costs))), router)
         found = [StructField(name, LongType()) for name in limits]
         partial = self._on_tiles(routed, found, lambda block, x: block.count_within(x, costs))
         totals = partial.groupBy(ROW).agg(*(F.sum(name).alias(name) for name in limits))
-        return routed.select(ROW, *keep).join(totals, ROW, "left").fillna(0, list(limits)).drop(ROW)
+        counted = routed.queries.select(ROW, *keep).join(totals, ROW, "left")
+        return counted.fillna(0, list(limits)).drop(ROW)
 
-    def _route(self, queries: DataFrame, router: Router, choose: Callable) -> DataFrame:
-        """Add the array of cells that ``choose`` picks from each query's route."""
+    def _route(self, queries: DataFrame, router: Router) -> Routed:
+        """Send queries to their nearest cells or, if they have a bound, to all new ones within it."""
         sizes, centres = self.sizes, self.centres
 
         def cells(batch: pa.RecordBatch) -> list:
             routes = route(router, batch)
-            visits = choose(routes, sizes[routes.slots], batch, centres)
+            if BOUND in batch.schema.names:
+                visits = routes.visits_within(sizes[routes.slots], to_numpy(batch[BOUND]))
+            else:
+                visits = routes.first_visits(sizes[routes.slots], to_numpy(batch[K]))
+            if VISITED in batch.schema.names:
+                visits &= np.take_along_axis(_unvisited(batch, centres), routes.slots, axis=1)
             return [to_lists(centres.cells[routes.slots[visits]], visits.sum(axis=1))]
 
-        return with_cell_columns(queries, centres, f"{CELLS} array<long>", cells)
+        routed = with_cell_columns(queries, centres, f"{CELLS} array<long>", cells).drop(VISITED)
+        routed, totals = checkpoint_with_totals(routed, visits=F.sum(F.size(CELLS)))
+        return Routed(routed, totals["visits"])
 
     def _on_tiles(
         self,
-        routed: DataFrame,
+        routed: Routed,
         found: list[StructField],
         answer: Callable[[Block, pa.RecordBatch], list],
         excluded: DataFrame | None = None,
     ) -> DataFrame:
         """One row of ``found`` columns for every query and every block of the cells it visits."""
         needed = {ROW, "vector", K, BOUND, GROUP, AT, *(excluded.columns[:1] if excluded else [])}
-        visits = routed.select(
-            *(name for name in routed.columns if name in needed), F.explode(CELLS).alias("cell")
-        )
-        grid, volume = self._grid(visits)
-        bands = self._deal(visits, grid, "_band", volume["visits"], volume["visit_copies"])
+        needed = [name for name in routed.queries.columns if name in needed]
+        visits = routed.queries.select(*needed, F.explode(CELLS).alias("cell"))
+        least_tasks = TASKS_PER_CORE * core_count(visits)
+        grid, volume = self._grid(visits, max(routed.visits // least_tasks, MIN_BAND_QUERIES))
+        bands = self._deal(visits, grid, "_band", routed.visits, volume["visit_copies"])
         blocks = self._deal(self.lists, grid, "_block", volume["members"], volume["member_copies"])
         queries, candidates = _copy_to_each(bands, "_block"), _copy_to_each(blocks, "_band")
         if excluded is not None:
@@ -146,25 +163,26 @@ class TiledSearch:
             )
 
         # Tasks are sized by pairs here, since Spark would merge them by bytes alone.
-        full_tiles = (volume["pairs"] or 0) / (self.limits.tile_queries * self.limits.tile_candidates)
-        tasks = min(max(2 * core_count(routed), int(full_tiles)), volume["tiles"] or 1)
+        full_tiles = volume["pairs"] / (self.limits.tile_queries * self.limits.tile_candidates)
+        by_rows = (volume["visit_copies"] + volume["member_copies"]) / self.limits.task_rows
+        tasks = min(int(max(least_tasks, full_tiles, by_rows)), volume["tiles"]) or 1
         tile = [*self.zone, "_band", "_block"]
-        candidates = candidates.select(*self.columns, "_band", "_block")
-        sides = [side.repartition(tasks, *tile).groupBy(tile) for side in (queries, candidates)]
-        return sides[0].cogroup(sides[1]).applyInArrow(search_tile, schema)
-
-    def _grid(self, visits: DataFrame) -> tuple[DataFrame, dict]:
-        """The bands and blocks of every visited zone, and the volume of work that they add up to."""
-        weight = f"greatest({K} / {USUAL_K}, 1)" if K in visits.columns else "1"
+        left, right = (x.repartition(tasks, *tile).groupBy(tile) for x in (queries, candidates.drop(ROW)))
+        return left.cogroup(right).applyInArrow(search_tile, schema)
+
+    def _grid(self, visits: DataFrame, band_size: int) -> tuple[DataFrame, dict]:
+        """The bands and blocks of every visited zone, and the volume of work that they make."""
+        # A query that asks for a long list counts as several.
+        weight = f"greatest({K} / {config.K}, 1)" if K in visits.columns else "1"
+        band_size = min(band_size, self.limits.tile_queries)
         loads = visits.groupBy(self.zone).agg(
             F.count("*").alias("_load"),
-            F.expr(f"least(count(*), ceil(sum({weight}) / {self.limits.tile_queries})) AS _bands"),
+            F.expr(f"least(count(*), ceil(sum({weight}) / {band_size})) AS _bands"),
         )
         grid, volume = checkpoint_with_totals(
             loads.join(self.zones, self.zone),
             tiles=F.expr("sum(_bands * _blocks)"),
             pairs=F.expr("sum(double(_load) * _size)"),
-            visits=F.sum("_load"),
             visit_copies=F.expr("sum(_load * _blocks)"),
             members=F.sum("_size"),
             member_copies=F.expr("sum(_size * _bands)"),
@@ -174,25 +192,30 @@ class TiledSearch:
         return (grid if GROUP in self.zone else F.broadcast(grid)), volume
 
     def _deal(
-        self, side: DataFrame, grid: DataFrame, share: str, rows: int | None, copies: int | None
+        self, side: DataFrame, grid: DataFrame, share: str, rows: int, copies: int
     ) -> DataFrame:
         """Give each row its band or block, by a row number that also tells equal rows apart."""
-        dealt = side.join(grid, self.zone).withColumn(share, F.pmod(F.xxhash64(ROW), f"{share}s"))
-        if rows and copies > MAX_COPIES_IN_PLACE * rows:
+        dealt = side.join(grid, self.zone).select(*side.columns, "_bands", "_blocks")
+        dealt = dealt.withColumn(share, F.pmod(F.xxhash64(ROW), f"{share}s"))
+        if copies > MAX_COPIES_IN_PLACE * rows:
             return dealt.repartition(max(core_count(side), copies // self.limits.task_rows), ROW)
         return dealt
 
     def _with_exclusions(
         self, queries: DataFrame, blocks: DataFrame, excluded: DataFrame
     ) -> DataFrame:
-        """Give each copy of a query the excluded ids of its own block, which bounds their number."""
+        """Give each copy of a query the excluded ids in its own block, and so a bounded number."""
         query_key, candidate_key = excluded.columns
-        block = [*self.zone, "_block"]
+        block, pairs = [*self.zone, "_block"], excluded.distinct()
         places = blocks.select(candidate_key, *block).distinct()
-        placed = salted_join(excluded.distinct(), places, candidate_key, "inner", [query_key])
-        key = list(dict.fromkeys([query_key, *block]))
-        sets = placed.groupBy(key).agg(F.collect_list(candidate_key).alias(EXCLUDED))
-        return queries.join(sets, key, "left")
+        placed = lookup(pairs, places, "inner", salt_by=[query_key], keys=pairs)
+        sets = placed.groupBy(query_key, *block).agg(F.collect_list(candidate_key).alias(EXCLUDED))
+        return queries.join(sets.hint("merge"), [query_key, *block], "left")
+
+
+def _numbered(queries: DataFrame) -> DataFrame:
+    """Queries with a row number, which holds once ``_route`` has checkpointed them."""
+    return spread(queries).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def _copy_to_each(side: DataFrame, share: str) -> DataFrame:
@@ -200,17 +223,8 @@ def _copy_to_each(side: DataFrame, share: str) -> DataFrame:
     return copies.drop("_bands", "_blocks")
 
 
-def _nearest_cells(routes: Routes, sizes: np.ndarray, batch: pa.RecordBatch, _: Centres):
-    return routes.first_visits(sizes, to_numpy(batch[K]))
-
-
-def _cells_in_range(routes: Routes, sizes: np.ndarray, batch: pa.RecordBatch, _: Centres):
-    return routes.visits_within(sizes, to_numpy(batch[BOUND]))
-
-
-def _promising_cells(routes: Routes, sizes: np.ndarray, batch: pa.RecordBatch, centres: Centres):
-    rows = np.repeat(np.arange(batch.num_rows), to_numpy(batch["_visited"].value_lengths()))
-    fresh = np.ones((batch.num_rows, len(centres)), bool)
-    fresh[rows, centres.slots(to_numpy(batch["_visited"].flatten()))] = False
-    in_range = _cells_in_range(routes, sizes, batch, centres)
-    return in_range & np.take_along_axis(fresh, routes.slots, axis=1)
+def _unvisited(batch: pa.RecordBatch, centres: Centres) -> np.ndarray:
+    rows = np.repeat(np.arange(batch.num_rows), to_numpy(batch[VISITED].value_lengths()))
+    unvisited = np.ones((batch.num_rows, len(centres)), bool)
+    unvisited[rows, centres.slots(to_numpy(batch[VISITED].flatten()))] = False
+    return unvisited

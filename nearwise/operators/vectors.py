@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from nearwise.config import require_choice, require_positive
+from nearwise.config import Limits, require_choice, require_positive
 from nearwise.functions.ids import normalized_id
 from nearwise.functions.vectors import computed_once, quoted, vector_defect
 from nearwise.storage.scratch import checkpoint_with_totals
@@ -53,12 +53,15 @@ def row_defect(table: DataFrame, dim: int) -> Column:
 def check_vectors(table: DataFrame, dim: int, on_invalid: str = "error") -> DataFrame:
     """Require an id and ``dim`` finite components. Other rows raise an ``error`` or ``drop`` out."""
     require_positive(dim=dim)
-    require_choice("on_invalid", on_invalid, ("error", "drop"))
     defect = row_defect(table, dim)
-    if on_invalid == "drop":
-        return table.where(defect.isNull())
     message = F.format_string("unusable row with id %s: %s", id_column(table), defect)
-    return table.where(F.assert_true(defect.isNull(), message).isNull())
+    return require_rows(table, defect.isNull(), message, on_invalid)
+
+
+def require_rows(table: DataFrame, valid: Column, message: Column, on_invalid: str) -> DataFrame:
+    """The ``valid`` rows. Any other raises an ``error`` with its message, or is left to ``drop``."""
+    require_choice("on_invalid", on_invalid, ("error", "drop"))
+    return table.where(valid if on_invalid == "drop" else F.assert_true(valid, message).isNull())
 
 
 def one_vector_per_id(table: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def one_vector_per_id(table: DataFrame) -> DataFrame:
 
 def normalize_ids(table: DataFrame, column: str) -> DataFrame:
     """Spell the numeric ids of a column as plain integers: ``12.0`` becomes ``12``."""
-    return table.withColumn(column, normalized_id(F.col(quoted(column)).cast("string")))
+    return table.withColumn(column, normalized_id(column))
 
 
 def explode_components(table: DataFrame) -> DataFrame:
@@ -85,6 +88,9 @@ class Staged:
     bytes: int
     dim: int
 
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= Limits.of(self.frame.sparkSession).broadcast_bytes
+
 
 def stage(table: DataFrame | Staged) -> Staged:
     """Checkpoint and measure a table that is about to be read more than once."""
@@ -97,7 +103,7 @@ def stage(table: DataFrame | Staged) -> Staged:
         bytes=F.expr(f"sum({row_bytes})"),
         dim=F.expr("max(size(vector))" if "vector" in table.columns else "max(0)"),
     )
-    return Staged(frame, **{name: total or 0 for name, total in totals.items()})
+    return Staged(frame, **totals)
 
 
 def _field_bytes(field: StructField) -> str:

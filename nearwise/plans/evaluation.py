@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.config import BATCH_NPROBE, NPROBE, K
-from nearwise.operators.joins import hot_keys, salted_join
+from nearwise.operators.joins import lookup
 from nearwise.operators.knn import exact_knn_join
-from nearwise.operators.recall import reach_by_nprobe, recall_curves, sample_queries
 from nearwise.operators.neighbors import to_result
+from nearwise.operators.recall import reach_by_nprobe, recall_curves, sample_queries
 from nearwise.operators.tasks import small_frame
 from nearwise.operators.vectors import id_column, stage
 from nearwise.reports import cells, results
@@ -83,13 +83,10 @@ def worst_served_players(spark: SparkSession, sf_dir: str) -> DataFrame:
 def join_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often a club that a player joined is near the top of that player's list."""
     data = Dataset(spark, sf_dir)
-    players, index = checkpoint(data.players()), data.club_index()
-    joins = pairs = data.table("club_visits").where("joined").select("roleid", "clubid").distinct()
-    for known in (players.select("roleid"), index.lists.select("clubid")):
-        key = known.columns[0]
-        joins = salted_join(joins, known, key, "inner", pairs.columns, hot_keys(pairs, key))
-    joins = checkpoint(joins)
-    joiners = players.join(joins.select("roleid").distinct(), "roleid")
+    index = data.club_index()
+    pairs = data.table("club_visits").where("joined").select("roleid", "clubid").distinct()
+    joins = lookup(pairs, index.lists.select("clubid"), "inner", salt_by=["roleid"], keys=pairs)
+    joiners = data.players().join(joins.select("roleid").distinct(), "roleid", "semi")
     return results.join_hit_rate(index.search_lists(joiners), joins, cuts=[1, 10, 50, 100])
 
 

@@ -18,6 +18,14 @@ LOAD_VECTOR_SHARDS = statement(
     lines=_LINES,
 )
 
+UNION_SHARDS = statement(
+    """
+    SELECT place AS batch, id, unnest(range(64))::INT AS component, unnest(v)::FLOAT AS value
+    FROM (SELECT *, dense_rank() OVER (ORDER BY side, file_name)::INT AS place FROM lines)
+    WHERE reason IS NULL""",
+    lines=_LINES,
+)
+
 REJECT_SHARD_LINES = statement(
     """
     SELECT side, file_name, line_no, field_count, reason,
@@ -54,11 +62,13 @@ CHECK_VECTOR_TABLES = statement(
 
 PROFILE_COMPONENTS = statement(
     """
-    SELECT side, component, count(*) - count(value) AS null_count,
+    SELECT side, component, count(present) - count(value) AS null_count,
            count(value) - count(finite) AS nonfinite_count, count(finite) AS finite_count,
            min(finite) AS min_value, max(finite) AS max_value,
            avg(finite) AS mean_value, stddev_pop(finite) AS std_value
-    FROM (SELECT *, if(isfinite(value), value, NULL) AS finite FROM components)
+    FROM (SELECT unnest(['player', 'club']) AS side, i::INT AS component FROM range(64) AS t(i))
+    LEFT JOIN (SELECT *, true AS present, if(isfinite(value), value, NULL) AS finite FROM components)
+    USING (side, component)
     GROUP BY side, component""",
     components=f"SELECT side, unnest(range(64))::INT AS component, unnest(v) AS value FROM ({_VECTORS})",
 )

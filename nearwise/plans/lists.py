@@ -21,7 +21,8 @@ def attach_club_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     shown = ["club_code", "club_name", "realm"]
     profiles = data.table("club_profiles").select("clubid", *shown)
-    return neighbors.attach_candidates(data.club_index().search(data.players()), profiles, shown)
+    lists = data.club_index().search_lists(data.players())
+    return neighbors.attach_candidates(lists, profiles, shown)
 
 
 def publish_neighbor_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def assign_seats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At most one club per player, nearest pairs first, within each club's free seats."""
     data = Dataset(spark, sf_dir)
     players = checkpoint(data.players())
-    hits = data.club_index().search(players, nprobe=BATCH_NPROBE)
-    seated = matching.assign_seats(hits, data.table("club_profiles").select("clubid", "free_seats"))
+    lists = data.club_index().search_lists(players, nprobe=BATCH_NPROBE, carry=["cell"])
+    seated = matching.assign_seats(lists, data.table("club_profiles").select("clubid", "free_seats"))
     return players.select("roleid").join(seated.hint("merge"), "roleid", "left")
 
 

@@ -1,15 +1,18 @@
 """Searches, by what they compare and which pairs they allow."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearwise.config import BATCH_NPROBE, DIM, K
+from nearwise.config import BATCH_NPROBE, DIM, K, Limits
 from nearwise.functions.vectors import is_zero
 from nearwise.kernels.metrics import COSINE, INNER_PRODUCT
 from nearwise.operators import knn
+from nearwise.operators.cells import assign_cells
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.joins import broadcast_if_small, score_pairs
-from nearwise.operators.neighbors import flatten_neighbors, without_self
+from nearwise.operators.joins import score_pairs
+from nearwise.operators.neighbors import attach_candidates, flatten_neighbors, without_self
 from nearwise.operators.quantization import CompressedIndex
 from nearwise.operators.tasks import spread
 from nearwise.operators.updates import vector_history
@@ -32,6 +35,14 @@ def search_saved_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return IndexStore(spark, folder).open(DIM).search(data.player_rows())
 
 
+def search_in_tiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten-probe search as it runs when the clubs are too many to broadcast: by shuffle."""
+    data = Dataset(spark, sf_dir)
+    centres, limits = data.start_centres(), replace(Limits.of(spark), broadcast_bytes=0)
+    index = IvfIndex(centres, assign_cells(data.club_rows(), centres), limits=limits)
+    return index.search(data.player_rows())
+
+
 def self_knn_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A table of array vectors searched against itself, so that each also matches itself."""
     embeddings = pack_vectors(Dataset(spark, sf_dir).table("embeddings"), "vec_id", ["embedding"])
@@ -131,7 +142,7 @@ def compressed_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     clubs = stage(data.clubs())
     index = CompressedIndex.create(scratch_folder(spark, "codes"), clubs)
-    hits = index.search(data.players().withColumn("query_vector", F.col("vector")))
-    paired = hits.join(broadcast_if_small(clubs), "clubid", "left")
-    scored = score_pairs(paired, "query_vector", "vector", DIM)
+    lists = index.search_lists(data.players().withColumn("query_vector", F.col("vector")))
+    hits = attach_candidates(lists, clubs.frame, ["vector"])
+    scored = score_pairs(hits, "query_vector", "vector", DIM)
     return scored.select("roleid", "ranking", "clubid", "code_distance", "distance")

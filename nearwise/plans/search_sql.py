@@ -23,7 +23,7 @@ _REQUEST_HITS = "SELECT request_id, ranking, clubid, distance FROM hits"
 
 EXACT_KNN_JOIN = statement(_PLAYER_HITS, p=PLAYER_ROWS, c=CLUB_ROWS, hits=nearest("p", "c"))
 
-SEARCH_SAVED_INDEX = statement(_PLAYER_HITS, **index_search(10, PLAYER_ROWS, CLUB_ROWS))
+TEN_PROBE_SEARCH = statement(_PLAYER_HITS, **index_search(10, PLAYER_ROWS, CLUB_ROWS))
 
 SELF_KNN_JOIN = statement(
     "SELECT vec_id AS query_id, ranking, candidate_id, distance FROM hits",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearwise.functions.ids import normalized_id
 from nearwise.functions.vectors import is_usable, is_zero
-from nearwise.operators.joins import salted_join
+from nearwise.operators.joins import lookup
 from nearwise.operators.vectors import explode_components, id_column
 from nearwise.sources.shards import line_id
 from nearwise.storage.scratch import checkpoint
@@ -15,9 +15,9 @@ def id_spellings(lines: DataFrame) -> DataFrame:
     """Each ``raw_id`` of shard lines, its ``roleid``, and how many ``spellings`` share that."""
     raw = lines.select(line_id().alias("raw_id")).where("raw_id != ''")
     counted = raw.groupBy("raw_id").agg(F.count("*").alias("line_count"))
-    mapped = checkpoint(counted.select("raw_id", normalized_id(F.col("raw_id")).alias("roleid"), "line_count"))
-    spellings = mapped.groupBy("roleid").agg(F.count("*").alias("spellings"))
-    return salted_join(mapped, spellings, "roleid", "inner", salt_by=["raw_id"])
+    mapped = checkpoint(counted.select("raw_id", normalized_id("raw_id").alias("roleid"), "line_count"))
+    colliding = mapped.groupBy("roleid").agg(F.count("*").alias("spellings")).where("spellings > 1")
+    return lookup(mapped, colliding, "left", salt_by=["raw_id"], keys=mapped).fillna(1)
 
 
 def suspect_ids(table: DataFrame, dim: int) -> DataFrame:

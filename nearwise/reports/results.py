@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.operators.joins import salted_join
+from nearwise.operators.joins import lookup
 
 # The quantile sketches are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1000
@@ -63,10 +63,10 @@ def join_hit_rate(lists: DataFrame, joins: DataFrame, cuts: Sequence[int]) -> Da
 
     Args:
         lists: One row of ``neighbors`` per ``roleid``.
-        joins: Distinct pairs of ``roleid`` and ``clubid``, which are read twice.
+        joins: Distinct pairs of ``roleid`` and ``clubid``, of which only those with a list count.
     """
     listed = lists.selectExpr("roleid", "neighbors.clubid AS listed")
-    places = salted_join(joins, listed, "roleid", "left", salt_by=["clubid"], hint="merge")
+    places = lookup(joins, listed, "inner", salt_by=["clubid"], keys=joins)
     by_place = places.groupBy(F.expr("nullif(array_position(listed, clubid), 0) AS place")).count()
     figures = [
         F.struct(

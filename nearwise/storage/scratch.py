@@ -37,7 +37,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint a frame and compute the named aggregates over its rows in the same pass."""
+    """Checkpoint a frame and compute the named aggregates in the same pass; null counts as 0."""
     observation = Observation()
     columns = [total.alias(name) for name, total in totals.items()]
-    return checkpoint(frame.observe(observation, *columns)), observation.get
+    stored = checkpoint(frame.observe(observation, *columns))
+    return stored, {name: total or 0 for name, total in observation.get.items()}

@@ -2,14 +2,14 @@
 
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearwise.config import BATCH_NPROBE, DIM, K, require_positive
-from nearwise.jobs.csv_retrieval import quarantine_folder, screen_lines
+from nearwise.jobs.csv_retrieval import screen_lines
 from nearwise.operators.index import IvfIndex
 from nearwise.operators.neighbors import to_result
+from nearwise.operators.tasks import small_frame
 from nearwise.sinks import quarantine
 from nearwise.sinks.csv import MAX_BATCH_ROWS, read_result_csv, write_csv, write_csv_batches
 from nearwise.sources.shards import list_shards, player_vectors, read_shard_lines, with_batches
@@ -25,7 +25,7 @@ class LedgerEntry(NamedTuple):
     rejected_lines: int
 
 
-_LEDGER_SCHEMA = pa.schema(zip(LedgerEntry._fields, [pa.int32(), pa.string(), pa.int64(), pa.int64()]))
+_LEDGER_COLUMNS = "batch INT, file_name STRING, valid_lines BIGINT, rejected_lines BIGINT"
 
 
 class ShardRun:
@@ -81,14 +81,15 @@ class ShardRun:
         """Store the results of some shards, side by side, and return the entries to record."""
         batches = {name: self.batches[name] for name in shards}
         lines = with_batches(self.lines.where(F.col("file_name").isin(shards)), batches)
-        reject = quarantine.to_partitions(quarantine_folder(self.output.path, "player"), "batch")
-        parsed = screen_lines(lines, self.dim, reject)
+        rejects = quarantine.folder_for(self.output.path, "player")
+        parsed = screen_lines(lines, self.dim, quarantine.to_partitions(rejects, "batch"))
         hits = self.index.search(player_vectors(parsed, "batch"), self.k, self.nprobe)
         result = to_result(hits, keep=["batch"])
 
         # A write replaces only the batches for which it has rows, so leftovers are emptied first.
+        nothing = result.drop("batch").limit(0)
         for leftover in set(self.output.names()) & {f"batch={n}" for n in batches.values()}:
-            write_csv(result.drop("batch").limit(0), (self.output / leftover).path, mode="overwrite")
+            write_csv(nothing, (self.output / leftover).path, mode="overwrite")
         write_csv_batches(result, self.output.path, self.max_rows, mode="replace")
 
         tallies = parsed.groupBy("batch").agg(F.expr("count_if(reason IS NULL)"), F.count("reason"))
@@ -102,8 +103,11 @@ class ShardRun:
             page.write_json([entry._asdict() for entry in entries])
 
     def totals(self) -> DataFrame:
-        """The ledger, with each batch's ``rows_written`` and ``distance_sum`` read from its files."""
-        entries = pa.Table.from_pylist([entry._asdict() for entry in self.ledger()], _LEDGER_SCHEMA)
-        stored = read_result_csv(self.spark, self.output.path, by="batch INT").groupBy("batch")
-        stored = stored.agg(F.count("*").alias("rows_written"), F.sum("distance").alias("distance_sum"))
-        return self.spark.createDataFrame(entries).join(stored, "batch", "left").fillna(0)
+        """The ledger, with ``rows_written`` and ``distance_sum`` read from each batch's files."""
+        stored = (
+            read_result_csv(self.spark, self.output.path, by="batch INT")
+            .groupBy("batch")
+            .agg(F.count("*").alias("rows_written"), F.sum("distance").alias("distance_sum"))
+        )
+        entries = small_frame(self.spark, self.ledger(), _LEDGER_COLUMNS)
+        return entries.join(stored, "batch", "left").fillna(0)

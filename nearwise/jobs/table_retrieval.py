@@ -40,11 +40,10 @@ def retrieve_table(
     """
     require_positive(nlist=nlist, nprobe=nprobe, k=k, dim=dim)
     require_choice("mode", mode, WRITE_MODES)
-    require_choice("on_invalid", on_invalid, quarantine.INVALID_POLICIES)
+    reject = quarantine.under_policy(on_invalid, quarantine.to_table(f"{output}_quarantine"))
+
     queries = read_vector_table(spark, players, dim).toDF("roleid", "vector")
     candidates = read_vector_table(spark, clubs, dim).toDF("clubid", "vector")
-
-    reject = quarantine.fail if on_invalid == "fail" else quarantine.to_table(f"{output}_quarantine")
     reject(_unusable(queries, "player", dim).union(_unusable(candidates, "club", dim)))
 
     queries, candidates = (check_vectors(side, dim, "drop") for side in (queries, candidates))

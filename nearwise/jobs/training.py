@@ -56,6 +56,8 @@ def train_until_converged(
             largest_cell=int(outcome.counts.max()),
         )
         previous, centres = centres, outcome.moved
-        save_centres(spark, centres, f"{folder}/{progress.iteration:06d}.parquet", **progress._asdict())
+        save_centres(
+            spark, centres, f"{folder}/{progress.iteration:06d}.parquet", **progress._asdict()
+        )
         trace.append(progress)
     return centres, trace

@@ -44,7 +44,7 @@ def rows_to_lists(matrix: np.ndarray) -> pa.ListArray:
 def rows_to_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
     """A matrix of bytes as a column with one binary value per row."""
     content = pa.py_buffer(np.ascontiguousarray(matrix))
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, content])
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, content])
 
 
 def row_codes(matrix: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ def slices(start: int, stop: int, step: int) -> Iterator[slice]:
 
 
 def true_positions(mask: np.ndarray) -> np.ndarray:
-    """``np.flatnonzero`` for a mask that is mostly false, which it skips eight entries at a time."""
+    """``np.flatnonzero`` for a mask that is mostly false, skipping eight entries at a time."""
     packed = np.packbits(mask, axis=None)
     occupied = np.flatnonzero(packed != 0)
     bits = np.flatnonzero(np.unpackbits(packed[occupied]).view(bool))
@@ -85,3 +85,8 @@ def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def sum_by_key(keys: np.ndarray, values: np.ndarray, key_count: int) -> np.ndarray:
     """Add up the rows of ``values`` per key in ``range(key_count)``."""
     return np.column_stack([np.bincount(keys, column, key_count) for column in values.T])
+
+
+def ratios(sums: np.ndarray, counts: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """``sums / counts``, and ``otherwise`` where the count is 0."""
+    return np.where(counts > 0, sums / np.where(counts > 0, counts, 1), otherwise)

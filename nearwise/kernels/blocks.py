@@ -38,11 +38,19 @@ EARLIEST, LATEST = -(2**63), 2**63 - 1
 PORTION_HITS = 1 << 20
 PORTION_ROUTES = 1 << 21
 
+Collector = Shortlist | Tally
+
 
 def portions(batches: Iterable[pa.RecordBatch], cell_count: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that memory stays bounded, however long the lists or many the cells."""
+    """Cut batches so that memory stays bounded, however long the lists or the routes.
+
+    A row without its own number of probes is taken to rank ``cell_count`` cells.
+    """
     for batch in batches:
-        shares = np.full(batch.num_rows, cell_count / PORTION_ROUTES)
+        cells = np.full(batch.num_rows, cell_count)
+        if NPROBE in batch.schema.names:
+            cells = np.minimum(cells, to_numpy(batch[NPROBE]))
+        shares = cells / PORTION_ROUTES
         if K in batch.schema.names:
             shares = np.maximum(shares, to_numpy(batch[K]) / PORTION_HITS)
         for _, rows in grouped((np.cumsum(shares) - shares).astype(np.int64)):
@@ -72,7 +80,8 @@ def arrange(candidates: pa.Table, centres: Centres, metric: Metric) -> pa.Table:
     by_kind = np.argsort(kinds, kind="stable")
     lasting = np.ones(len(kinds), bool)
     if SINCE in candidates.column_names:
-        lasting = (to_numpy(candidates[SINCE]) == EARLIEST) & (to_numpy(candidates[UNTIL]) == LATEST)
+        since, until = to_numpy(candidates[SINCE]), to_numpy(candidates[UNTIL])
+        lasting = (since == EARLIEST) & (until == LATEST)
     earlier = np.cumsum(lasting[by_kind]) - lasting[by_kind]
     rivals = np.empty(len(kinds), np.int64)
     rivals[by_kind] = earlier - earlier[np.arange(len(kinds)) - places_in_runs(kinds[by_kind])]
@@ -108,6 +117,27 @@ class Block:
 
     def nearest(self, batch: pa.RecordBatch, fields: list[str]) -> pa.ListArray:
         """Each query's ordered list of hits: the candidates' ``fields`` and the metric's value."""
+        if {GROUP, AT, EXCLUDED} & set(batch.schema.names):
+            return self._nearest(batch, fields)
+        # Queries that ask the very same thing are answered once.
+        asked = [to_numpy(batch[name]) for name in (K, NPROBE, BOUND) if name in batch.schema.names]
+        vectors = row_codes(to_matrix(batch["vector"], self.centres.dim))
+        kinds = row_codes(np.column_stack([vectors, *asked]))
+        return self._nearest(batch.take(np.unique(kinds, return_index=True)[1]), fields).take(kinds)
+
+    def count_within(self, batch: pa.RecordBatch, limits: list[float]) -> list[np.ndarray]:
+        """For each limit, every query's number of candidates at that cost or less."""
+        tally, everything = Tally(self._scorer(batch), limits), len(self.zones)
+        if self.router is None:
+            tally.scan(np.arange(batch.num_rows), slice(0, everything))
+        else:
+            routes = route(self.router, batch)
+            zones, sizes = self._zones_along(routes, batch)
+            visits = routes.visits_within(sizes, np.full(batch.num_rows, max(limits)))
+            self._visit(tally, zones, visits, np.full(batch.num_rows, everything))
+        return list(tally.counts)
+
+    def _nearest(self, batch: pa.RecordBatch, fields: list[str]) -> pa.ListArray:
         k, metric = to_numpy(batch[K]).astype(np.int64), self.candidates.metric
         if k.min() < 1:
             raise ValueError("k must be at least 1")
@@ -133,18 +163,6 @@ class Block:
         entries = pa.StructArray.from_arrays(columns, [*fields, metric.column])
         return to_lists(entries, np.bincount(hits.rows, minlength=len(k)))
 
-    def count_within(self, batch: pa.RecordBatch, limits: list[float]) -> list[np.ndarray]:
-        """For each limit, every query's number of candidates at that cost or less."""
-        tally, everything = Tally(self._scorer(batch), limits), len(self.zones)
-        if self.router is None:
-            tally.scan(np.arange(batch.num_rows), slice(0, everything))
-        else:
-            routes = route(self.router, batch)
-            zones, sizes = self._zones_along(routes, batch)
-            visits = routes.visits_within(sizes, np.full(batch.num_rows, max(limits)))
-            self._visit(tally, zones, visits, np.full(batch.num_rows, everything))
-        return list(tally.counts)
-
     def _scorer(self, batch: pa.RecordBatch) -> Scorer:
         return Scorer(to_matrix(batch["vector"], self.centres.dim), self.candidates)
 
@@ -157,15 +175,13 @@ class Block:
         return firsts[members, None] + routes.slots, np.diff(edges)[members[:, None], routes.slots]
 
     def _visit(
-        self, collector: Shortlist | Tally, zones: np.ndarray, visits: np.ndarray, depths: np.ndarray
+        self, collector: Collector, zones: np.ndarray, visits: np.ndarray, depths: np.ndarray
     ) -> None:
         rows, steps = np.nonzero(visits)
         for zone, members in grouped(zones[rows, steps]):
             self._scan(collector, rows[members], zone, depths)
 
-    def _scan(
-        self, collector: Shortlist | Tally, rows: np.ndarray, zone: int, depths: np.ndarray
-    ) -> None:
+    def _scan(self, collector: Collector, rows: np.ndarray, zone: int, depths: np.ndarray) -> None:
         """Offer each of the queries the zone's candidates that have fewer rivals than its depth."""
         start, stop = np.searchsorted(self.zones, [zone, zone + 1])
         for length, members in grouped(np.searchsorted(self.rivals[start:stop], depths[rows])):
@@ -229,7 +245,8 @@ def merge_lists(batches: Iterable[pa.RecordBatch], metric: Metric) -> Iterator[p
         queries = rows.drop_columns("neighbors").take(heads)
         hits = best_hits(hits, to_numpy(queries[K]), entries.field(0))
         lists = to_lists(entries.take(hits.positions), np.bincount(hits.rows, minlength=len(heads)))
-        merged = queries.append_column("neighbors", lists).select(rows.schema.names).cast(rows.schema)
+        merged = queries.append_column("neighbors", lists).select(rows.schema.names)
+        merged = merged.cast(rows.schema)
         yield merged.slice(0, len(heads) - 1)
         carried = [merged.slice(len(heads) - 1)]
     yield from carried

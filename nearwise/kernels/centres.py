@@ -45,7 +45,8 @@ class Centres:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Slots and exact costs of each point's nearest centres; a tie goes to the lower cell."""
         count = min(count, len(self))
-        centres = Candidates(pa.array(self.cells), self.vectors, squared_norms(self.vectors), metric)
+        norms = squared_norms(self.vectors)
+        centres = Candidates(pa.array(self.cells), self.vectors, norms, metric)
         shortlist = Shortlist(Scorer(points, centres), np.full(len(points), count))
         shortlist.scan(np.arange(len(points)), slice(0, len(self)))
         hits = shortlist.best()
@@ -100,21 +101,24 @@ class Router:
     def routes(self, queries: np.ndarray, nprobe: np.ndarray | None = None) -> Routes:
         """The routes of a batch of queries; without ``nprobe``, through all cells."""
         points, vectors = self.metric.place(queries), self.centres.vectors
-        distances = rough_distances(points, vectors)
         if nprobe is None:
+            distances = rough_distances(points, vectors)
             slots = np.argsort(distances, axis=1)
             allowed = np.ones(slots.shape, bool)
+            distances = np.take_along_axis(distances, slots, axis=1)
+            spacings = rough_distances(vectors[slots[:, 0]], vectors)
+            spacings = np.take_along_axis(spacings, slots, axis=1)
         else:
-            slots, _ = self.centres.nearest(points, int(nprobe.max()), self.metric.for_centres())
+            by = self.metric.for_centres()
+            slots, distances = self.centres.nearest(points, int(nprobe.max()), by)
             allowed = np.arange(slots.shape[1]) < nprobe[:, None]
+            at_home = vectors[slots[:, 0]]
+            spacings = np.column_stack([squared_norms(vectors[step] - at_home) for step in slots.T])
 
         homes, norms = slots[:, :1], squared_norms(vectors)
         error = BOUND_TOLERANCE * (squared_norms(points)[:, None] + norms[homes] + norms[slots])
-        distances = np.take_along_axis(distances, slots, axis=1)
         leads = distances - distances[:, :1] - error
         if self.clearances is not None:
             leads += self.clearances[homes, slots]
-        used, home_rows = np.unique(slots[:, 0], return_inverse=True)
-        spacings = rough_distances(vectors[used], vectors)[home_rows[:, None], slots] + error
         gaps = np.divide(leads**2, 4.0 * spacings, out=np.zeros(slots.shape), where=leads > 0)
         return Routes(slots, allowed, self.metric.least_cost(gaps))

@@ -137,8 +137,9 @@ class Cosine(Metric):
         return np.full(len(norms), 2.0)
 
     def exact(self, queries, vectors):
-        lengths = [np.sqrt(_sum_in_order(np.square(v, dtype=np.float64))) for v in (queries, vectors)]
-        return -_sum_in_order(queries * vectors) / (lengths[0] * lengths[1])
+        vectors = vectors.astype(np.float64)
+        lengths = np.sqrt(_sum_in_order(queries**2)) * np.sqrt(_sum_in_order(vectors**2))
+        return -_sum_in_order(queries * vectors) / lengths
 
     def least_cost(self, gaps):
         return np.where(gaps > 0, gaps / 2.0 - 1.0 - 1e-12, -np.inf)

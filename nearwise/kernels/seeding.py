@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from nearwise.kernels.arrays import row_codes, slices, sum_by_key
+from nearwise.kernels.arrays import ratios, row_codes, slices, sum_by_key
 from nearwise.kernels.metrics import squared_norms
 
 CHUNK_PAIRS = 1 << 18
@@ -49,11 +49,11 @@ def spread_seeds(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
 
 def polish(sample: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Move seeds toward the means of their sample points, which saves passes over all rows."""
-    centres, count = seeds.copy(), len(seeds)
+    centres, count = seeds, len(seeds)
     for _ in range(min(POLISH_ITERATIONS, POLISH_PAIRS // (len(sample) * count))):
         nearest = roughly_nearest(sample, centres)[0]
         sizes = np.bincount(nearest, minlength=count)[:, None]
-        np.divide(sum_by_key(nearest, sample, count), sizes, out=centres, where=sizes > 0)
+        centres = ratios(sum_by_key(nearest, sample, count), sizes, centres)
     return centres
 
 

@@ -14,8 +14,8 @@ from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2
 from nearwise.kernels.seeding import equal_share_seeds
 from nearwise.operators.cells import cell_totals, with_cell_columns
-from nearwise.operators.kmeans import sample_points
 from nearwise.operators.ranking import count_preceding
+from nearwise.operators.sampling import sample_points
 from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.vectors import Staged, id_column, stage
 from nearwise.storage.scratch import checkpoint
@@ -66,8 +66,8 @@ def _applications(rows: DataFrame, seeds: np.ndarray, room: np.ndarray) -> DataF
     """
     cells = np.flatnonzero(room)
     distinct, sites = np.unique(seeds[cells], axis=0, return_inverse=True)
-    centres, site_room = Centres.numbered(distinct), np.bincount(sites.ravel(), room[cells]).astype(int)
-    cells = cells[np.argsort(sites.ravel(), kind="stable")]
+    centres, site_room = Centres.numbered(distinct), np.bincount(sites, room[cells]).astype(int)
+    cells = cells[np.argsort(sites, kind="stable")]
     site_starts, cell_ends = np.cumsum(site_room) - site_room, np.cumsum(room[cells])
 
     def apply(batch: pa.RecordBatch) -> list:

@@ -38,7 +38,8 @@ class BroadcastSearch:
         if excluded is not None:
             query_key, candidate_key = excluded.columns
             # Only ids in the index are gathered, so its size bounds even the busiest query's set.
-            indexed = excluded.join(F.broadcast(self.lists.select(candidate_key)), candidate_key, "semi")
+            ids = F.broadcast(self.lists.select(candidate_key))
+            indexed = excluded.join(ids, candidate_key, "semi")
             sets = indexed.groupBy(query_key).agg(F.collect_set(candidate_key).alias(EXCLUDED))
             queries = queries.join(sets, query_key, "left")
         fields = hit.fieldNames()[:-1]
@@ -51,7 +52,9 @@ class BroadcastSearch:
         """The queries' ``keep`` columns and one count per named limit."""
         costs = list(limits.values())
         added = [StructField(name, LongType()) for name in limits]
-        return self._map(queries, keep, added, router, lambda block, x: block.count_within(x, costs))
+        return self._map(
+            queries, keep, added, router, lambda block, x: block.count_within(x, costs)
+        )
 
     def _map(
         self,

@@ -34,7 +34,7 @@ def cell_frame(spark: SparkSession, centres: Centres, **columns: np.ndarray) ->
 
 
 def cell_totals(table: DataFrame, centres: Centres, total: Column) -> np.ndarray:
-    """An integer aggregate per ``cell``, in the order of the centres and 0 for cells without rows."""
+    """An integer aggregate per ``cell``, in the order of the centres; 0 for an empty cell."""
     cells, values = map(to_numpy, table.groupBy("cell").agg(total).toArrow().columns)
     totals = np.zeros(len(centres), np.int64)
     totals[centres.slots(cells)] = values
@@ -42,11 +42,15 @@ def cell_totals(table: DataFrame, centres: Centres, total: Column) -> np.ndarray
 
 
 def with_cell_columns(
-    table: DataFrame, centres: Centres, columns: str, compute: Callable[[pa.RecordBatch], list]
+    table: DataFrame,
+    centres: Centres,
+    columns: str,
+    compute: Callable[[pa.RecordBatch], list],
+    ranked: int = 1,
 ) -> DataFrame:
-    """Append columns that compare each row with the centres. Without centres no row is left."""
+    """Append columns made from each row's ``ranked`` nearest centres. No centres, no rows."""
     placeable = table if len(centres) else table.where(F.lit(False))
-    return with_batch_columns(placeable, columns, compute, len(centres))
+    return with_batch_columns(placeable, columns, compute, min(ranked, len(centres)))
 
 
 def assign_cells(table: DataFrame, centres: Centres, metric: Metric = SQUARED_L2) -> DataFrame:
@@ -71,7 +75,7 @@ def with_probe_order(
         return [rows_to_lists(centres.cells[slots]), rows_to_lists(distances)]
 
     columns = "cells array<long>, centre_distances array<double>"
-    return with_cell_columns(table, centres, columns, nearest)
+    return with_cell_columns(table, centres, columns, nearest, nprobe)
 
 
 def probe_cells(table: DataFrame, centres: Centres, nprobe: int) -> DataFrame:

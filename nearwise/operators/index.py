@@ -13,8 +13,20 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from nearwise import config
 from nearwise.config import Limits, require_positive
+from nearwise.functions.vectors import quoted
 from nearwise.kernels.arrays import to_numpy
-from nearwise.kernels.blocks import AT, EARLIEST, GROUP, LATEST, NPROBE, SINCE, UNTIL, K, portions
+from nearwise.kernels.blocks import (
+    AT,
+    EARLIEST,
+    GROUP,
+    LATEST,
+    NPROBE,
+    ROW,
+    SINCE,
+    UNTIL,
+    K,
+    portions,
+)
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import SQUARED_L2, Metric
 from nearwise.operators.broadcast_search import BroadcastSearch
@@ -32,7 +44,7 @@ MAX_EXACT_CELLS = 1024
 class IvfIndex:
     """Centres, and the candidates with the ``cell`` of their nearest centre.
 
-    The lists are checkpointed and measured once. Within ``Limits.broadcast_bytes`` they are
+    The lists are measured once. Within ``Limits.broadcast_bytes`` they are
     searched by broadcast, and beyond it in shuffled tiles. Both ways give the same rows.
     """
 
@@ -68,11 +80,12 @@ class IvfIndex:
         metric: Metric = SQUARED_L2,
         seed: int = config.SEED,
     ) -> "IvfIndex":
-        """Train centres on a vector table and index it. ``nlist=None`` takes the rows' square root."""
+        """Train centres on a vector table and index it. ``None`` cells: the rows' square root."""
         staged = stage(candidates)
         if nlist is None:
             nlist = min(math.isqrt(staged.rows) or 1, config.MAX_CELLS)
-        return cls.from_centres(staged, train_centroids(staged, nlist, seed=seed, metric=metric), metric)
+        centres = train_centroids(staged, nlist, seed=seed, metric=metric)
+        return cls.from_centres(staged, centres, metric)
 
     @classmethod
     def for_exact_search(
@@ -83,8 +96,8 @@ class IvfIndex:
         limits = Limits.of(staged.frame.sparkSession)
         if staged.rows > limits.unindexed_rows or not staged.fits_broadcast():
             return cls.build(staged, min(math.isqrt(staged.rows) // 2 + 1, MAX_EXACT_CELLS), metric)
-        lists = staged.frame.withColumn("cell", F.lit(0).cast("long"))
-        return cls(Centres.numbered(np.zeros((1, staged.dim))), replace(staged, frame=lists), metric)
+        lists = replace(staged, frame=staged.frame.withColumn("cell", F.lit(0).cast("long")))
+        return cls(Centres.numbered(np.zeros((1, staged.dim))), lists, metric)
 
     @cached_property
     def cell_sizes(self) -> np.ndarray:
@@ -128,7 +141,9 @@ class IvfIndex:
             excluded: Pairs that must not match, as two columns named after a column of the
                 queries and the candidates' id.
         """
-        require_positive(**{n: v for n, v in {"k": k, "nprobe": nprobe}.items() if isinstance(v, int)})
+        for name, number in (("k", k), ("nprobe", nprobe)):
+            if isinstance(number, int):
+                require_positive(**{name: number})
         fields = [self.lists.columns[0], *carry]
         hit = StructType([StructField(name, self.lists.schema[name].dataType) for name in fields])
         hit.add(self.metric.column, DoubleType())
@@ -160,7 +175,7 @@ class IvfIndex:
         return self._search().count_within(queries, keep, self._exact_router, costs)
 
     def with_probes_to_fill(self, queries: DataFrame, k: int, nprobe: int) -> DataFrame:
-        """Add ``probes``: ``nprobe``, doubled until the query reaches ``k`` candidates or all cells.
+        """Add ``probes``: ``nprobe``, doubled until it reaches ``k`` candidates or all cells.
 
         The cells' sizes tell how many candidates a query reaches, so no search is repeated.
         """
@@ -178,15 +193,18 @@ class IvfIndex:
                 short, count = short[~full], 2 * count
             return [probes]
 
-        return with_cell_columns(queries, centres, "probes int", probes_to_fill)
+        most_needed = int(np.searchsorted(np.cumsum(np.sort(sizes)), k)) + 1
+        ranked = max(nprobe, 2 * most_needed)
+        return with_cell_columns(queries, centres, "probes int", probes_to_fill, ranked)
 
     def _search(
         self, carry: tuple[str, ...] = (), same: str | None = None, dated: bool = False
     ) -> BroadcastSearch | TiledSearch:
         """The lists, cut to the columns in use and set up for the search that their size allows."""
         if (carry, same, dated) not in self._searches:
-            columns = list(dict.fromkeys([self.lists.columns[0], self.metric.stored, "cell", *carry]))
             lists = self.lists
+            used = {lists.columns[0], self.metric.stored, "cell", ROW, *carry}
+            columns = [quoted(name) for name in lists.columns if name in used]
             if same:
                 lists = lists.where(F.col(same).isNotNull())
                 columns.append(F.col(same).alias(GROUP))

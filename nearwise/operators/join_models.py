@@ -31,7 +31,7 @@ class DistanceCalibration:
 
     @classmethod
     def fit(cls, visits: DataFrame) -> "DistanceCalibration":
-        """The maximum-likelihood fit, which is unique and finite if the outcomes' distances overlap."""
+        """The maximum-likelihood fit. It exists if the two outcomes' distances overlap."""
         overlap, rate, middle = (
             visits.where("joined IS NOT NULL")
             .selectExpr(
@@ -73,7 +73,9 @@ class PairScorer:
             return cls(0.0, [-1.0] * dim + [0.0] * dim)
         examples = visits.select("joined", "query_vector", "candidate_vector")
         features = partial(_pair_features, dim=dim)
-        intercept, *weights = fit_logistic(examples, features, 2 * dim, rate, RIDGE, 0.1).tolist()
+        fitted = fit_logistic(examples, features, 2 * dim, rate, RIDGE, tolerance=0.1)
+        # Single precision sheds the last digits, which depend on the order of the sums.
+        intercept, *weights = fitted.astype(np.float32).tolist()
         return cls(intercept, weights)
 
     def with_score(self, pairs: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def fit_logistic(
         trial = best + step
         likelihood, gradient, curvature = _newton_sums(labelled, features, trial)
         if penalties is None:
-            # At the start all visits weigh the same, so the curvature gives the features' variances.
+            # At the start all visits weigh the same, so the curvature gives the variances.
             moments = curvature / curvature[0, 0]
             penalties = ridge * np.maximum(np.diag(moments) - moments[0] ** 2, 0.0)
         likelihood -= penalties @ trial**2 / 2

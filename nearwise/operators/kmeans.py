@@ -11,19 +11,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearwise.config import MAX_CELLS, SEED, require_positive
-from nearwise.kernels.arrays import sum_by_key
-from nearwise.kernels.blocks import portions
+from nearwise.kernels.arrays import ratios, sum_by_key
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2, Metric
 from nearwise.kernels.seeding import polish, spread_seeds
+from nearwise.operators.sampling import sample_points
 from nearwise.operators.tasks import reduce_summaries
-from nearwise.operators.vectors import Staged, id_column, stage
+from nearwise.operators.vectors import Staged, stage
 
 SEED_ROWS_PER_CELL = 64
-MAX_SEED_ROWS = 2 * MAX_CELLS
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,7 +48,7 @@ def iterate(
     """Run one iteration of Lloyd's algorithm over a vector table."""
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in portions(batches, len(centres)):
+        for batch in batches:
             points = metric.candidate_points(batch, centres.dim)
             slots, distances = centres.nearest(points)
             ones = np.ones(slots.shape)
@@ -62,10 +60,9 @@ def iterate(
     if len(centres):
         sums = reduce_summaries(table.select(metric.stored), totals, sums.shape)
     counts, distances, changed, points = np.split(sums, [1, 2, 3], axis=1)
-    means = np.divide(points, counts, out=centres.vectors.copy(), where=counts > 0)
     return Iteration(
         start=centres,
-        moved=Centres(centres.cells, means),
+        moved=Centres(centres.cells, ratios(points, counts, centres.vectors)),
         counts=counts[:, 0].astype(np.int64),
         objective=float(distances.sum()),
         reassigned=int(changed.sum()),
@@ -116,21 +113,3 @@ def train_centroids(
         if gain <= tolerance * latest.objective:
             break
     return centres
-
-
-def sample_points(staged: Staged, size: int, seed: int, metric: Metric = SQUARED_L2) -> np.ndarray:
-    """The vectors of the ``size`` distinct rows with the lowest hashes, at most ``MAX_SEED_ROWS``.
-
-    Rows whose hash is too high to be among them are dropped before the shuffle. Where copies make
-    the table look richer than it is, the threshold is raised and the draw repeated.
-    """
-    size = min(size, MAX_SEED_ROWS)
-    draw = F.xxhash64(id_column(staged.frame), metric.stored, F.lit(seed)) / 2.0**64 + 0.5
-    drawn = staged.frame.select(draw.alias("draw"), metric.stored)
-    share = 2.0 * size / staged.rows
-    while True:
-        lowest = drawn.where(F.col("draw") <= share).distinct().orderBy("draw").limit(size)
-        sample = metric.candidate_points(lowest.toArrow(), staged.dim)
-        if len(sample) == size or share >= 1.0:
-            return sample
-        share *= 2.0 * size / (len(sample) + 1)

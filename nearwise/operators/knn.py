@@ -12,9 +12,10 @@ from nearwise.kernels.metrics import SQUARED_L2, Metric
 from nearwise.operators.index import IvfIndex
 from nearwise.operators.joins import lookup
 from nearwise.operators.neighbors import flatten_neighbors, without_self
-from nearwise.operators.recall import probes_for_recall, sample_queries
+from nearwise.operators.recall import fewest_probes, recall_curves
+from nearwise.operators.sampling import sample_rows
 from nearwise.operators.tasks import spread
-from nearwise.operators.vectors import stage
+from nearwise.operators.vectors import Staged, stage
 
 CALIBRATION_QUERIES = 1000
 
@@ -22,7 +23,7 @@ CALIBRATION_QUERIES = 1000
 def exact_knn_join(
     queries: DataFrame, candidates: DataFrame, k: int = K, metric: Metric = SQUARED_L2, **options
 ) -> DataFrame:
-    """Each query's true ``k`` best candidates. ``options`` are those of ``IvfIndex.search_lists``."""
+    """Each query's true ``k`` best candidates. For ``options`` see ``IvfIndex.search_lists``."""
     require_positive(k=k)
     return IvfIndex.for_exact_search(candidates, metric).search(queries, k, None, **options)
 
@@ -30,7 +31,7 @@ def exact_knn_join(
 def ivf_knn_join(
     queries: DataFrame, candidates: DataFrame, k: int = K, nlist: int = NLIST, nprobe: int = NPROBE
 ) -> DataFrame:
-    """Each query's ``k`` nearest candidates in the ``nprobe`` nearest of ``nlist`` trained cells."""
+    """Each query's ``k`` nearest candidates in ``nprobe`` out of ``nlist`` trained cells."""
     require_positive(k=k, nprobe=nprobe)
     return IvfIndex.build(candidates, nlist).search(queries, k, nprobe)
 
@@ -38,8 +39,8 @@ def ivf_knn_join(
 def mutual_knn_join(left: DataFrame, right: DataFrame, k: int = K) -> DataFrame:
     """The pairs that are among each other's true ``k`` nearest. Both tables need unique ids.
 
-    Returns both ids, ``ranking`` in the left row's list, ``reverse_ranking`` in the right row's, and
-    ``distance``. Only the right lists are joined hit by hit, so pass the larger table as ``left``.
+    Returns both ids, ``ranking`` in the left row's list, ``reverse_ranking`` in the right row's,
+    and ``distance``. Only the right lists are joined hit by hit, so pass the larger table first.
     """
     left_id, right_id = left.columns[0], right.columns[0]
     left, right = stage(left), stage(right)
@@ -57,8 +58,8 @@ def mutual_knn_join(left: DataFrame, right: DataFrame, k: int = K) -> DataFrame:
 
 
 def knn_join_at_recall(
-    queries: DataFrame,
-    candidates: DataFrame,
+    queries: DataFrame | Staged,
+    candidates: DataFrame | Staged,
     k: int = K,
     recall: float = 0.95,
     metric: Metric = SQUARED_L2,
@@ -67,13 +68,14 @@ def knn_join_at_recall(
     """Full lists that hold about the share ``recall`` of the true ones, for the least probing.
 
     The number of cells grows with the candidates. The number of probes is calibrated against exact
-    answers for a sample of the queries, so ``queries`` is read twice. A query that would come up
-    short probes further. ``skip_self`` leaves out the candidate with the query's own id.
+    answers for a sample of the queries, whose ids must be unique. A query that would come up short
+    probes further. ``skip_self`` leaves out the candidate with the query's own id.
     """
     require_positive(k=k)
     depth = k + 1 if skip_self else k
-    index = IvfIndex.build(candidates, None, metric)
-    nprobe = probes_for_recall(sample_queries(queries, CALIBRATION_QUERIES), index, depth, recall)
-    widened = index.with_probes_to_fill(spread(queries), depth, nprobe)
+    queries, index = stage(queries), IvfIndex.build(candidates, None, metric)
+    sample = sample_rows(queries, CALIBRATION_QUERIES).frame
+    nprobe = fewest_probes(recall_curves(sample, index, [depth])[0], recall)
+    widened = index.with_probes_to_fill(spread(queries.frame), depth, nprobe)
     lists = index.search_lists(widened, depth, F.col("probes")).drop("probes")
     return flatten_neighbors(without_self(lists, k) if skip_self else lists)

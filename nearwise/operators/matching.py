@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from nearwise.config import Limits
 from nearwise.kernels.arrays import contiguous, to_numpy
 from nearwise.operators.joins import lookup
+from nearwise.operators.neighbors import hit_fields
 from nearwise.operators.ranking import count_preceding
 from nearwise.operators.tasks import core_count
 from nearwise.storage.scratch import checkpoint_with_totals
@@ -40,16 +41,9 @@ def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
         seats: Candidate id and number of seats. Missing, null or negative means none.
     """
     task_rows = Limits.of(lists.sparkSession).task_rows
-    query, (candidate, *carried) = lists.columns[0], lists.schema["neighbors"].dataType.elementType.names
-    cell = "get(neighbors, 0).cell" if "cell" in carried else "0"
-    hits = lists.where("size(neighbors) > 0").selectExpr(
-        f"{query} AS query",
-        f"shiftleft(bigint(hash({cell})), 31) + hash(get(neighbors, 0).{candidate}) AS region",
-        "posexplode(neighbors) AS (ranking, hit)",
-    )
-    hits = hits.selectExpr("query", f"hit.{candidate} AS candidate", "ranking", "hit.distance", "region")
+    query, candidate = lists.columns[0], hit_fields(lists)[0]
     offered = seats.toDF("candidate", "seats").where("seats > 0")
-    undecided, accepted = lookup(hits, offered, "inner", salt_by=["query"]), []
+    undecided, accepted = lookup(_regional_hits(lists), offered, "inner", salt_by=["query"]), []
 
     while True:
         undecided, size = checkpoint_with_totals(undecided, rows=F.count("*"))
@@ -77,11 +71,22 @@ def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
     return together.toDF(query, candidate, "ranking", "distance")
 
 
+def _regional_hits(lists: DataFrame) -> DataFrame:
+    """The hits with a ``region``, by which queries sort next to those with similar lists."""
+    candidate, *carried = hit_fields(lists)
+    cell = "get(neighbors, 0).cell" if "cell" in carried else "0"
+    return lists.selectExpr(
+        f"{lists.columns[0]} AS query",
+        f"shiftleft(bigint(hash({cell})), 31) + hash(get(neighbors, 0).{candidate}) AS region",
+        "posexplode(neighbors) AS (ranking, hit)",
+    ).selectExpr("query", f"hit.{candidate} AS candidate", "ranking", "hit.distance", "region")
+
+
 def _local_markets(hits: DataFrame, count: int) -> DataFrame:
     """Run the greedy pass in ``count`` even parts of the queries, each with all the seats.
 
     Hits that find their candidate full are dropped. What the pass accepts is then each query's
-    ``first`` choice. Queries of one region compete most, so they share a part as far as it has room.
+    ``first`` choice. Queries of one region compete most, so they are kept together.
     """
 
     def greedy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,12 +26,17 @@ RESULT_SCHEMA = StructType(
 )
 
 
+def hit_fields(lists: DataFrame, column: str = "neighbors") -> list[str]:
+    """The names within a hit: the candidate's id, any carried columns and the metric's value."""
+    return lists.schema[column].dataType.elementType.names
+
+
 def flatten_neighbors(lists: DataFrame, column: str = "neighbors") -> DataFrame:
     """One row per hit: the query's columns, the candidate's id, ``ranking`` and the hit's others.
 
     A name that both sides have gets the prefixes ``query_`` and ``candidate_``.
     """
-    own, fields = lists.drop(column).columns, lists.schema[column].dataType.elementType.names
+    own, fields = lists.drop(column).columns, hit_fields(lists, column)
     query = (F.col(quoted(x)).alias(f"query_{x}" if x in fields else x) for x in own)
     key, *others = (F.col("_hit")[x].alias(f"candidate_{x}" if x in own else x) for x in fields)
     exploded = lists.select("*", F.posexplode(column).alias("ranking", "_hit"))
@@ -48,7 +53,7 @@ def pad_neighbors(lists: DataFrame, k: int, column: str = "neighbors") -> DataFr
 
 def without_self(lists: DataFrame, k: int) -> DataFrame:
     """Cut lists of ``k + 1`` distinct ids to the best ``k`` that differ from the query's own."""
-    key = lists.schema["neighbors"].dataType.elementType.names[0]
+    key = hit_fields(lists)[0]
     others = F.filter("neighbors", lambda hit: hit[key] != F.col(quoted(lists.columns[0])))
     return lists.withColumn("neighbors", F.slice(others, 1, k))
 
@@ -78,16 +83,18 @@ def drop_candidates(hits: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def list_changes(lists: DataFrame, old: str, new: str) -> DataFrame:
     """The hits that are in only one of two list columns, with a ``movement`` of entered or left."""
-    key = lists.schema[old].dataType.elementType.names[0]
+    key = hit_fields(lists, old)[0]
     own = [name for name in lists.columns if name not in (old, new)]
     sides = lists.selectExpr(
         *own,
         f"""stack(2, 'entered', {new}, {new}.{key}, {old}.{key},
-                     'left', {old}, {old}.{key}, {new}.{key}) AS (movement, _hits, _ids, _others)""",
+                     'left', {old}, {old}.{key}, {new}.{key})
+            AS (movement, _hits, _ids, _others)""",
     )
     moved = sides.selectExpr("*", "explode(array_except(_ids, _others)) AS _id")
     placed = moved.selectExpr("*", "int(array_position(_ids, _id)) - 1 AS ranking")
-    return placed.selectExpr("*", "_hits[ranking] AS _hit").select(*own, "movement", "ranking", "_hit.*")
+    found = placed.selectExpr("*", "_hits[ranking] AS _hit")
+    return found.select(*own, "movement", "ranking", "_hit.*")
 
 
 def to_result(

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.config import SEED, K, require_positive
-from nearwise.kernels.arrays import rows_to_bytes, rows_to_lists, sum_by_key, to_matrix
+from nearwise.kernels.arrays import ratios, rows_to_bytes, rows_to_lists, sum_by_key, to_matrix
 from nearwise.kernels.codes import WORDS_PER_BYTE, Codebook, balanced_rotation
 from nearwise.kernels.seeding import spread_seeds
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.kmeans import sample_points
+from nearwise.operators.sampling import sample_points
 from nearwise.operators.tasks import reduce_summaries, spread, with_batch_columns
 from nearwise.operators.vectors import Staged, stage
 from nearwise.storage.files import Location
@@ -24,7 +24,7 @@ SEED_ROWS = 16 * WORDS_PER_BYTE
 def train_codebook(
     table: DataFrame | Staged, code_bytes: int = 16, iterations: int = 3, seed: int = SEED
 ) -> Codebook:
-    """Learn a decoder. Each iteration is one pass over all rows that runs k-means for every byte."""
+    """Learn a decoder. An iteration is one pass over all rows, with a k-means step per byte."""
     require_positive(code_bytes=code_bytes, iterations=iterations)
     staged = stage(table)
     if staged.rows == 0:
@@ -49,9 +49,9 @@ def _refined(codebook: Codebook, staged: Staged) -> Codebook:
             yield np.stack([sum_by_key(codes, values, WORDS_PER_BYTE) for codes, values in pairs])
 
     slice_count, word_count, width = codebook.words.shape
-    sums = reduce_summaries(staged.frame.select("vector"), totals, (slice_count, word_count, 1 + width))
-    counts, sums = sums[..., :1], sums[..., 1:]
-    return replace(codebook, words=np.divide(sums, counts, out=codebook.words.copy(), where=counts > 0))
+    shape = (slice_count, word_count, 1 + width)
+    sums = reduce_summaries(staged.frame.select("vector"), totals, shape)
+    return replace(codebook, words=ratios(sums[..., 1:], sums[..., :1], codebook.words))
 
 
 class CompressedIndex:
@@ -72,7 +72,8 @@ class CompressedIndex:
         codebook = train_codebook(staged, code_bytes)
 
         def encode(batch: pa.RecordBatch) -> list:
-            return [rows_to_bytes(codebook.encode(to_matrix(batch["vector"], dim))).cast(pa.binary())]
+            codes = codebook.encode(to_matrix(batch["vector"], dim))
+            return [rows_to_bytes(codes).cast(pa.binary())]
 
         coded = with_batch_columns(staged.frame, "code binary", encode)
         coded.select(coded.columns[0], "code").write.parquet(f"{path}/codes")

@@ -57,7 +57,8 @@ def count_preceding(
     totals = ranged.groupBy(piece).agg(*(F.sum(name).alias(name) for name in flags))
     carried = totals.withColumns(before(Window.partitionBy("_group").orderBy("_range")))
     carried = carried.select(*piece, F.struct(*flags).alias("_carried"))
-    carried = carried.where(" OR ".join(f"_carried.{name} > 0" for name in flags))
+    # Only a range's first group can have begun earlier, so at most one row per range is left.
+    carried = F.broadcast(carried.where(" OR ".join(f"_carried.{name} > 0" for name in flags)))
     counts = {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in flags}
     return (
         ranged.withColumns(before(Window.partitionBy(piece).orderBy(*order)))

@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 from nearwise.kernels.arrays import to_numpy
 from nearwise.kernels.blocks import portions
 
-_SMALL_BYTES_PER_CORE = 64 << 20
+# Spark's estimate of a frame's size decides how it is spread, but never what is broadcast.
+_BYTES_PER_TASK = 8 << 20
+_MAX_WAVES = 8
 _REDUCERS = {"sum": (np.add, F.sum, 0.0), "min": (np.minimum, F.min, np.inf)}
 
 
-def _is_small(frame: DataFrame) -> bool:
+def _waves(frame: DataFrame) -> int:
+    """About how many tasks per core the frame is worth."""
     estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate < _SMALL_BYTES_PER_CORE * core_count(frame)
+    return estimate // (_BYTES_PER_TASK * core_count(frame)) + 1
 
 
 def core_count(frame: DataFrame) -> int:
@@ -36,27 +39,29 @@ def spread(frame: DataFrame) -> DataFrame:
     Spark sizes tasks by bytes, which leaves such a frame to a few cores. A large frame already has
     enough partitions and is not shuffled.
     """
-    return frame.repartition(core_count(frame)) if _is_small(frame) else frame
+    waves = _waves(frame)
+    return frame.repartition(waves * core_count(frame)) if waves <= _MAX_WAVES else frame
 
 
 def cluster_by(frame: DataFrame, column: str) -> DataFrame:
     """Bring equal values together for a partitioned write, splitting those with too many rows."""
-    if _is_small(frame):
+    if _waves(frame) == 1:
         return frame.repartition(core_count(frame), column)
     return frame.hint("rebalance", column)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run independent steps at once, so that a small one leaves no cores idle; return their results."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
+    """The results of independent steps, run at once so that a small one leaves no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A frame of a few rows with the given columns (DDL), which needs no Python task to read."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, x)) for x in rows], schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def with_batch_columns(

@@ -39,6 +39,8 @@ TASKS_PER_CORE = 4
 MIN_BAND_QUERIES = 4096
 # A side that is copied more often than this is first dealt out over more tasks to write the copies.
 MAX_COPIES_IN_PLACE = 8
+# Up to this many visited cells are named in a filter, so that a stored index reads only those.
+MAX_NAMED_CELLS = 4096
 
 
 class Routed(NamedTuple):
@@ -60,13 +62,13 @@ class TiledSearch:
     something nearer, and they return nothing beyond the bound. Pairs never leave a tile, and few
     more than ``k`` hits per query are shuffled.
 
-    ``lists`` must give the same rows in the same order each time it is read.
+    ``lists`` must have row numbers, or give its rows in the same order each time it is read.
     """
 
     def __init__(self, lists: DataFrame, centres: Centres, metric: Metric, limits: Limits):
         self.centres, self.metric, self.limits = centres, metric, limits
         self.zone = [name for name in ("cell", GROUP) if name in lists.columns]
-        self.lists = lists.withColumn(ROW, F.monotonically_increasing_id())
+        self.lists = lists if ROW in lists.columns else _numbered(lists)
         counted = lists.groupBy(self.zone).agg(F.count("*").alias("_size"))
         blocks = F.ceil(F.col("_size") / limits.tile_candidates)
         self.zones = checkpoint(counted.withColumn("_blocks", blocks))
@@ -93,7 +95,9 @@ class TiledSearch:
             rows = rows.repartition(ROW).sortWithinPartitions(ROW, F.col(K).asc_nulls_last())
             return rows.mapInArrow(lambda batches: merge_lists(batches, metric), rows.schema)
 
-        unanswered = _numbered(queries).withColumn("neighbors", F.array().cast(ArrayType(hit)))
+        unanswered = _numbered(spread(queries)).withColumn(
+            "neighbors", F.array().cast(ArrayType(hit))
+        )
         first = search_pass(self._route(unanswered, router))
         kth = F.expr(f"get(neighbors, {K} - 1).{metric.column}") * metric.sign
         bounded = first.withColumn(BOUND, F.coalesce(kth, F.lit(np.inf)))
@@ -105,7 +109,9 @@ class TiledSearch:
     ) -> DataFrame:
         """The queries' ``keep`` columns and one count per named limit, in a single pass."""
         costs = list(limits.values())
-        routed = self._route(_numbered(queries).withColumn(BOUND, F.lit(max(costs))), router)
+        routed = self._route(
+            _numbered(spread(queries)).withColumn(BOUND, F.lit(max(costs))), router
+        )
         found = [StructField(name, LongType()) for name in limits]
         partial = self._on_tiles(routed, found, lambda block, x: block.count_within(x, costs))
         totals = partial.groupBy(ROW).agg(*(F.sum(name).alias(name) for name in limits))
@@ -113,7 +119,7 @@ class TiledSearch:
         return counted.fillna(0, list(limits)).drop(ROW)
 
     def _route(self, queries: DataFrame, router: Router) -> Routed:
-        """Send queries to their nearest cells or, if they have a bound, to all new ones within it."""
+        """Send queries to their nearest cells or, given a bound, to all new ones within it."""
         sizes, centres = self.sizes, self.centres
 
         def cells(batch: pa.RecordBatch) -> list:
@@ -126,8 +132,8 @@ class TiledSearch:
                 visits &= np.take_along_axis(_unvisited(batch, centres), routes.slots, axis=1)
             return [to_lists(centres.cells[routes.slots[visits]], visits.sum(axis=1))]
 
-        routed = with_cell_columns(queries, centres, f"{CELLS} array<long>", cells).drop(VISITED)
-        routed, totals = checkpoint_with_totals(routed, visits=F.sum(F.size(CELLS)))
+        routed = with_cell_columns(queries, centres, f"{CELLS} array<long>", cells, len(centres))
+        routed, totals = checkpoint_with_totals(routed.drop(VISITED), visits=F.sum(F.size(CELLS)))
         return Routed(routed, totals["visits"])
 
     def _on_tiles(
@@ -144,7 +150,10 @@ class TiledSearch:
         least_tasks = TASKS_PER_CORE * core_count(visits)
         grid, volume = self._grid(visits, max(routed.visits // least_tasks, MIN_BAND_QUERIES))
         bands = self._deal(visits, grid, "_band", routed.visits, volume["visit_copies"])
-        blocks = self._deal(self.lists, grid, "_block", volume["members"], volume["member_copies"])
+        members = self.lists
+        if volume["cells"] and len(volume["cells"]) <= MAX_NAMED_CELLS:
+            members = members.where(f"cell IN ({', '.join(map(str, volume['cells']))})")
+        blocks = self._deal(members, grid, "_block", volume["members"], volume["member_copies"])
         queries, candidates = _copy_to_each(bands, "_block"), _copy_to_each(blocks, "_band")
         if excluded is not None:
             queries = self._with_exclusions(queries, blocks, excluded)
@@ -153,10 +162,10 @@ class TiledSearch:
         schema = StructType([StructField(ROW, LongType()), *found])
         names = schema.fieldNames()
 
-        def search_tile(band: pa.Table, members: pa.Table) -> pa.Table:
-            if not band.num_rows or not members.num_rows:
+        def search_tile(band: pa.Table, rows: pa.Table) -> pa.Table:
+            if not band.num_rows or not rows.num_rows:
                 return pa.table({})
-            block = Block(arrange(members, centres, metric), centres, metric)
+            block = Block(arrange(rows, centres, metric), centres, metric)
             batches = portions(band.combine_chunks().to_batches())
             return pa.Table.from_batches(
                 pa.record_batch([batch[ROW], *answer(block, batch)], names) for batch in batches
@@ -167,7 +176,8 @@ class TiledSearch:
         by_rows = (volume["visit_copies"] + volume["member_copies"]) / self.limits.task_rows
         tasks = min(int(max(least_tasks, full_tiles, by_rows)), volume["tiles"]) or 1
         tile = [*self.zone, "_band", "_block"]
-        left, right = (x.repartition(tasks, *tile).groupBy(tile) for x in (queries, candidates.drop(ROW)))
+        left = queries.repartition(tasks, *tile).groupBy(tile)
+        right = candidates.drop(ROW).repartition(tasks, *tile).groupBy(tile)
         return left.cogroup(right).applyInArrow(search_tile, schema)
 
     def _grid(self, visits: DataFrame, band_size: int) -> tuple[DataFrame, dict]:
@@ -181,6 +191,7 @@ class TiledSearch:
         )
         grid, volume = checkpoint_with_totals(
             loads.join(self.zones, self.zone),
+            cells=F.collect_set("cell"),
             tiles=F.expr("sum(_bands * _blocks)"),
             pairs=F.expr("sum(double(_load) * _size)"),
             visit_copies=F.expr("sum(_load * _blocks)"),
@@ -213,9 +224,9 @@ class TiledSearch:
         return queries.join(sets.hint("merge"), [query_key, *block], "left")
 
 
-def _numbered(queries: DataFrame) -> DataFrame:
-    """Queries with a row number, which holds once ``_route`` has checkpointed them."""
-    return spread(queries).withColumn(ROW, F.monotonically_increasing_id())
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a row number. It holds if the rows come from a checkpoint, or go into one."""
+    return rows.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def _copy_to_each(side: DataFrame, share: str) -> DataFrame:

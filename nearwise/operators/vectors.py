@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql import types as T
 
 from nearwise.config import Limits, require_choice, require_positive
 from nearwise.functions.ids import normalized_id
@@ -32,14 +32,14 @@ def pack_vectors(
     id_col = id_col or table.columns[0]
     names = vector_cols or [name for name in table.columns if name != id_col]
     types = [table.schema[name].dataType for name in names]
-    if len(types) == 1 and isinstance(types[0], ArrayType):
+    if len(types) == 1 and isinstance(types[0], T.ArrayType):
         types, vector = [types[0].elementType], f"CAST({quoted(names[0])} AS ARRAY<FLOAT>)"
     elif not names or dim not in (None, len(names)):
         raise ValueError(f"expected {dim or 'some'} columns after the id, found {len(names)}")
     else:
         vector = "array(" + ", ".join(f"CAST({quoted(name)} AS FLOAT)" for name in names) + ")"
     for name, kind in zip(names, types):
-        if not isinstance(kind, NumericType):
+        if not isinstance(kind, T.NumericType):
             raise ValueError(f"column {name} holds {kind.simpleString()}, not numbers")
     packed = table.selectExpr(quoted(id_col), f"{vector} AS vector")
     return packed.select(quoted(id_col), computed_once(F.col("vector")).alias("vector"))
@@ -51,7 +51,7 @@ def row_defect(table: DataFrame, dim: int) -> Column:
 
 
 def check_vectors(table: DataFrame, dim: int, on_invalid: str = "error") -> DataFrame:
-    """Require an id and ``dim`` finite components. Other rows raise an ``error`` or ``drop`` out."""
+    """Require an id and ``dim`` finite components; for other rows, ``error`` or ``drop``."""
     require_positive(dim=dim)
     defect = row_defect(table, dim)
     message = F.format_string("unusable row with id %s: %s", id_column(table), defect)
@@ -59,7 +59,7 @@ def check_vectors(table: DataFrame, dim: int, on_invalid: str = "error") -> Data
 
 
 def require_rows(table: DataFrame, valid: Column, message: Column, on_invalid: str) -> DataFrame:
-    """The ``valid`` rows. Any other raises an ``error`` with its message, or is left to ``drop``."""
+    """The ``valid`` rows; for any other, ``error`` with its message or ``drop`` it."""
     require_choice("on_invalid", on_invalid, ("error", "drop"))
     return table.where(valid if on_invalid == "drop" else F.assert_true(valid, message).isNull())
 
@@ -81,7 +81,7 @@ def explode_components(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed table and its measured size. Every pass sees the same rows in one order."""
+    """A table that is cheap to read again, and its measured size."""
 
     frame: DataFrame
     rows: int
@@ -93,27 +93,32 @@ class Staged:
 
 
 def stage(table: DataFrame | Staged) -> Staged:
-    """Checkpoint and measure a table that is about to be read more than once."""
+    """Checkpoint and measure a table. Every later pass sees the same rows in the same order."""
     if isinstance(table, Staged):
         return table
-    row_bytes = " + ".join(map(_field_bytes, table.schema.fields))
     frame, totals = checkpoint_with_totals(
         table,
         rows=F.count("*"),
-        bytes=F.expr(f"sum({row_bytes})"),
+        bytes=_total_bytes(table),
         dim=F.expr("max(size(vector))" if "vector" in table.columns else "max(0)"),
     )
     return Staged(frame, **totals)
 
 
-def _field_bytes(field: StructField) -> str:
-    name = quoted(field.name)
-    if field.name == "vector":
-        length = f"4 * size({name})"
-    elif isinstance(field.dataType, (StringType, BinaryType)):
-        length = f"octet_length({name})"
-    elif isinstance(field.dataType, AtomicType):
-        return "8"
-    else:
-        length = f"4 * octet_length(string({name}))"
-    return f"8 + coalesce({length}, 0)"
+def measure(stored: DataFrame, dim: int) -> Staged:
+    """Measure a stored table of ``dim``-component vectors, without reading or copying those."""
+    rows, size = stored.agg(F.count("*"), _total_bytes(stored.drop("vector"))).first()
+    return Staged(stored, rows, (size or 0) + rows * 4 * dim, dim)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    def beyond_one_word(field: T.StructField) -> str:
+        name, kind = quoted(field.name), field.dataType
+        if isinstance(kind, (T.StringType, T.BinaryType)):
+            return f"octet_length({name})"
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+            return f"{4 if kind.elementType == T.FloatType() else 8} * array_size({name})"
+        return "0" if isinstance(kind, T.AtomicType) else f"4 * octet_length(string({name}))"
+
+    fields = (f"8 + coalesce({beyond_one_word(field)}, 0)" for field in table.schema)
+    return F.expr(f"sum({' + '.join(fields)})")

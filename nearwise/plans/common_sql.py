@@ -43,9 +43,10 @@ def one_per_id(table: str, key: str) -> str:
 
 
 def probed(vectors: str) -> str:
-    """The vectors with ``cells`` and ``reach``: all given centres and their distances, nearest first."""
+    """Add ``cells`` and ``reach``: all given centres and their distances, nearest first."""
     return f"""
-        SELECT * EXCLUDE (cell, d), list(cell ORDER BY d, cell) AS cells, list(d ORDER BY d) AS reach
+        SELECT * EXCLUDE (cell, d),
+               list(cell ORDER BY d, cell) AS cells, list(d ORDER BY d) AS reach
         FROM (SELECT x.*, s.cell, {distance("x.v", "s.centre::DOUBLE[]")} AS d
               FROM ({vectors}) x, start_centres s)
         GROUP BY ALL"""
@@ -56,12 +57,15 @@ def within(nprobe: int | str) -> str:
     return f"list_contains(list_slice(q.cells, 1, {nprobe}), c.cells[1])"
 
 
-def nearest(queries: str, candidates: str, allowed: str = "true", k: str = "100", key: str = "clubid") -> str:
-    """The queries' columns with the ``key``, ``distance`` and ``ranking`` of their allowed nearest."""
+def nearest(
+    queries: str, candidates: str, allowed: str = "true", k: str = "100", key: str = "clubid"
+) -> str:
+    """The queries with the ``key``, ``distance`` and ``ranking`` of their allowed nearest."""
     return f"""
         SELECT q.*, h.* EXCLUDE (n)
         FROM {queries} q JOIN (
-            SELECT *, (row_number() OVER (PARTITION BY n ORDER BY distance, {key}) - 1)::INT AS ranking
+            SELECT *,
+                (row_number() OVER (PARTITION BY n ORDER BY distance, {key}) - 1)::INT AS ranking
             FROM (SELECT q.n, c.{key}, {distance("q.v", "c.v")} AS distance
                   FROM {queries} q, {candidates} c WHERE {allowed})) h USING (n)
         WHERE ranking < {k}"""
@@ -72,7 +76,7 @@ def latest(rows: str, key: str, order: str) -> str:
 
 
 def normalized(text: str) -> str:
-    """A spelled number's integer part: its digits up to the point, once the exponent has moved it."""
+    """A number's integer part: its digits up to the point, once the exponent has moved it."""
     whole, fraction, exponent = (
         rf"regexp_extract({text}, '^[+-]?([0-9]*)\.?([0-9]*)[eE]?(.*)', {i})" for i in (1, 2, 3)
     )
@@ -108,7 +112,9 @@ REQUESTS = numbered(f"""
     FROM search_requests WHERE {usable("embedding")}""")
 
 LATEST_REQUESTS = latest(
-    f"FROM ({REQUESTS}) WHERE roleid IS NOT NULL", "roleid", "sent_at DESC NULLS LAST, request_id DESC"
+    f"FROM ({REQUESTS}) WHERE roleid IS NOT NULL",
+    "roleid",
+    "sent_at DESC NULLS LAST, request_id DESC",
 )
 
 CLUB_STATES = f"""
@@ -125,4 +131,8 @@ UPDATED_CLUBS = numbered(f"""
 
 def index_search(nprobe: int, queries: str = PLAYERS, candidates: str = CLUBS) -> dict[str, str]:
     """Relations ``p``, ``c`` and ``hits`` of a search under the given centres."""
-    return {"p": probed(queries), "c": probed(candidates), "hits": nearest("p", "c", within(nprobe))}
+    return {
+        "p": probed(queries),
+        "c": probed(candidates),
+        "hits": nearest("p", "c", within(nprobe)),
+    }

@@ -8,9 +8,10 @@ from nearwise.config import BATCH_NPROBE, NPROBE, K
 from nearwise.operators.joins import lookup
 from nearwise.operators.knn import exact_knn_join
 from nearwise.operators.neighbors import to_result
-from nearwise.operators.recall import reach_by_nprobe, recall_curves, sample_queries
+from nearwise.operators.recall import reach_by_nprobe, recall_curves
+from nearwise.operators.sampling import sample_rows
 from nearwise.operators.tasks import small_frame
-from nearwise.operators.vectors import id_column, stage
+from nearwise.operators.vectors import id_column
 from nearwise.reports import cells, results
 from nearwise.sinks.csv import read_result_csv, write_csv
 from nearwise.sources.dataset import Dataset
@@ -43,7 +44,7 @@ def recall_by_cell(spark: SparkSession, sf_dir: str) -> DataFrame:
 def estimate_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recall of both default probe counts, from one sample of players against all clubs."""
     data = Dataset(spark, sf_dir)
-    sample = stage(sample_queries(data.players(), RECALL_SAMPLE))
+    sample = sample_rows(data.players(), RECALL_SAMPLE)
     curve = recall_curves(sample.frame, data.club_index(), [K])[0]
     rows = [
         (nprobe, sample.rows, _or_null(curve[:nprobe][-1]) if len(curve) else None)
@@ -55,7 +56,8 @@ def estimate_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
 def audit_result_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a result as CSV, then reconcile the files with the players that went in."""
     data, output = Dataset(spark, sf_dir), scratch_folder(spark, "results")
-    write_csv(to_result(data.club_row_index().search(data.player_rows(), nprobe=BATCH_NPROBE)), output)
+    hits = data.club_row_index().search(data.player_rows(), nprobe=BATCH_NPROBE)
+    write_csv(to_result(hits), output)
     written = read_result_csv(spark, output).withColumn("roleid", F.col("roleid").cast("bigint"))
     players = data.table("players")
     return results.audit_lists(players.select(id_column(players).alias("roleid")), written, K)

@@ -35,7 +35,8 @@ RECALL_BY_NPROBE = statement(
     reaches="""
         SELECT nprobe, sum(coalesce(members, 0)) OVER (PARTITION BY n ORDER BY nprobe) AS reached
         FROM (SELECT n, nprobe, cells[nprobe] AS cell FROM p, steps)
-        LEFT JOIN (SELECT cells[1] AS cell, count(*) AS members FROM c GROUP BY ALL) USING (cell)""",
+        LEFT JOIN (SELECT cells[1] AS cell, count(*) AS members FROM c GROUP BY ALL)
+        USING (cell)""",
 )
 
 RECALL_BY_CELL = statement(

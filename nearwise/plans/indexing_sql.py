@@ -5,7 +5,10 @@ from nearwise.plans.common_sql import CLUB_ROWS, PLAYER_ROWS, distance, probed,
 
 def _lloyd(iterations: int) -> dict[str, str]:
     """Relations ``assigned<i>`` and ``centres<i>`` for each k-means iteration."""
-    relations = {"c": CLUB_ROWS, "centres0": "SELECT cell, centre::DOUBLE[] AS v FROM start_centres"}
+    relations = {
+        "c": CLUB_ROWS,
+        "centres0": "SELECT cell, centre::DOUBLE[] AS v FROM start_centres",
+    }
     for i in range(1, iterations + 1):
         relations[f"assigned{i}"] = f"""
             SELECT n, arg_min(cell, (d, cell)) AS cell, min(d) AS d

@@ -67,8 +67,10 @@ PROFILE_COMPONENTS = statement(
            min(finite) AS min_value, max(finite) AS max_value,
            avg(finite) AS mean_value, stddev_pop(finite) AS std_value
     FROM (SELECT unnest(['player', 'club']) AS side, i::INT AS component FROM range(64) AS t(i))
-    LEFT JOIN (SELECT *, true AS present, if(isfinite(value), value, NULL) AS finite FROM components)
+    LEFT JOIN (SELECT *, true AS present, if(isfinite(value), value, NULL) AS finite
+               FROM components)
     USING (side, component)
     GROUP BY side, component""",
-    components=f"SELECT side, unnest(range(64))::INT AS component, unnest(v) AS value FROM ({_VECTORS})",
+    components=f"""
+        SELECT side, unnest(range(64))::INT AS component, unnest(v) AS value FROM ({_VECTORS})""",
 )

@@ -48,7 +48,8 @@ def assign_seats(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Dataset(spark, sf_dir)
     players = checkpoint(data.players())
     lists = data.club_index().search_lists(players, nprobe=BATCH_NPROBE, carry=["cell"])
-    seated = matching.assign_seats(lists, data.table("club_profiles").select("clubid", "free_seats"))
+    seats = data.table("club_profiles").select("clubid", "free_seats")
+    seated = matching.assign_seats(lists, seats)
     return players.select("roleid").join(seated.hint("merge"), "roleid", "left")
 
 

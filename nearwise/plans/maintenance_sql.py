@@ -19,7 +19,8 @@ def _cell_summary(clubs: str) -> str:
     return f"""
         SELECT cell, any_value(members) AS members, any_value(spread) AS spread,
                list(x ORDER BY j) AS mean
-        FROM (SELECT cells[1] AS cell, j, count(*) AS members, avg(reach[1]) AS spread, avg(v[j]) AS x
+        FROM (SELECT cells[1] AS cell, j, count(*) AS members, avg(reach[1]) AS spread,
+                     avg(v[j]) AS x
               FROM ({probed(clubs)}), range(1, 65) AS t(j) GROUP BY ALL)
         GROUP BY cell"""
 

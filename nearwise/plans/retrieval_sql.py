@@ -7,7 +7,9 @@ _SHARD_SEARCH = {
     "club_shards": parsed_lines("club_lines"),
     **index_search(
         4,
-        numbered(f"SELECT file_name, {normalized('id')} AS roleid, v FROM player_shards WHERE reason IS NULL"),
+        numbered(f"""
+            SELECT file_name, {normalized("id")} AS roleid, v
+            FROM player_shards WHERE reason IS NULL"""),
         numbered("SELECT id AS clubid, v FROM club_shards WHERE reason IS NULL"),
     ),
 }
@@ -23,7 +25,8 @@ RESUME_SHARD_RUN = statement(
     FROM (SELECT batch, file_name, count(*) - count(reason) AS valid_lines,
                  count(reason) AS rejected_lines
           FROM player_shards GROUP BY ALL)
-    LEFT JOIN (SELECT file_name, count(*) AS hit_count, sum(distance) AS total FROM hits GROUP BY ALL)
+    LEFT JOIN (SELECT file_name, count(*) AS hit_count, sum(distance) AS total
+               FROM hits GROUP BY ALL)
     USING (file_name)""",
     **_SHARD_SEARCH,
 )

@@ -19,7 +19,7 @@ from nearwise.operators.updates import vector_history
 from nearwise.operators.vectors import check_vectors, pack_vectors, stage
 from nearwise.sources.dataset import Dataset
 from nearwise.storage.index_store import IndexStore
-from nearwise.storage.scratch import checkpoint, scratch_folder
+from nearwise.storage.scratch import scratch_folder
 
 
 def exact_knn_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +47,9 @@ def self_knn_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A table of array vectors searched against itself, so that each also matches itself."""
     embeddings = pack_vectors(Dataset(spark, sf_dir).table("embeddings"), "vec_id", ["embedding"])
     vectors = check_vectors(embeddings, DIM, "drop")
-    hits = knn.exact_knn_join(vectors.toDF("query_id", "vector"), vectors.toDF("candidate_id", "vector"))
+    hits = knn.exact_knn_join(
+        vectors.toDF("query_id", "vector"), vectors.toDF("candidate_id", "vector")
+    )
     return hits.select("query_id", "ranking", "candidate_id", "distance")
 
 
@@ -103,8 +105,9 @@ def similar_clubs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's approximately nearest 100 other players."""
-    players = checkpoint(Dataset(spark, sf_dir).players())
-    hits = knn.knn_join_at_recall(players, players.toDF("similar_id", "vector"), skip_self=True)
+    players = stage(Dataset(spark, sf_dir).players())
+    others = replace(players, frame=players.frame.toDF("similar_id", "vector"))
+    hits = knn.knn_join_at_recall(players, others, skip_self=True)
     return hits.select("roleid", "ranking", "similar_id", "distance")
 
 
@@ -133,7 +136,7 @@ def cosine_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def inner_product_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's 100 clubs of approximately the highest dot product."""
     data = Dataset(spark, sf_dir)
-    hits = knn.knn_join_at_recall(checkpoint(data.players()), data.clubs(), metric=INNER_PRODUCT)
+    hits = knn.knn_join_at_recall(data.players(), data.clubs(), metric=INNER_PRODUCT)
     return hits.select("roleid", "ranking", "clubid", "score")
 
 

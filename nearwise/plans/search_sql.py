@@ -27,7 +27,9 @@ TEN_PROBE_SEARCH = statement(_PLAYER_HITS, **index_search(10, PLAYER_ROWS, CLUB_
 
 SELF_KNN_JOIN = statement(
     "SELECT vec_id AS query_id, ranking, candidate_id, distance FROM hits",
-    p=numbered(f"SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings WHERE {usable('embedding')}"),
+    p=numbered(
+        f"SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings WHERE {usable('embedding')}"
+    ),
     c="SELECT vec_id AS candidate_id, v FROM p",
     hits=nearest("p", "c", key="candidate_id"),
 )
@@ -40,7 +42,8 @@ SEARCH_UNTIL_FULL = statement(
         SELECT q.n, tried FROM p q, c, (SELECT 4 << i AS tried FROM range(15) AS t(i))
         WHERE tried < len(q.cells) AND {within("tried")} GROUP BY ALL HAVING count(*) >= 100""",
     widened="""
-        SELECT *, coalesce((SELECT min(tried) FROM enough WHERE enough.n = p.n), len(cells))::INT AS probes
+        SELECT *, coalesce((SELECT min(tried) FROM enough WHERE enough.n = p.n),
+                           len(cells))::INT AS probes
         FROM p""",
     hits=nearest("widened", "c", within("q.probes")),
 )
@@ -71,7 +74,8 @@ SEARCH_AS_OF_REQUEST = statement(
     seen="""
         SELECT request_id, s.n FROM p, states s WHERE coalesce(changed_at <= received_at, true)
         QUALIFY row_number() OVER (
-            PARTITION BY request_id, clubid ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1""",
+            PARTITION BY request_id, clubid
+            ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1""",
     c="FROM seen JOIN states USING (n) WHERE v IS NOT NULL",
     hits=nearest("p", "c", "q.request_id = c.request_id"),
 )
@@ -105,7 +109,8 @@ MUTUAL_MATCHES = statement(
 
 RADIUS_MATCH_COUNTS = statement(
     f"""
-    SELECT roleid, count(*) FILTER (d <= 0.25) AS close_clubs, count(*) FILTER (d <= 0.5) AS near_clubs
+    SELECT roleid, count(*) FILTER (d <= 0.25) AS close_clubs,
+           count(*) FILTER (d <= 0.5) AS near_clubs
     FROM p LEFT JOIN (SELECT roleid, {distance("p.v", "c.v")} AS d FROM p, c) USING (roleid)
     GROUP BY roleid""",
     p=PLAYERS,
@@ -115,7 +120,8 @@ RADIUS_MATCH_COUNTS = statement(
 COSINE_SEARCH = statement(
     f"""
     SELECT roleid,
-           (row_number() OVER (PARTITION BY roleid ORDER BY similarity DESC, clubid) - 1)::INT AS ranking,
+           (row_number() OVER (
+               PARTITION BY roleid ORDER BY similarity DESC, clubid) - 1)::INT AS ranking,
            clubid, similarity
     FROM (SELECT roleid, clubid, {dot("p.v", "c.v")} / (p.size * c.size) AS similarity
           FROM p, c WHERE p.size > 0 AND c.size > 0)

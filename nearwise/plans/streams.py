@@ -109,7 +109,9 @@ def _feed(data: Dataset, name: str):
     return stream, replay_feed(data.table(name), inbox, DELIVERIES)
 
 
-def _replay(data: Dataset, name: str, start: Callable[[DataFrame, str], list[StreamingQuery]]) -> None:
+def _replay(
+    data: Dataset, name: str, start: Callable[[DataFrame, str], list[StreamingQuery]]
+) -> None:
     progress = scratch_folder(data.spark, "progress")
     stream, deliveries = _feed(data, name)
     for _ in deliveries:

@@ -31,7 +31,8 @@ STREAM_INDEX_UPDATES = statement(
 
 STREAM_HOURLY_CELL_LOAD = statement(
     """
-    SELECT date_trunc('hour', make_timestamp(epoch_us(coalesce(sent_at, received_at)))) AS hour_start,
+    SELECT date_trunc('hour', make_timestamp(epoch_us(coalesce(sent_at, received_at))))
+               AS hour_start,
            cells[1] AS cell, count(*) AS request_count, count(DISTINCT roleid) AS player_count,
            avg(reach[1]) AS mean_distance, max(reach[1]) AS max_distance
     FROM p GROUP BY ALL""",

@@ -11,22 +11,25 @@ from nearwise.operators.tasks import spread
 from nearwise.operators.vectors import explode_components
 
 
-def cell_workload(queries: DataFrame, candidates: DataFrame, centres: Centres, nprobe: int) -> DataFrame:
+def cell_workload(
+    queries: DataFrame, candidates: DataFrame, centres: Centres, nprobe: int
+) -> DataFrame:
     """Every cell's clubs, the players that probe it, the pairs they make and the clubs' spread."""
-    members = assign_cells(candidates.select("vector"), centres).groupBy("cell").agg(
+    placed = assign_cells(candidates.select("vector"), centres)
+    members = placed.groupBy("cell").agg(
         F.count("*").alias("club_count"),
         F.avg("centre_distance").alias("mean_distance"),
         F.max("centre_distance").alias("max_distance"),
     )
     probes = probe_cells(spread(queries.select("vector")), centres, nprobe)
     visitors = probes.groupBy("cell").agg(F.count("*").alias("probe_count"))
-    cells = cell_frame(queries.sparkSession, centres)
-    counts = ["club_count", "probe_count"]
+    counts, pairs = ["club_count", "probe_count"], "club_count * probe_count AS pair_count"
     return (
-        cells.join(members, "cell", "left")
+        cell_frame(queries.sparkSession, centres)
+        .join(members, "cell", "left")
         .join(visitors, "cell", "left")
         .fillna(0, counts)
-        .selectExpr("cell", *counts, "club_count * probe_count AS pair_count", "mean_distance", "max_distance")
+        .selectExpr("cell", *counts, pairs, "mean_distance", "max_distance")
     )
 
 
@@ -37,25 +40,29 @@ def centre_drift(candidates: DataFrame, changes: DataFrame, centres: Centres) ->
     members stay the same has a drift of exactly 0.
     """
     key = candidates.columns[0]
-    changed = changes.select(key, F.col("vector").alias("put"), F.lit(True).alias("changed"))
-    states = (
+    changed = changes.selectExpr(key, "vector AS put", "true AS changed")
+    vectors = (
         candidates.join(changed, key, "full")
         .withColumn("same", F.expr("changed IS NULL OR vector <=> put"))
-        .selectExpr("stack(2, vector, true, same, if(same, NULL, put), false, true) AS (vector, old, new)")
+        .selectExpr("""stack(2, vector, true, same,
+                                if(same, NULL, put), false, true) AS (vector, old, new)""")
         .where("vector IS NOT NULL")
     )
-    values = explode_components(assign_cells(states, centres))
-    figures = [
-        F.expr(f"{figure} FILTER (WHERE {side}) AS {side}_{name}")
-        for name, figure in {"count": "count(*)", "spread": "avg(centre_distance)", "mean": "avg(value)"}.items()
-        for side in ("old", "new")
-    ]
-    by_cell = values.groupBy("cell", "component").agg(*figures).groupBy("cell").agg(
-        *(F.max(name).alias(name) for name in ("old_count", "new_count", "old_spread", "new_spread")),
-        F.expr("sum((old_mean - new_mean) * (old_mean - new_mean)) AS drift"),
+    values = explode_components(assign_cells(vectors, centres))
+    by_component = values.groupBy("cell", "component").agg(
+        F.expr("count_if(old) AS old_count"),
+        F.expr("count_if(new) AS new_count"),
+        F.expr("avg(centre_distance) FILTER (WHERE old) AS old_spread"),
+        F.expr("avg(centre_distance) FILTER (WHERE new) AS new_spread"),
+        F.expr("avg(value) FILTER (WHERE new) - avg(value) FILTER (WHERE old) AS shift"),
+    )
+    counts, spreads = ["old_count", "new_count"], ["old_spread", "new_spread"]
+    by_cell = by_component.groupBy("cell").agg(
+        *(F.max(name).alias(name) for name in counts + spreads),
+        F.expr("sum(shift * shift) AS drift"),
     )
     cells = cell_frame(candidates.sparkSession, centres)
-    return cells.join(by_cell, "cell", "left").fillna(0, ["old_count", "new_count"])
+    return cells.join(by_cell, "cell", "left").fillna(0, counts)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

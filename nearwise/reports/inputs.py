@@ -15,13 +15,14 @@ def id_spellings(lines: DataFrame) -> DataFrame:
     """Each ``raw_id`` of shard lines, its ``roleid``, and how many ``spellings`` share that."""
     raw = lines.select(line_id().alias("raw_id")).where("raw_id != ''")
     counted = raw.groupBy("raw_id").agg(F.count("*").alias("line_count"))
-    mapped = checkpoint(counted.select("raw_id", normalized_id("raw_id").alias("roleid"), "line_count"))
+    roleid = normalized_id("raw_id").alias("roleid")
+    mapped = checkpoint(counted.select("raw_id", roleid, "line_count"))
     colliding = mapped.groupBy("roleid").agg(F.count("*").alias("spellings")).where("spellings > 1")
     return lookup(mapped, colliding, "left", salt_by=["raw_id"], keys=mapped).fillna(1)
 
 
 def suspect_ids(table: DataFrame, dim: int) -> DataFrame:
-    """The ids whose rows a search would drop, double or tie: null, damaged, repeated or all zero."""
+    """The ids whose rows a search would drop, double or tie: null, damaged, repeated or zero."""
     sound = F.when(is_usable("vector", dim), F.col("vector"))
     vectors = table.groupBy(id_column(table).alias("id"), sound.alias("vector")).count()
 
@@ -38,7 +39,7 @@ def suspect_ids(table: DataFrame, dim: int) -> DataFrame:
 
 
 def component_profile(table: DataFrame, dim: int) -> DataFrame:
-    """For each of ``dim`` components, its counts of odd values and the spread of its finite ones."""
+    """For each component, its counts of odd values and the spread of its finite ones."""
     values = explode_components(table.select("vector")).selectExpr(
         "*", "if(abs(value) < float('Infinity'), double(value), NULL) AS finite"
     )

@@ -13,7 +13,8 @@ QUANTILE_ACCURACY = 1000
 
 def audit_lists(players: DataFrame, hits: DataFrame, k: int) -> DataFrame:
     """For each ``roleid`` of the input, whether its list is missing, repeated, short or ok."""
-    inputs = players.where("roleid IS NOT NULL").groupBy("roleid").agg(F.count("*").alias("input_rows"))
+    known = players.where("roleid IS NOT NULL")
+    inputs = known.groupBy("roleid").agg(F.count("*").alias("input_rows"))
     found = hits.groupBy("roleid").agg(
         F.expr("count_if(ranking = 0) AS list_count"),
         F.count("*").alias("result_rows"),
@@ -40,7 +41,7 @@ def club_exposure(hits: DataFrame, clubs: DataFrame) -> DataFrame:
 
 
 def distance_by_rank(hits: DataFrame) -> DataFrame:
-    """The range and approximate quantiles of the distance at each ranking, from mergeable sketches."""
+    """The range and approximate quantiles of the distance at each ranking, from sketches."""
     ranks = hits.groupBy("ranking").agg(
         F.count("*").alias("entry_count"),
         F.min("distance").alias("min_distance"),
@@ -53,8 +54,8 @@ def distance_by_rank(hits: DataFrame) -> DataFrame:
 def farthest_hits(hits: DataFrame, count: int) -> DataFrame:
     """The ``count`` hits of the greatest distance, with their ``place`` from 0."""
     worst = hits.orderBy(F.desc("distance"), "roleid").limit(count)
-    ordered = worst.selectExpr("sort_array(collect_list(struct(-distance, roleid, clubid, distance))) AS hits")
-    placed = ordered.select(F.posexplode("hits").alias("place", "hit"))
+    ordered = "sort_array(collect_list(struct(-distance, roleid, clubid, distance))) AS hits"
+    placed = worst.selectExpr(ordered).select(F.posexplode("hits").alias("place", "hit"))
     return placed.select("place", "hit.roleid", "hit.clubid", "hit.distance")
 
 

@@ -25,17 +25,17 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def vector_rows(self, name: str) -> DataFrame:
-        """Every row of ``players`` or ``clubs`` that has an id and a usable vector."""
-        return check_vectors(pack_vectors(self.table(name), dim=DIM), DIM, on_invalid="drop")
+    def packed(self, name: str) -> DataFrame:
+        """All rows of ``players`` or ``clubs`` as a vector table, usable or not."""
+        return pack_vectors(self.table(name), dim=DIM)
 
     def player_rows(self) -> DataFrame:
-        """``(roleid, vector)`` for every usable row, repeats included."""
-        return self.vector_rows("players").toDF("roleid", "vector")
+        """``(roleid, vector)`` for every row with an id and a usable vector, repeats included."""
+        return check_vectors(self.packed("players").toDF("roleid", "vector"), DIM, "drop")
 
     def club_rows(self) -> DataFrame:
-        """``(clubid, vector)`` for every usable row, repeats included."""
-        return self.vector_rows("clubs").toDF("clubid", "vector")
+        """``(clubid, vector)`` for every row with an id and a usable vector, repeats included."""
+        return check_vectors(self.packed("clubs").toDF("clubid", "vector"), DIM, "drop")
 
     def players(self) -> DataFrame:
         """``(roleid, vector)`` with one row per player."""
@@ -47,7 +47,8 @@ class Dataset:
 
     def start_centres(self) -> Centres:
         """The cell centres that are given as a setting."""
-        return centres_from_frame(self.table("start_centres").select("cell", "centre"))
+        reader = self.spark.read.schema("cell BIGINT, centre ARRAY<FLOAT>")
+        return centres_from_frame(reader.parquet(self.path("start_centres")))
 
     def club_index(self, id_name: str = "clubid") -> IvfIndex:
         """``clubs`` indexed under the given centres."""
@@ -59,8 +60,8 @@ class Dataset:
 
     def requests(self, *columns: str) -> DataFrame:
         """``(request_id, vector)`` and ``columns`` of each request with a usable vector, once."""
-        requests = with_vector(self.table("search_requests")).select("request_id", "vector", *columns)
-        return check_vectors(requests, DIM, on_invalid="drop").dropDuplicates(["request_id"])
+        usable = check_vectors(with_vector(self.table("search_requests")), DIM, "drop")
+        return usable.select("request_id", "vector", *columns).distinct()
 
     def updates(self) -> DataFrame:
         """All club updates, whether or not they can be applied."""

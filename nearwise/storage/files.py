@@ -1,7 +1,9 @@
 """Listing, moving and small-file access on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,7 +15,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -27,10 +30,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones aside; none if it does not exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return [entry.getPath().getName() for entry in self._sorted_entries()]
+
+    def last(self) -> "Location | None":
+        """The last of ``names``, found without fetching the others from the JVM."""
+        entries = self._sorted_entries()
+        return self / entries[-1].getPath().getName() if entries else None
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. The target's parent folder must exist."""
@@ -46,6 +51,8 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file in one step, so that no reader sees a part of it. It must be new."""
+        if self.exists():
+            raise FileExistsError(self.path)
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder or '.'}/_{name}.{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
@@ -53,8 +60,6 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists():
-            raise FileExistsError(self.path)
         draft.move_to(self)
 
     def read_json(self) -> Any:
@@ -69,3 +74,7 @@ class Location:
         folder.make_folder()
         self._system.deleteOnExit(folder._path)
         return folder
+
+    def _sorted_entries(self) -> Sequence:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._system.globStatus(self._path_class(f"{literal}/[^._]*")) or []

@@ -54,7 +54,7 @@ def quarantine_stream(
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries to end. If one fails, the others are stopped and its error raised."""
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
     try:
         running = list(queries)
         while running:

@@ -22,6 +22,7 @@ from nearwise.operators.index import IvfIndex
 from nearwise.operators.neighbors import flatten_neighbors
 from nearwise.operators.updates import latest_requests
 from nearwise.operators.vectors import check_vectors
+from nearwise.sinks.quarantine import folder_for
 from nearwise.storage.files import Location
 from nearwise.storage.keyed_table import KeyedTable
 from nearwise.streaming.batches import for_each_batch, quarantine_stream, search_stream
@@ -46,7 +47,7 @@ def answer_requests(
     dim: int = DIM,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append each request's ``wanted`` nearest clubs, once, to a Parquet table of ``ANSWER_SCHEMA``.
+    """Append each request's ``wanted`` nearest clubs, once, to a table of ``ANSWER_SCHEMA``.
 
     Every micro-batch has a partition of its own, which a replay overwrites. Requests with an
     unusable vector or ``wanted`` below 1 go to ``<output>_quarantine``.
@@ -66,7 +67,7 @@ def answer_requests(
     k, rejected = F.coalesce("wanted", F.lit(default_k)), judged.where("reason IS NOT NULL")
     return [
         search_stream(fresh, index, k, nprobe, write, f"{progress}/search", every),
-        quarantine_stream(rejected, f"{answers.path}_quarantine", f"{progress}/quarantine", every),
+        quarantine_stream(rejected, folder_for(output), f"{progress}/quarantine", every),
     ]
 
 
@@ -88,8 +89,11 @@ def serve_latest_lists(
     """
     require_positive(nprobe=nprobe, k=k)
     table.create_if_absent(SERVING_SCHEMA)
-    latest = latest_requests(requests, dim)
-    return [search_stream(latest, index, k, nprobe, lambda lists, _: table.upsert(lists), progress, every)]
+
+    def write(lists: DataFrame, _: int) -> None:
+        table.upsert(lists)
+
+    return [search_stream(latest_requests(requests, dim), index, k, nprobe, write, progress, every)]
 
 
 def track_cell_load(
@@ -116,7 +120,7 @@ def track_cell_load(
         slots, distances = centres.nearest(SQUARED_L2.query_points(batch, centres.dim))
         players = batch["roleid"].dictionary_encode(null_encoding="encode").indices
         sightings = np.column_stack([to_numpy(batch["hour"]), slots, to_numpy(players)])
-        # Repeats of a player's fact are dropped before the shuffle, or a busy one would flood a task.
+        # A player's repeats are dropped before the shuffle, or a busy one would flood a task.
         first = np.zeros(batch.num_rows, bool)
         first[np.unique(sightings, axis=0, return_index=True)[1]] = True
         return [centres.cells[slots[:, 0]], distances[:, 0], first]

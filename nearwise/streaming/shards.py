@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from nearwise.config import BATCH_NPROBE, DIM, K, require_positive
-from nearwise.jobs.csv_retrieval import quarantine_folder
 from nearwise.operators.index import IvfIndex
 from nearwise.operators.neighbors import flatten_neighbors, to_result
 from nearwise.sinks.csv import MAX_BATCH_ROWS, write_csv_batches
+from nearwise.sinks.quarantine import folder_for
 from nearwise.sources.shards import parse_lines, player_vectors, rejected_lines, stream_shard_lines
+from nearwise.storage.files import Location
 from nearwise.streaming.batches import quarantine_stream, search_stream
 
 
@@ -32,13 +33,14 @@ def retrieve_file_stream(
     its folder, so it adds no rows, even if the saved progress is lost.
     """
     require_positive(nprobe=nprobe, k=k, max_rows=max_rows, files_per_batch=files_per_batch)
+    Location(spark, output).make_folder()
     parsed = parse_lines(stream_shard_lines(spark, players, files_per_batch), dim)
 
     def write(lists: DataFrame, _: int) -> None:
         result = to_result(flatten_neighbors(lists), keep=["file_name"])
         write_csv_batches(result, output, max_rows, mode="replace", by="file_name")
 
-    queries, rejects = player_vectors(parsed, "file_name"), quarantine_folder(output, "player")
+    queries, rejects = player_vectors(parsed, "file_name"), folder_for(output, "player")
     return [
         search_stream(queries, index, k, nprobe, write, f"{progress}/search", every),
         quarantine_stream(rejected_lines(parsed), rejects, f"{progress}/quarantine", every),

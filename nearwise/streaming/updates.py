@@ -12,6 +12,7 @@ from nearwise.kernels.centres import Centres
 from nearwise.operators.kmeans import iterate, train_centroids
 from nearwise.operators.updates import rejected_updates, winning_updates
 from nearwise.operators.vectors import check_vectors, stage
+from nearwise.sinks.quarantine import folder_for
 from nearwise.storage.files import Location
 from nearwise.storage.index_store import IndexStore
 from nearwise.storage.models import load_centres_and_notes, save_centres
@@ -44,7 +45,7 @@ def maintain_index(
         if max_drift is not None:
             retrain_if_drifted(store, max_drift, nlist)
 
-    rejects = f"{store.table.root.path}_quarantine"
+    rejects = folder_for(store.table.root.path)
     return [
         for_each_batch(winning_updates(updates, "clubid", dim), apply, f"{progress}/index", every),
         quarantine_stream(rejected_updates(updates, dim), rejects, f"{progress}/quarantine", every),
@@ -54,13 +55,11 @@ def maintain_index(
 def create_trained_index(
     path: str, candidates: DataFrame, nlist: int = NLIST, dim: int = DIM
 ) -> IndexStore:
-    """Train and store an index, noting its ``spread``. Without candidates it gets one empty cell."""
-    staged = stage(candidates)
-    if not staged.rows:
-        return IndexStore.create(path, staged.frame, Centres.numbered(np.zeros((1, dim))), spread=0.0)
-    centres = train_centroids(staged, nlist)
-    spread = iterate(staged.frame, centres).objective / staged.rows
-    return IndexStore.create(path, staged.frame, centres, spread=spread)
+    """Train and store an index, noting its ``spread``. An empty one gets a single cell."""
+    centres, spread = _trained(candidates, nlist)
+    if not len(centres):
+        centres = Centres.numbered(np.zeros((1, dim)))
+    return IndexStore.create(path, candidates, centres, spread=spread)
 
 
 def retrain_if_drifted(store: IndexStore, max_drift: float, nlist: int = NLIST) -> bool:
@@ -74,14 +73,18 @@ def retrain_if_drifted(store: IndexStore, max_drift: float, nlist: int = NLIST)
     spread = lists.agg(F.avg("centre_distance")).first()[0] or 0.0
     if spread <= (1 + max_drift) * version.properties.get("spread", 0.0):
         return False
-    staged = stage(lists.select(lists.columns[0], "vector"))
-    centres = train_centroids(staged, nlist)
-    new_spread = iterate(staged.frame, centres).objective / staged.rows
+    centres, new_spread = _trained(lists.select(lists.columns[0], "vector"), nlist)
     store.reassign(centres, spread=new_spread)
     log.info("retrained the index: its spread fell from %.4g to %.4g", spread, new_spread)
     return True
 
 
+def _trained(candidates: DataFrame, nlist: int) -> tuple[Centres, float]:
+    staged = stage(candidates)
+    centres = train_centroids(staged, nlist)
+    return centres, iterate(staged.frame, centres).objective / max(staged.rows, 1)
+
+
 def learn_centres(
     updates: DataFrame,
     start: Centres,
@@ -111,7 +114,8 @@ def learn_centres(
             outcome = iterate(batch, centres)
             counts = counts_before + outcome.counts
             share = (outcome.counts / np.maximum(counts, 1))[:, None]
-            centres = Centres(start.cells, (1 - share) * before.vectors + share * outcome.moved.vectors)
+            blended = (1 - share) * before.vectors + share * outcome.moved.vectors
+            centres = Centres(start.cells, blended)
         save_centres(spark, centres, path, counts=counts.tolist())
 
     return [for_each_batch(puts.dropDuplicates(["update_id"]), learn, progress, every)]
@@ -119,8 +123,8 @@ def learn_centres(
 
 def learned_centres(spark: SparkSession, folder: str, start: Centres) -> tuple[Centres, np.ndarray]:
     """The centres that ``learn_centres`` saved last, and how many vectors each has learned from."""
-    names = Location(spark, folder).names()
-    if not names:
+    latest = Location(spark, folder).last()
+    if latest is None:
         return start, np.zeros(len(start), np.int64)
-    centres, notes = load_centres_and_notes(spark, f"{folder}/{names[-1]}")
+    centres, notes = load_centres_and_notes(spark, latest.path)
     return centres, np.array(notes["counts"], np.int64)

@@ -27,7 +27,9 @@ def centres_of(result, count_column):
     assert frame.component.tolist() == list(range(64)) * (len(frame) // 64)
     assert np.isfinite(frame.value).all()
     cells = frame.iloc[::64]
-    return cells.cell.tolist(), frame.value.to_numpy().reshape(-1, 64), cells[count_column].to_numpy()
+    return cells.cell.tolist(), frame.value.to_numpy().reshape(-1, 64), cells[
+        count_column
+    ].to_numpy()
 
 
 def summed_spread(vectors, centres):
@@ -40,7 +42,9 @@ def full_lists(result, queries, candidates, key, column, costs, length, sign=1):
     assert frame.iloc[:, 0].tolist() == np.repeat(queries, length).tolist()
     assert frame.ranking.tolist() == list(range(length)) * len(queries)
     assert not frame.duplicated([result.column_names[0], key]).any()
-    ordered = frame.assign(cost=sign * frame[column]).sort_values([result.column_names[0], "cost", key])
+    ordered = frame.assign(cost=sign * frame[column]).sort_values(
+        [result.column_names[0], "cost", key]
+    )
     assert ordered.index.equals(frame.index)
     chosen = np.searchsorted(candidates, frame[key]).reshape(len(queries), length)
     found = np.take_along_axis(costs, chosen, axis=1)
@@ -51,7 +55,9 @@ def full_lists(result, queries, candidates, key, column, costs, length, sign=1):
 def trained_search(result, players, clubs, recall, order=lambda clubid: clubid):
     """Lists hold true distances in order, and on average the share ``recall`` of the nearest."""
     (player_ids, queries), (club_ids, candidates) = players, clubs
-    distances, rows_of, places_of = squared_distances(queries, candidates), defaultdict(list), defaultdict(list)
+    distances, rows_of, places_of = squared_distances(
+        queries, candidates
+    ), defaultdict(list), defaultdict(list)
     for positions, ids in ((rows_of, player_ids), (places_of, club_ids)):
         for position, name in enumerate(ids):
             positions[str(name)].append(position)
@@ -106,7 +112,9 @@ def check_trained_centres(result, folder):
 
 
 def check_streamed_centres(result, folder):
-    puts = f"SELECT DISTINCT update_id, v FROM ({sql.CLUB_STATES}) WHERE update_id >= 0 AND v IS NOT NULL"
+    puts = f"""
+        SELECT DISTINCT update_id, v FROM ({sql.CLUB_STATES})
+        WHERE update_id IS NOT NULL AND v IS NOT NULL"""
     vectors, (start_cells, start) = load(folder, puts, "update_id")[1], start_centres(folder)
     cells, centres, counts = centres_of(result, "vector_count")
     assert (cells, counts.sum()) == (start_cells, len(vectors))
@@ -147,14 +155,18 @@ def check_similar_players(result, folder):
 
 
 def check_inner_product(result, folder):
-    (roleids, players), (clubids, clubs) = load(folder, sql.PLAYERS, "roleid"), load(folder, sql.CLUBS, "clubid")
+    (roleids, players), (clubids, clubs) = load(
+        folder, sql.PLAYERS, "roleid"
+    ), load(folder, sql.CLUBS, "clubid")
     costs, length = -players @ clubs.T, min(100, len(clubs))
     found, best = full_lists(result, roleids, clubids, "clubid", "score", costs, length, sign=-1)
     assert (found <= best[:, -1:]).sum() >= 0.9 * found.size
 
 
 def check_compressed_search(result, folder):
-    (roleids, players), (clubids, clubs) = load(folder, sql.PLAYERS, "roleid"), load(folder, sql.CLUBS, "clubid")
+    (roleids, players), (clubids, clubs) = load(
+        folder, sql.PLAYERS, "roleid"
+    ), load(folder, sql.CLUBS, "clubid")
     distances, length = squared_distances(players, clubs), min(100, len(clubs))
     found, best = full_lists(result, roleids, clubids, "clubid", "code_distance", distances, length)
     assert found.sum() <= 1.2 * best.sum()
@@ -169,7 +181,9 @@ def check_seats(result, folder):
         **sql.index_search(4),
     )
     expected, taken = dict.fromkeys(load(folder, sql.PLAYERS, "roleid")[0], (None,) * 3), Counter()
-    for roleid, clubid, ranking, distance, seats in zip(*run_sql(hits, folder).to_pydict().values()):
+    for roleid, clubid, ranking, distance, seats in zip(
+        *run_sql(hits, folder).to_pydict().values()
+    ):
         if expected[roleid][0] is None and taken[clubid] < seats:
             expected[roleid] = clubid, ranking, distance
             taken[clubid] += 1
@@ -178,32 +192,43 @@ def check_seats(result, folder):
 
 
 def check_quantiles(result, folder):
-    hits = run_sql(sql.statement("SELECT ranking, distance FROM hits", **sql.index_search(10)), folder)
+    hits = run_sql(
+        sql.statement("SELECT ranking, distance FROM hits", **sql.index_search(10)), folder
+    )
     by_rank = dict(list(hits.to_pandas().groupby("ranking").distance))
     assert sorted(result["ranking"].to_pylist()) == sorted(by_rank)
     for row in result.to_pandas().itertuples():
         values = by_rank[row.ranking]
-        assert (row.entry_count, row.min_distance, row.max_distance) == (len(values), min(values), max(values))
+        assert (
+            row.entry_count, row.min_distance, row.max_distance
+        ) == (len(values), min(values), max(values))
         for level, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert (values == value).any()
-            assert (values < value).mean() <= level + 0.005 and (values <= value).mean() >= level - 0.005
+            assert (values < value).mean() <= level + 0.005 and (
+                values <= value
+            ).mean() >= level - 0.005
 
 
 def scored_visits(folder, condition="true"):
     visits = f"""
-        SELECT DISTINCT s.*, joined::DOUBLE AS joined FROM ({SCORE_PAIRS}) s JOIN club_visits USING (visit_id)
+        SELECT DISTINCT s.*, joined::DOUBLE AS joined
+        FROM ({SCORE_PAIRS}) s JOIN club_visits USING (visit_id)
         WHERE distance IS NOT NULL AND {condition} ORDER BY visit_id"""
     return run_sql(visits, folder).to_pandas()
 
 
 def check_calibration(result, folder):
     """At the maximum of the likelihood, the residuals are orthogonal to 1 and to the distance."""
-    frame, visits = result.to_pandas().sort_values("visit_id", ignore_index=True), scored_visits(folder)
+    frame, visits = result.to_pandas().sort_values(
+        "visit_id", ignore_index=True
+    ), scored_visits(folder)
     assert frame[["visit_id", "distance"]].equals(visits[["visit_id", "distance"]])
     if visits.empty:
         return
     residuals = visits.joined - frame.probability
-    assert (residuals.mean(), (residuals * visits.distance).mean()) == pytest.approx((0, 0), abs=1e-10)
+    assert (
+        residuals.mean(), (residuals * visits.distance).mean()
+    ) == pytest.approx((0, 0), abs=1e-10)
     log_odds = np.log(frame.probability / (1 - frame.probability))
     line = np.polyval(np.polyfit(frame.distance, log_odds, 1), frame.distance)
     np.testing.assert_allclose(log_odds, line, atol=1e-9)

@@ -8,6 +8,8 @@ import pytest
 from nearwise.config import build_session
 from tests.support import SPLIT_EVERYTHING, limits
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tiny jobs end sooner with few tasks and without the optimising compiler.
             "spark.default.parallelism": "3",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

@@ -12,18 +12,32 @@ START = datetime(2025, 3, 20, tzinfo=timezone.utc)
 VECTOR, TIME = pa.list_(pa.float32()), pa.timestamp("us", "UTC")
 
 ODD_IDS = [
-    "12.0", "12.7", "-12.7", "+12", "0012", "1.2e1", " 12 ", "-0.5", ".5", "5.", "1e-400", "0e999",
-    "1e19", "1e99999999999999999999", "9223372036854775807.9", "9223372036854775808",
-    "-9223372036854775808", "0.000000000000000000000000000000000000000000123e45", "9007199254740993",
-    "11.99999999999999999999999999999999999999999999", "guest", "岚-7", "\U0001f600", "～",
-    '"quoted', 'a"b"', "back\\slash\\", "\t12", "#7", "null", "\\N", "١٢", "1e", "-", "x" * 40,
+    *"12.0 12.7 -12.7 +12 0012 1.2e1 -0.5 .5 5. 1e-400 0e999 1e19 9007199254740993".split(),
+    *"9223372036854775807.9 9223372036854775808 -9223372036854775808".split(),
+    *["1e" + "9" * 20, "0." + "0" * 42 + "123e45", "11." + "9" * 44, " 12 ", "\t12", "x" * 40],
+    *r'guest 岚-7 😀 ～ "quoted a"b" back\slash\ #7 null \N ١٢ 1e -'.split(),
 ]
 ODD_NUMBERS = [
-    "NaN", "-inf", "Infinity", "1e39", "\\N", "null", "", "1f", "1d", "0x1p3", "1e", ".", "1 2", "\t1",
-    '"1"', "١", " .5", "5. ", "+1E-3", "1e-60", "3.4028235e38", "3.4028236e38", "0.10000000149011611938",
+    *r'NaN -inf Infinity 1e39 \N null 1f 1d 0x1p3 1e . 1.2.3 +-1 e5 "1" ١'.split(),
+    *"+1E-3 1e-60 3.4028235e38 3.4028236e38 0.10000000149011611938".split(),
+    *["", " ", "1 2", "\t1", " .5", "5. "],
+]
+SHARDS = [
+    "part-00000",
+    "late-part-1.csv",
+    "part-a b+c%20=d.csv",
+    "part-[x]*",
+    "part-～",
+    "part-\U0001f600",
+]
+OTHER_FILES = [
+    "_SUCCESS",
+    "_part-1.tmp",
+    "_part-a=b",
+    ".part-00000.crc",
+    "PART-1.bak",
+    "preview.csv",
 ]
-SHARDS = ["part-00000", "late-part-1.csv", "part-a b+c%20=d.csv", "part-[x]*", "part-～", "part-\U0001f600"]
-OTHER_FILES = ["_SUCCESS", "_part-1.tmp", "_part-a=b", ".part-00000.crc", "PART-1.bak", "preview.csv"]
 
 
 def write_awkward(folder: Path) -> Path:
@@ -62,14 +76,21 @@ def write_awkward(folder: Path) -> Path:
             {"cell": random.permutation(len(centres)) * 7 - 20, "centre": pa.array(centres, VECTOR)}
         ),
         "embeddings": pa.table(
-            {"vec_id": range(150), "embedding": pa.array(sometimes(vectors(150), *malformed), VECTOR)}
+            {
+                "vec_id": range(150),
+                "embedding": pa.array(sometimes(vectors(150), *malformed), VECTOR),
+            }
         ),
     }
 
     for side, key, ids in (("player", "roleid", roleids), ("club", "clubid", clubids)):
         pairs = list(zip(ids, vectors(len(ids))))
         pairs += [pairs[1]] * 40 + list(zip(ids[10:30], vectors(20)))
-        pairs += [(None, pairs[2][1]), (9001, [2.0**40] * DIM), *zip([ids[7], 9002, 9003, None], damaged)]
+        pairs += [
+            (None, pairs[2][1]),
+            (9001, [2.0**40] * DIM),
+            *zip([ids[7], 9002, 9003, None], damaged),
+        ]
         columns = {f"v{i}": pa.array([v[i] for _, v in pairs], pa.float32()) for i in range(DIM)}
         tables[f"{side}s"] = pa.table({key: pa.array([i for i, _ in pairs], pa.int64()), **columns})
         tables[f"{side}_lines"] = _line_table(pairs, random)
@@ -79,9 +100,13 @@ def write_awkward(folder: Path) -> Path:
         {
             "clubid": profiled,
             "club_code": [f"code-{i}" for i in profiled],
-            "club_name": sometimes([f"club {i}" for i in profiled], None, "", ' a,"b" ', "é" * 900),
+            "club_name": sometimes(
+                [f"club {i}" for i in profiled], None, "", ' a,"b" ', "é" * 900
+            ),
             "realm": hot(realms, len(profiled)),
-            "free_seats": pa.array(sometimes(hot([0, 1, 0, 2], len(profiled)), None, -1, 3), pa.int32()),
+            "free_seats": pa.array(
+                sometimes(hot([0, 1, 0, 2], len(profiled)), None, -1, 3), pa.int32()
+            ),
         }
     )
     feeds = {
@@ -89,7 +114,9 @@ def write_awkward(folder: Path) -> Path:
             "request_id": random.permutation(150),
             "roleid": sometimes(hot(roleids, 150), None, 7777),
             "realm": hot([*realms, "nowhere"], 150),
-            "wanted": pa.array(sometimes(hot([1, 10, 50, None], 150), 0, -1, 2000, 2**31 - 1), pa.int32()),
+            "wanted": pa.array(
+                sometimes(hot([1, 10, 50, None], 150), 0, -1, 2000, 2**31 - 1), pa.int32()
+            ),
             "embedding": pa.array(sometimes(vectors(150), *malformed, [9.0] * DIM), VECTOR),
             "sent_at": pa.array(sometimes(times(150), None), TIME),
             "received_at": pa.array(times(150), TIME),
@@ -97,7 +124,9 @@ def write_awkward(folder: Path) -> Path:
         "club_updates": {
             "update_id": random.permutation(240),
             "clubid": hot([*clubids[:60], 8001, 8002, 8003], 240),
-            "kind": sometimes(random.choice(["put", "put", "delete"], 240).tolist(), None, "PUT", "touch"),
+            "kind": sometimes(
+                random.choice(["put", "put", "delete"], 240).tolist(), None, "PUT", "touch"
+            ),
             "embedding": pa.array(sometimes(vectors(241)[1:], *malformed), VECTOR),
             "changed_at": pa.array(times(240), TIME),
             "received_at": pa.array(times(240), TIME),
@@ -127,7 +156,9 @@ def _line_table(pairs, random) -> pa.Table:
     rest = lines[2].split(",", 2)[2]
     # Deliberately corrupted lines.
     lines += [f"{odd},0.5,{rest}" for odd in ["", "  ", *ODD_IDS]]
-    lines += [f"77,{odd},{rest}" for odd in ODD_NUMBERS] + [f"78,{rest},{odd}" for odd in ODD_NUMBERS]
+    lines += [
+        f"77,{odd},{rest}" for odd in ODD_NUMBERS
+    ] + [f"78,{rest},{odd}" for odd in ODD_NUMBERS]
     lines += ["", "   ", "\t", "12", lines[0] + ",", lines[1] * 50, lines[2].replace(",", "\t")]
     lines += [f"79,{rest},1 ", "," * DIM]
     files = {name: [] for name in SHARDS}

@@ -45,7 +45,9 @@ def players(tmp_path):
 
 @pytest.fixture
 def clubs(tmp_path):
-    return folder_of(tmp_path / "clubs", {"part-0": "10,0,0\n11,2,0\n", "part-1": "020,8,0\n22,9,3\n"})
+    return folder_of(
+        tmp_path / "clubs", {"part-0": "10,0,0\n11,2,0\n", "part-1": "020,8,0\n22,9,3\n"}
+    )
 
 
 @pytest.fixture
@@ -65,7 +67,9 @@ def test_shards_are_numbered_by_path_across_folders(spark, clubs, tmp_path):
     assert rows(numbered) == [(1, "10"), (1, "11"), (2, "020"), (2, "22"), (4, "10")]
 
 
-@pytest.mark.parametrize("line", ["1,0", "2,1,1,1", "3,x,1", "4,,1", "5,NaN,1", "6,1e39,1", ",1,1", " "])
+@pytest.mark.parametrize(
+    "line", ["1,0", "2,1,1,1", "3,x,1", "4,,1", "5,NaN,1", "6,1e39,1", ",1,1", " "]
+)
 def test_a_strict_read_fails_on_any_bad_line(spark, tmp_path, line):
     folder = folder_of(tmp_path, {"part-0": f"0,1,2\n{line}\n"})
     with pytest.raises(PySparkException, match="invalid line in part-0"):
@@ -73,7 +77,9 @@ def test_a_strict_read_fails_on_any_bad_line(spark, tmp_path, line):
 
 
 def test_files_are_capped_and_a_single_row_is_plain_csv(spark, output):
-    result = spark.createDataFrame(RESULT, RESULT_SCHEMA).repartition(1).sortWithinPartitions("roleid", "clubid")
+    result = spark.createDataFrame(
+        RESULT, RESULT_SCHEMA
+    ).repartition(1).sortWithinPartitions("roleid", "clubid")
     assert write_csv(result, output, max_rows=5).rows == 6
     first, second = (file.read_text() for file in sorted(Path(output).glob("*.csv")))
     assert (first.count("\n"), second) == (5, "4,22,0,1.0\n")
@@ -82,7 +88,9 @@ def test_files_are_capped_and_a_single_row_is_plain_csv(spark, output):
 def test_csv_job_appends_overwrites_and_quarantines(spark, players, clubs, output):
     report = retrieve_csv(spark, players, clubs, output, **SMALL)
     assert report.rows == 6 and report.seconds > 0
-    rejected = spark.read.parquet(f"{output}_quarantine").select("line", "reason", "side", "file_name")
+    rejected = spark.read.parquet(f"{output}_quarantine").select(
+        "line", "reason", "side", "file_name"
+    )
     assert rows(rejected) == [
         ("", "blank", "player", "x-part-2.csv"),
         ("3,NaN,0", "bad_number", "player", "x-part-2.csv"),
@@ -95,7 +103,9 @@ def test_csv_job_appends_overwrites_and_quarantines(spark, players, clubs, outpu
 
 def test_batch_job_reports_the_rows_of_this_run_per_batch(spark, players, clubs, output):
     for _ in range(2):
-        assert retrieve_csv_batches(spark, players, clubs, output, **SMALL).batch_rows == {1: 4, 3: 2}
+        assert retrieve_csv_batches(
+            spark, players, clubs, output, **SMALL
+        ).batch_rows == {1: 4, 3: 2}
     assert rows(read_result_csv(spark, f"{output}/batch=3")) == sorted(RESULT[4:] * 2)
 
 
@@ -118,7 +128,9 @@ def test_table_job_creates_appends_overwrites_and_quarantines(spark, tmp_path):
     create_database(spark, database, f"{tmp_path}/it's here")
     tables = {"p": [(2**53 + 1, 1.0, 0.0), (5, None, 0.0)], "c": [(10, 0.0, 0.0), (9, 2.0, 0.0)]}
     for name, content in tables.items():
-        spark.createDataFrame(content, "id long, y float, x double").write.saveAsTable(f"{database}.{name}")
+        spark.createDataFrame(
+            content, "id long, y float, x double"
+        ).write.saveAsTable(f"{database}.{name}")
     names, result = [f"{database}::{name}" for name in ("p", "c", "out")], f"{database}.out"
     expected = [("9007199254740993", "10", 1, 1.0), ("9007199254740993", "9", 0, 1.0)]
 
@@ -129,7 +141,9 @@ def test_table_job_creates_appends_overwrites_and_quarantines(spark, tmp_path):
         assert rows(spark.table(result)) == sorted(expected * copies)
     assert spark.catalog.getTable(result).description
     assert all(column.description for column in spark.catalog.listColumns(result))
-    assert rows(spark.table(f"{result}_quarantine").distinct()) == [("player", "5", [None, 0.0], "bad_component")]
+    assert rows(
+        spark.table(f"{result}_quarantine").distinct()
+    ) == [("player", "5", [None, 0.0], "bad_component")]
 
 
 def test_a_resumed_run_keeps_finished_batches_and_replaces_the_rest(spark, players, index, output):
@@ -158,9 +172,15 @@ def test_a_resumed_run_keeps_finished_batches_and_replaces_the_rest(spark, playe
         run().pending()
 
 
-def test_streamed_files_are_answered_once_even_if_progress_is_lost(spark, players, index, output, tmp_path):
+def test_streamed_files_are_answered_once_even_if_progress_is_lost(
+    spark, players, index, output, tmp_path
+):
     def run(progress, **options):
-        await_all(retrieve_file_stream(spark, players, index, output, f"{tmp_path}/{progress}", dim=2, k=2, **options))
+        await_all(
+            retrieve_file_stream(
+                spark, players, index, output, f"{tmp_path}/{progress}", dim=2, k=2, **options
+            )
+        )
         return rows(read_result_csv(spark, output, by="file_name STRING").drop("file_name"))
 
     assert run("progress", files_per_batch=1) == RESULT

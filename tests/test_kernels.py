@@ -20,7 +20,9 @@ def problems(draw):
     random = np.random.default_rng(draw(st.integers(0, 2**32)))
     dim, grid = draw(st.sampled_from([1, 2, 7, 64])), draw(st.sampled_from([2, 5, 1000]))
     counts = [draw(st.integers(1, most)) for most in (20, 150, 12)]
-    points = random.integers(-grid, grid, (sum(counts), dim)) + draw(st.sampled_from([0.0, 0.1, 1e6]))
+    points = random.integers(-grid, grid, (sum(counts), dim)) + draw(
+        st.sampled_from([0.0, 0.1, 1e6])
+    )
     points = points * draw(st.sampled_from([1e-30, 0.1, 1, 1e9, 1e25]))
     points[random.integers(len(points))] *= draw(st.sampled_from([0, 1, 1e6]))
     return np.split(points.astype(np.float32), np.cumsum(counts)[:2])
@@ -31,7 +33,9 @@ def block_of(candidates, centres, metric):
     slots = centres.nearest(points)[0][:, 0]
     table = pa.table({"id": range(len(points)), "vector": rows_to_lists(candidates), "cell": slots})
     router = Router(centres, metric, centres.clearances(points, slots))
-    return Block(arrange(table.take(np.arange(len(points))[::-1]), centres, metric), centres, metric, router)
+    return Block(
+        arrange(table.take(np.arange(len(points))[::-1]), centres, metric), centres, metric, router
+    )
 
 
 def batch_of(queries, **columns):
@@ -69,14 +73,18 @@ def test_probed_search(problem, k, nprobe):
     reached = (probes[:, :, None] == cells).any(axis=1)
     batch = batch_of(queries, **{K: k, NPROBE: nprobe})
     lists = block_of(candidates, centres, SQUARED_L2).nearest(batch, ["id"])
-    assert found(lists) == best(np.where(reached, squared_distances(queries, candidates), np.inf), k)
+    assert found(lists) == best(
+        np.where(reached, squared_distances(queries, candidates), np.inf), k
+    )
 
 
 @thoroughly
 @given(problems(), st.integers(1, 40))
 def test_inner_product_search(problem, k):
     queries, candidates, centres = problem
-    lists = block_of(candidates, centres, INNER_PRODUCT).nearest(batch_of(queries, **{K: k}), ["id"])
+    lists = block_of(candidates, centres, INNER_PRODUCT).nearest(
+        batch_of(queries, **{K: k}), ["id"]
+    )
     assert found(lists) == best(-products(queries, candidates), k, sign=-1)
 
 
@@ -101,8 +109,12 @@ def test_counts_include_the_limit_itself(problem):
 
 def test_many_candidates_that_estimates_cannot_tell_apart():
     random = np.random.default_rng(3)
-    queries, candidates = ((1e6 + random.integers(9, size=(n, 4))).astype(np.float32) for n in (300, 9000))
-    lists = block_of(candidates, candidates[:2], SQUARED_L2).nearest(batch_of(queries, **{K: 5}), ["id"])
+    queries, candidates = (
+        (1e6 + random.integers(9, size=(n, 4))).astype(np.float32) for n in (300, 9000)
+    )
+    lists = block_of(
+        candidates, candidates[:2], SQUARED_L2
+    ).nearest(batch_of(queries, **{K: 5}), ["id"])
     distances = squared_distances(queries, candidates)
     expected = distances.argsort(axis=1, kind="stable")[:, :5]
     assert found(lists) == [list(zip(ids, row[ids])) for ids, row in zip(expected, distances)]
@@ -111,7 +123,9 @@ def test_many_candidates_that_estimates_cannot_tell_apart():
 def test_partial_lists_are_merged_across_batches():
     hits = pa.list_(pa.struct([("id", pa.string()), ("distance", pa.float64())]))
     partial = pa.array([[("z", 2)], [("b", 2), ("c", 3)], [("y", 1)], [], [], [("a", 7)]], hits)
-    table = pa.table({ROW: [5, 5, 5, 6, 9, 9], K: [2, None, None, 2, 3, None], "neighbors": partial})
+    table = pa.table(
+        {ROW: [5, 5, 5, 6, 9, 9], K: [2, None, None, 2, 3, None], "neighbors": partial}
+    )
     for size in (1, 2, 6):
         merged = pa.Table.from_batches(merge_lists(table.to_batches(size), SQUARED_L2))
         assert found(merged["neighbors"]) == [[("y", 1), ("b", 2)], [], [("a", 7)]]

@@ -128,7 +128,9 @@ def skewed(spark):
 
 def test_ranking_across_tasks_equals_a_window(spark, skewed):
     order = [F.desc("score"), "id"]
-    expected = skewed.withColumn("ranking", F.row_number().over(Window.partitionBy("key").orderBy(order)) - 1)
+    expected = skewed.withColumn(
+        "ranking", F.row_number().over(Window.partitionBy("key").orderBy(order)) - 1
+    )
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, {**unmerged, "spark.sql.optimizer.windowGroupLimitThreshold": 50}):
         assert rows(rank_within(skewed, ["key"], order)) == rows(expected)
@@ -177,7 +179,9 @@ def test_codes_are_short_and_rank_nearly_like_the_vectors(spark, tmp_path):
     assert {len(row.code) for row in index.codes.collect()} == {8}
     truth = squared_distances(players, clubs).argsort(axis=1)[:, :10]
     with limits(spark, unindexed_rows=100):
-        hits = flatten_neighbors(index.search_lists(vector_table(spark, "roleid", players), 10)).collect()
+        hits = flatten_neighbors(
+            index.search_lists(vector_table(spark, "roleid", players), 10)
+        ).collect()
     assert sum(hit.clubid in truth[hit.roleid] for hit in hits) >= 0.85 * truth.size
 
 
@@ -208,7 +212,9 @@ def test_calibration_has_no_fit_unless_outcomes_overlap(spark, visits):
 def test_scorer_learns_which_component_matters(spark):
     clubs = np.random.default_rng(9).normal(size=(400, 3)) * [1, 1, 0]
     visits = vector_table(spark, "id", clubs).selectExpr(
-        "array(0F, 0F, 0F) AS query_vector", "vector AS candidate_vector", "abs(vector[0]) < 0.5 AS joined"
+        "array(0F, 0F, 0F) AS query_vector",
+        "vector AS candidate_vector",
+        "abs(vector[0]) < 0.5 AS joined",
     )
     first, second, constant, *_ = PairScorer.fit(visits, 3).weights
     assert first < -5 * abs(second) and constant == 0

@@ -95,9 +95,13 @@ def test_restrictions_combine(strategy, spark, players, clubs):
         }
     )
     players = players.withColumns({"realm": F.expr("if(roleid < 4, 'a', NULL)"), "at": F.lit(noon)})
-    excluded = spark.createDataFrame([(2, 12), (2, 12), (3, None), (None, 20)], "roleid long, clubid long")
+    excluded = spark.createDataFrame(
+        [(2, 12), (2, 12), (3, None), (None, 20)], "roleid long, clubid long"
+    )
     lists = IvfIndex.from_centres(clubs, CENTRES).search_lists(
-        players, F.col("roleid"), None, same="realm", valid_at="at", excluded=excluded, carry=["cell"]
+        players, F.col(
+            "roleid"
+        ), None, same="realm", valid_at="at", excluded=excluded, carry=["cell"]
     )
     assert as_dict(lists) == {
         1: [(12, 0, 10)],
@@ -111,7 +115,9 @@ def test_similarities_rank_highest_first(strategy, spark):
     players = vector_table(spark, "roleid", [(1, 0)])
     clubs = vector_table(spark, "clubid", [(-1, 0), (3, 4), (2, 0), (1, 0)])
     cosine = exact_knn_join(players, clubs, metric=COSINE).orderBy("ranking")
-    assert [(x.clubid, x.similarity) for x in cosine.collect()] == [(2, 1), (3, 1), (1, 0.6), (0, -1)]
+    assert [
+        (x.clubid, x.similarity) for x in cosine.collect()
+    ] == [(2, 1), (3, 1), (1, 0.6), (0, -1)]
     products = exact_knn_join(players, clubs, metric=INNER_PRODUCT).orderBy("ranking")
     assert [(x.clubid, x.score) for x in products.collect()] == [(1, 3), (2, 2), (3, 1), (0, -1)]
 
@@ -125,13 +131,15 @@ def test_recall_curve_equals_the_recall_of_real_searches(spark):
     curve = recall_curves(players, index, [10])[0]
     assert (np.diff(curve) >= 0).all() and curve[-1] == 1
     for nprobe in (1, 3):
-        found = sum(hit.clubid in truth[hit.roleid] for hit in index.search(players, 10, nprobe).collect())
+        found = sum(
+            hit.clubid in truth[hit.roleid] for hit in index.search(players, 10, nprobe).collect()
+        )
         assert curve[nprobe - 1] == found / truth.size
 
 
 def test_the_measured_size_decides_between_broadcast_and_tiles(spark, players, clubs):
     long_ids = clubs.withColumn("clubid", F.expr("repeat(clubid, 100)"))
     with limits(spark, broadcast_bytes=1000):
-        small, large = (physical_plan(exact_knn_join(players, side)) for side in (clubs, long_ids))
+        small, large = (physical_plan(exact_knn_join(players, x, k=1)) for x in (clubs, long_ids))
     assert "CoGroups" not in small and "CoGroups" in large
     assert "Cartesian" not in small + large and "NestedLoop" not in small + large

@@ -63,3 +63,18 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     }
     builder = SparkSession.builder.appName("nearwise").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A sibling session whose streams keep their state in so many parts, by default one per core.
+
+    Spark fixes that number when a stream first starts, from the shuffle partitions. It cannot merge
+    them as it does for a batch job, and every one costs several files in each micro-batch.
+    """
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("spark.nearwise.") or spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return sibling

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearwise.config import BATCH_NPROBE, DIM, K, require_positive
 from nearwise.jobs.csv_retrieval import screen_lines
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.neighbors import to_result
+from nearwise.operators.neighbors import to_batch_result
 from nearwise.operators.tasks import small_frame
 from nearwise.sinks import quarantine
 from nearwise.sinks.csv import MAX_BATCH_ROWS, read_result_csv, write_csv, write_csv_batches
@@ -83,8 +83,8 @@ class ShardRun:
         lines = with_batches(self.lines.where(F.col("file_name").isin(shards)), batches)
         rejects = quarantine.folder_for(self.output.path, "player")
         parsed = screen_lines(lines, self.dim, quarantine.to_partitions(rejects, "batch"))
-        hits = self.index.search(player_vectors(parsed, "batch"), self.k, self.nprobe)
-        result = to_result(hits, keep=["batch"])
+        lists = self.index.search_lists(player_vectors(parsed, "batch"), self.k, self.nprobe)
+        result = to_batch_result(lists, "batch")
 
         # A write replaces only the batches for which it has rows, so leftovers are emptied first.
         nothing = result.drop("batch").limit(0)

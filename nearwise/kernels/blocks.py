@@ -1,9 +1,5 @@
-"""Searching a block of candidates: one tile's share of an index, or all of a small one.
+"""Searching a block of candidates: one tile's share of an index, or all of a small one."""
 
-Settings travel with the rows, in columns whose names start with an underscore.
-"""
-
-from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -21,45 +17,17 @@ from nearwise.kernels.arrays import (
 )
 from nearwise.kernels.centres import Centres, Router, Routes
 from nearwise.kernels.metrics import Metric, squared_norms
-from nearwise.kernels.scoring import Barred, Candidates, Hits, Scorer, Shortlist, Tally, best_hits
-
-K = "_k"
-NPROBE = "_nprobe"
-BOUND = "_bound"
-GROUP = "_group"
-EXCLUDED = "_excluded"
-AT, SINCE, UNTIL = "_at", "_since", "_until"
-ROW = "_row"
-
-# The open ends of a period, in microseconds.
-EARLIEST, LATEST = -(2**63), 2**63 - 1
-
-# How many hits, and how many pairs of query and cell, one portion of queries may have in memory.
-PORTION_HITS = 1 << 20
-PORTION_ROUTES = 1 << 21
+from nearwise.kernels.scoring import Barred, Candidates, Scorer, Shortlist, Tally
+from nearwise.kernels.work import EARLIEST, LATEST, Work, setting
 
 Collector = Shortlist | Tally
 
 
-def portions(batches: Iterable[pa.RecordBatch], cell_count: int = 1) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that memory stays bounded, however long the lists or the routes.
-
-    A row without its own number of probes is taken to rank ``cell_count`` cells.
-    """
-    for batch in batches:
-        cells = np.full(batch.num_rows, cell_count)
-        if NPROBE in batch.schema.names:
-            cells = np.minimum(cells, to_numpy(batch[NPROBE]))
-        shares = cells / PORTION_ROUTES
-        if K in batch.schema.names:
-            shares = np.maximum(shares, to_numpy(batch[K]) / PORTION_HITS)
-        for _, rows in grouped((np.cumsum(shares) - shares).astype(np.int64)):
-            yield batch.slice(rows[0], len(rows))
-
-
 def route(router: Router, batch: pa.RecordBatch) -> Routes:
     """The routes of a batch of queries."""
-    return router.routes(to_matrix(batch["vector"], router.centres.dim), _setting(batch, NPROBE))
+    return router.routes(
+        to_matrix(batch["vector"], router.centres.dim), setting(batch, Work.NPROBE)
+    )
 
 
 def arrange(candidates: pa.Table, centres: Centres, metric: Metric) -> pa.Table:
@@ -72,15 +40,15 @@ def arrange(candidates: pa.Table, centres: Centres, metric: Metric) -> pa.Table:
     candidates = candidates.sort_by(candidates.column_names[0])
     stored = metric.read(candidates[metric.stored], centres.dim)
     zones = centres.slots(to_numpy(candidates["cell"]))
-    if GROUP in candidates.column_names:
-        codes = contiguous(candidates[GROUP]).dictionary_encode().indices
+    if Work.GROUP in candidates.column_names:
+        codes = contiguous(candidates[Work.GROUP]).dictionary_encode().indices
         zones = zones + len(centres) * to_numpy(codes).astype(np.int64)
 
     kinds = row_codes(np.column_stack([zones, row_codes(stored)]))
     by_kind = np.argsort(kinds, kind="stable")
     lasting = np.ones(len(kinds), bool)
-    if SINCE in candidates.column_names:
-        since, until = to_numpy(candidates[SINCE]), to_numpy(candidates[UNTIL])
+    if Work.SINCE in candidates.column_names:
+        since, until = to_numpy(candidates[Work.SINCE]), to_numpy(candidates[Work.UNTIL])
         lasting = (since == EARLIEST) & (until == LATEST)
     earlier = np.cumsum(lasting[by_kind]) - lasting[by_kind]
     rivals = np.empty(len(kinds), np.int64)
@@ -113,16 +81,18 @@ class Block:
         )
         self.zones = to_numpy(arranged["_zone"])
         self.rivals = to_numpy(arranged["_rivals"])
-        self.groups = pc.unique(arranged[GROUP]) if GROUP in arranged.column_names else None
+        self.groups = pc.unique(
+            arranged[Work.GROUP]
+        ) if Work.GROUP in arranged.column_names else None
 
     def nearest(self, batch: pa.RecordBatch, fields: list[str]) -> pa.ListArray:
         """Each query's ordered list of hits: the candidates' ``fields`` and the metric's value."""
-        if {GROUP, AT, EXCLUDED} & set(batch.schema.names):
+        if {Work.GROUP, Work.AT, Work.EXCLUDED} & set(batch.schema.names):
             return self._nearest(batch, fields)
         # Queries that ask the very same thing are answered once.
-        asked = [to_numpy(batch[name]) for name in (K, NPROBE, BOUND) if name in batch.schema.names]
         vectors = row_codes(to_matrix(batch["vector"], self.centres.dim))
-        kinds = row_codes(np.column_stack([vectors, *asked]))
+        asked = [setting(batch, name) for name in (Work.K, Work.NPROBE, Work.BOUND)]
+        kinds = row_codes(np.column_stack([vectors, *(x for x in asked if x is not None)]))
         return self._nearest(batch.take(np.unique(kinds, return_index=True)[1]), fields).take(kinds)
 
     def count_within(self, batch: pa.RecordBatch, limits: list[float]) -> list[np.ndarray]:
@@ -138,14 +108,17 @@ class Block:
         return list(tally.counts)
 
     def _nearest(self, batch: pa.RecordBatch, fields: list[str]) -> pa.ListArray:
-        k, metric = to_numpy(batch[K]).astype(np.int64), self.candidates.metric
+        k, metric = to_numpy(batch[Work.K]).astype(np.int64), self.candidates.metric
         if k.min() < 1:
             raise ValueError("k must be at least 1")
+        # How many equal candidates a query may need. Powers of two let queries share their scans.
         depths = k
-        if EXCLUDED in batch.schema.names:
-            depths = k + to_numpy(batch[EXCLUDED].value_lengths().fill_null(0))
+        if Work.EXCLUDED in batch.schema.names:
+            depths = k + to_numpy(batch[Work.EXCLUDED].value_lengths().fill_null(0))
         depths = 2 ** np.ceil(np.log2(depths)).astype(np.int64)
-        shortlist = Shortlist(self._scorer(batch), k, _setting(batch, BOUND), self._barred(batch))
+        shortlist = Shortlist(
+            self._scorer(batch), k, setting(batch, Work.BOUND), self._barred(batch)
+        )
         if self.router is None:
             self._scan(shortlist, np.arange(len(k)), self.zones[0], depths)
         else:
@@ -167,9 +140,10 @@ class Block:
         return Scorer(to_matrix(batch["vector"], self.centres.dim), self.candidates)
 
     def _zones_along(self, routes: Routes, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The zone and its size at each step of each route. An unknown group's zones are empty."""
         codes = np.zeros(batch.num_rows, np.int64)
         if self.groups is not None:
-            codes += to_numpy(pc.index_in(batch[GROUP], self.groups).fill_null(-1))
+            codes += to_numpy(pc.index_in(batch[Work.GROUP], self.groups).fill_null(-1))
         firsts, members = np.unique(codes * len(self.centres), return_inverse=True)
         edges = np.searchsorted(self.zones, firsts[:, None] + np.arange(len(self.centres) + 1))
         return firsts[members, None] + routes.slots, np.diff(edges)[members[:, None], routes.slots]
@@ -189,26 +163,23 @@ class Block:
 
     def _barred(self, batch: pa.RecordBatch) -> Barred | None:
         rules = []
-        if AT in batch.schema.names:
+        if Work.AT in batch.schema.names:
             rules.append(_outside_period(batch, self.table))
-        if EXCLUDED in batch.schema.names:
-            rules.append(_listed(batch[EXCLUDED], self.candidates.ids))
+        if Work.EXCLUDED in batch.schema.names:
+            rules.append(_listed(batch[Work.EXCLUDED], self.candidates.ids))
         if not rules:
             return None
         return lambda rows, slab: reduce(np.logical_or, (rule(rows, slab) for rule in rules))
 
 
-def _setting(batch: pa.RecordBatch, name: str) -> np.ndarray | None:
-    return to_numpy(batch[name]) if name in batch.schema.names else None
-
-
 def _outside_period(queries: pa.RecordBatch, candidates: pa.Table) -> Barred:
-    times = to_numpy(queries[AT])[:, None]
-    since, until = to_numpy(candidates[SINCE]), to_numpy(candidates[UNTIL])
+    times = to_numpy(queries[Work.AT])[:, None]
+    since, until = to_numpy(candidates[Work.SINCE]), to_numpy(candidates[Work.UNTIL])
     return lambda rows, slab: (times[rows] < since[slab]) | (times[rows] >= until[slab])
 
 
 def _listed(excluded: pa.ListArray, ids: pa.Array) -> Barred:
+    """Bar each query's listed ids. Ids are compared by their place among all that are listed."""
     distinct = pc.unique(excluded.flatten())
     listed_codes = to_numpy(pc.index_in(excluded.flatten(), distinct))
     listed_rows = to_numpy(pc.list_parent_indices(excluded))
@@ -224,29 +195,3 @@ def _listed(excluded: pa.ListArray, ids: pa.Array) -> Barred:
         return mask.take(columns, axis=1)
 
     return barred
-
-
-def merge_lists(batches: Iterable[pa.RecordBatch], metric: Metric) -> Iterator[pa.RecordBatch]:
-    """Fold each query's partial lists into its own row, which comes directly before them.
-
-    The last query of a batch is carried into the next with its best ``k`` so far, so a query may
-    have any number of partial lists.
-    """
-    carried = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*carried, batch]).combine_chunks().to_batches()[0]
-        _, heads, owners = np.unique(to_numpy(rows[ROW]), return_index=True, return_inverse=True)
-        entries = rows["neighbors"].flatten()
-        hits = Hits(
-            np.repeat(owners, to_numpy(rows["neighbors"].value_lengths())),
-            np.arange(len(entries)),
-            metric.sign * to_numpy(entries.field(metric.column)),
-        )
-        queries = rows.drop_columns("neighbors").take(heads)
-        hits = best_hits(hits, to_numpy(queries[K]), entries.field(0))
-        lists = to_lists(entries.take(hits.positions), np.bincount(hits.rows, minlength=len(heads)))
-        merged = queries.append_column("neighbors", lists).select(rows.schema.names)
-        merged = merged.cast(rows.schema)
-        yield merged.slice(0, len(heads) - 1)
-        carried = [merged.slice(len(heads) - 1)]
-    yield from carried

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from nearwise.kernels.blocks import EXCLUDED, Block, arrange, portions
+from nearwise.kernels.blocks import Block, arrange
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import Metric
+from nearwise.kernels.work import Work, portions
 from nearwise.operators.tasks import spread
 
 
@@ -40,18 +41,18 @@ class BroadcastSearch:
             # Only ids in the index are gathered, so its size bounds even the busiest query's set.
             ids = F.broadcast(self.lists.select(candidate_key))
             indexed = excluded.join(ids, candidate_key, "semi")
-            sets = indexed.groupBy(query_key).agg(F.collect_set(candidate_key).alias(EXCLUDED))
+            sets = indexed.groupBy(query_key).agg(F.collect_set(candidate_key).alias(Work.EXCLUDED))
             queries = queries.join(sets, query_key, "left")
         fields = hit.fieldNames()[:-1]
         added = [StructField("neighbors", ArrayType(hit))]
         return self._map(queries, keep, added, router, lambda block, x: [block.nearest(x, fields)])
 
     def count_within(
-        self, queries: DataFrame, keep: list[str], router: Router, limits: dict[str, float]
+        self, queries: DataFrame, keep: list[str], router: Router, radii: dict[str, float]
     ) -> DataFrame:
-        """The queries' ``keep`` columns and one count per named limit."""
-        costs = list(limits.values())
-        added = [StructField(name, LongType()) for name in limits]
+        """The queries' ``keep`` columns and one count per named radius."""
+        costs = list(radii.values())
+        added = [StructField(name, LongType()) for name in radii]
         return self._map(
             queries, keep, added, router, lambda block, x: block.count_within(x, costs)
         )

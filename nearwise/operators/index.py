@@ -11,24 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from nearwise import config
-from nearwise.config import Limits, require_positive
+from nearwise.config import MAX_CELLS, NLIST, NPROBE, SEED, K, Limits, require_positive
 from nearwise.functions.vectors import quoted
 from nearwise.kernels.arrays import to_numpy
-from nearwise.kernels.blocks import (
-    AT,
-    EARLIEST,
-    GROUP,
-    LATEST,
-    NPROBE,
-    ROW,
-    SINCE,
-    UNTIL,
-    K,
-    portions,
-)
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import SQUARED_L2, Metric
+from nearwise.kernels.work import EARLIEST, LATEST, Work, portions
 from nearwise.operators.broadcast_search import BroadcastSearch
 from nearwise.operators.cells import assign_cells, cell_totals, with_cell_columns
 from nearwise.operators.kmeans import train_centroids
@@ -44,8 +32,8 @@ MAX_EXACT_CELLS = 1024
 class IvfIndex:
     """Centres, and the candidates with the ``cell`` of their nearest centre.
 
-    The lists are measured once. Within ``Limits.broadcast_bytes`` they are
-    searched by broadcast, and beyond it in shuffled tiles. Both ways give the same rows.
+    The lists are measured once. Within ``Limits.broadcast_bytes`` they are searched by broadcast,
+    and beyond it in shuffled tiles. Both ways give the same rows.
     """
 
     def __init__(
@@ -70,20 +58,26 @@ class IvfIndex:
         if isinstance(candidates, DataFrame):
             return cls(centres, assign_cells(candidates, centres, metric), metric)
         lists = assign_cells(candidates.frame, centres, metric)
-        return cls(centres, replace(candidates, frame=lists), metric)
+        if candidates.fits_broadcast():
+            # For so few rows, assigning them on each read is cheaper than another checkpoint.
+            return cls(centres, replace(candidates, frame=lists), metric)
+        return cls(centres, lists, metric)
 
     @classmethod
     def build(
         cls,
         candidates: DataFrame | Staged,
-        nlist: int | None = config.NLIST,
+        nlist: int | None = NLIST,
         metric: Metric = SQUARED_L2,
-        seed: int = config.SEED,
+        seed: int = SEED,
     ) -> "IvfIndex":
-        """Train centres on a vector table and index it. ``None`` cells: the rows' square root."""
+        """Train centres on a vector table and index it.
+
+        With ``nlist=None`` the number of cells is the square root of the number of rows.
+        """
         staged = stage(candidates)
         if nlist is None:
-            nlist = min(math.isqrt(staged.rows) or 1, config.MAX_CELLS)
+            nlist = min(math.isqrt(staged.rows) or 1, MAX_CELLS)
         centres = train_centroids(staged, nlist, seed=seed, metric=metric)
         return cls.from_centres(staged, centres, metric)
 
@@ -107,8 +101,8 @@ class IvfIndex:
     def search(
         self,
         queries: DataFrame,
-        k: int | Column = config.K,
-        nprobe: int | Column | None = config.NPROBE,
+        k: int | Column = K,
+        nprobe: int | Column | None = NPROBE,
         **options,
     ) -> DataFrame:
         """``search_lists`` with one row per hit, and its ``ranking`` from 0."""
@@ -117,8 +111,8 @@ class IvfIndex:
     def search_lists(
         self,
         queries: DataFrame,
-        k: int | Column = config.K,
-        nprobe: int | Column | None = config.NPROBE,
+        k: int | Column = K,
+        nprobe: int | Column | None = NPROBE,
         *,
         same: str | None = None,
         valid_at: str | None = None,
@@ -150,28 +144,28 @@ class IvfIndex:
         if self.row_count == 0:
             return queries.drop("vector").withColumn("neighbors", F.array().cast(ArrayType(hit)))
 
-        settings = {K: F.lit(k).cast("int")}
+        settings = {Work.K: F.lit(k).cast("int")}
         if nprobe is not None:
-            settings[NPROBE] = F.lit(nprobe).cast("int")
+            settings[Work.NPROBE] = F.lit(nprobe).cast("int")
         if same:
-            settings[GROUP] = F.col(same)
+            settings[Work.GROUP] = F.col(same)
         if valid_at:
-            settings[AT] = _microseconds(valid_at, LATEST)
+            settings[Work.AT] = _microseconds(valid_at, LATEST)
         keep = [name for name in queries.columns if name != "vector"]
         router = self._exact_router if nprobe is None else Router(self.centres, self.metric)
         search = self._search(tuple(carry), same, bool(valid_at))
         return search.nearest(queries.withColumns(settings), keep, router, hit, excluded)
 
-    def count_within(self, queries: DataFrame, limits: dict[str, float]) -> DataFrame:
-        """Replace each query's ``vector`` by one column per named limit.
+    def count_within(self, queries: DataFrame, radii: dict[str, float]) -> DataFrame:
+        """Replace each query's ``vector`` by one column per named radius.
 
         It holds the exact number of candidates at that distance or less, or, for a similarity, at
         that value or more.
         """
         if self.row_count == 0:
-            return queries.drop("vector").withColumns({n: F.lit(0).cast("long") for n in limits})
+            return queries.drop("vector").withColumns({n: F.lit(0).cast("long") for n in radii})
         keep = [name for name in queries.columns if name != "vector"]
-        costs = {name: self.metric.sign * limit for name, limit in limits.items()}
+        costs = {name: self.metric.sign * radius for name, radius in radii.items()}
         return self._search().count_within(queries, keep, self._exact_router, costs)
 
     def with_probes_to_fill(self, queries: DataFrame, k: int, nprobe: int) -> DataFrame:
@@ -203,14 +197,14 @@ class IvfIndex:
         """The lists, cut to the columns in use and set up for the search that their size allows."""
         if (carry, same, dated) not in self._searches:
             lists = self.lists
-            used = {lists.columns[0], self.metric.stored, "cell", ROW, *carry}
+            used = {lists.columns[0], self.metric.stored, "cell", Work.ROW, *carry}
             columns = [quoted(name) for name in lists.columns if name in used]
             if same:
                 lists = lists.where(F.col(same).isNotNull())
-                columns.append(F.col(same).alias(GROUP))
+                columns.append(F.col(same).alias(Work.GROUP))
             if dated:
-                columns.append(_microseconds("valid_from", EARLIEST).alias(SINCE))
-                columns.append(_microseconds("valid_to", LATEST).alias(UNTIL))
+                columns.append(_microseconds("valid_from", EARLIEST).alias(Work.SINCE))
+                columns.append(_microseconds("valid_to", LATEST).alias(Work.UNTIL))
             lists = lists.select(columns)
             if self._staged.bytes <= self.limits.broadcast_bytes:
                 search = BroadcastSearch(lists, self.centres, self.metric)

@@ -111,3 +111,12 @@ def to_result(
         F.col("distance").cast("double"),
         *keep,
     )
+
+
+def to_batch_result(lists: DataFrame, by: str) -> DataFrame:
+    """``to_result`` for a write that is partitioned by the column ``by``.
+
+    A search mixes the batches, and every task would write a file for each. So the lists are first
+    brought together again; Spark splits a batch that is too large for one task.
+    """
+    return to_result(flatten_neighbors(lists.hint("rebalance", by)), keep=[by])

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearwise.kernels.arrays import to_numpy
-from nearwise.kernels.blocks import portions
+from nearwise.kernels.work import portions
 
 # Spark's estimate of a frame's size decides how it is spread, but never what is broadcast.
 _BYTES_PER_TASK = 8 << 20

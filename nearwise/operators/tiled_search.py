@@ -9,24 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from nearwise import config
-from nearwise.config import Limits
+from nearwise.config import K, Limits
 from nearwise.kernels.arrays import to_lists, to_numpy
-from nearwise.kernels.blocks import (
-    AT,
-    BOUND,
-    EXCLUDED,
-    GROUP,
-    ROW,
-    Block,
-    K,
-    arrange,
-    merge_lists,
-    portions,
-    route,
-)
+from nearwise.kernels.blocks import Block, arrange, route
 from nearwise.kernels.centres import Centres, Router
+from nearwise.kernels.merging import merge_lists
 from nearwise.kernels.metrics import Metric
+from nearwise.kernels.work import Work, portions
 from nearwise.operators.cells import cell_totals, with_cell_columns
 from nearwise.operators.joins import lookup
 from nearwise.operators.tasks import core_count, spread
@@ -34,6 +23,7 @@ from nearwise.storage.scratch import checkpoint, checkpoint_with_totals
 
 CELLS = "_cells"
 VISITED = "_visited"
+TILE_COLUMNS = (Work.ROW, "vector", Work.K, Work.BOUND, Work.GROUP, Work.AT)
 TASKS_PER_CORE = 4
 # Bands shrink when there are too few queries to give every task a full one, but not below this.
 MIN_BAND_QUERIES = 4096
@@ -59,16 +49,16 @@ class TiledSearch:
 
     A search makes two passes. In the first, each query visits only its nearest cells, which gives
     a bound on its k-th distance. In the second, it visits those of its other cells that could hold
-    something nearer, and they return nothing beyond the bound. Pairs never leave a tile, and few
-    more than ``k`` hits per query are shuffled.
+    something nearer, and they return nothing beyond the bound. Pairs never leave a tile, and only a
+    few times ``k`` hits per query are shuffled.
 
     ``lists`` must have row numbers, or give its rows in the same order each time it is read.
     """
 
     def __init__(self, lists: DataFrame, centres: Centres, metric: Metric, limits: Limits):
         self.centres, self.metric, self.limits = centres, metric, limits
-        self.zone = [name for name in ("cell", GROUP) if name in lists.columns]
-        self.lists = lists if ROW in lists.columns else _numbered(lists)
+        self.zone = [name for name in ("cell", Work.GROUP) if name in lists.columns]
+        self.lists = lists if Work.ROW in lists.columns else _numbered(lists)
         counted = lists.groupBy(self.zone).agg(F.count("*").alias("_size"))
         blocks = F.ceil(F.col("_size") / limits.tile_candidates)
         self.zones = checkpoint(counted.withColumn("_blocks", blocks))
@@ -92,31 +82,32 @@ class TiledSearch:
             partial = self._on_tiles(routed, found, lambda b, x: [b.nearest(x, fields)], excluded)
             partial = partial.where("size(neighbors) > 0")
             rows = routed.queries.unionByName(partial, allowMissingColumns=True)
-            rows = rows.repartition(ROW).sortWithinPartitions(ROW, F.col(K).asc_nulls_last())
+            query_first = F.col(Work.K).asc_nulls_last()
+            rows = rows.repartition(Work.ROW).sortWithinPartitions(Work.ROW, query_first)
             return rows.mapInArrow(lambda batches: merge_lists(batches, metric), rows.schema)
 
         unanswered = _numbered(spread(queries)).withColumn(
             "neighbors", F.array().cast(ArrayType(hit))
         )
         first = search_pass(self._route(unanswered, router))
-        kth = F.expr(f"get(neighbors, {K} - 1).{metric.column}") * metric.sign
-        bounded = first.withColumn(BOUND, F.coalesce(kth, F.lit(np.inf)))
+        kth = F.expr(f"get(neighbors, {Work.K} - 1).{metric.column}") * metric.sign
+        bounded = first.withColumn(Work.BOUND, F.coalesce(kth, F.lit(np.inf)))
         second = search_pass(self._route(bounded.withColumnRenamed(CELLS, VISITED), router))
         return second.select(*keep, "neighbors")
 
     def count_within(
-        self, queries: DataFrame, keep: list[str], router: Router, limits: dict[str, float]
+        self, queries: DataFrame, keep: list[str], router: Router, radii: dict[str, float]
     ) -> DataFrame:
-        """The queries' ``keep`` columns and one count per named limit, in a single pass."""
-        costs = list(limits.values())
+        """The queries' ``keep`` columns and one count per named radius, in a single pass."""
+        costs = list(radii.values())
         routed = self._route(
-            _numbered(spread(queries)).withColumn(BOUND, F.lit(max(costs))), router
+            _numbered(spread(queries)).withColumn(Work.BOUND, F.lit(max(costs))), router
         )
-        found = [StructField(name, LongType()) for name in limits]
+        found = [StructField(name, LongType()) for name in radii]
         partial = self._on_tiles(routed, found, lambda block, x: block.count_within(x, costs))
-        totals = partial.groupBy(ROW).agg(*(F.sum(name).alias(name) for name in limits))
-        counted = routed.queries.select(ROW, *keep).join(totals, ROW, "left")
-        return counted.fillna(0, list(limits)).drop(ROW)
+        totals = partial.groupBy(Work.ROW).agg(*(F.sum(name).alias(name) for name in radii))
+        counted = routed.queries.select(Work.ROW, *keep).join(totals, Work.ROW, "left")
+        return counted.fillna(0, list(radii)).drop(Work.ROW)
 
     def _route(self, queries: DataFrame, router: Router) -> Routed:
         """Send queries to their nearest cells or, given a bound, to all new ones within it."""
@@ -124,10 +115,10 @@ class TiledSearch:
 
         def cells(batch: pa.RecordBatch) -> list:
             routes = route(router, batch)
-            if BOUND in batch.schema.names:
-                visits = routes.visits_within(sizes[routes.slots], to_numpy(batch[BOUND]))
+            if Work.BOUND in batch.schema.names:
+                visits = routes.visits_within(sizes[routes.slots], to_numpy(batch[Work.BOUND]))
             else:
-                visits = routes.first_visits(sizes[routes.slots], to_numpy(batch[K]))
+                visits = routes.first_visits(sizes[routes.slots], to_numpy(batch[Work.K]))
             if VISITED in batch.schema.names:
                 visits &= np.take_along_axis(_unvisited(batch, centres), routes.slots, axis=1)
             return [to_lists(centres.cells[routes.slots[visits]], visits.sum(axis=1))]
@@ -144,7 +135,7 @@ class TiledSearch:
         excluded: DataFrame | None = None,
     ) -> DataFrame:
         """One row of ``found`` columns for every query and every block of the cells it visits."""
-        needed = {ROW, "vector", K, BOUND, GROUP, AT, *(excluded.columns[:1] if excluded else [])}
+        needed = {*TILE_COLUMNS, *(excluded.columns[:1] if excluded else [])}
         needed = [name for name in routed.queries.columns if name in needed]
         visits = routed.queries.select(*needed, F.explode(CELLS).alias("cell"))
         least_tasks = TASKS_PER_CORE * core_count(visits)
@@ -159,7 +150,7 @@ class TiledSearch:
             queries = self._with_exclusions(queries, blocks, excluded)
 
         centres, metric = self.centres, self.metric
-        schema = StructType([StructField(ROW, LongType()), *found])
+        schema = StructType([StructField(Work.ROW, LongType()), *found])
         names = schema.fieldNames()
 
         def search_tile(band: pa.Table, rows: pa.Table) -> pa.Table:
@@ -168,7 +159,9 @@ class TiledSearch:
             block = Block(arrange(rows, centres, metric), centres, metric)
             batches = portions(band.combine_chunks().to_batches())
             return pa.Table.from_batches(
-                pa.record_batch([batch[ROW], *answer(block, batch)], names) for batch in batches
+                pa.record_batch(
+                    [batch[Work.ROW], *answer(block, batch)], names
+                ) for batch in batches
             )
 
         # Tasks are sized by pairs here, since Spark would merge them by bytes alone.
@@ -177,13 +170,13 @@ class TiledSearch:
         tasks = min(int(max(least_tasks, full_tiles, by_rows)), volume["tiles"]) or 1
         tile = [*self.zone, "_band", "_block"]
         left = queries.repartition(tasks, *tile).groupBy(tile)
-        right = candidates.drop(ROW).repartition(tasks, *tile).groupBy(tile)
+        right = candidates.drop(Work.ROW).repartition(tasks, *tile).groupBy(tile)
         return left.cogroup(right).applyInArrow(search_tile, schema)
 
     def _grid(self, visits: DataFrame, band_size: int) -> tuple[DataFrame, dict]:
         """The bands and blocks of every visited zone, and the volume of work that they make."""
         # A query that asks for a long list counts as several.
-        weight = f"greatest({K} / {config.K}, 1)" if K in visits.columns else "1"
+        weight = f"greatest({Work.K} / {K}, 1)" if Work.K in visits.columns else "1"
         band_size = min(band_size, self.limits.tile_queries)
         loads = visits.groupBy(self.zone).agg(
             F.count("*").alias("_load"),
@@ -200,16 +193,17 @@ class TiledSearch:
         )
         grid = grid.drop("_load", "_size")
         # Cells are limited in number, but groups are not.
-        return (grid if GROUP in self.zone else F.broadcast(grid)), volume
+        return (grid if Work.GROUP in self.zone else F.broadcast(grid)), volume
 
     def _deal(
         self, side: DataFrame, grid: DataFrame, share: str, rows: int, copies: int
     ) -> DataFrame:
         """Give each row its band or block, by a row number that also tells equal rows apart."""
         dealt = side.join(grid, self.zone).select(*side.columns, "_bands", "_blocks")
-        dealt = dealt.withColumn(share, F.pmod(F.xxhash64(ROW), f"{share}s"))
+        dealt = dealt.withColumn(share, F.pmod(F.xxhash64(Work.ROW), f"{share}s"))
         if copies > MAX_COPIES_IN_PLACE * rows:
-            return dealt.repartition(max(core_count(side), copies // self.limits.task_rows), ROW)
+            tasks = max(core_count(side), copies // self.limits.task_rows)
+            return dealt.repartition(tasks, Work.ROW)
         return dealt
 
     def _with_exclusions(
@@ -220,13 +214,15 @@ class TiledSearch:
         block, pairs = [*self.zone, "_block"], excluded.distinct()
         places = blocks.select(candidate_key, *block).distinct()
         placed = lookup(pairs, places, "inner", salt_by=[query_key], keys=pairs)
-        sets = placed.groupBy(query_key, *block).agg(F.collect_list(candidate_key).alias(EXCLUDED))
+        sets = placed.groupBy(query_key, *block).agg(
+            F.collect_list(candidate_key).alias(Work.EXCLUDED)
+        )
         return queries.join(sets.hint("merge"), [query_key, *block], "left")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add a row number. It holds if the rows come from a checkpoint, or go into one."""
-    return rows.withColumn(ROW, F.monotonically_increasing_id())
+    return rows.withColumn(Work.ROW, F.monotonically_increasing_id())
 
 
 def _copy_to_each(side: DataFrame, share: str) -> DataFrame:

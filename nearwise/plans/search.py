@@ -66,7 +66,7 @@ def filtered_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's true nearest clubs among those in its realm that have a seat free."""
     data = Dataset(spark, sf_dir)
     open_clubs = data.table("club_profiles").where("free_seats > 0").select("clubid", "realm")
-    clubs = data.clubs().join(open_clubs, "clubid")
+    clubs = data.clubs().join(open_clubs.hint("merge"), "clubid")
     hits = knn.exact_knn_join(data.requests("realm"), clubs, same="realm")
     return hits.select("request_id", "ranking", "clubid", "distance")
 

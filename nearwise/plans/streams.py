@@ -4,11 +4,12 @@ A feed is replayed in several deliveries. A job stops once it has worked off a d
 started again from its saved progress for the next.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nearwise.config import streaming_session
 from nearwise.plans.indexing import centre_components
 from nearwise.plans.maintenance import served_hits
 from nearwise.sources.dataset import Dataset
@@ -103,9 +104,9 @@ def stream_rebuild_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(ANSWER_SCHEMA).parquet(f"{work}/answers")
 
 
-def _feed(data: Dataset, name: str):
+def _feed(data: Dataset, name: str) -> tuple[DataFrame, Iterator[int]]:
     inbox = scratch_folder(data.spark, "inbox")
-    stream = stream_feed(data.spark, inbox, _SCHEMAS[name])
+    stream = stream_feed(streaming_session(data.spark), inbox, _SCHEMAS[name])
     return stream, replay_feed(data.table(name), inbox, DELIVERIES)
 
 

@@ -61,7 +61,7 @@ class Dataset:
     def requests(self, *columns: str) -> DataFrame:
         """``(request_id, vector)`` and ``columns`` of each request with a usable vector, once."""
         usable = check_vectors(with_vector(self.table("search_requests")), DIM, "drop")
-        return usable.select("request_id", "vector", *columns).distinct()
+        return usable.select("request_id", "vector", *columns).dropDuplicates(["request_id"])
 
     def updates(self) -> DataFrame:
         """All club updates, whether or not they can be applied."""

@@ -56,15 +56,15 @@ def answer_requests(
     answers = Location(requests.sparkSession, output)
     answers.make_folder()
     reason = F.coalesce(vector_defect("vector", dim), F.expr("if(wanted < 1, 'none_wanted', NULL)"))
-    judged = requests.withColumn("reason", reason)
-    fresh = judged.where("reason IS NULL").select("request_id", "roleid", "wanted", "vector")
+    checked = requests.withColumn("reason", reason)
+    fresh = checked.where("reason IS NULL").select("request_id", "roleid", "wanted", "vector")
     fresh = fresh.dropDuplicates(["request_id"])
 
     def write(lists: DataFrame, number: int) -> None:
         hits = flatten_neighbors(lists.drop("wanted"))
         hits.write.parquet(f"{answers.path}/batch={number}", mode="overwrite")
 
-    k, rejected = F.coalesce("wanted", F.lit(default_k)), judged.where("reason IS NOT NULL")
+    k, rejected = F.coalesce("wanted", F.lit(default_k)), checked.where("reason IS NOT NULL")
     return [
         search_stream(fresh, index, k, nprobe, write, f"{progress}/search", every),
         quarantine_stream(rejected, folder_for(output), f"{progress}/quarantine", every),

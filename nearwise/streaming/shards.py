@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nearwise.config import BATCH_NPROBE, DIM, K, require_positive
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.neighbors import flatten_neighbors, to_result
+from nearwise.operators.neighbors import to_batch_result
 from nearwise.sinks.csv import MAX_BATCH_ROWS, write_csv_batches
 from nearwise.sinks.quarantine import folder_for
 from nearwise.sources.shards import parse_lines, player_vectors, rejected_lines, stream_shard_lines
@@ -37,7 +37,7 @@ def retrieve_file_stream(
     parsed = parse_lines(stream_shard_lines(spark, players, files_per_batch), dim)
 
     def write(lists: DataFrame, _: int) -> None:
-        result = to_result(flatten_neighbors(lists), keep=["file_name"])
+        result = to_batch_result(lists, "file_name")
         write_csv_batches(result, output, max_rows, mode="replace", by="file_name")
 
     queries, rejects = player_vectors(parsed, "file_name"), folder_for(output, "player")

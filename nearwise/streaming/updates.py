@@ -11,7 +11,7 @@ from nearwise.config import DIM, NLIST, require_positive
 from nearwise.kernels.centres import Centres
 from nearwise.operators.kmeans import iterate, train_centroids
 from nearwise.operators.updates import rejected_updates, winning_updates
-from nearwise.operators.vectors import check_vectors, stage
+from nearwise.operators.vectors import Staged, check_vectors, stage
 from nearwise.sinks.quarantine import folder_for
 from nearwise.storage.files import Location
 from nearwise.storage.index_store import IndexStore
@@ -56,10 +56,11 @@ def create_trained_index(
     path: str, candidates: DataFrame, nlist: int = NLIST, dim: int = DIM
 ) -> IndexStore:
     """Train and store an index, noting its ``spread``. An empty one gets a single cell."""
-    centres, spread = _trained(candidates, nlist)
+    staged = stage(candidates)
+    centres, spread = _trained(staged, nlist)
     if not len(centres):
         centres = Centres.numbered(np.zeros((1, dim)))
-    return IndexStore.create(path, candidates, centres, spread=spread)
+    return IndexStore.create(path, staged.frame, centres, spread=spread)
 
 
 def retrain_if_drifted(store: IndexStore, max_drift: float, nlist: int = NLIST) -> bool:
@@ -73,14 +74,13 @@ def retrain_if_drifted(store: IndexStore, max_drift: float, nlist: int = NLIST)
     spread = lists.agg(F.avg("centre_distance")).first()[0] or 0.0
     if spread <= (1 + max_drift) * version.properties.get("spread", 0.0):
         return False
-    centres, new_spread = _trained(lists.select(lists.columns[0], "vector"), nlist)
+    centres, new_spread = _trained(stage(lists.select(lists.columns[0], "vector")), nlist)
     store.reassign(centres, spread=new_spread)
     log.info("retrained the index: its spread fell from %.4g to %.4g", spread, new_spread)
     return True
 
 
-def _trained(candidates: DataFrame, nlist: int) -> tuple[Centres, float]:
-    staged = stage(candidates)
+def _trained(staged: Staged, nlist: int) -> tuple[Centres, float]:
     centres = train_centroids(staged, nlist)
     return centres, iterate(staged.frame, centres).objective / max(staged.rows, 1)
 

@@ -107,6 +107,7 @@ def test_batch_job_reports_the_rows_of_this_run_per_batch(spark, players, clubs,
             spark, players, clubs, output, **SMALL
         ).batch_rows == {1: 4, 3: 2}
     assert rows(read_result_csv(spark, f"{output}/batch=3")) == sorted(RESULT[4:] * 2)
+    assert len(list(Path(output, "batch=1").glob("*.csv"))) == 2
 
 
 @pytest.mark.parametrize("job", [retrieve_csv, retrieve_csv_batches])

@@ -6,9 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearwise.kernels.arrays import rows_to_lists
-from nearwise.kernels.blocks import NPROBE, ROW, Block, K, arrange, merge_lists, portions
+from nearwise.kernels.blocks import Block, arrange
 from nearwise.kernels.centres import Centres, Router
+from nearwise.kernels.merging import merge_lists
 from nearwise.kernels.metrics import COSINE, INNER_PRODUCT, SQUARED_L2
+from nearwise.kernels.work import Work, portions
 from tests.support import squared_distances
 
 thoroughly = settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -38,8 +40,9 @@ def block_of(candidates, centres, metric):
     )
 
 
-def batch_of(queries, **columns):
-    constants = {name: np.full(len(queries), value) for name, value in columns.items()}
+def batch_of(queries, k=None, nprobe=None):
+    asked = {Work.K: k, Work.NPROBE: nprobe}
+    constants = {name: np.full(len(queries), value) for name, value in asked.items() if value}
     return pa.record_batch({"vector": rows_to_lists(queries), **constants})
 
 
@@ -60,7 +63,7 @@ def products(left, right):
 @given(problems(), st.integers(1, 40))
 def test_exact_search(problem, k):
     queries, candidates, centres = problem
-    lists = block_of(candidates, centres, SQUARED_L2).nearest(batch_of(queries, **{K: k}), ["id"])
+    lists = block_of(candidates, centres, SQUARED_L2).nearest(batch_of(queries, k), ["id"])
     assert found(lists) == best(squared_distances(queries, candidates), k)
 
 
@@ -71,7 +74,7 @@ def test_probed_search(problem, k, nprobe):
     cells = squared_distances(candidates, centres).argmin(axis=1)
     probes = squared_distances(queries, centres).argsort(axis=1, kind="stable")[:, :nprobe]
     reached = (probes[:, :, None] == cells).any(axis=1)
-    batch = batch_of(queries, **{K: k, NPROBE: nprobe})
+    batch = batch_of(queries, k, nprobe)
     lists = block_of(candidates, centres, SQUARED_L2).nearest(batch, ["id"])
     assert found(lists) == best(
         np.where(reached, squared_distances(queries, candidates), np.inf), k
@@ -83,7 +86,7 @@ def test_probed_search(problem, k, nprobe):
 def test_inner_product_search(problem, k):
     queries, candidates, centres = problem
     lists = block_of(candidates, centres, INNER_PRODUCT).nearest(
-        batch_of(queries, **{K: k}), ["id"]
+        batch_of(queries, k), ["id"]
     )
     assert found(lists) == best(-products(queries, candidates), k, sign=-1)
 
@@ -93,7 +96,7 @@ def test_inner_product_search(problem, k):
 def test_cosine_search(problem, k):
     queries, candidates, centres = (np.where(x.any(axis=1, keepdims=True), x, 1) for x in problem)
     lengths = np.outer(*(np.sqrt(np.diag(products(x, x))) for x in (queries, candidates)))
-    lists = block_of(candidates, centres, COSINE).nearest(batch_of(queries, **{K: k}), ["id"])
+    lists = block_of(candidates, centres, COSINE).nearest(batch_of(queries, k), ["id"])
     assert found(lists) == best(-products(queries, candidates) / lengths, k, sign=-1)
 
 
@@ -114,7 +117,7 @@ def test_many_candidates_that_estimates_cannot_tell_apart():
     )
     lists = block_of(
         candidates, candidates[:2], SQUARED_L2
-    ).nearest(batch_of(queries, **{K: 5}), ["id"])
+    ).nearest(batch_of(queries, 5), ["id"])
     distances = squared_distances(queries, candidates)
     expected = distances.argsort(axis=1, kind="stable")[:, :5]
     assert found(lists) == [list(zip(ids, row[ids])) for ids, row in zip(expected, distances)]
@@ -124,7 +127,7 @@ def test_partial_lists_are_merged_across_batches():
     hits = pa.list_(pa.struct([("id", pa.string()), ("distance", pa.float64())]))
     partial = pa.array([[("z", 2)], [("b", 2), ("c", 3)], [("y", 1)], [], [], [("a", 7)]], hits)
     table = pa.table(
-        {ROW: [5, 5, 5, 6, 9, 9], K: [2, None, None, 2, 3, None], "neighbors": partial}
+        {Work.ROW: [5, 5, 5, 6, 9, 9], Work.K: [2, None, None, 2, 3, None], "neighbors": partial}
     )
     for size in (1, 2, 6):
         merged = pa.Table.from_batches(merge_lists(table.to_batches(size), SQUARED_L2))
@@ -132,5 +135,5 @@ def test_partial_lists_are_merged_across_batches():
 
 
 def test_portions_shrink_as_lists_grow():
-    batch = pa.record_batch({K: [10, 10, 2**31 - 1, 2**31 - 1, 10]})
+    batch = pa.record_batch({Work.K: [10, 10, 2**31 - 1, 2**31 - 1, 10]})
     assert [portion.num_rows for portion in portions([batch])] == [3, 1, 1]

@@ -81,9 +81,8 @@ class Block:
         )
         self.zones = to_numpy(arranged["_zone"])
         self.rivals = to_numpy(arranged["_rivals"])
-        self.groups = pc.unique(
-            arranged[Work.GROUP]
-        ) if Work.GROUP in arranged.column_names else None
+        has_groups = Work.GROUP in arranged.column_names
+        self.groups = pc.unique(arranged[Work.GROUP]) if has_groups else None
 
     def nearest(self, batch: pa.RecordBatch, fields: list[str]) -> pa.ListArray:
         """Each query's ordered list of hits: the candidates' ``fields`` and the metric's value."""

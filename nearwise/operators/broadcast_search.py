@@ -42,7 +42,7 @@ class BroadcastSearch:
             ids = F.broadcast(self.lists.select(candidate_key))
             indexed = excluded.join(ids, candidate_key, "semi")
             sets = indexed.groupBy(query_key).agg(F.collect_set(candidate_key).alias(Work.EXCLUDED))
-            queries = queries.join(sets, query_key, "left")
+            queries = queries.join(sets.hint("merge"), query_key, "left")
         fields = hit.fieldNames()[:-1]
         added = [StructField("neighbors", ArrayType(hit))]
         return self._map(queries, keep, added, router, lambda block, x: [block.nearest(x, fields)])

@@ -154,6 +154,8 @@ class IvfIndex:
         keep = [name for name in queries.columns if name != "vector"]
         router = self._exact_router if nprobe is None else Router(self.centres, self.metric)
         search = self._search(tuple(carry), same, bool(valid_at))
+        if isinstance(search, TiledSearch) and isinstance(k, int) and not (valid_at or excluded):
+            search = search.without_surplus_copies(k)
         return search.nearest(queries.withColumns(settings), keep, router, hit, excluded)
 
     def count_within(self, queries: DataFrame, radii: dict[str, float]) -> DataFrame:

@@ -6,13 +6,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from nearwise.config import Limits
-from nearwise.kernels.arrays import contiguous, to_numpy
+from nearwise.kernels.arrays import contiguous, slices, to_numpy
 from nearwise.operators.joins import lookup
 from nearwise.operators.neighbors import hit_fields
 from nearwise.operators.ranking import count_preceding
@@ -20,6 +19,8 @@ from nearwise.operators.tasks import core_count
 from nearwise.storage.scratch import checkpoint_with_totals
 
 _HIT = ["query", "candidate", "ranking", "distance"]
+# The greedy pass skips hits that are already hopeless, looking at this many at a time.
+_SKIP_STEP = 4096
 
 
 def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
@@ -63,6 +64,7 @@ def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
             decided.where("NOT accepted")
             .join(taken, "candidate", "left")
             .selectExpr(*_HIT, "region", "seats - coalesce(taken, 0) AS seats")
+            .where("seats > 0")
         )
         if after["left"] <= task_rows:
             accepted.append(_local_markets(undecided, 1).where("first"))
@@ -89,30 +91,35 @@ def _local_markets(hits: DataFrame, count: int) -> DataFrame:
     ``first`` choice. Queries of one region compete most, so they are kept together.
     """
 
-    def greedy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        market = pa.Table.from_batches(batches).combine_chunks()
-        order = [(name, "ascending") for name in ("distance", "query", "candidate")]
-        order = to_numpy(pc.sort_indices(market, order))
-        queries, candidates = (
-            to_numpy(contiguous(market[name]).dictionary_encode().indices)[order].tolist()
-            for name in ("query", "candidate")
-        )
-        free = dict(zip(candidates, to_numpy(market["seats"])[order].tolist()))
-        placed, kept, firsts = set(), [], []
-        for position, (query, candidate) in enumerate(zip(queries, candidates)):
-            if free[candidate] > 0:
-                kept.append(position)
-                firsts.append(query not in placed)
-                free[candidate] -= firsts[-1]
-                placed.add(query)
-        survivors = market.take(order[np.array(kept, np.intp)])
-        yield from survivors.append_column("first", pa.array(firsts, pa.bool_())).to_batches()
+    def run_market(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield from _greedy_pass(pa.Table.from_batches(batches).combine_chunks()).to_batches()
 
     schema = StructType([*hits.schema, StructField("first", BooleanType())])
-    return hits.repartitionByRange(count, "region", "query").mapInArrow(greedy, schema)
+    return hits.repartitionByRange(count, "region", "query").mapInArrow(run_market, schema)
+
+
+def _greedy_pass(hits: pa.Table) -> pa.Table:
+    hits = hits.sort_by([(name, "ascending") for name in ("distance", "query", "candidate")])
+    queries, candidates = (
+        to_numpy(contiguous(hits[name]).dictionary_encode().indices)
+        for name in ("query", "candidate")
+    )
+    size = len(hits)
+    placed, first = np.zeros(size, bool), np.zeros(size, bool)
+    free, filled_at = np.zeros(size, np.int64), np.full(size, size)
+    free[candidates] = to_numpy(hits["seats"])
+    for part in slices(0, size, _SKIP_STEP):
+        possible = ~placed[queries[part]] & (free[candidates[part]] > 0)
+        for position in part.start + np.flatnonzero(possible):
+            query, candidate = queries[position], candidates[position]
+            if not placed[query] and free[candidate] > 0:
+                placed[query] = first[position] = True
+                free[candidate] -= 1
+                if free[candidate] == 0:
+                    filled_at[candidate] = position
+    in_time = np.arange(size) <= filled_at[candidates]
+    return hits.append_column("first", pa.array(first)).filter(in_time)
 
 
 def _decide(hits: DataFrame) -> DataFrame:

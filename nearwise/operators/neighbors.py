@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from nearwise.config import require_positive
-from nearwise.functions.vectors import quoted
+from nearwise.functions.vectors import computed_once, quoted
 from nearwise.operators.joins import lookup
 from nearwise.operators.vectors import stage
 from nearwise.storage.scratch import checkpoint
@@ -55,7 +55,7 @@ def without_self(lists: DataFrame, k: int) -> DataFrame:
     """Cut lists of ``k + 1`` distinct ids to the best ``k`` that differ from the query's own."""
     key = hit_fields(lists)[0]
     others = F.filter("neighbors", lambda hit: hit[key] != F.col(quoted(lists.columns[0])))
-    return lists.withColumn("neighbors", F.slice(others, 1, k))
+    return lists.withColumn("neighbors", computed_once(F.slice(others, 1, k)))
 
 
 def attach_candidates(lists: DataFrame, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:

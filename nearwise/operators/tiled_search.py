@@ -1,11 +1,11 @@
 """Searching an index of any size, with neither side held whole anywhere."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -18,7 +18,9 @@ from nearwise.kernels.metrics import Metric
 from nearwise.kernels.work import Work, portions
 from nearwise.operators.cells import cell_totals, with_cell_columns
 from nearwise.operators.joins import lookup
+from nearwise.operators.ranking import top_k
 from nearwise.operators.tasks import core_count, spread
+from nearwise.operators.vectors import id_column, total_bytes
 from nearwise.storage.scratch import checkpoint, checkpoint_with_totals
 
 CELLS = "_cells"
@@ -31,6 +33,8 @@ MIN_BAND_QUERIES = 4096
 MAX_COPIES_IN_PLACE = 8
 # Up to this many visited cells are named in a filter, so that a stored index reads only those.
 MAX_NAMED_CELLS = 4096
+# A cell with this many times the mean size is checked for copies.
+CROWDED = 4
 
 
 class Routed(NamedTuple):
@@ -49,8 +53,8 @@ class TiledSearch:
 
     A search makes two passes. In the first, each query visits only its nearest cells, which gives
     a bound on its k-th distance. In the second, it visits those of its other cells that could hold
-    something nearer, and they return nothing beyond the bound. Pairs never leave a tile, and only a
-    few times ``k`` hits per query are shuffled.
+    something nearer, and they return nothing beyond the bound. Pairs never become rows: at most
+    ``k`` hits per query leave a tile.
 
     ``lists`` must have row numbers, or give its rows in the same order each time it is read.
     """
@@ -63,6 +67,24 @@ class TiledSearch:
         blocks = F.ceil(F.col("_size") / limits.tile_candidates)
         self.zones = checkpoint(counted.withColumn("_blocks", blocks))
         self.sizes = cell_totals(self.zones, centres, F.sum("_size"))
+        self._thinned: dict[int, TiledSearch] = {}
+
+    def without_surplus_copies(self, k: int) -> "TiledSearch":
+        """The same search, for lists of ``k`` in which any candidate may appear.
+
+        Of equal vectors, only the ``k`` with the lowest ids can be in such a list. Removing the
+        others from crowded cells, before the shuffle, spares every visitor their blocks.
+        """
+        least = max(CROWDED * self.sizes.mean(), self.limits.tile_candidates)
+        if self.sizes.max() <= least:
+            return self
+        if k not in self._thinned:
+            crowded = _in_cells(self.centres.cells[self.sizes > least])
+            equal = [*self.zone, self.metric.stored]
+            firsts = top_k(self.lists.where(crowded), k, by=equal, order=[id_column(self.lists)])
+            lists = self.lists.where(~crowded).unionByName(checkpoint(firsts.drop("ranking")))
+            self._thinned[k] = TiledSearch(lists, self.centres, self.metric, self.limits)
+        return self._thinned[k]
 
     def nearest(
         self,
@@ -76,33 +98,31 @@ class TiledSearch:
         fields, metric = hit.fieldNames()[:-1], self.metric
         found = [StructField("neighbors", ArrayType(hit))]
 
-        def search_pass(routed: Routed) -> DataFrame:
+        def search_pass(routed: Routed, columns: list[str]) -> DataFrame:
+            rows = routed.queries.select(columns)
             if not routed.visits:
-                return routed.queries
+                return rows
             partial = self._on_tiles(routed, found, lambda b, x: [b.nearest(x, fields)], excluded)
-            partial = partial.where("size(neighbors) > 0")
-            rows = routed.queries.unionByName(partial, allowMissingColumns=True)
+            rows = rows.unionByName(partial.where("size(neighbors) > 0"), allowMissingColumns=True)
             query_first = F.col(Work.K).asc_nulls_last()
             rows = rows.repartition(Work.ROW).sortWithinPartitions(Work.ROW, query_first)
             return rows.mapInArrow(lambda batches: merge_lists(batches, metric), rows.schema)
 
-        unanswered = _numbered(spread(queries)).withColumn(
-            "neighbors", F.array().cast(ArrayType(hit))
-        )
-        first = search_pass(self._route(unanswered, router))
+        nothing = F.array().cast(ArrayType(hit))
+        unanswered = _numbered(spread(queries)).withColumn("neighbors", nothing)
+        first = search_pass(self._route(unanswered, router), ["*"])
         kth = F.expr(f"get(neighbors, {Work.K} - 1).{metric.column}") * metric.sign
         bounded = first.withColumn(Work.BOUND, F.coalesce(kth, F.lit(np.inf)))
-        second = search_pass(self._route(bounded.withColumnRenamed(CELLS, VISITED), router))
-        return second.select(*keep, "neighbors")
+        again = self._route(bounded.withColumnRenamed(CELLS, VISITED), router)
+        return search_pass(again, [*keep, "neighbors", Work.ROW, Work.K]).drop(Work.ROW, Work.K)
 
     def count_within(
         self, queries: DataFrame, keep: list[str], router: Router, radii: dict[str, float]
     ) -> DataFrame:
         """The queries' ``keep`` columns and one count per named radius, in a single pass."""
         costs = list(radii.values())
-        routed = self._route(
-            _numbered(spread(queries)).withColumn(Work.BOUND, F.lit(max(costs))), router
-        )
+        bounded = _numbered(spread(queries)).withColumn(Work.BOUND, F.lit(max(costs)))
+        routed = self._route(bounded, router)
         found = [StructField(name, LongType()) for name in radii]
         partial = self._on_tiles(routed, found, lambda block, x: block.count_within(x, costs))
         totals = partial.groupBy(Work.ROW).agg(*(F.sum(name).alias(name) for name in radii))
@@ -143,7 +163,7 @@ class TiledSearch:
         bands = self._deal(visits, grid, "_band", routed.visits, volume["visit_copies"])
         members = self.lists
         if volume["cells"] and len(volume["cells"]) <= MAX_NAMED_CELLS:
-            members = members.where(f"cell IN ({', '.join(map(str, volume['cells']))})")
+            members = members.where(_in_cells(volume["cells"]))
         blocks = self._deal(members, grid, "_block", volume["members"], volume["member_copies"])
         queries, candidates = _copy_to_each(bands, "_block"), _copy_to_each(blocks, "_band")
         if excluded is not None:
@@ -158,11 +178,8 @@ class TiledSearch:
                 return pa.table({})
             block = Block(arrange(rows, centres, metric), centres, metric)
             batches = portions(band.combine_chunks().to_batches())
-            return pa.Table.from_batches(
-                pa.record_batch(
-                    [batch[Work.ROW], *answer(block, batch)], names
-                ) for batch in batches
-            )
+            answers = ([batch[Work.ROW], *answer(block, batch)] for batch in batches)
+            return pa.Table.from_batches(pa.record_batch(columns, names) for columns in answers)
 
         # Tasks are sized by pairs here, since Spark would merge them by bytes alone.
         full_tiles = volume["pairs"] / (self.limits.tile_queries * self.limits.tile_candidates)
@@ -182,8 +199,10 @@ class TiledSearch:
             F.count("*").alias("_load"),
             F.expr(f"least(count(*), ceil(sum({weight}) / {band_size})) AS _bands"),
         )
+        grid = loads.join(self.zones, self.zone)
         grid, volume = checkpoint_with_totals(
-            loads.join(self.zones, self.zone),
+            grid,
+            bytes=total_bytes(grid),
             cells=F.collect_set("cell"),
             tiles=F.expr("sum(_bands * _blocks)"),
             pairs=F.expr("sum(double(_load) * _size)"),
@@ -193,7 +212,8 @@ class TiledSearch:
         )
         grid = grid.drop("_load", "_size")
         # Cells are limited in number, but groups are not.
-        return (grid if Work.GROUP in self.zone else F.broadcast(grid)), volume
+        small = Work.GROUP not in self.zone or volume["bytes"] <= self.limits.broadcast_bytes
+        return (F.broadcast(grid) if small else grid), volume
 
     def _deal(
         self, side: DataFrame, grid: DataFrame, share: str, rows: int, copies: int
@@ -225,6 +245,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn(Work.ROW, F.monotonically_increasing_id())
 
 
+def _in_cells(cells: Iterable[int]) -> Column:
+    return F.expr(f"cell IN ({', '.join(map(str, cells))})")
+
+
 def _copy_to_each(side: DataFrame, share: str) -> DataFrame:
     copies = side.withColumn(share, F.explode(F.expr(f"sequence(0L, {share}s - 1)")))
     return copies.drop("_bands", "_blocks")

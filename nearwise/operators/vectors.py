@@ -99,7 +99,7 @@ def stage(table: DataFrame | Staged) -> Staged:
     frame, totals = checkpoint_with_totals(
         table,
         rows=F.count("*"),
-        bytes=_total_bytes(table),
+        bytes=total_bytes(table),
         dim=F.expr("max(size(vector))" if "vector" in table.columns else "max(0)"),
     )
     return Staged(frame, **totals)
@@ -107,11 +107,13 @@ def stage(table: DataFrame | Staged) -> Staged:
 
 def measure(stored: DataFrame, dim: int) -> Staged:
     """Measure a stored table of ``dim``-component vectors, without reading or copying those."""
-    rows, size = stored.agg(F.count("*"), _total_bytes(stored.drop("vector"))).first()
+    rows, size = stored.agg(F.count("*"), total_bytes(stored.drop("vector"))).first()
     return Staged(stored, rows, (size or 0) + rows * 4 * dim, dim)
 
 
-def _total_bytes(table: DataFrame) -> Column:
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate of about how many bytes the table's rows take in memory."""
+
     def beyond_one_word(field: T.StructField) -> str:
         name, kind = quoted(field.name), field.dataType
         if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -27,9 +27,8 @@ def centres_of(result, count_column):
     assert frame.component.tolist() == list(range(64)) * (len(frame) // 64)
     assert np.isfinite(frame.value).all()
     cells = frame.iloc[::64]
-    return cells.cell.tolist(), frame.value.to_numpy().reshape(-1, 64), cells[
-        count_column
-    ].to_numpy()
+    centres = frame.value.to_numpy().reshape(-1, 64)
+    return cells.cell.tolist(), centres, cells[count_column].to_numpy()
 
 
 def summed_spread(vectors, centres):
@@ -37,14 +36,13 @@ def summed_spread(vectors, centres):
 
 
 def full_lists(result, queries, candidates, key, column, costs, length, sign=1):
-    """Check that every query has a ranked list of distinct candidates; return their positions."""
-    frame = result.to_pandas().sort_values([result.column_names[0], "ranking"])
+    """Check every query's ranked list of distinct candidates; return its costs and the best."""
+    query = result.column_names[0]
+    frame = result.to_pandas().sort_values([query, "ranking"])
     assert frame.iloc[:, 0].tolist() == np.repeat(queries, length).tolist()
     assert frame.ranking.tolist() == list(range(length)) * len(queries)
-    assert not frame.duplicated([result.column_names[0], key]).any()
-    ordered = frame.assign(cost=sign * frame[column]).sort_values(
-        [result.column_names[0], "cost", key]
-    )
+    assert not frame.duplicated([query, key]).any()
+    ordered = frame.assign(cost=sign * frame[column]).sort_values([query, "cost", key])
     assert ordered.index.equals(frame.index)
     chosen = np.searchsorted(candidates, frame[key]).reshape(len(queries), length)
     found = np.take_along_axis(costs, chosen, axis=1)
@@ -55,9 +53,8 @@ def full_lists(result, queries, candidates, key, column, costs, length, sign=1):
 def trained_search(result, players, clubs, recall, order=lambda clubid: clubid):
     """Lists hold true distances in order, and on average the share ``recall`` of the nearest."""
     (player_ids, queries), (club_ids, candidates) = players, clubs
-    distances, rows_of, places_of = squared_distances(
-        queries, candidates
-    ), defaultdict(list), defaultdict(list)
+    distances = squared_distances(queries, candidates)
+    rows_of, places_of = defaultdict(list), defaultdict(list)
     for positions, ids in ((rows_of, player_ids), (places_of, club_ids)):
         for position, name in enumerate(ids):
             positions[str(name)].append(position)
@@ -96,7 +93,8 @@ def check_batch_retrieval(result, folder):
 
 
 def check_table_retrieval(result, folder):
-    players, clubs = load(folder, sql.PLAYER_ROWS, "roleid"), load(folder, sql.CLUB_ROWS, "clubid")
+    players = load(folder, sql.PLAYER_ROWS, "roleid")
+    clubs = load(folder, sql.CLUB_ROWS, "clubid")
     trained_search(result, players, clubs, recall=0.85, order=int)
 
 
@@ -155,18 +153,16 @@ def check_similar_players(result, folder):
 
 
 def check_inner_product(result, folder):
-    (roleids, players), (clubids, clubs) = load(
-        folder, sql.PLAYERS, "roleid"
-    ), load(folder, sql.CLUBS, "clubid")
+    roleids, players = load(folder, sql.PLAYERS, "roleid")
+    clubids, clubs = load(folder, sql.CLUBS, "clubid")
     costs, length = -players @ clubs.T, min(100, len(clubs))
     found, best = full_lists(result, roleids, clubids, "clubid", "score", costs, length, sign=-1)
     assert (found <= best[:, -1:]).sum() >= 0.9 * found.size
 
 
 def check_compressed_search(result, folder):
-    (roleids, players), (clubids, clubs) = load(
-        folder, sql.PLAYERS, "roleid"
-    ), load(folder, sql.CLUBS, "clubid")
+    roleids, players = load(folder, sql.PLAYERS, "roleid")
+    clubids, clubs = load(folder, sql.CLUBS, "clubid")
     distances, length = squared_distances(players, clubs), min(100, len(clubs))
     found, best = full_lists(result, roleids, clubids, "clubid", "code_distance", distances, length)
     assert found.sum() <= 1.2 * best.sum()
@@ -199,14 +195,12 @@ def check_quantiles(result, folder):
     assert sorted(result["ranking"].to_pylist()) == sorted(by_rank)
     for row in result.to_pandas().itertuples():
         values = by_rank[row.ranking]
-        assert (
-            row.entry_count, row.min_distance, row.max_distance
-        ) == (len(values), min(values), max(values))
+        assert row.entry_count == len(values)
+        assert (row.min_distance, row.max_distance) == (min(values), max(values))
         for level, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert (values == value).any()
-            assert (values < value).mean() <= level + 0.005 and (
-                values <= value
-            ).mean() >= level - 0.005
+            assert (values < value).mean() <= level + 0.005
+            assert (values <= value).mean() >= level - 0.005
 
 
 def scored_visits(folder, condition="true"):
@@ -219,16 +213,14 @@ def scored_visits(folder, condition="true"):
 
 def check_calibration(result, folder):
     """At the maximum of the likelihood, the residuals are orthogonal to 1 and to the distance."""
-    frame, visits = result.to_pandas().sort_values(
-        "visit_id", ignore_index=True
-    ), scored_visits(folder)
+    frame = result.to_pandas().sort_values("visit_id", ignore_index=True)
+    visits = scored_visits(folder)
     assert frame[["visit_id", "distance"]].equals(visits[["visit_id", "distance"]])
     if visits.empty:
         return
     residuals = visits.joined - frame.probability
-    assert (
-        residuals.mean(), (residuals * visits.distance).mean()
-    ) == pytest.approx((0, 0), abs=1e-10)
+    assert residuals.mean() == pytest.approx(0, abs=1e-10)
+    assert (residuals * visits.distance).mean() == pytest.approx(0, abs=1e-10)
     log_odds = np.log(frame.probability / (1 - frame.probability))
     line = np.polyval(np.polyfit(frame.distance, log_odds, 1), frame.distance)
     np.testing.assert_allclose(log_odds, line, atol=1e-9)

@@ -156,9 +156,8 @@ def _line_table(pairs, random) -> pa.Table:
     rest = lines[2].split(",", 2)[2]
     # Deliberately corrupted lines.
     lines += [f"{odd},0.5,{rest}" for odd in ["", "  ", *ODD_IDS]]
-    lines += [
-        f"77,{odd},{rest}" for odd in ODD_NUMBERS
-    ] + [f"78,{rest},{odd}" for odd in ODD_NUMBERS]
+    lines += [f"77,{odd},{rest}" for odd in ODD_NUMBERS]
+    lines += [f"78,{rest},{odd}" for odd in ODD_NUMBERS]
     lines += ["", "   ", "\t", "12", lines[0] + ",", lines[1] * 50, lines[2].replace(",", "\t")]
     lines += [f"79,{rest},1 ", "," * DIM]
     files = {name: [] for name in SHARDS}

@@ -77,9 +77,7 @@ def test_a_strict_read_fails_on_any_bad_line(spark, tmp_path, line):
 
 
 def test_files_are_capped_and_a_single_row_is_plain_csv(spark, output):
-    result = spark.createDataFrame(
-        RESULT, RESULT_SCHEMA
-    ).repartition(1).sortWithinPartitions("roleid", "clubid")
+    result = spark.createDataFrame(RESULT, RESULT_SCHEMA).coalesce(1)
     assert write_csv(result, output, max_rows=5).rows == 6
     first, second = (file.read_text() for file in sorted(Path(output).glob("*.csv")))
     assert (first.count("\n"), second) == (5, "4,22,0,1.0\n")
@@ -103,9 +101,8 @@ def test_csv_job_appends_overwrites_and_quarantines(spark, players, clubs, outpu
 
 def test_batch_job_reports_the_rows_of_this_run_per_batch(spark, players, clubs, output):
     for _ in range(2):
-        assert retrieve_csv_batches(
-            spark, players, clubs, output, **SMALL
-        ).batch_rows == {1: 4, 3: 2}
+        report = retrieve_csv_batches(spark, players, clubs, output, **SMALL)
+        assert report.batch_rows == {1: 4, 3: 2}
     assert rows(read_result_csv(spark, f"{output}/batch=3")) == sorted(RESULT[4:] * 2)
     assert len(list(Path(output, "batch=1").glob("*.csv"))) == 2
 
@@ -129,9 +126,8 @@ def test_table_job_creates_appends_overwrites_and_quarantines(spark, tmp_path):
     create_database(spark, database, f"{tmp_path}/it's here")
     tables = {"p": [(2**53 + 1, 1.0, 0.0), (5, None, 0.0)], "c": [(10, 0.0, 0.0), (9, 2.0, 0.0)]}
     for name, content in tables.items():
-        spark.createDataFrame(
-            content, "id long, y float, x double"
-        ).write.saveAsTable(f"{database}.{name}")
+        table = spark.createDataFrame(content, "id long, y float, x double")
+        table.write.saveAsTable(f"{database}.{name}")
     names, result = [f"{database}::{name}" for name in ("p", "c", "out")], f"{database}.out"
     expected = [("9007199254740993", "10", 1, 1.0), ("9007199254740993", "9", 0, 1.0)]
 
@@ -142,9 +138,8 @@ def test_table_job_creates_appends_overwrites_and_quarantines(spark, tmp_path):
         assert rows(spark.table(result)) == sorted(expected * copies)
     assert spark.catalog.getTable(result).description
     assert all(column.description for column in spark.catalog.listColumns(result))
-    assert rows(
-        spark.table(f"{result}_quarantine").distinct()
-    ) == [("player", "5", [None, 0.0], "bad_component")]
+    rejected = spark.table(f"{result}_quarantine").distinct()
+    assert rows(rejected) == [("player", "5", [None, 0.0], "bad_component")]
 
 
 def test_a_resumed_run_keeps_finished_batches_and_replaces_the_rest(spark, players, index, output):
@@ -177,11 +172,8 @@ def test_streamed_files_are_answered_once_even_if_progress_is_lost(
     spark, players, index, output, tmp_path
 ):
     def run(progress, **options):
-        await_all(
-            retrieve_file_stream(
-                spark, players, index, output, f"{tmp_path}/{progress}", dim=2, k=2, **options
-            )
-        )
+        arguments = spark, players, index, output, f"{tmp_path}/{progress}"
+        await_all(retrieve_file_stream(*arguments, dim=2, k=2, **options))
         return rows(read_result_csv(spark, output, by="file_name STRING").drop("file_name"))
 
     assert run("progress", files_per_batch=1) == RESULT

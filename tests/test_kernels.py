@@ -22,9 +22,8 @@ def problems(draw):
     random = np.random.default_rng(draw(st.integers(0, 2**32)))
     dim, grid = draw(st.sampled_from([1, 2, 7, 64])), draw(st.sampled_from([2, 5, 1000]))
     counts = [draw(st.integers(1, most)) for most in (20, 150, 12)]
-    points = random.integers(-grid, grid, (sum(counts), dim)) + draw(
-        st.sampled_from([0.0, 0.1, 1e6])
-    )
+    shift = draw(st.sampled_from([0.0, 0.1, 1e6]))
+    points = random.integers(-grid, grid, (sum(counts), dim)) + shift
     points = points * draw(st.sampled_from([1e-30, 0.1, 1, 1e9, 1e25]))
     points[random.integers(len(points))] *= draw(st.sampled_from([0, 1, 1e6]))
     return np.split(points.astype(np.float32), np.cumsum(counts)[:2])
@@ -35,9 +34,8 @@ def block_of(candidates, centres, metric):
     slots = centres.nearest(points)[0][:, 0]
     table = pa.table({"id": range(len(points)), "vector": rows_to_lists(candidates), "cell": slots})
     router = Router(centres, metric, centres.clearances(points, slots))
-    return Block(
-        arrange(table.take(np.arange(len(points))[::-1]), centres, metric), centres, metric, router
-    )
+    backwards = table.take(np.arange(len(points))[::-1])
+    return Block(arrange(backwards, centres, metric), centres, metric, router)
 
 
 def batch_of(queries, k=None, nprobe=None):
@@ -76,18 +74,15 @@ def test_probed_search(problem, k, nprobe):
     reached = (probes[:, :, None] == cells).any(axis=1)
     batch = batch_of(queries, k, nprobe)
     lists = block_of(candidates, centres, SQUARED_L2).nearest(batch, ["id"])
-    assert found(lists) == best(
-        np.where(reached, squared_distances(queries, candidates), np.inf), k
-    )
+    distances = np.where(reached, squared_distances(queries, candidates), np.inf)
+    assert found(lists) == best(distances, k)
 
 
 @thoroughly
 @given(problems(), st.integers(1, 40))
 def test_inner_product_search(problem, k):
     queries, candidates, centres = problem
-    lists = block_of(candidates, centres, INNER_PRODUCT).nearest(
-        batch_of(queries, k), ["id"]
-    )
+    lists = block_of(candidates, centres, INNER_PRODUCT).nearest(batch_of(queries, k), ["id"])
     assert found(lists) == best(-products(queries, candidates), k, sign=-1)
 
 
@@ -115,9 +110,7 @@ def test_many_candidates_that_estimates_cannot_tell_apart():
     queries, candidates = (
         (1e6 + random.integers(9, size=(n, 4))).astype(np.float32) for n in (300, 9000)
     )
-    lists = block_of(
-        candidates, candidates[:2], SQUARED_L2
-    ).nearest(batch_of(queries, 5), ["id"])
+    lists = block_of(candidates, candidates[:2], SQUARED_L2).nearest(batch_of(queries, 5), ["id"])
     distances = squared_distances(queries, candidates)
     expected = distances.argsort(axis=1, kind="stable")[:, :5]
     assert found(lists) == [list(zip(ids, row[ids])) for ids, row in zip(expected, distances)]

@@ -19,6 +19,7 @@ from nearwise.operators.matching import assign_seats
 from nearwise.operators.neighbors import flatten_neighbors
 from nearwise.operators.quantization import CompressedIndex
 from nearwise.operators.ranking import rank_within, top_k
+from nearwise.operators.sampling import sample_rows
 from nearwise.operators.vectors import check_vectors, normalize_ids, pack_vectors
 from tests.support import limits, physical_plan, rows, settings, squared_distances, vector_table
 
@@ -80,6 +81,12 @@ def test_both_forms_of_the_distance_give_the_same_bits(spark):
     assert rows(scored) == [(n, distance, distance) for n, distance in enumerate(expected)]
 
 
+def test_a_sample_is_even_and_does_not_depend_on_partitioning(spark):
+    first, second = (rows(sample_rows(spark.range(0, 50_000, 1, n), 500).frame) for n in (1, 9))
+    assert first == second and len(set(first)) == 500
+    assert np.mean(first) == pytest.approx(25_000, rel=0.1)
+
+
 def test_an_iteration_breaks_ties_downward_and_leaves_empty_cells_alone(spark):
     centres = Centres(np.array([-3, 4, 9]), np.array([[0.0], [4.0], [50.0]]))
     outcome = iterate(vector_table(spark, "id", [[1], [2], [7]]), centres)
@@ -179,9 +186,8 @@ def test_codes_are_short_and_rank_nearly_like_the_vectors(spark, tmp_path):
     assert {len(row.code) for row in index.codes.collect()} == {8}
     truth = squared_distances(players, clubs).argsort(axis=1)[:, :10]
     with limits(spark, unindexed_rows=100):
-        hits = flatten_neighbors(
-            index.search_lists(vector_table(spark, "roleid", players), 10)
-        ).collect()
+        lists = index.search_lists(vector_table(spark, "roleid", players), 10)
+        hits = flatten_neighbors(lists).collect()
     assert sum(hit.clubid in truth[hit.roleid] for hit in hits) >= 0.85 * truth.size
 
 

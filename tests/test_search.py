@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from nearwise import COSINE, INNER_PRODUCT, Centres, IvfIndex, exact_knn_join, ivf_knn_join
+from nearwise import COSINE, INNER_PRODUCT, Centres, IvfIndex, Limits, exact_knn_join, ivf_knn_join
+from nearwise.kernels.metrics import SquaredL2
+from nearwise.operators.cells import assign_cells
 from nearwise.operators.neighbors import pad_neighbors
 from nearwise.operators.recall import recall_curves
+from nearwise.operators.tiled_search import TiledSearch
 from tests.support import limits, physical_plan, rows, squared_distances, vector_table
 
 CENTRES = Centres.numbered(np.array([[1, 1], [9, 1]]))
@@ -98,11 +101,9 @@ def test_restrictions_combine(strategy, spark, players, clubs):
     excluded = spark.createDataFrame(
         [(2, 12), (2, 12), (3, None), (None, 20)], "roleid long, clubid long"
     )
-    lists = IvfIndex.from_centres(clubs, CENTRES).search_lists(
-        players, F.col(
-            "roleid"
-        ), None, same="realm", valid_at="at", excluded=excluded, carry=["cell"]
-    )
+    options = {"same": "realm", "valid_at": "at", "excluded": excluded, "carry": ["cell"]}
+    index = IvfIndex.from_centres(clubs, CENTRES)
+    lists = index.search_lists(players, k=F.col("roleid"), nprobe=None, **options)
     assert as_dict(lists) == {
         1: [(12, 0, 10)],
         2: [(20, 1, 49), (21, 1, 81)],
@@ -115,9 +116,8 @@ def test_similarities_rank_highest_first(strategy, spark):
     players = vector_table(spark, "roleid", [(1, 0)])
     clubs = vector_table(spark, "clubid", [(-1, 0), (3, 4), (2, 0), (1, 0)])
     cosine = exact_knn_join(players, clubs, metric=COSINE).orderBy("ranking")
-    assert [
-        (x.clubid, x.similarity) for x in cosine.collect()
-    ] == [(2, 1), (3, 1), (1, 0.6), (0, -1)]
+    ranked = [(hit.clubid, hit.similarity) for hit in cosine.collect()]
+    assert ranked == [(2, 1), (3, 1), (1, 0.6), (0, -1)]
     products = exact_knn_join(players, clubs, metric=INNER_PRODUCT).orderBy("ranking")
     assert [(x.clubid, x.score) for x in products.collect()] == [(1, 3), (2, 2), (3, 1), (0, -1)]
 
@@ -131,12 +131,36 @@ def test_recall_curve_equals_the_recall_of_real_searches(spark):
     curve = recall_curves(players, index, [10])[0]
     assert (np.diff(curve) >= 0).all() and curve[-1] == 1
     for nprobe in (1, 3):
-        found = sum(
-            hit.clubid in truth[hit.roleid] for hit in index.search(players, 10, nprobe).collect()
-        )
+        hits = index.search(players, 10, nprobe).collect()
+        found = sum(hit.clubid in truth[hit.roleid] for hit in hits)
         assert curve[nprobe - 1] == found / truth.size
 
 
+def test_copies_of_one_row_are_split_over_tiles_of_bounded_size(spark):
+    class SmallTilesOnly(SquaredL2):
+        def read(self, column, dim):
+            if len(column) > 100:
+                raise MemoryError(f"a tile holds {len(column)} candidates")
+            return super().read(column, dim)
+
+    clubs = vector_table(spark, "clubid", [(1, 1)] * 600 + [(0, 0)], [7] * 600 + [8])
+    sizes = Limits(broadcast_bytes=0, tile_queries=20, tile_candidates=50)
+    index = IvfIndex(CENTRES, assign_cells(clubs, CENTRES), SmallTilesOnly(), sizes)
+    lists = index.search_lists(vector_table(spark, "roleid", [(0, 0)] * 60, [1] * 60), k=400)
+    assert rows(lists) == [(1, [(8, 0)] + [(7, 2)] * 399)] * 60
+
+
+def test_surplus_copies_in_a_crowded_cell_are_not_shuffled(spark):
+    centres = Centres.numbered(np.arange(0, 60, 10)[:, None])
+    clubs = vector_table(spark, "clubid", [[2]] * 500 + [[1], [3], [11]], range(503, 0, -1))
+    sizes = Limits(broadcast_bytes=0, tile_candidates=50)
+    index = IvfIndex(centres, assign_cells(clubs, centres), limits=sizes)
+    tiles = TiledSearch(index.lists, centres, index.metric, sizes).without_surplus_copies(3)
+    assert tiles.sizes.tolist() == [5, 1, 0, 0, 0, 0]
+    lists = index.search_lists(vector_table(spark, "roleid", [[2], [9]]), k=3)
+    assert as_dict(lists) == {0: [(4, 0), (5, 0), (6, 0)], 1: [(1, 4), (2, 36), (4, 49)]}
+
+
 def test_the_measured_size_decides_between_broadcast_and_tiles(spark, players, clubs):
     long_ids = clubs.withColumn("clubid", F.expr("repeat(clubid, 100)"))
     with limits(spark, broadcast_bytes=1000):

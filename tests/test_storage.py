@@ -108,9 +108,8 @@ def test_an_index_of_another_dimension_is_refused(store):
 def test_merging_again_or_merging_older_updates_changes_nothing(spark, store, tmp_path):
     def merge(*updates):
         feed = with_vector(updates_of(spark, *updates))
-        return refresh.merge_club_updates(
-            store, feed, quarantine.to_folder(f"{tmp_path}/bad"), dim=1
-        )
+        reject = quarantine.to_folder(f"{tmp_path}/bad")
+        return refresh.merge_club_updates(store, feed, reject, dim=1)
 
     feed = [(1, 1, "delete", None, 5), (2, 2, "put", [8.0], 5), (3, 4, "put", [3.0], 5)]
     assert merge(*feed, (4, 3, "PUT", [0.0], 6), (5, 3, "put", [], 6)) == 3
@@ -130,16 +129,14 @@ def test_refreshed_lists_replace_the_old_ones_once(spark, clubs, tmp_path):
     requests = with_vector(
         requests_of(spark, (1, 0, 1, [9.0], 2), (2, 0, 1, [2.0], None), (3, 7, 1, [0.0], None))
     )
-    assert [
-        refresh.refresh_requested_lists(table, requests, index, 1, 1, dim=1) for _ in range(2)
-    ] == [2, 0]
+    for replaced in (2, 0):
+        assert refresh.refresh_requested_lists(table, requests, index, 1, 1, dim=1) == replaced
     assert rows(table.read().drop("sent_at")) == [(0, 1, []), (1, None, [(2, 0)]), (7, 3, [(1, 1)])]
 
 
 def test_only_affected_lists_are_searched_again_and_all_end_up_fresh(spark, clubs, tmp_path):
-    players, index = vector_table(
-        spark, "roleid", [[0], [3], [9]]
-    ), IvfIndex.from_centres(clubs, CENTRES)
+    players = vector_table(spark, "roleid", [[0], [3], [9]])
+    index = IvfIndex.from_centres(clubs, CENTRES)
     table = refresh.publish_lists(index.search_lists(players, 1, 1), tmp_path)
     updates = with_vector(updates_of(spark, (1, 0, "put", [4.0], 1), (2, 3, "delete", None, 1)))
     changes = refresh.refresh_after_club_changes(table, players, index, updates, 1, 1, dim=1)
@@ -148,9 +145,8 @@ def test_only_affected_lists_are_searched_again_and_all_end_up_fresh(spark, club
         (1, "left", 2),
         (2, "left", 3),
     ]
-    assert rows(
-        table.read().select("roleid", "neighbors")
-    ) == [(0, [(1, 1)]), (1, [(0, 1)]), (2, [])]
+    stored = table.read().select("roleid", "neighbors")
+    assert rows(stored) == [(0, [(1, 1)]), (1, [(0, 1)]), (2, [])]
     assert spark.read.parquet(f"{tmp_path}/data/{table.current().changes[0]}").count() == 2
 
 
@@ -172,9 +168,8 @@ def deliver(spark, tmp_path, monkeypatch):
 
     def run(records, job, *arguments, crash=False, **options):
         records.coalesce(1).write.parquet(f"{tmp_path}/inbox", mode="append")
-        arguments = stream_feed(
-            spark, f"{tmp_path}/inbox", records.schema
-        ), *arguments, f"{tmp_path}/progress"
+        stream = stream_feed(spark, f"{tmp_path}/inbox", records.schema)
+        arguments = stream, *arguments, f"{tmp_path}/progress"
         if crash:
             crashing.append("stopped before the batch was committed")
             with pytest.raises(StreamingQueryException, match="stopped before"):
@@ -185,9 +180,8 @@ def deliver(spark, tmp_path, monkeypatch):
 
 
 def test_requests_are_answered_once_across_copies_and_a_crash(spark, clubs, deliver, tmp_path):
-    job = request_streams.answer_requests, IvfIndex.from_centres(
-        clubs, CENTRES
-    ), f"{tmp_path}/answers"
+    index = IvfIndex.from_centres(clubs, CENTRES)
+    job = request_streams.answer_requests, index, f"{tmp_path}/answers"
     first = (1, None, 2, [1.0], 1)
     deliver(requests_of(spark, first, (2, 5, 0, [1.0], 1)), *job)
     deliver(requests_of(spark, first, (3, 5, 1, [8.0], 1), (4, 5, 1, None, 1)), *job, crash=True)
@@ -201,21 +195,18 @@ def test_an_older_request_never_overwrites_a_newer_one(spark, clubs, deliver, tm
     table = KeyedTable(spark, f"{tmp_path}/lists")
     job = request_streams.serve_latest_lists, IvfIndex.from_centres(clubs, CENTRES), table
     deliver(requests_of(spark, (1, 5, 1, [1.0], 9), (2, 6, 1, [1.0], 9)), *job, nprobe=1)
-    deliver(
-        requests_of(spark, (3, 5, 1, [9.0], 8), (4, 6, 1, [9.0], 9)), *job, nprobe=1, crash=True
-    )
-    assert rows(
-        table.read().select("roleid", "request_id", "neighbors.clubid")
-    ) == [(5, 1, [1, 2]), (6, 4, [3])]
+    later = requests_of(spark, (3, 5, 1, [9.0], 8), (4, 6, 1, [9.0], 9))
+    deliver(later, *job, nprobe=1, crash=True)
+    served = table.read().select("roleid", "request_id", "neighbors.clubid")
+    assert rows(served) == [(5, 1, [1, 2]), (6, 4, [3])]
 
 
 def test_late_requests_correct_their_own_hour(spark, deliver, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/load")
     job, first = (request_streams.track_cell_load, CENTRES, table), (1, 5, 1, [1.0], 1)
     deliver(requests_of(spark, first, (2, 5, 1, [1.0], 20)), *job)
-    deliver(
-        requests_of(spark, first, (3, 5, 1, [2.0], 1), (4, None, 1, [2.0], 1)), *job, crash=True
-    )
+    late = requests_of(spark, first, (3, 5, 1, [2.0], 1), (4, None, 1, [2.0], 1))
+    deliver(late, *job, crash=True)
     assert [row[1:] for row in rows(table.read())] == [(3, 1, 3.0, 4.0), (1, 1, 1.0, 1.0)]
 
 
@@ -228,12 +219,8 @@ def test_a_drifted_index_is_retrained_and_deleted_clubs_stay_deleted(
     deliver(updates_of(spark, (1, 1, "delete", None, 5)), *job, **options)
     assert store.table.current().properties == trained
 
-    deliver(
-        updates_of(spark, (2, 1, "put", [1.0], 4), (3, 4, "put", [99.0], 6)),
-        *job,
-        **options,
-        crash=True,
-    )
+    drifting = updates_of(spark, (2, 1, "put", [1.0], 4), (3, 4, "put", [99.0], 6))
+    deliver(drifting, *job, **options, crash=True)
     assert sorted(store.centres().vectors.ravel()) == [5.5, 99.0]
     player = vector_table(spark, "roleid", [[98]])
     found = (rows(index.search(player).select("clubid")) for index in (serving, store.open()))
@@ -241,9 +228,8 @@ def test_a_drifted_index_is_retrained_and_deleted_clubs_stay_deleted(
 
 
 def test_centres_learn_from_each_update_once(spark, deliver, tmp_path):
-    job, first = (
-        update_streams.learn_centres, CENTRES, f"{tmp_path}/centres"
-    ), (1, 1, "put", [1.0], 1)
+    job = update_streams.learn_centres, CENTRES, f"{tmp_path}/centres"
+    first = (1, 1, "put", [1.0], 1)
     deliver(updates_of(spark, first, (2, 1, "delete", [9.0], 2)), *job)
     deliver(updates_of(spark, first, (3, 1, "put", [3.0], 1)), *job, crash=True)
     centres, counts = update_streams.learned_centres(spark, f"{tmp_path}/centres", CENTRES)

@@ -33,11 +33,27 @@ class Iteration:
     moved: Centres
     """Each cell's mean, or its old centre if it got no row."""
     counts: np.ndarray
-    objective: float
-    """The rows' summed distance to their centres in ``start``."""
+    distances: np.ndarray
+    """For each cell, its rows' summed distance to its centre in ``start``."""
     reassigned: int
     """The rows whose cell differs from that under the previous centres; all if none were given."""
 
+    @property
+    def objective(self) -> float:
+        return float(self.distances.sum())
+
+    def is_settled(self, tolerance: float) -> bool:
+        """Whether the centres moved by at most the share ``tolerance`` of a typical cell's spread.
+
+        The objective is no yardstick for this, since one far outlier can make up most of it.
+        """
+        spread_out = self.distances > 0
+        if not spread_out.any():
+            return True
+        typical = np.median(self.distances[spread_out] / self.counts[spread_out])
+        moves = np.square(self.moved.vectors - self.start.vectors).sum(axis=1)
+        return np.average(moves, weights=self.counts) <= tolerance * typical
+
 
 def iterate(
     table: DataFrame,
@@ -64,7 +80,7 @@ def iterate(
         start=centres,
         moved=Centres(centres.cells, ratios(points, counts, centres.vectors)),
         counts=counts[:, 0].astype(np.int64),
-        objective=float(distances.sum()),
+        distances=distances[:, 0],
         reassigned=int(changed.sum()),
     )
 
@@ -94,9 +110,8 @@ def train_centroids(
 ) -> Centres:
     """Learn ``nlist`` centres from a vector table, or one per row if it has fewer rows.
 
-    Seeds come from a bounded sample. Iterations then run over all rows, until moving the centres
-    lowers the summed distance by no more than the share ``tolerance``. The result does not depend
-    on how the table is partitioned, beyond the rounding of sums.
+    Seeds come from a bounded sample. Iterations then run over all rows until the centres settle.
+    The result does not depend on how the table is partitioned, beyond the rounding of sums.
     """
     require_positive(nlist=nlist, iterations=iterations)
     if nlist > MAX_CELLS:
@@ -108,8 +123,7 @@ def train_centroids(
     centres = Centres.numbered(polish(sample, spread_seeds(sample, min(nlist, staged.rows), seed)))
     for _ in range(iterations):
         latest = iterate(staged.frame, centres, metric=metric)
-        gain = latest.counts @ np.square(latest.moved.vectors - centres.vectors).sum(axis=1)
         centres = latest.moved
-        if gain <= tolerance * latest.objective:
+        if latest.is_settled(tolerance):
             break
     return centres

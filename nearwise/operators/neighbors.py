@@ -37,10 +37,14 @@ def flatten_neighbors(lists: DataFrame, column: str = "neighbors") -> DataFrame:
     A name that both sides have gets the prefixes ``query_`` and ``candidate_``.
     """
     own, fields = lists.drop(column).columns, hit_fields(lists, column)
-    query = (F.col(quoted(x)).alias(f"query_{x}" if x in fields else x) for x in own)
-    key, *others = (F.col("_hit")[x].alias(f"candidate_{x}" if x in own else x) for x in fields)
-    exploded = lists.select("*", F.posexplode(column).alias("ranking", "_hit"))
-    return exploded.select(*query, key, "ranking", *others)
+
+    def named(name: str, prefix: str) -> str:
+        clashes = name in own and name in fields
+        return f"{quoted(name)} AS {quoted(prefix + name if clashes else name)}"
+
+    key, *others = (f"_hit.{named(name, 'candidate_')}" for name in fields)
+    exploded = lists.selectExpr("*", f"posexplode({quoted(column)}) AS (ranking, _hit)")
+    return exploded.selectExpr(*(named(name, "query_") for name in own), key, "ranking", *others)
 
 
 def pad_neighbors(lists: DataFrame, k: int, column: str = "neighbors") -> DataFrame:

@@ -105,6 +105,11 @@ def test_training_finds_rare_rows_among_copies(spark):
     assert sorted(train_centroids(table, 3).vectors.ravel()) == [0, 5, 9]
 
 
+def test_training_goes_on_until_a_far_outlier_has_its_own_cell(spark):
+    vectors = np.append(np.random.default_rng(3).normal(size=(20_000, 1)), [[1e9]], axis=0)
+    assert train_centroids(vector_table(spark, "id", vectors), 4).vectors.max() == 1e9
+
+
 def test_stopped_training_carries_on_to_the_same_end(spark, tmp_path):
     vectors = np.random.default_rng(4).integers(50, size=(60, 2))
     table, start = vector_table(spark, "id", vectors), Centres.numbered(vectors[:4])

@@ -1,5 +1,7 @@
 """Defaults, size limits and a ready-made Spark session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
@@ -65,6 +67,20 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change some of Spark's own settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    changed = [name for name in values if before[name] != values[name]]
+    for name in changed:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A sibling session whose streams keep their state in so many parts, by default one per core.
 

@@ -22,10 +22,14 @@ _MAX_WAVES = 8
 _REDUCERS = {"sum": (np.add, F.sum, 0.0), "min": (np.minimum, F.min, np.inf)}
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which costs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _waves(frame: DataFrame) -> int:
     """About how many tasks per core the frame is worth."""
-    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate // (_BYTES_PER_TASK * core_count(frame)) + 1
+    return estimated_bytes(frame) // (_BYTES_PER_TASK * core_count(frame)) + 1
 
 
 def core_count(frame: DataFrame) -> int:
@@ -33,6 +37,11 @@ def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions the frame's session gives to a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a small frame that is about to cost much work per row.
 

@@ -68,13 +68,25 @@ class Location:
     def write_json(self, value: Any) -> None:
         self.write_bytes(json.dumps(value).encode())
 
-    def new_temporary_folder(self, label: str) -> "Location":
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def _sorted_entries(self) -> Sequence:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._system.globStatus(self._path_class(f"{literal}/[^._]*")) or []
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder. It is removed on ``release``, or when the application ends."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def release(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()

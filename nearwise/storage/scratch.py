@@ -1,10 +1,15 @@
 """Working data that must survive the loss of an executor."""
 
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from nearwise.storage.files import Location
+from nearwise.config import session_settings
+from nearwise.storage.files import Location, TemporaryFolder
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,15 +24,33 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         temporary = Location(spark, f"file://{tempfile.gettempdir()}")
-        folder = temporary.new_temporary_folder("nearwise").path
+        folder = TemporaryFolder(temporary, "nearwise").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
+class Workspace(TemporaryFolder):
+    """Intermediate tables in the shared folder. As a context, it removes them on leaving."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(Location(spark, shared_folder(spark)), label)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once, as a compressed table, and free the shuffles that led to it."""
+        path = (self / uuid.uuid4().hex).path
+        with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+            frame.write.parquet(path, compression="zstd")
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    def store_with_totals(self, frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        """Store a frame and compute the named aggregates in the same pass; null counts as 0."""
+        return _with_totals(self.store, frame, totals)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder within the shared one. It lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(label).path
+    return Workspace(spark, label).path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -38,7 +61,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """Checkpoint a frame and compute the named aggregates in the same pass; null counts as 0."""
+    return _with_totals(checkpoint, frame, totals)
+
+
+def _with_totals(
+    keep: Callable[[DataFrame], DataFrame], frame: DataFrame, totals: dict[str, Column]
+) -> tuple[DataFrame, dict]:
     observation = Observation()
     columns = [total.alias(name) for name, total in totals.items()]
-    stored = checkpoint(frame.observe(observation, *columns))
+    stored = keep(frame.observe(observation, *columns))
     return stored, {name: total or 0 for name, total in observation.get.items()}

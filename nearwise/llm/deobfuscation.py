@@ -1,12 +1,12 @@
 """Restoring words that were disguised by look-alike characters, spacing or repetition.
 
-A disguise is treated as a noisy channel. Each written character has a few readings, each at a
-price: itself, a letter that it resembles, or nothing. Viterbi's algorithm finds the path through
-that lattice with the lowest sum of prices and costs under the character model. Only stretches that
-show a sign of disguise are decoded, and all other text stands for itself.
+A disguise is treated as a noisy channel. Each run of one character has a few readings, each at a
+price: itself, one or two of a letter that it is or resembles, or nothing. Viterbi's algorithm finds
+the path through that lattice with the lowest sum of prices and costs under the character model.
+Only stretches that show a sign of disguise are decoded, and all other text stands for itself.
 """
 
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import inf
 
 import numpy as np
@@ -38,10 +38,12 @@ LEETSPEAK = {
 # Cyrillic and Greek letters, with the Latin letters that they look like.
 HOMOGLYPHS = dict(zip("аеіјорсѕухαιονρ", "aeijopcsyxaiovp"))
 # What is put between letters to pull a word apart, invisible characters included.
-SEPARATORS = " .-_*~/­​‌‍"
+SEPARATORS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 
 # Prices in the character model's unit, the natural logarithm of odds.
-_SUBSTITUTED, _DROPPED, _REPEATED, _LITERAL_LEET = 2.0, 1.0, 0.5, 4.0
+_SUBSTITUTED, _DROPPED, _DOUBLED, _STRETCHED = 2.0, 1.0, 5.0, 1.0
+# A lone digit or symbol among letters is seldom meant as such, nor is a space between lone letters.
+_LITERAL_LEET, _JOINED = 4.0, -2.0
 # Paths that fall this far behind the best one are not followed.
 _BEAM = 16.0
 _MAX_REMEMBERED = 200_000
@@ -55,7 +57,6 @@ class Decoder:
     def __init__(self, costs: np.ndarray):
         self._costs = costs
         self._stretches: dict[str, str] = {}
-        self._readings: dict[tuple[str, bool], list] = {}
 
     def restore(self, texts: list[str]) -> list[str]:
         """The texts, with every suspicious stretch replaced by its likeliest reading."""
@@ -76,21 +77,19 @@ class Decoder:
         cost_at = self._costs.item
         # The cheapest path to each context, with its output as a chain of pairs.
         paths: dict[int, tuple] = {0: (0.0, None)}
-        previous, limit = "", _BEAM
-        for character in stretch:
-            key = character, character.lower() == previous
-            readings = self._readings.get(key) or self._readings.setdefault(key, readings_of(*key))
-            extended, lowest = {}, inf
+        limit = _BEAM
+        for _, written in groupby(stretch, str.lower):
+            extended, lowest, readings = {}, inf, readings_of("".join(written))
             for context, (cost, trail) in paths.items():
-                for output, symbol, price in readings if cost <= limit else ():
+                for output, symbols, price in readings if cost <= limit else ():
                     following, total = context, cost + price
-                    if symbol is not None and (context or symbol):
-                        run = context * SYMBOLS + symbol
-                        following, total = symbol and run % CONTEXTS, total + cost_at(run)
+                    for symbol in symbols:
+                        if run := following * SYMBOLS + symbol:
+                            following, total = symbol and run % CONTEXTS, total + cost_at(run)
                     if following not in extended or total < extended[following][0]:
                         extended[following] = total, (trail, output)
                         lowest = min(lowest, total)
-            paths, previous, limit = extended, character.lower(), lowest + _BEAM
+            paths, limit = extended, lowest + _BEAM
         best = min(paths, key=lambda end: paths[end][0] + (end and cost_at(end * SYMBOLS + GAP)))
         outputs, trail = [], paths[best][1]
         while trail:
@@ -108,15 +107,18 @@ class Decoder:
         return self._stretches[stretch]
 
 
-def readings_of(character: str, repeats: bool) -> list[tuple[str, int | None, float]]:
-    """One column of the lattice: the output, symbol and price of each reading of a character."""
-    lower = character.lower()
-    odd = lower in LEETSPEAK and not repeats
-    readings = [(character, symbol_of(character), _LITERAL_LEET if odd else 0.0)]
-    for letter in LEETSPEAK.get(lower, HOMOGLYPHS.get(lower, "")):
-        readings.append((letter, symbol_of(letter), _SUBSTITUTED))
-    if repeats or character in SEPARATORS:
-        readings.append(("", None, _REPEATED if repeats else _DROPPED))
+def readings_of(written: str) -> list[tuple[str, list[int], float]]:
+    """The lattice's column for a run of one character: each reading's output, symbols and price."""
+    first, count = written[0], len(written)
+    letters = LEETSPEAK.get(first) or HOMOGLYPHS.get(first.lower(), "")
+    readings = [(written, [symbol_of(first)] * count, _LITERAL_LEET if written in LEETSPEAK else 0)]
+    if first in SEPARATORS:
+        readings.append(("", [], _JOINED if first == " " else _DROPPED * count))
+    for letter in (first if first.isalpha() else "") + letters:
+        for copies in range(1, min(count, 2) + 1):
+            price = 0 if count == copies else _DOUBLED if count == 2 else _STRETCHED
+            price += 0 if letter == first else _SUBSTITUTED * min(count, 3)
+            readings.append((letter * copies, [symbol_of(letter)] * copies, price))
     return readings
 
 
@@ -124,7 +126,7 @@ def suspicious_stretches(characters: Characters) -> tuple[np.ndarray, np.ndarray
     """The starts and ends of the stretches that may be disguised.
 
     These are words with leetspeak, a look-alike or a separator among their letters, with a letter
-    thrice or two letters twice in a row, and runs of three or more words of one letter each.
+    thrice or three letters twice in a row, and runs of three or more words of one letter each.
     """
     flags, codes = characters.translate(_flags), characters.codes
     edges = np.flatnonzero(np.diff((flags & _SPACE) == 0, prepend=False))
@@ -140,7 +142,8 @@ def suspicious_stretches(characters: Characters) -> tuple[np.ndarray, np.ndarray
     disguised |= has(odd, _HOMOGLYPH) & (has(odd - 1, _LATIN) | has(odd + 1, _LATIN))
     doubled = np.flatnonzero(codes[:-1] == codes[1:])
     doubled = doubled[has(doubled, _LETTER)]
-    signs = np.concatenate([odd[disguised], doubled[1:][np.diff(doubled) <= 2]])
+    stretched = doubled[1:][np.diff(doubled) == 1], doubled[2:][doubled[2:] - doubled[:-2] == 4]
+    signs = np.concatenate([odd[disguised], *stretched])
     suspicious = np.zeros(len(starts), bool)
     suspicious[np.searchsorted(starts, signs, "right") - 1] = True
 

@@ -41,9 +41,9 @@ HOMOGLYPHS = dict(zip("аеіјорсѕухαιονρ", "aeijopcsyxaiovp"))
 SEPARATORS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 
 # Prices in the character model's unit, the natural logarithm of odds.
-_SUBSTITUTED, _DROPPED, _DOUBLED, _STRETCHED = 2.0, 1.0, 5.0, 1.0
-# A lone digit or symbol among letters is seldom meant as such, nor is a space between lone letters.
-_LITERAL_LEET, _JOINED = 4.0, -2.0
+_SUBSTITUTED, _DROPPED, _DOUBLED, _STRETCHED = 2.0, 1.0, 3.0, 1.0
+# A look-alike among letters is seldom meant as itself, and nor is a space between lone letters.
+_ODD_LITERAL, _JOINED = 4.0, -2.0
 # Paths that fall this far behind the best one are not followed.
 _BEAM = 16.0
 _MAX_REMEMBERED = 200_000
@@ -111,7 +111,8 @@ def readings_of(written: str) -> list[tuple[str, list[int], float]]:
     """The lattice's column for a run of one character: each reading's output, symbols and price."""
     first, count = written[0], len(written)
     letters = LEETSPEAK.get(first) or HOMOGLYPHS.get(first.lower(), "")
-    readings = [(written, [symbol_of(first)] * count, _LITERAL_LEET if written in LEETSPEAK else 0)]
+    odd = letters and (count == 1 or first.isalpha())
+    readings = [(written, [symbol_of(first)] * count, _ODD_LITERAL if odd else 0)]
     if first in SEPARATORS:
         readings.append(("", [], _JOINED if first == " " else _DROPPED * count))
     for letter in (first if first.isalpha() else "") + letters:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.kernels.arrays import contiguous, grouped, to_lists, to_numpy
+from nearwise.kernels.arrays import contiguous, rows_to_lists, to_matrix, to_numpy
 from nearwise.llm.character_model import fit_character_model
 from nearwise.llm.deobfuscation import Decoder
 from nearwise.llm.documents import map_chunks, spread_small, text_function
@@ -21,26 +21,82 @@ from nearwise.llm.text import (
     owners_of,
     strings,
 )
-from nearwise.llm.trees import prior_margin, sigmoid
+from nearwise.llm.trees import sigmoid
 from nearwise.storage.scratch import Workspace
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 4096
+MAX_TERMS = 8192
 # A term is a whole word, or the first so many characters of one.
-STEM_LENGTHS = (3, 4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# Evidence is measured per so many words, over the whole text and in its worst passage.
+PASSAGE_WORDS = 200
 
 _FILTER_SIZE = 1 << 20
-_LASSO, _RIDGE, _SWEEPS = 0.5, 0.01, 40
+_MEASURES, _RIDGE, _NEWTON_STEPS = 4, 0.03, 40
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Telling ``terms`` as ascending hashes, and how many examples and toxic ones hold each."""
+
+    terms: np.ndarray
+    toxic: np.ndarray
+    total: np.ndarray
+    toxic_share: float
+
+    def measure(self, texts: list[str], own_labels: np.ndarray | None = None) -> np.ndarray:
+        """For each text: 1, its strongest term, and its worst passage's and overall evidence.
+
+        A word's evidence is the summed weight of its terms. Texts that were among the examples come
+        with their labels, and are measured as if they had not been counted.
+        """
+        words = Words(Characters(texts), fold_alphanumeric)
+        owners, evidence = owners_of(words.per_text), np.zeros(len(words.hashes))
+        strongest, worst = np.zeros((2, len(texts)))
+        for chosen, terms in self._matches(words):
+            toxic, total = self.toxic[terms], self.total[terms]
+            if own_labels is not None:
+                toxic, total = toxic - own_labels[owners[chosen]], total - 1
+            weights = self._weights(toxic, total)
+            evidence[chosen] += weights
+            np.maximum.at(strongest, owners[chosen], weights)
+
+        hits = np.flatnonzero(evidence)
+        owners, evidence = owners[hits], evidence[hits]
+        places, before = hits + owners * PASSAGE_WORDS, np.concatenate([[0], np.cumsum(evidence)])
+        passages = before[np.searchsorted(places, places + PASSAGE_WORDS)] - before[:-1]
+        np.maximum.at(worst, owners, passages)
+        overall = PASSAGE_WORDS * np.bincount(owners, evidence, len(texts)) / (words.per_text + 20)
+        logs = np.log(worst + 0.05), np.log(overall + 0.05)
+        return np.column_stack([np.ones(len(texts)), strongest, *logs])
+
+    def _weights(self, toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """From 0 to 1, by how much the smoothed toxic share of a term exceeds that of all examples.
+
+        The cube keeps many weak terms from adding up to a strong one. Weights are multiples of
+        2^-20, so their sums are exact whichever texts are measured together.
+        """
+        excess = (toxic - total * self.toxic_share) / ((total + 2) * (1 - self.toxic_share))
+        return np.round(np.maximum(excess, 0) ** 3 * 2**20) / 2**20
+
+    def _matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of term, the words that have one in the lexicon, and its place there."""
+        possible = np.zeros(_FILTER_SIZE, bool)
+        possible[self.terms & _FILTER_SIZE - 1] = True
+        for chosen, hashes in _terms(words):
+            likely = np.flatnonzero(possible.take((hashes & _FILTER_SIZE - 1).view(np.int64)))
+            places = np.minimum(np.searchsorted(self.terms, hashes[likely]), len(self.terms) - 1)
+            found = self.terms[places] == hashes[likely]
+            yield chosen[likely[found]], places[found]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, and the weight of each telling term; ``terms`` are ascending hashes."""
+    """A character model, a lexicon, and the log-odds that each of its measures is worth."""
 
     character_costs: np.ndarray
-    terms: np.ndarray
-    weights: np.ndarray
-    bias: float
+    lexicon: Lexicon
+    coefficients: np.ndarray
 
 
 def fit_toxicity(
@@ -49,25 +105,25 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id`` and a ``label`` of 1 for toxic) which words are toxic.
 
     The character model is counted over all of ``docs``. At most ``max_examples`` labelled documents
-    are restored with it, and Spark finds the ``max_terms`` terms that lean most to the toxic ones.
-    Which of these each example holds is collected for a logistic regression. Its weights cannot be
-    negative, so no amount of harmless text hides an insult. With labels of one class every text
-    gets that class, and with none every text scores 0.5.
+    are restored with it, copies counting once, and Spark finds the ``max_terms`` terms that lean
+    most to the toxic ones. A few measures of each example are collected for a logistic regression.
+    With labels of one class every text gets that class, and with none every text scores 0.5.
     """
     costs = fit_character_model(docs)
+    examples = labelled_examples(docs, labels, max_examples).groupBy("text")
+    examples = restore_texts(examples.agg(F.max("label").alias("label")), costs)
     with Workspace(docs.sparkSession, "toxicity") as work:
-        examples, totals = work.store_with_totals(
-            restore_texts(labelled_examples(docs, labels, max_examples), costs),
-            toxic=F.count_if("label"),
-            clean=F.count_if(~F.col("label")),
-        )
-        ranked = _telling_terms(examples, max_terms, **totals)
-        terms = np.sort(ranked)
-        held = text_function(lambda texts: to_lists(*_held(texts, terms)), "array<long>")
-        table = examples.select("doc_id", "label", held.alias("held")).toArrow().sort_by("doc_id")
-    order = np.searchsorted(terms, ranked)
-    weights, bias = _fit_weights(contiguous(table["held"]), to_numpy(table["label"]), order)
-    return ToxicityModel(costs, terms[weights > 0], weights[weights > 0], bias)
+        counts = {"toxic": F.count_if("label"), "total": F.count("*")}
+        examples, counts = work.store_with_totals(examples, **counts)
+        lexicon = _fit_lexicon(examples, max_terms, **counts)
+
+        def measure(chunk: pa.RecordBatch) -> dict:
+            measures = lexicon.measure(strings(chunk["text"]), to_numpy(chunk["label"]))
+            return {"label": chunk["label"], "measures": rows_to_lists(measures)}
+
+        table = map_chunks(examples, "label boolean, measures array<double>", measure).toArrow()
+    measures, toxic = to_matrix(table["measures"], _MEASURES), to_numpy(table["label"])
+    return ToxicityModel(costs, lexicon, _fit_coefficients(measures, toxic))
 
 
 def restore_texts(docs: DataFrame, character_costs: np.ndarray) -> DataFrame:
@@ -87,82 +143,54 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     decoder = Decoder(model.character_costs)
 
     def score(texts: list[str]) -> pa.Array:
-        held, counts = _held(decoder.restore(texts), model.terms)
-        evidence = np.bincount(owners_of(counts), model.weights[held], len(texts))
-        return pa.array(sigmoid(model.bias + evidence))
+        measures = model.lexicon.measure(decoder.restore(texts))
+        return pa.array(sigmoid((measures * model.coefficients).sum(axis=1)))
 
     return spread_small(docs).withColumn("score", text_function(score, "double"))
 
 
-def _terms(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and for each length of stem, every occurrence's text and hash."""
-    words = Words(Characters(texts), fold_alphanumeric)
-    owners = owners_of(words.per_text)
-    yield owners, ~words.hashes
-    for length in STEM_LENGTHS:
-        chosen, hashes = words.prefixes(length)
-        yield owners[chosen], hashes
-
-
-def _held(texts: list[str], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in ``terms`` of those that each text holds, and how many each text holds."""
-    possible = np.zeros(_FILTER_SIZE, bool)
-    possible[terms % _FILTER_SIZE] = True
-    pairs = []
-    for owners, hashes in _terms(texts):
-        likely = np.flatnonzero(possible.take((hashes & _FILTER_SIZE - 1).view(np.int64)))
-        places = np.minimum(np.searchsorted(terms, hashes[likely]), len(terms) - 1)
-        pairs.append((owners[likely] << 32 | places)[terms[places] == hashes[likely]])
-    pairs = np.unique(np.concatenate(pairs))
-    return pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(texts))
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and for each length of stem, the words that have one, and its hash."""
+    yield np.arange(len(words.hashes)), ~words.hashes
+    yield from map(words.prefixes, STEM_LENGTHS)
 
 
 def _count_terms(chunk: pa.RecordBatch) -> dict:
-    """In how many of a chunk's texts, and of its toxic ones, each term occurs."""
-    labels, hashes, toxic = to_numpy(chunk["label"]).astype(np.int64), [], []
-    for owners, occurrences in _terms(strings(chunk["text"])):
-        distinct, counts = distinct_per_run(occurrences, np.bincount(owners, minlength=len(labels)))
-        hashes.append(distinct)
-        toxic.append(np.repeat(labels, counts))
-    counted = pa.table({"term": np.concatenate(hashes).view(np.int64), "n": np.concatenate(toxic)})
+    """In how many of a chunk's toxic texts, and of all its texts, each term occurs."""
+    words = Words(Characters(strings(chunk["text"])), fold_alphanumeric)
+    labels, owners, terms, toxic = to_numpy(chunk["label"]), owners_of(words.per_text), [], []
+    for chosen, hashes in _terms(words):
+        distinct, counts = distinct_per_run(hashes, np.bincount(owners[chosen], None, len(labels)))
+        terms.append(distinct.view(np.int64))
+        toxic.append(np.repeat(labels.astype(np.int64), counts))
+    counted = pa.table({"term": np.concatenate(terms), "n": np.concatenate(toxic)})
     counted = counted.group_by("term", use_threads=False).aggregate([("n", "sum"), ("n", "count")])
     return dict(zip(("term", "toxic", "total"), map(contiguous, counted.columns)))
 
 
-def _telling_terms(examples: DataFrame, limit: int, toxic: int, clean: int) -> np.ndarray:
-    """The terms at least twice as common in toxic examples, by falling likelihood ratio."""
+def _fit_lexicon(examples: DataFrame, limit: int, toxic: int, total: int) -> Lexicon:
+    """Of the terms over twice as common in toxic examples, those that best explain the labels."""
 
-    def fit(hits: Column, total: Column) -> Column:
-        parts = [n * F.log(F.greatest(n, F.lit(1))) for n in (hits, total - hits, total)]
+    def likelihood(hits: Column, cases: Column) -> Column:
+        parts = [n * F.log(F.greatest(n, F.lit(1))) for n in (hits, cases - hits, cases)]
         return parts[0] + parts[1] - parts[2]
 
     counts = map_chunks(examples, "term long, toxic long, total long", _count_terms)
     counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "total")))
-    hits, total = F.col("toxic"), F.col("total")
-    leaning = counts.where((hits >= 2) & (hits * clean > 2 * (total - hits) * toxic))
-    ratio = fit(hits, total) + fit(toxic - hits, toxic + clean - total)
-    best = leaning.orderBy(ratio.desc(), "term").limit(limit).select("term")
-    return to_numpy(best.toArrow()["term"]).view(np.uint64)
-
-
-def _fit_weights(held: pa.ListArray, labels: np.ndarray, order: np.ndarray) -> tuple:
-    """Sparse, non-negative weights and a bias, by Newton steps on one term at a time."""
-    owners = to_numpy(held.value_parent_indices())
-    holders = {term: owners[places] for term, places in grouped(to_numpy(held.flatten()))}
-    weights, bias = np.zeros(len(order)), prior_margin(labels)
-    margins = np.full(len(labels), bias)
-
-    def newton_step(rows: np.ndarray | slice, penalty: float) -> float:
-        chances = sigmoid(margins[rows])
-        slope = (chances - labels[rows]).sum() + penalty
-        return min(2.0, max(-2.0, -slope / (chances @ (1 - chances) + _RIDGE)))
-
-    for sweep in range(_SWEEPS):
-        for term in (order[weights[order] > 0] if sweep % 5 else order).tolist():
-            step = newton_step(holders[term], _LASSO + _RIDGE * weights[term])
-            if step := max(step, -weights[term]):
-                weights[term] += step
-                margins[holders[term]] += step
-        step = newton_step(slice(None), _RIDGE * bias)
-        bias, margins = bias + step, margins + step
-    return weights, bias
+    hits, cases = F.col("toxic"), F.col("total")
+    leaning = counts.where((hits >= 2) & (hits * (total - toxic) > 2 * (cases - hits) * toxic))
+    fit = likelihood(hits, cases) + likelihood(toxic - hits, total - cases)
+    terms, hits, cases = map(to_numpy, leaning.orderBy(-fit, "term").limit(limit).toArrow().columns)
+    order = np.argsort(terms := terms.view(np.uint64))
+    return Lexicon(terms[order], hits[order], cases[order], (toxic + 0.5) / (total + 1))
+
+
+def _fit_coefficients(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A logistic regression with a small ridge, by Newton's method."""
+    coefficients = np.zeros(_MEASURES)
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(measures @ coefficients)
+        slope = measures.T @ (chances - labels) + _RIDGE * coefficients
+        curvature = (measures.T * chances * (1 - chances)) @ measures + _RIDGE * np.eye(_MEASURES)
+        coefficients -= np.linalg.solve(curvature, slope)
+    return coefficients

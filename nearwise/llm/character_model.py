@@ -1,6 +1,6 @@
 """A character language model of a whole corpus: how likely a letter is after the three before."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unicodedata import normalize
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearwise.llm.documents import spread_small, texts_of
-from nearwise.llm.text import Characters, chunks, strings
+from nearwise.llm.text import Characters, chunks, places_in, strings
 from nearwise.operators.tasks import reduce_summaries
 
 # The symbols are the gap between words, the 26 Latin letters, and any other letter.
@@ -19,6 +19,9 @@ CONTEXTS = SYMBOLS ** (ORDER - 1)
 # No symbol is ever less likely than this, however much text speaks against it.
 _FLOOR = 1e-6
 
+Stretches = Callable[[Characters], tuple[np.ndarray, np.ndarray]]
+"""From characters, the starts and ends of some stretches of them."""
+
 
 def symbol_of(character: str) -> int:
     """The symbol of a character, whatever its case and accents."""
@@ -28,26 +31,31 @@ def symbol_of(character: str) -> int:
     return ord(base) - ord("a") + 1 if "a" <= base <= "z" else OTHER_LETTER
 
 
-def fit_character_model(docs: DataFrame) -> np.ndarray:
+def fit_character_model(docs: DataFrame, noise: Stretches) -> np.ndarray:
     """Minus the log-probability of each symbol, at ``context * SYMBOLS + symbol``.
 
-    The context is the word's last three symbols as digits, and 0 at its start. Every character of
-    every text is counted. Each task sends one table of counts, which Spark adds up.
+    The context is the word's last three symbols as digits, and 0 at its start. Every text is
+    counted whole, but for its stretches of ``noise``, which the model would otherwise take for
+    language. Each task sends one table of counts, which Spark adds up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
         for chunk in chunks(batches):
-            np.add.at(counts, symbol_runs(strings(chunk["text"])), 1)
+            np.add.at(counts, symbol_runs(strings(chunk["text"]), noise), 1)
         yield counts
 
     texts = spread_small(texts_of(docs).select("text"))
     return smoothed_costs(reduce_summaries(texts, count, (SYMBOLS**ORDER,)))
 
 
-def symbol_runs(texts: list[str]) -> np.ndarray:
-    """``context * SYMBOLS + symbol`` for every character."""
-    symbols = Characters(texts).translate(symbol_of)
+def symbol_runs(texts: list[str], noise: Stretches | None = None) -> np.ndarray:
+    """``context * SYMBOLS + symbol`` for every character. Noise is a gap between words."""
+    characters = Characters(texts)
+    symbols = characters.translate(symbol_of)
+    if noise:
+        starts, ends = noise(characters)
+        symbols[np.repeat(starts, ends - starts) + places_in(ends - starts)] = GAP
     runs, within_word = symbols.astype(np.int32), np.ones(len(symbols), bool)
     for back in range(1, ORDER):
         earlier = np.roll(symbols, back)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nearwise.kernels.arrays import contiguous, rows_to_lists, to_matrix, to_numpy
 from nearwise.llm.character_model import fit_character_model
-from nearwise.llm.deobfuscation import Decoder
+from nearwise.llm.deobfuscation import Decoder, suspicious_stretches
 from nearwise.llm.documents import map_chunks, spread_small, text_function
 from nearwise.llm.examples import labelled_examples
 from nearwise.llm.text import (
@@ -18,6 +18,7 @@ from nearwise.llm.text import (
     Words,
     distinct_per_run,
     fold_alphanumeric,
+    offsets_of,
     owners_of,
     strings,
 )
@@ -31,6 +32,10 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Evidence is measured per so many words, over the whole text and in its worst passage.
 PASSAGE_WORDS = 200
 
+# The log-odds against any one term being toxic, before its examples are seen.
+_DOUBT = 8.0
+# Running sums count in such parts of 1, so that no text's rounding reaches the next.
+_UNIT = 1 << 16
 _FILTER_SIZE = 1 << 20
 _MEASURES, _RIDGE, _NEWTON_STEPS = 4, 0.03, 40
 
@@ -47,37 +52,44 @@ class Lexicon:
     def measure(self, texts: list[str], own_labels: np.ndarray | None = None) -> np.ndarray:
         """For each text: 1, its strongest term, and its worst passage's and overall evidence.
 
-        A word's evidence is the summed weight of its terms. Texts that were among the examples come
-        with their labels, and are measured as if they had not been counted.
+        Evidence is the summed weight of terms. A long text holds some chance term almost surely, so
+        the two maxima go only by terms that are beyond doubt. Texts that were among the examples
+        come with their labels, and are measured as if they had not been counted.
         """
         words = Words(Characters(texts), fold_alphanumeric)
-        owners, evidence = owners_of(words.per_text), np.zeros(len(words.hashes))
-        strongest, worst = np.zeros((2, len(texts)))
+        owners, sure_evidence = owners_of(words.per_text), np.zeros(len(words.hashes), np.int64)
+        strongest, worst, overall = np.zeros((3, len(texts)))
         for chosen, terms in self._matches(words):
             toxic, total = self.toxic[terms], self.total[terms]
             if own_labels is not None:
                 toxic, total = toxic - own_labels[owners[chosen]], total - 1
             weights = self._weights(toxic, total)
-            evidence[chosen] += weights
+            overall += np.bincount(owners[chosen], weights, len(texts))
+            weights *= self._certainty(toxic, total)
             np.maximum.at(strongest, owners[chosen], weights)
+            sure_evidence[chosen] += (weights * _UNIT).astype(np.int64)
 
-        hits = np.flatnonzero(evidence)
-        owners, evidence = owners[hits], evidence[hits]
-        places, before = hits + owners * PASSAGE_WORDS, np.concatenate([[0], np.cumsum(evidence)])
+        hits = np.flatnonzero(sure_evidence)
+        places, before = hits + owners[hits] * PASSAGE_WORDS, offsets_of(sure_evidence[hits])
         passages = before[np.searchsorted(places, places + PASSAGE_WORDS)] - before[:-1]
-        np.maximum.at(worst, owners, passages)
-        overall = PASSAGE_WORDS * np.bincount(owners, evidence, len(texts)) / (words.per_text + 20)
+        np.maximum.at(worst, owners[hits], passages / _UNIT)
+        overall *= PASSAGE_WORDS / (words.per_text + 20)
         logs = np.log(worst + 0.05), np.log(overall + 0.05)
         return np.column_stack([np.ones(len(texts)), strongest, *logs])
 
     def _weights(self, toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
         """From 0 to 1, by how much the smoothed toxic share of a term exceeds that of all examples.
 
-        The cube keeps many weak terms from adding up to a strong one. Weights are multiples of
-        2^-20, so their sums are exact whichever texts are measured together.
+        The cube keeps many weak terms from adding up to a strong one.
         """
         excess = (toxic - total * self.toxic_share) / ((total + 2) * (1 - self.toxic_share))
-        return np.round(np.maximum(excess, 0) ** 3 * 2**20) / 2**20
+        return np.maximum(excess, 0) ** 3
+
+    def _certainty(self, toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The chance that a term's toxic share is no accident, from its likelihood ratio."""
+        shares = (toxic, self.toxic_share), (total - toxic, 1 - self.toxic_share)
+        ratio = sum(n * np.log(np.maximum(n, 1) / (total * share)) for n, share in shares)
+        return sigmoid(ratio - _DOUBT)
 
     def _matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of term, the words that have one in the lexicon, and its place there."""
@@ -109,7 +121,7 @@ def fit_toxicity(
     most to the toxic ones. A few measures of each example are collected for a logistic regression.
     With labels of one class every text gets that class, and with none every text scores 0.5.
     """
-    costs = fit_character_model(docs)
+    costs = fit_character_model(docs, suspicious_stretches)
     examples = labelled_examples(docs, labels, max_examples).groupBy("text")
     examples = restore_texts(examples.agg(F.max("label").alias("label")), costs)
     with Workspace(docs.sparkSession, "toxicity") as work:

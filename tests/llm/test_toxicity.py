@@ -8,11 +8,12 @@ import pytest
 
 from nearwise.llm import fit_toxicity, score_toxicity
 from nearwise.llm.character_model import ORDER, SYMBOLS, smoothed_costs, symbol_runs
-from nearwise.llm.deobfuscation import Decoder, readings_of
+from nearwise.llm.deobfuscation import Decoder, readings_of, suspicious_stretches
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from tests.support import rows
 
-INSULTS = ["idiot", "stupid", "loser", "worthless"]
+# The syllables of the made-up prose cannot spell any of these by chance.
+INSULTS = ["idiot", "stupid", "clown", "worthless"]
 DISGUISES = {
     "1d10t": "idiot",
     "!diot": "idiot",
@@ -24,8 +25,8 @@ DISGUISES = {
     "5 t u p 1 d": "stupid",
     "STUUUUPID": "STUPID",
     "st*pid": "stupid",
-    "l0000$er": "loser",
-    "lo-ser": "loser",
+    "cl0000wn": "clown",
+    "clo-wn": "clown",
     "worthle$$": "worthless",
     "worthlessssss": "worthless",
 }
@@ -59,7 +60,7 @@ def test_plain_text_is_unchanged(texts, costs):
     assert Decoder(costs).restore(plain) == plain
 
 
-@pytest.mark.parametrize("written", ["1d10t", "l 0 $ e r", "b4-d1!1", "s*t*ppp1"])
+@pytest.mark.parametrize("written", ["1d10t", "c 1 0 w n", "b4-d1!1", "s*t*ppp1"])
 def test_the_decoder_finds_the_cheapest_path_of_the_lattice(costs, written):
     def cost(path):
         runs = symbol_runs(["".join(output for output, _, _ in path)])
@@ -73,12 +74,12 @@ def test_the_decoder_finds_the_cheapest_path_of_the_lattice(costs, written):
 def test_disguised_insults_are_caught_though_only_plain_ones_were_labelled(spark, texts):
     random = Random(11)
     disguised = [f"{prose(random, 3)} {written} {prose(random, 3)}" for written in DISGUISES]
-    disguised.append(f"{prose(random, 5000)} l0ser")
+    disguised.append(f"{prose(random, 5000)} cl0wn")
     records = [*enumerate(texts + disguised), *odd_rows()]
     docs = documents(spark, records, clashing=True)
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(None, 1), (301, None), (9000, 0)]
     model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, label int"))
-    runs = symbol_runs([text or "" for _, text in records])
+    runs = symbol_runs([text or "" for _, text in records], suspicious_stretches)
     assert (model.character_costs == smoothed_costs(np.bincount(runs, None, SYMBOLS**ORDER))).all()
 
     scored = score_toxicity(docs, model)

@@ -19,9 +19,18 @@ def within_distance(one: str, other: str, limit: int) -> bool:
 
 
 def _word_by_word(one: list[str], other: list[str]) -> int:
-    """The cost of rewriting each word that differs from the one in the same place."""
-    rewritten = sum(max(len(a), len(b)) for a, b in zip(one, other) if a != b)
-    return rewritten + sum(len(word) + 1 for word in one[len(other) :] + other[len(one) :])
+    """The cost of a greedy edit that inserts, deletes and rewrites whole words."""
+    cost = 0
+    while one and other:
+        if one[-1] == other[-1]:
+            del one[-1], other[-1]
+        elif one[-2:-1] == other[-1:]:
+            cost += len(one.pop()) + 1
+        elif one[-1:] == other[-2:-1]:
+            cost += len(other.pop()) + 1
+        else:
+            cost += max(len(one.pop()), len(other.pop()))
+    return cost + sum(len(word) + 1 for word in one + other)
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -40,7 +40,7 @@ def dedup_lines(
     similarity: float = 0.85,
     blocks: int = 8,
     block_bytes: int = 4,
-    tiling: Tiling = Tiling(),
+    tiling: Tiling = Tiling(block_rows=128),
 ) -> DataFrame:
     """``docs`` with one occurrence left of each group of similar lines, and ``removed_chars``.
 
@@ -146,13 +146,10 @@ def _fetch(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return forms.dropDuplicates(["node"])
 
 
-def _compare(tile: pa.Table, blocks: int, slack: Fraction) -> tuple[np.ndarray, Callable]:
-    lines = tile["line"].to_pylist()
-    fingerprints = np.frombuffer(b"".join(tile["simhash"].to_pylist()), np.uint8)
-    sizes = np.full(len(lines) * blocks, len(fingerprints) // (len(lines) * blocks))
-    share_a_block = np.zeros((len(lines), len(lines)), bool)
-    for block in hash_runs(fingerprints, sizes).reshape(-1, blocks).T:
-        share_a_block |= block[:, None] == block
+def _compare(tile: pa.RecordBatch, blocks: int, slack: Fraction) -> tuple[np.ndarray, Callable]:
+    lines, fingerprints = tile["line"].to_pylist(), tile["simhash"].to_pylist()
+    values = np.frombuffer(b"".join(fingerprints), f"S{len(fingerprints[0]) // blocks}")
+    share_a_block = (values.reshape(-1, 1, blocks) == values.reshape(-1, blocks)).any(axis=2)
 
     def confirm(one: int, other: int) -> bool:
         longer = max(len(lines[one]), len(lines[other]))

@@ -12,8 +12,10 @@ So no bucket is capped and no link that could join two components goes unchecked
 near copies costs work in proportion to its size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from nearwise.kernels.arrays import to_numpy
 from nearwise.llm.components import connected_components
 from nearwise.llm.salting import in_groups, salted_lookup
+from nearwise.operators.tasks import shuffle_partitions
 from nearwise.storage.scratch import Workspace
 
 DIGEST = ["digest_high", "digest_low"]
@@ -30,7 +33,7 @@ DIGEST = ["digest_high", "digest_low"]
 Fetch = Callable[[DataFrame], DataFrame]
 """From some rows of the items, ``node`` and whatever the comparison needs, one row per node."""
 
-Comparison = Callable[[pa.Table], tuple[np.ndarray, Callable[[int, int], bool]]]
+Comparison = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[int, int], bool]]]
 """From a tile, the matrix of pairs that may be linked, and a test that decides one of them."""
 
 
@@ -69,9 +72,10 @@ def similar_groups(
     contents = work.store(fetch(items.join(members, "node", "left_semi")))
 
     def components_in(tiles: DataFrame, *tile: str) -> DataFrame:
-        filled = tiles.join(contents.hint("merge"), "node").groupBy(*tile)
-        links = filled.applyInArrow(lambda rows: _forest(rows, compare), "one long, other long")
-        return connected_components(links, work)
+        filled = tiles.join(contents.hint("merge"), "node")
+        filled = filled.repartition(shuffle_partitions(tiles), *tile).sortWithinPartitions(*tile)
+        link = partial(_links, key=tile, compare=compare)
+        return connected_components(filled.mapInArrow(link, "one long, other long"), work)
 
     parts = F.ceil(F.sum(tiling.share(tiling.hub_rows)))
     dealt = work.store(in_groups(members, ["hub"], ["node"], parts=parts))
@@ -117,22 +121,42 @@ def _block_tiles(unsettled: DataFrame, tiling: Tiling) -> DataFrame:
     return paired.select("core", *tile, "block", "node", "component")
 
 
-def _forest(tile: pa.Table, compare: Comparison) -> pa.Table:
+def _links(
+    batches: Iterator[pa.RecordBatch], key: tuple[str, ...], compare: Comparison
+) -> Iterator[pa.RecordBatch]:
+    """The forests of all tiles of a task. Most are tiny, so they come and go many to a batch."""
+    links = (link for tile in _tiles(batches, key) for link in _forest(tile, compare))
+    while some := list(islice(links, 1 << 16)):
+        yield pa.record_batch(list(np.array(some, np.int64).T), ["one", "other"])
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], key: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Each run of rows that are equal in ``key``."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        changes = np.any([np.diff(to_numpy(rows[name])) != 0 for name in key], axis=0)
+        starts = [0, *(np.flatnonzero(changes) + 1).tolist()]
+        yield from (rows.slice(start, stop - start) for start, stop in pairwise(starts))
+        rest = rows.slice(starts[-1])
+    if rest:
+        yield rest
+
+
+def _forest(tile: pa.RecordBatch, compare: Comparison) -> Iterator[tuple[int, int]]:
     """Links from the tile's components to the smallest that each turns out to be connected with."""
     before = to_numpy(tile["component"])
     labels = before.copy()
     possible, confirm = compare(tile)
-    possible = np.triu(possible, 1)
-    if "block" in tile.schema.names and tile["low"][0] != tile["high"][0]:
+    if tile.schema.get_field_index("block") >= 0 and tile["low"][0] != tile["high"][0]:
         blocks = to_numpy(tile["block"])
         possible &= blocks[:, None] != blocks
-    for one in np.flatnonzero(possible.any(axis=1)).tolist():
-        for other in np.flatnonzero(possible[one] & (labels != labels[one])).tolist():
+    for one in range(1, len(labels)):
+        for other in (possible[one, :one] & (labels[:one] != labels[one])).nonzero()[0].tolist():
             if labels[one] != labels[other] and confirm(one, other):
                 low, high = sorted((labels[one], labels[other]))
                 labels[labels == high] = low
-    moved = labels != before
-    return pa.table({"one": before[moved], "other": labels[moved]})
+    return ((old, new) for old, new in set(zip(before.tolist(), labels.tolist())) if old != new)
 
 
 def _compose(first: DataFrame, then: DataFrame) -> DataFrame:

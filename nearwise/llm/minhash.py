@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearwise.config import require_positive
-from nearwise.kernels.arrays import contiguous, rows_to_lists, slices, to_numpy
+from nearwise.kernels.arrays import rows_to_lists, slices, to_numpy
 from nearwise.llm.documents import IDENTITY, attach, keep_result, map_chunks, versioned
 from nearwise.llm.linking import Tiling, similar_groups, with_group_totals
 from nearwise.llm.text import (
@@ -176,9 +176,9 @@ def _sketch_chunk(chunk: pa.RecordBatch, words: int, band: int) -> dict:
     }
 
 
-def _compare(tile: pa.Table, words: int, threshold: Fraction) -> tuple[np.ndarray, Callable]:
+def _compare(tile: pa.RecordBatch, words: int, threshold: Fraction) -> tuple[np.ndarray, Callable]:
     """Which texts of a tile are similar. Shingles are numbered here, not hashed, so it is exact."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(contiguous(tile["text"])))
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(tile["text"]))
     real = to_numpy(pc.binary_length(pieces.flatten())) > 0
     numbers = _number(pieces.flatten())[real] + 1
     counts = np.bincount(to_numpy(pieces.value_parent_indices())[real], minlength=len(tile))

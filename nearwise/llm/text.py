@@ -19,6 +19,9 @@ _STEP, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB13311
 
 def chunk_slices(texts: ArrowColumn, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Even runs of whole texts, each of at most ``size`` bytes besides its last text."""
+    # Having once freed a block this large, the GNU C allocator reuses the memory of one chunk's
+    # arrays for the next. Otherwise it returns it to the system, which triples the time per chunk.
+    np.empty(30 << 20, np.uint8)
     if len(texts):
         weights = to_numpy(pc.binary_length(texts).fill_null(0)).astype(np.int64) + 64
         offsets = offsets_of(weights)
@@ -54,7 +57,9 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
 def places_in(lengths: np.ndarray) -> np.ndarray:
     """For consecutive runs of these lengths, each element's place within its run."""
     offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+    places = np.arange(offsets[-1])
+    places -= np.repeat(offsets[:-1], lengths)
+    return places
 
 
 def mix(values: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
@@ -71,12 +76,14 @@ def mix(values: np.ndarray, seed: int | np.ndarray = 0) -> np.ndarray:
 
 def hash_runs(values: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each consecutive run of values, which depends on their order."""
-    return np.diff(_running_hashes(values, lengths, seed)[offsets_of(lengths)])
+    return np.diff(_running_hashes(mix(values, seed), lengths, seed)[offsets_of(lengths)])
 
 
-def _running_hashes(values: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
-    placed = values.astype(np.uint64, copy=False) + (places_in(lengths).view(np.uint64) << 32)
-    return offsets_of(mix(placed, seed))
+def _running_hashes(mixed: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Running sums of hashed values, each times a random odd number for its place in its run."""
+    factors = mix(~np.arange(lengths.max(initial=0)), seed) | 1
+    mixed *= factors.take(places_in(lengths))
+    return offsets_of(mixed)
 
 
 def distinct_per_run(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +135,9 @@ class Words:
         self.lengths = self.ends - self.starts
         self.per_text = self.counts_between(characters.offsets)
         self._offsets = offsets_of(self.lengths)
-        self._running = _running_hashes(np.compress(inside, folded), self.lengths)
+        letters = np.compress(inside, folded)
+        mixed = mix(np.arange(letters.max(initial=0) + 1)).take(letters)
+        self._running = _running_hashes(mixed, self.lengths)
         self.hashes = np.diff(self._running[self._offsets])
 
     def counts_between(self, offsets: np.ndarray) -> np.ndarray:

@@ -5,7 +5,9 @@ import sys
 from pyspark import cloudpickle
 
 from nearwise.config import Limits, build_session
+from nearwise.jobs.attempts import read_journal, retrieve_shard_by_shard
 from nearwise.jobs.csv_retrieval import retrieve_csv, retrieve_csv_batches
+from nearwise.jobs.shard_run import ShardRun
 from nearwise.jobs.table_retrieval import retrieve_table
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import COSINE, INNER_PRODUCT, SQUARED_L2
@@ -25,16 +27,19 @@ __all__ = [
     "IndexStore",
     "IvfIndex",
     "Limits",
+    "ShardRun",
     "build_session",
     "check_vectors",
     "exact_knn_join",
     "ivf_knn_join",
     "knn_join_at_recall",
     "pack_vectors",
+    "read_journal",
     "read_vector_csv",
     "read_vector_table",
     "retrieve_csv",
     "retrieve_csv_batches",
+    "retrieve_shard_by_shard",
     "retrieve_table",
     "train_centroids",
 ]

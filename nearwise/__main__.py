@@ -1,16 +1,22 @@
-"""The three retrieval jobs on the command line: ``python -m nearwise <job> ...``."""
+"""The retrieval jobs on the command line: ``python -m nearwise <job> ...``."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
 from nearwise.config import build_session
+from nearwise.jobs.attempts import EMPTY_POLICIES, retrieve_shard_by_shard
 from nearwise.jobs.csv_retrieval import retrieve_csv, retrieve_csv_batches
 from nearwise.jobs.table_retrieval import retrieve_table
 from nearwise.sinks.csv import WRITE_MODES
 from nearwise.sinks.quarantine import INVALID_POLICIES
 
-JOBS = {"csv": retrieve_csv, "csv-batches": retrieve_csv_batches, "table": retrieve_table}
+JOBS = {
+    "csv": retrieve_csv,
+    "csv-batches": retrieve_csv_batches,
+    "shard-by-shard": retrieve_shard_by_shard,
+    "table": retrieve_table,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,8 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--nprobe", type=int, help="cells that each player searches")
         command.add_argument("--k", type=int, help="clubs per player")
         command.add_argument("--dim", type=int, help="components per vector")
-        command.add_argument("--mode", choices=WRITE_MODES)
         command.add_argument("--on-invalid", choices=INVALID_POLICIES)
+        if job is retrieve_shard_by_shard:
+            command.add_argument("--on-empty", choices=EMPTY_POLICIES)
+        else:
+            command.add_argument("--mode", choices=WRITE_MODES)
         if job is not retrieve_table:
             command.add_argument("--max-rows", type=int, help="rows per result file")
 

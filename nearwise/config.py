@@ -16,6 +16,15 @@ SEED = 42
 # Centres are the one thing that every task holds whole, so their number is limited.
 MAX_CELLS = 65_536
 
+# Stream state grows with the ids seen, so it is kept off the heap and saved as changes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -61,6 +70,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **STATE_STORE,
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("nearwise").config(map=settings)
@@ -82,7 +92,7 @@ def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
 
 
 def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A sibling session whose streams keep their state in so many parts, by default one per core.
+    """A sibling session whose streams keep their state in RocksDB, by default one part per core.
 
     Spark fixes that number when a stream first starts, from the shuffle partitions. It cannot merge
     them as it does for a batch job, and every one costs several files in each micro-batch.
@@ -92,5 +102,6 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
         if name.startswith("spark.nearwise.") or spark.conf.isModifiable(name):
             sibling.conf.set(name, value)
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name, value in {**STATE_STORE, "spark.sql.shuffle.partitions": partitions}.items():
+        sibling.conf.set(name, value)
     return sibling

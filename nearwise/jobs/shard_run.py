@@ -11,8 +11,8 @@ from nearwise.operators.index import IvfIndex
 from nearwise.operators.neighbors import to_batch_result
 from nearwise.operators.tasks import small_frame
 from nearwise.sinks import quarantine
-from nearwise.sinks.csv import MAX_BATCH_ROWS, read_result_csv, write_csv, write_csv_batches
-from nearwise.sources.shards import list_shards, player_vectors, read_shard_lines, with_batches
+from nearwise.sinks.csv import MAX_BATCH_ROWS, read_result_csv, set_aside, write_csv_batches
+from nearwise.sources.shards import number_shards, player_vectors, read_shard_lines, with_batches
 from nearwise.storage.files import Location
 
 
@@ -46,13 +46,16 @@ class ShardRun:
         k: int = K,
         dim: int = DIM,
         max_rows: int = MAX_BATCH_ROWS,
+        on_invalid: str = "quarantine",
     ):
         require_positive(nprobe=nprobe, k=k, dim=dim, max_rows=max_rows)
         self.spark, self.index = spark, index
         self.nprobe, self.k, self.dim, self.max_rows = nprobe, k, dim, max_rows
+        keep = quarantine.to_partitions(quarantine.folder_for(output, "player"), "batch")
+        self._reject = quarantine.under_policy(on_invalid, keep)
         self.output = Location(spark, output)
         self.lines = read_shard_lines(spark, players)
-        self.batches = {name: batch for batch, name in enumerate(list_shards(self.lines), 1)}
+        self.batches = number_shards(self.lines, players)
         self._ledger = self.output / "_ledger"
         self._ledger.make_folder()
 
@@ -81,15 +84,13 @@ class ShardRun:
         """Store the results of some shards, side by side, and return the entries to record."""
         batches = {name: self.batches[name] for name in shards}
         lines = with_batches(self.lines.where(F.col("file_name").isin(shards)), batches)
-        rejects = quarantine.folder_for(self.output.path, "player")
-        parsed = screen_lines(lines, self.dim, quarantine.to_partitions(rejects, "batch"))
+        parsed = screen_lines(lines, self.dim, self._reject)
         lists = self.index.search_lists(player_vectors(parsed, "batch"), self.k, self.nprobe)
         result = to_batch_result(lists, "batch")
 
-        # A write replaces only the batches for which it has rows, so leftovers are emptied first.
-        nothing = result.drop("batch").limit(0)
+        # A write replaces only the batches for which it has rows, so leftovers make way first.
         for leftover in set(self.output.names()) & {f"batch={n}" for n in batches.values()}:
-            write_csv(nothing, (self.output / leftover).path, mode="overwrite")
+            set_aside(self.output / leftover, self.output.path)
         write_csv_batches(result, self.output.path, self.max_rows, mode="replace")
 
         tallies = parsed.groupBy("batch").agg(F.expr("count_if(reason IS NULL)"), F.count("reason"))

@@ -25,6 +25,7 @@ def retrieve_table(
     dim: int = DIM,
     mode: str = "append",
     on_invalid: str = "quarantine",
+    location: str | None = None,
 ) -> None:
     """Train an index on the clubs and save the ``k`` nearest of every player row.
 
@@ -34,13 +35,14 @@ def retrieve_table(
         output: The result table, which is created if it is absent.
         nlist: The number of cells to learn.
         nprobe: The number of cells that each player searches.
-        mode: ``append`` or ``overwrite``.
+        mode: ``append`` or ``overwrite``, for the results and the quarantine alike.
         on_invalid: ``quarantine`` adds unusable rows to the table ``<output>_quarantine`` with
             their reason; ``fail`` raises ``InvalidInput`` before any result is written.
+        location: Where a new result table keeps its files, if not in its database's folder.
     """
     require_positive(nlist=nlist, nprobe=nprobe, k=k, dim=dim)
     require_choice("mode", mode, WRITE_MODES)
-    reject = quarantine.under_policy(on_invalid, quarantine.to_table(f"{output}_quarantine"))
+    reject = quarantine.under_policy(on_invalid, quarantine.to_table(f"{output}_quarantine", mode))
 
     queries = read_vector_table(spark, players, dim).toDF("roleid", "vector")
     candidates = read_vector_table(spark, clubs, dim).toDF("clubid", "vector")
@@ -48,7 +50,7 @@ def retrieve_table(
 
     queries, candidates = (check_vectors(side, dim, "drop") for side in (queries, candidates))
     result = to_result(ivf_knn_join(queries, candidates, k, nlist, nprobe))
-    ensure_result_table(spark, output)
+    ensure_result_table(spark, output, location)
     write_table(result, output, mode)
 
 

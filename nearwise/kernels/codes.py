@@ -12,14 +12,12 @@ from nearwise.kernels.seeding import roughly_nearest
 WORDS_PER_BYTE = 256
 
 
-def balanced_rotation(sample: np.ndarray, slice_count: int) -> np.ndarray:
+def balanced_rotation(axes: np.ndarray, slice_count: int) -> np.ndarray:
     """A rotation onto the principal axes, dealt out so that every slice gets strong and weak ones.
 
     Distances do not change, but no byte is spent on what another already tells. See Ge et al.,
     "Optimized Product Quantization" (2013). Zero columns pad the slices to one width.
     """
-    offsets = sample - sample.mean(axis=0)
-    axes = np.linalg.eigh(offsets.T @ offsets)[1][:, ::-1]
     axes = np.pad(axes, [(0, 0), (0, -len(axes) % slice_count)])
     dealt = np.arange(axes.shape[1]).reshape(-1, slice_count)
     dealt[1::2] = dealt[1::2, ::-1]

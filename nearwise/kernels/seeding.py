@@ -1,15 +1,13 @@
-"""Starting centres for distributed training, chosen from a sample of bounded size."""
+"""Reducing weighted candidates, which stand for all rows, to starting centres."""
 
 import numpy as np
 
-from nearwise.kernels.arrays import ratios, row_codes, slices, sum_by_key
+from nearwise.kernels.arrays import ratios, slices, sum_by_key
 from nearwise.kernels.metrics import squared_norms
 
 CHUNK_PAIRS = 1 << 18
 SEEDING_STEPS = 50
-# The seeds are polished on the sample for at most this many iterations and scored pairs.
-POLISH_ITERATIONS = 10
-POLISH_PAIRS = 100_000_000
+MERGING_STEPS = 4
 
 
 def roughly_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,52 +22,27 @@ def roughly_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
     return nearest, np.maximum(least + squared_norms(points), 0.0)
 
 
-def spread_seeds(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """``count`` centres that cover the sample. They repeat if it has fewer distinct points.
+def recluster(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """``count`` centres for weighted points. They repeat if there are fewer points.
 
-    Points are drawn in proportion to their squared distance from those already drawn (k-means++),
-    several at a time when there are many to draw.
+    Points are drawn in proportion to their weighted squared distance from those already drawn
+    (k-means++), several at a time when there are many to draw. The others merge into the nearest.
     """
-    random = np.random.default_rng(seed)
-    points = sample[np.unique(row_codes(sample), return_index=True)[1]]
     if len(points) <= count:
         return points[np.arange(count) % len(points)]
-
-    chosen, weights = np.empty(0, np.intp), np.ones(len(points))
+    random = np.random.default_rng(seed)
+    chosen, gaps = np.empty(0, np.intp), np.ones(len(points))
     for step in slices(0, count, -(-count // SEEDING_STEPS)):
-        urgency = weights / random.exponential(size=len(points))
+        urgency = weights * gaps / random.exponential(size=len(points))
         urgency[chosen] = -1.0
         wanted = step.stop - step.start
         drawn = np.sort(np.argpartition(urgency, -wanted)[-wanted:])
         distances = roughly_nearest(points, points[drawn])[1]
-        weights = np.minimum(weights, distances) if len(chosen) else distances
+        gaps = np.minimum(gaps, distances) if len(chosen) else distances
         chosen = np.append(chosen, drawn)
-    return points[chosen]
-
 
-def polish(sample: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Move seeds toward the means of their sample points, which saves passes over all rows."""
-    centres, count = seeds, len(seeds)
-    for _ in range(min(POLISH_ITERATIONS, POLISH_PAIRS // (len(sample) * count))):
-        nearest = roughly_nearest(sample, centres)[0]
-        sizes = np.bincount(nearest, minlength=count)[:, None]
-        centres = ratios(sum_by_key(nearest, sample, count), sizes, centres)
+    centres, masses = points[chosen], np.insert(points, 0, 1.0, axis=1) * weights[:, None]
+    for _ in range(MERGING_STEPS):
+        sums = sum_by_key(roughly_nearest(points, centres)[0], masses, count)
+        centres = ratios(sums[:, 1:], sums[:, :1], centres)
     return centres
-
-
-def equal_share_seeds(sample: np.ndarray, count: int) -> np.ndarray:
-    """The means of ``count`` compact, equally large parts of a sample with at least as many rows.
-
-    The sample is halved again and again across the direction in which it spreads most. A point
-    that makes up a large share of the sample therefore gets a matching share of the centres.
-    """
-    if count == 1:
-        return sample.mean(axis=0, keepdims=True)
-    offsets = sample - sample.mean(axis=0)
-    direction = np.linalg.eigh(offsets.T @ offsets)[1][:, -1]
-    cut = len(sample) * (count // 2) // count
-    for _ in range(4):
-        low, high = np.split(sample[np.argsort(offsets @ direction, kind="stable")], [cut])
-        direction = high.mean(axis=0) - low.mean(axis=0)
-    halves = equal_share_seeds(low, count // 2), equal_share_seeds(high, count - count // 2)
-    return np.vstack(halves)

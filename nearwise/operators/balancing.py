@@ -12,15 +12,15 @@ from nearwise.config import SEED, require_positive
 from nearwise.kernels.arrays import sum_by_key, to_numpy
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2
-from nearwise.kernels.seeding import equal_share_seeds
 from nearwise.operators.cells import cell_totals, with_cell_columns
+from nearwise.operators.moments import principal_axes
 from nearwise.operators.ranking import count_preceding
-from nearwise.operators.sampling import sample_points
-from nearwise.operators.tasks import reduce_summaries
+from nearwise.operators.tasks import reduce_summaries, with_batch_columns
 from nearwise.operators.vectors import Staged, id_column, stage
 from nearwise.storage.scratch import checkpoint
 
-SAMPLE_ROWS_PER_CELL = 256
+# Each task keeps a covariance matrix for every cell, so their number is limited.
+MAX_BALANCED_CELLS = 4096
 
 
 def balanced_cells(
@@ -28,12 +28,14 @@ def balanced_cells(
 ) -> DataFrame:
     """Add a ``cell`` below ``nlist`` to a vector table with unique ids, at most ``capacity`` each.
 
-    The centres start out with equal shares of a sample. Every row then applies to its nearest cell
+    The centres are the means of equal shares of all rows. Each row then applies to its nearest cell
     that has room. A cell with too many applicants keeps those who would lose most by going
     elsewhere, and the others apply again. Each pass fills a cell or ends the loop, and in practice
     leaves only a few percent of its rows to the next.
     """
     require_positive(nlist=nlist, capacity=capacity)
+    if nlist > MAX_BALANCED_CELLS:
+        raise ValueError(f"there may be at most {MAX_BALANCED_CELLS} balanced cells")
     staged = stage(table)
     if staged.rows > nlist * capacity:
         raise ValueError(f"{nlist} cells of {capacity} cannot hold {staged.rows} rows")
@@ -41,8 +43,7 @@ def balanced_cells(
     if staged.rows == 0:
         return waiting.withColumn("cell", F.lit(0).cast("long"))
 
-    sample = sample_points(staged, SAMPLE_ROWS_PER_CELL * nlist, seed)
-    seeds = equal_share_seeds(sample, min(nlist, len(sample)))
+    seeds = _equal_share_means(staged, min(nlist, staged.rows), seed)
     room, placed = np.full(len(seeds), capacity), []
     while True:
         applied = checkpoint(_applications(waiting, seeds, room))
@@ -58,6 +59,48 @@ def balanced_cells(
         room = np.maximum(room - applicants, 0)
 
 
+def _equal_share_means(staged: Staged, count: int, seed: int) -> np.ndarray:
+    """The means of ``count`` compact, about equally large parts of all rows.
+
+    All parts are halved at once, again and again, across the axis along which each spreads most.
+    A part is known by the first cell that it will end up in. A vector that makes up a large share
+    of the table is cut through like any other crowd, and so gets a matching share of the centres.
+    """
+    dim, cuts = staged.dim, []
+    nudge = 1e-12 * (F.xxhash64(F.lit(seed), id_column(staged.frame)) / 2.0**63)
+    rows = staged.frame.select("vector", nudge.alias("nudge"))
+
+    def positions(batch: pa.RecordBatch, axes: np.ndarray) -> np.ndarray:
+        along = np.einsum("ij,ij->i", SQUARED_L2.candidate_points(batch, dim), axes)
+        return along + to_numpy(batch["nudge"]) * (np.abs(along) + 1e-100)
+
+    def parts_of(batch: pa.RecordBatch) -> np.ndarray:
+        parts = np.zeros(batch.num_rows, np.int64)
+        for axes, borders, halves in cuts:
+            parts += halves[parts] * (positions(batch, axes[parts]) > borders[parts])
+        return parts
+
+    def place(batch: pa.RecordBatch) -> list:
+        parts = parts_of(batch)
+        return [parts, positions(batch, axes[parts])]
+
+    widths = np.pad([count], (0, count - 1))
+    while widths.max() > 1:
+        axes, halves = principal_axes(rows, dim, count, parts_of)[..., 0], widths // 2
+        shares, share_of = np.unique(halves / np.maximum(widths, 1), return_inverse=True)
+        shares = shares.tolist()
+        placed = with_batch_columns(rows, "part long, position double", place).groupBy("part")
+        borders = np.zeros(count)
+        for part, quantiles in placed.agg(F.percentile_approx("position", shares)).collect():
+            borders[part] = quantiles[share_of[part]]
+        cuts.append((axes, borders, halves))
+        halved = np.flatnonzero(halves)
+        widths[halved + halves[halved]] = widths[halved] - halves[halved]
+        widths[halved] = halves[halved]
+    members = with_batch_columns(rows, "cell long", lambda batch: [parts_of(batch)])
+    return np.resize(cell_means(members, count, dim)[0].vectors, (count, dim))
+
+
 def _applications(rows: DataFrame, seeds: np.ndarray, room: np.ndarray) -> DataFrame:
     """Add each row's nearest ``cell`` with room, that ``_room``, and the ``_loss`` of missing it.
 

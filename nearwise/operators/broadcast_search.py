@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from nearwise.kernels.arrays import slices
 from nearwise.kernels.blocks import Block, arrange
 from nearwise.kernels.centres import Centres, Router
 from nearwise.kernels.metrics import Metric
 from nearwise.kernels.work import Work, portions
 from nearwise.operators.tasks import spread
 
+# Hits that carry their vectors are large, so only this many queries get theirs at once.
+QUERIES_WITH_VECTORS = 1024
+
 
 class BroadcastSearch:
     """Sends the inverted lists to the queries, which are then searched where they lie.
@@ -27,6 +31,10 @@ class BroadcastSearch:
             arrange(lists.toArrow(), centres, metric)
         )
 
+    def release(self) -> None:
+        """Remove the broadcast from the executors and from this machine."""
+        self.shared.destroy()
+
     def nearest(
         self,
         queries: DataFrame,
@@ -45,7 +53,8 @@ class BroadcastSearch:
             queries = queries.join(sets.hint("merge"), query_key, "left")
         fields = hit.fieldNames()[:-1]
         added = [StructField("neighbors", ArrayType(hit))]
-        return self._map(queries, keep, added, router, lambda block, x: [block.nearest(x, fields)])
+        most = QUERIES_WITH_VECTORS if "vector" in fields else None
+        return self._map(queries, keep, added, router, lambda b, x: [b.nearest(x, fields)], most)
 
     def count_within(
         self, queries: DataFrame, keep: list[str], router: Router, radii: dict[str, float]
@@ -64,12 +73,15 @@ class BroadcastSearch:
         added: list[StructField],
         router: Router,
         answer: Callable[[Block, pa.RecordBatch], list],
+        most: int | None = None,
     ) -> DataFrame:
         schema = StructType([*(queries.schema[name] for name in keep), *added])
         shared, names = self.shared, schema.fieldNames()
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = Block(shared.value, router.centres, router.metric, router)
+            if most:
+                batches = (whole[part] for whole in batches for part in slices(0, len(whole), most))
             for batch in portions(batches, len(router.centres)):
                 yield pa.record_batch([*batch.select(keep).columns, *answer(block, batch)], names)
 

@@ -24,6 +24,7 @@ from nearwise.operators.neighbors import flatten_neighbors
 from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.tiled_search import TiledSearch
 from nearwise.operators.vectors import Staged, stage
+from nearwise.storage.scratch import Checkpoints
 
 # Exact searches keep a cells-by-cells matrix of clearances, which limits their number of cells.
 MAX_EXACT_CELLS = 1024
@@ -33,7 +34,7 @@ class IvfIndex:
     """Centres, and the candidates with the ``cell`` of their nearest centre.
 
     The lists are measured once. Within ``Limits.broadcast_bytes`` they are searched by broadcast,
-    and beyond it in shuffled tiles. Both ways give the same rows.
+    and beyond it in shuffled tiles. Both ways give the same rows. A stored index has a ``version``.
     """
 
     def __init__(
@@ -42,9 +43,13 @@ class IvfIndex:
         lists: DataFrame | Staged,
         metric: Metric = SQUARED_L2,
         limits: Limits | None = None,
+        version: int | None = None,
     ):
-        self.centres, self.metric = centres, metric
-        self._staged = stage(lists)
+        self.centres, self.metric, self.version = centres, metric, version
+        # An index may be made during one micro-batch and serve many.
+        with Checkpoints().gathering():
+            self._staged = stage(lists)
+        self._prepared = Checkpoints()
         self.lists = self._staged.frame
         self.limits = limits or Limits.of(self.lists.sparkSession)
         self.row_count = self._staged.rows if len(centres) else 0
@@ -155,7 +160,8 @@ class IvfIndex:
         router = self._exact_router if nprobe is None else Router(self.centres, self.metric)
         search = self._search(tuple(carry), same, bool(valid_at))
         if isinstance(search, TiledSearch) and isinstance(k, int) and not (valid_at or excluded):
-            search = search.without_surplus_copies(k)
+            with self._prepared.gathering():
+                search = search.without_surplus_copies(k)
         return search.nearest(queries.withColumns(settings), keep, router, hit, excluded)
 
     def count_within(self, queries: DataFrame, radii: dict[str, float]) -> DataFrame:
@@ -193,6 +199,25 @@ class IvfIndex:
         ranked = max(nprobe, 2 * most_needed)
         return with_cell_columns(queries, centres, "probes int", probes_to_fill, ranked)
 
+    def with_list_lengths(self, queries: DataFrame, k: int, nprobe: int) -> DataFrame:
+        """Add ``hits``: the length of each query's list, as the cells' sizes tell it."""
+        centres, metric, sizes = self.centres, self.metric, self.cell_sizes
+
+        def lengths(batch: pa.RecordBatch) -> list:
+            points = metric.query_points(batch, centres.dim)
+            slots, _ = centres.nearest(points, nprobe, metric.for_centres())
+            return [np.minimum(sizes[slots].sum(axis=1), k)]
+
+        return with_cell_columns(queries, centres, "hits long", lengths, nprobe)
+
+    def release(self) -> None:
+        """Free what searches have prepared. Their results must have been stored by now."""
+        for search in self._searches.values():
+            if isinstance(search, BroadcastSearch):
+                search.release()
+        self._searches.clear()
+        self._prepared.release()
+
     def _search(
         self, carry: tuple[str, ...] = (), same: str | None = None, dated: bool = False
     ) -> BroadcastSearch | TiledSearch:
@@ -211,7 +236,8 @@ class IvfIndex:
             if self._staged.bytes <= self.limits.broadcast_bytes:
                 search = BroadcastSearch(lists, self.centres, self.metric)
             else:
-                search = TiledSearch(lists, self.centres, self.metric, self.limits)
+                with self._prepared.gathering():
+                    search = TiledSearch(lists, self.centres, self.metric, self.limits)
             self._searches[carry, same, dated] = search
         return self._searches[carry, same, dated]
 

@@ -16,12 +16,11 @@ from nearwise.config import MAX_CELLS, SEED, require_positive
 from nearwise.kernels.arrays import ratios, sum_by_key
 from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2, Metric
-from nearwise.kernels.seeding import polish, spread_seeds
-from nearwise.operators.sampling import sample_points
+from nearwise.operators.seeding import seed_centres
 from nearwise.operators.tasks import reduce_summaries
 from nearwise.operators.vectors import Staged, stage
 
-SEED_ROWS_PER_CELL = 64
+TOLERANCE = 0.005
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,11 +105,11 @@ def train_centroids(
     iterations: int = 10,
     seed: int = SEED,
     metric: Metric = SQUARED_L2,
-    tolerance: float = 0.005,
+    tolerance: float = TOLERANCE,
 ) -> Centres:
     """Learn ``nlist`` centres from a vector table, or one per row if it has fewer rows.
 
-    Seeds come from a bounded sample. Iterations then run over all rows until the centres settle.
+    Both the seeding and the iterations, which run until the centres settle, read all rows.
     The result does not depend on how the table is partitioned, beyond the rounding of sums.
     """
     require_positive(nlist=nlist, iterations=iterations)
@@ -119,10 +118,23 @@ def train_centroids(
     staged = stage(table)
     if staged.rows == 0:
         return Centres.numbered(np.empty((0, 0)))
-    sample = sample_points(staged, SEED_ROWS_PER_CELL * nlist, seed, metric)
-    centres = Centres.numbered(polish(sample, spread_seeds(sample, min(nlist, staged.rows), seed)))
+    dim, count = staged.dim, min(nlist, staged.rows)
+    (seeds,) = seed_centres(
+        staged.frame, metric.stored, lambda rows: [metric.candidate_points(rows, dim)], count, seed
+    )
+    return settle_centroids(staged.frame, Centres.numbered(seeds), iterations, metric, tolerance)
+
+
+def settle_centroids(
+    table: DataFrame,
+    centres: Centres,
+    iterations: int = 10,
+    metric: Metric = SQUARED_L2,
+    tolerance: float = TOLERANCE,
+) -> Centres:
+    """Iterate from the given centres until they have settled, at most so many times."""
     for _ in range(iterations):
-        latest = iterate(staged.frame, centres, metric=metric)
+        latest = iterate(table, centres, metric=metric)
         centres = latest.moved
         if latest.is_settled(tolerance):
             break

@@ -4,20 +4,23 @@ All return the queries' columns without ``vector``, then the candidate's id, ``r
 and the metric's value.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearwise.config import NLIST, NPROBE, K, require_positive
 from nearwise.kernels.metrics import SQUARED_L2, Metric
+from nearwise.operators.cells import probe_cells
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.joins import lookup
+from nearwise.operators.joins import lookup, score_pairs
 from nearwise.operators.neighbors import flatten_neighbors, without_self
-from nearwise.operators.recall import fewest_probes, recall_curves
-from nearwise.operators.sampling import sample_rows
-from nearwise.operators.tasks import spread
+from nearwise.operators.probing import search_at_recall
+from nearwise.operators.ranking import rank_within
 from nearwise.operators.vectors import Staged, stage
+from nearwise.storage.scratch import checkpoint
 
-CALIBRATION_QUERIES = 1000
+PERIODS = 8
 
 
 def exact_knn_join(
@@ -67,15 +70,78 @@ def knn_join_at_recall(
 ) -> DataFrame:
     """Full lists that hold about the share ``recall`` of the true ones, for the least probing.
 
-    The number of cells grows with the candidates. The number of probes is calibrated against exact
-    answers for a sample of the queries, whose ids must be unique. A query that would come up short
-    probes further. ``skip_self`` leaves out the candidate with the query's own id.
+    The number of cells grows with the candidates, and each query gets its own number of probes, as
+    ``probing`` describes. ``skip_self`` leaves out the candidate with the query's own id.
     """
     require_positive(k=k)
-    depth = k + 1 if skip_self else k
-    queries, index = stage(queries), IvfIndex.build(candidates, None, metric)
-    sample = sample_rows(queries, CALIBRATION_QUERIES).frame
-    nprobe = fewest_probes(recall_curves(sample, index, [depth])[0], recall)
-    widened = index.with_probes_to_fill(spread(queries.frame), depth, nprobe)
-    lists = index.search_lists(widened, depth, F.col("probes")).drop("probes")
+    queries = queries.frame if isinstance(queries, Staged) else queries
+    index = IvfIndex.build(candidates, None, metric)
+    lists = search_at_recall(index, queries, k + 1 if skip_self else k, recall)
     return flatten_neighbors(without_self(lists, k) if skip_self else lists)
+
+
+def search_any_length(index: IvfIndex, queries: DataFrame, k: Column, nprobe: int) -> DataFrame:
+    """``IvfIndex.search`` by distance, for stored queries with unique ids and any ``k``.
+
+    A list of more than ``Limits.task_rows`` hits is never one array in one task: every candidate
+    that its query reaches becomes a row, and these are ranked across tasks.
+    """
+    long = F.least(k, F.lit(index.row_count)) > index.limits.task_rows
+    hits = index.search(queries.where(~long), k, nprobe)
+    if index.row_count <= index.limits.task_rows or queries.where(long).isEmpty():
+        return hits
+    return hits.union(_ranked_rows(index, queries.where(long), k, nprobe))
+
+
+def _ranked_rows(index: IvfIndex, queries: DataFrame, k: Column, nprobe: int) -> DataFrame:
+    own, key = queries.drop("vector").columns, index.lists.columns[0]
+    visits = probe_cells(queries, index.centres, nprobe)
+    visits = visits.select("cell", *own, F.col("vector").alias("query_vector"))
+    members = index.lists.select(key, "cell", F.col("vector").alias("candidate_vector"))
+    pairs = lookup(members, visits, "inner", salt_by=[key], keys=members)
+    ranked = rank_within(score_pairs(pairs, dim=index.centres.dim), own[:1], ["distance", key])
+    return ranked.where(F.col("ranking") < k).select(*own, key, "ranking", "distance")
+
+
+def as_of_knn_join(
+    queries: DataFrame, history: DataFrame, at: str, k: int = K, periods: int = PERIODS
+) -> DataFrame:
+    """Each query's true ``k`` nearest of the versions in a ``vector_history`` that held ``at`` it.
+
+    Candidates that never changed are indexed once. The versions of the others are indexed under
+    each period that they overlap, and a query scores only those of its own period. Its two lists
+    are then merged where they lie.
+    """
+    require_positive(k=k, periods=periods)
+    history, key = checkpoint(history), history.columns[0]
+    lasting = F.expr("valid_from IS NULL AND valid_to IS NULL")
+    versions, period_of = in_periods(history.where(~lasting), periods)
+    queries = queries.withColumns({"period": period_of(F.col(at)), "_query": F.col("vector")})
+    lists = IvfIndex.for_exact_search(history.where(lasting)).search_lists(queries, k, None)
+    queries = lists.withColumnsRenamed({"_query": "vector", "neighbors": "_lasting"})
+    index = IvfIndex.for_exact_search(versions)
+    lists = index.search_lists(queries, k, None, same="period", valid_at=at)
+
+    both = (F.concat(f"_lasting.{x}", f"neighbors.{x}").alias(x) for x in ("distance", key))
+    best = F.posexplode(F.slice(F.sort_array(F.arrays_zip(*both)), 1, k)).alias("ranking", "_hit")
+    own = lists.drop("period", "_lasting", "neighbors").columns
+    return lists.select(*own, best).select(*own, f"_hit.{key}", "ranking", "_hit.distance")
+
+
+def in_periods(versions: DataFrame, periods: int) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """Each version once per ``period`` that it overlaps, and the period of any time.
+
+    The periods hold about equally many changes. A null time falls in the last.
+    """
+    shares = [n / periods for n in range(1, periods + 1)]
+    quantiles = versions.agg(F.percentile_approx(F.unix_micros("valid_from"), shares)).first()[0]
+    starts = sorted(set((quantiles or [])[:-1]))
+
+    def period_of(time: Column, earlier_by: int = 0) -> Column:
+        micros = F.unix_micros(time.cast("timestamp")) - earlier_by
+        begun = sum(((micros >= start).cast("int") for start in starts), F.lit(0))
+        return F.coalesce(begun, F.lit(len(starts)))
+
+    first = F.when(F.col("valid_from").isNull(), 0).otherwise(period_of(F.col("valid_from")))
+    overlapped = F.sequence(first, period_of(F.col("valid_to"), earlier_by=1))
+    return versions.withColumn("period", F.explode(overlapped)), period_of

@@ -16,7 +16,7 @@ from nearwise.operators.joins import lookup
 from nearwise.operators.neighbors import hit_fields
 from nearwise.operators.ranking import count_preceding
 from nearwise.operators.tasks import core_count
-from nearwise.storage.scratch import checkpoint_with_totals
+from nearwise.storage.scratch import Workspace, checkpoint_with_totals
 
 _HIT = ["query", "candidate", "ranking", "distance"]
 # The greedy pass skips hits that are already hopeless, looking at this many at a time.
@@ -46,8 +46,10 @@ def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
     offered = seats.toDF("candidate", "seats").where("seats > 0")
     undecided, accepted = lookup(_regional_hits(lists), offered, "inner", salt_by=["query"]), []
 
+    work = Workspace(lists.sparkSession, "seats")
     while True:
-        undecided, size = checkpoint_with_totals(undecided, rows=F.count("*"))
+        # Unlike a checkpoint, a table resets Spark's size estimate, which every join multiplies.
+        undecided, size = work.store_with_totals(undecided, rows=F.count("*"))
         markets = max(math.ceil(size["rows"] / task_rows), core_count(lists))
         plausible, before = checkpoint_with_totals(
             _local_markets(undecided, markets), firsts=F.count_if("first")
@@ -60,15 +62,16 @@ def assign_seats(lists: DataFrame, seats: DataFrame) -> DataFrame:
             break
         accepted.append(decided.where("accepted"))
         taken = accepted[-1].groupBy("candidate").agg(F.count("*").alias("taken"))
+        waiting = decided.where("NOT accepted")
         undecided = (
-            decided.where("NOT accepted")
-            .join(taken, "candidate", "left")
+            lookup(waiting, taken, "left", salt_by=_HIT, keys=waiting)
             .selectExpr(*_HIT, "region", "seats - coalesce(taken, 0) AS seats")
             .where("seats > 0")
         )
         if after["left"] <= task_rows:
             accepted.append(_local_markets(undecided, 1).where("first"))
             break
+    work.release()
     together = reduce(DataFrame.union, (part.select(_HIT) for part in accepted))
     return together.toDF(query, candidate, "ranking", "distance")
 

@@ -5,13 +5,17 @@ row per pair. Work on lists needs no shuffle, and stays right when query ids rep
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from nearwise.config import require_positive
 from nearwise.functions.vectors import computed_once, quoted
+from nearwise.kernels.arrays import places_in_runs, to_lists, to_numpy
 from nearwise.operators.joins import lookup
 from nearwise.operators.vectors import stage
 from nearwise.storage.scratch import checkpoint
@@ -73,16 +77,40 @@ def attach_candidates(lists: DataFrame, candidates: DataFrame, columns: Sequence
     return lookup(hits, table, "left", salt_by=hits.columns[:1], keys=hits)
 
 
-def drop_candidates(hits: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Remove the hits of the ids in a one-column table and close the gaps in each ``ranking``.
+def drop_candidates(lists: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The hits of the lists without the ids in a one-column table, with no gaps in ``ranking``.
 
-    The former place is kept as ``stored_ranking``. The hits' first column must identify a list.
+    The former place is kept as ``stored_ranking``. Ids that fit a broadcast are removed within each
+    list, which needs no shuffle. For more, the lists' first column must identify a list.
     """
-    marks = unwanted.withColumn("_unwanted", F.lit(True))
-    marked = lookup(hits, marks, "left", salt_by=hits.columns, keys=hits)
-    kept = marked.where("_unwanted IS NULL").withColumnRenamed("ranking", "stored_ranking")
-    place = F.row_number().over(Window.partitionBy(hits.columns[0]).orderBy("stored_ranking"))
-    return kept.withColumn("ranking", place - 1).select(*hits.columns, "stored_ranking")
+    unwanted, hits = stage(unwanted.dropna()), flatten_neighbors(lists)
+    if unwanted.fits_broadcast():
+        key, *others = hit_fields(lists)
+        places = _places_without(F.col("neighbors")[key], unwanted.frame)
+        kept = lists.select("*", F.posexplode(places).alias("ranking", "stored_ranking"))
+        hit = F.col("neighbors")[F.col("stored_ranking")]
+        kept = kept.withColumns({name: hit[name] for name in (key, *others)})
+    else:
+        marks = replace(unwanted, frame=unwanted.frame.withColumn("_unwanted", F.lit(True)))
+        marked = lookup(hits, marks, "left", salt_by=hits.columns, keys=hits)
+        kept = marked.where("_unwanted IS NULL").withColumnRenamed("ranking", "stored_ranking")
+        place = F.row_number().over(Window.partitionBy(hits.columns[0]).orderBy("stored_ranking"))
+        kept = kept.withColumn("ranking", place - 1)
+    return kept.select(*hits.columns, "stored_ranking")
+
+
+def _places_without(ids: Column, unwanted: DataFrame) -> Column:
+    """The places in each array of ids that hold none of a table that fits a broadcast."""
+    barred = np.unique(to_numpy(unwanted.toArrow().column(0)))
+    barred = unwanted.sparkSession.sparkContext.broadcast(barred)
+
+    def places(lists: pa.Array) -> pa.Array:
+        listed, owners = to_numpy(lists.flatten()), to_numpy(lists.value_parent_indices())
+        kept = barred.value.searchsorted(listed) == barred.value.searchsorted(listed, "right")
+        lengths = np.bincount(owners[kept], minlength=len(lists))
+        return to_lists(places_in_runs(owners)[kept].astype(np.int32), lengths)
+
+    return F.arrow_udf(places, "array<int>")(ids)
 
 
 def list_changes(lists: DataFrame, old: str, new: str) -> DataFrame:

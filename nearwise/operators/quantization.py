@@ -1,72 +1,66 @@
 """Compressing candidates to short codes, and searching the codes."""
 
 import io
-from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearwise.config import SEED, K, require_positive
-from nearwise.kernels.arrays import ratios, rows_to_bytes, rows_to_lists, sum_by_key, to_matrix
+from nearwise.kernels.arrays import ratios, rows_to_bytes, rows_to_lists, to_matrix
 from nearwise.kernels.codes import WORDS_PER_BYTE, Codebook, balanced_rotation
-from nearwise.kernels.seeding import spread_seeds
+from nearwise.kernels.work import Work
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.sampling import sample_points
-from nearwise.operators.tasks import reduce_summaries, spread, with_batch_columns
-from nearwise.operators.vectors import Staged, stage
+from nearwise.operators.moments import principal_axes
+from nearwise.operators.probing import search_at_recall
+from nearwise.operators.seeding import nearest_sums, seed_centres
+from nearwise.operators.tasks import cluster_by, spread, with_batch_columns
+from nearwise.operators.vectors import Staged, measure, stage
 from nearwise.storage.files import Location
-
-SEED_ROWS = 16 * WORDS_PER_BYTE
+from nearwise.storage.models import load_centres, save_centres
 
 
 def train_codebook(
-    table: DataFrame | Staged, code_bytes: int = 16, iterations: int = 3, seed: int = SEED
+    table: DataFrame | Staged, code_bytes: int = 16, iterations: int = 2, seed: int = SEED
 ) -> Codebook:
-    """Learn a decoder. An iteration is one pass over all rows, with a k-means step per byte."""
+    """Learn a decoder from all rows. An iteration is one pass, with a k-means step per byte."""
     require_positive(code_bytes=code_bytes, iterations=iterations)
     staged = stage(table)
     if staged.rows == 0:
         return Codebook(np.empty((0, 0)), np.empty((code_bytes, 0, 0)))
-    sample = sample_points(staged, SEED_ROWS, seed)
-    rotation = balanced_rotation(sample, code_bytes)
-    pieces = np.split(sample @ rotation, code_bytes, axis=1)
-    codebook = Codebook(rotation, np.stack([spread_seeds(x, WORDS_PER_BYTE, seed) for x in pieces]))
-    for _ in range(iterations):
-        codebook = _refined(codebook, staged)
-    return codebook
-
-
-def _refined(codebook: Codebook, staged: Staged) -> Codebook:
-    dim = staged.dim
+    vectors, dim = staged.frame.select("vector"), staged.dim
+    rotation = balanced_rotation(principal_axes(vectors, dim)[0], code_bytes)
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            vectors = to_matrix(batch["vector"], dim)
-            counted = (np.insert(piece, 0, 1.0, axis=1) for piece in codebook.slices_of(vectors))
-            pairs = zip(codebook.encode(vectors).T, counted)
-            yield np.stack([sum_by_key(codes, values, WORDS_PER_BYTE) for codes, values in pairs])
+    def pieces(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return np.split(to_matrix(batch["vector"], dim) @ rotation, code_bytes, axis=1)
 
-    slice_count, word_count, width = codebook.words.shape
-    shape = (slice_count, word_count, 1 + width)
-    sums = reduce_summaries(staged.frame.select("vector"), totals, shape)
-    return replace(codebook, words=ratios(sums[..., 1:], sums[..., :1], codebook.words))
+    words = np.stack(seed_centres(staged.frame, "vector", pieces, WORDS_PER_BYTE, seed))
+    for _ in range(iterations):
+        sums = nearest_sums(vectors, pieces, list(words))
+        words = ratios(sums[..., 1:], sums[..., :1], words)
+    return Codebook(rotation, words)
 
 
 class CompressedIndex:
-    """A folder with each candidate's code and the decoder. No full vector is stored or shuffled."""
+    """A folder with the decoder, and each candidate's code in the cell of what it stands for.
+
+    No full vector is stored or shuffled.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         arrays = np.load(io.BytesIO((Location(spark, path) / "decoder.npz").read_bytes()))
         self.codebook = Codebook(arrays["rotation"], arrays["words"])
         self.codes = spark.read.parquet(f"{path}/codes")
+        centres = load_centres(spark, f"{path}/centres.parquet")
+        self.index = IvfIndex(centres, measure(self.codes, 0), self.codebook)
 
     @classmethod
     def create(
         cls, path: str, candidates: DataFrame | Staged, code_bytes: int = 16
     ) -> "CompressedIndex":
-        """Learn codes for a vector table and store them in a new folder, the decoder last."""
+        """Learn a vector table's codes and cells, and store them in a new folder, decoder last."""
         staged = stage(candidates)
         spark, dim = staged.frame.sparkSession, staged.dim
         codebook = train_codebook(staged, code_bytes)
@@ -76,21 +70,29 @@ class CompressedIndex:
             return [rows_to_bytes(codes).cast(pa.binary())]
 
         coded = with_batch_columns(staged.frame, "code binary", encode)
-        coded.select(coded.columns[0], "code").write.parquet(f"{path}/codes")
+        coded = stage(coded.select(coded.columns[0], "code"))
+        index = IvfIndex.build(replace(coded, dim=codebook.rotation.shape[1]), None, codebook)
+        entries = cluster_by(index.lists.drop("centre_distance"), "cell")
+        entries = entries.sortWithinPartitions("cell")
+        entries.withColumn(Work.ROW, F.monotonically_increasing_id()).write.parquet(f"{path}/codes")
+        save_centres(spark, index.centres, f"{path}/centres.parquet")
         decoder = io.BytesIO()
         np.savez(decoder, rotation=codebook.rotation, words=codebook.words)
         (Location(spark, path) / "decoder.npz").write_bytes(decoder.getvalue())
         return cls(spark, path)
 
-    def search_lists(self, queries: DataFrame, k: int = K) -> DataFrame:
-        """Each query's ``k`` best candidates by ``code_distance``, an estimate of the true one."""
+    def search_lists(self, queries: DataFrame, k: int = K, recall: float = 0.95) -> DataFrame:
+        """Each query's ``k`` best candidates by ``code_distance``, an estimate of the true one.
+
+        It probes the stored cells that should hold the share ``recall`` of its best codes. A hit
+        names its ``cell``.
+        """
         rotation = self.codebook.rotation
-        codes = replace(stage(self.codes), dim=rotation.shape[1])
 
         def rotate(batch: pa.RecordBatch) -> list:
             return [rows_to_lists(to_matrix(batch["vector"], len(rotation)) @ rotation)]
 
-        if codes.rows:
+        if self.index.row_count:
             rotated = with_batch_columns(spread(queries), "_rotated array<double>", rotate)
             queries = rotated.drop("vector").withColumnRenamed("_rotated", "vector")
-        return IvfIndex.for_exact_search(codes, self.codebook).search_lists(queries, k, None)
+        return search_at_recall(self.index, queries, k, recall, carry=["cell"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -62,7 +63,8 @@ def cluster_by(frame: DataFrame, column: str) -> DataFrame:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """The results of independent steps, run at once so that a small one leaves no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return tuple(step.result() for step in running)
 
 

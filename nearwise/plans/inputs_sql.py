@@ -1,6 +1,6 @@
 """What the input plans return, in DuckDB SQL."""
 
-from nearwise.plans.common_sql import normalized, packed, parsed_lines, statement, usable
+from nearwise.plans.common_sql import distance, normalized, packed, parsed_lines, statement, usable
 
 _LINES = f"""
     SELECT 'player' AS side, * FROM ({parsed_lines("player_lines")})
@@ -74,3 +74,22 @@ PROFILE_COMPONENTS = statement(
     components=f"""
         SELECT side, unnest(range(64))::INT AS component, unnest(v) AS value FROM ({_VECTORS})""",
 )
+
+RECONCILE_VECTOR_SOURCES = statement(
+    """
+    SELECT side, id, count(*) FILTER (in_files) AS line_count,
+           count(*) FILTER (NOT in_files) AS row_count, max(nearest) AS gap,
+           CASE WHEN row_count = 0 THEN 'files_only' WHEN line_count = 0 THEN 'table_only'
+                WHEN gap <= 1e-10 THEN 'same' ELSE 'differs' END AS status
+    FROM gaps GROUP BY side, id""",
+    sources=f"""
+        SELECT side, if(side = 'player', {normalized("id")}, id) AS id, v, true AS in_files
+        FROM ({_LINES}) WHERE reason IS NULL
+        UNION ALL
+        SELECT side, id::VARCHAR, v, false
+        FROM ({_VECTORS}) WHERE id IS NOT NULL AND {usable("v")}""",
+    gaps=f"""
+        SELECT *, (SELECT min({distance("a.v", "b.v")}) FROM sources b
+                   WHERE b.side = a.side AND b.id = a.id AND b.in_files != a.in_files) AS nearest
+        FROM sources a""",
+)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearwise.config import BATCH_NPROBE, K
+from nearwise.config import BATCH_NPROBE, DIM, K
 from nearwise.jobs.refresh import publish_lists
 from nearwise.operators import matching, neighbors
+from nearwise.operators.diversity import diversify
 from nearwise.sources.dataset import Dataset
 from nearwise.storage.scratch import checkpoint, scratch_folder
 
@@ -40,7 +41,7 @@ def flatten_neighbor_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published lists as ranked rows again, without the clubs that are full."""
     data = Dataset(spark, sf_dir)
     full = data.table("club_profiles").where("free_seats <= 0").select("clubid")
-    return neighbors.drop_candidates(neighbors.flatten_neighbors(_published(data)), full)
+    return neighbors.drop_candidates(_published(data), full)
 
 
 def assign_seats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,6 +54,12 @@ def assign_seats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return players.select("roleid").join(seated.hint("merge"), "roleid", "left")
 
 
+def diversify_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten clubs of each player's list that are near the player but unlike one another."""
+    data = Dataset(spark, sf_dir)
+    return diversify(data.club_index().search_lists(data.players(), carry=["vector"]), DIM)
+
+
 def _published(data: Dataset) -> DataFrame:
     lists = data.club_index().search_lists(data.players(), nprobe=BATCH_NPROBE)
     table = publish_lists(lists, scratch_folder(data.spark, "lists"))

@@ -11,9 +11,9 @@ from nearwise.kernels.metrics import COSINE, INNER_PRODUCT
 from nearwise.operators import knn
 from nearwise.operators.cells import assign_cells
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.joins import score_pairs
-from nearwise.operators.neighbors import attach_candidates, flatten_neighbors, without_self
+from nearwise.operators.neighbors import flatten_neighbors, without_self
 from nearwise.operators.quantization import CompressedIndex
+from nearwise.operators.rescoring import rescore
 from nearwise.operators.tasks import spread
 from nearwise.operators.updates import vector_history
 from nearwise.operators.vectors import check_vectors, pack_vectors, stage
@@ -82,7 +82,7 @@ def search_as_of_request(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each past request's true nearest clubs, as the clubs stood when it arrived."""
     data = Dataset(spark, sf_dir)
     history = vector_history(data.clubs(), data.updates(), DIM)
-    hits = knn.exact_knn_join(data.requests("received_at"), history, valid_at="received_at")
+    hits = knn.as_of_knn_join(data.requests("received_at"), history, "received_at")
     return hits.select("request_id", "ranking", "clubid", "distance")
 
 
@@ -144,8 +144,7 @@ def compressed_index_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank clubs by their stored 16-byte codes, then look up each hit's true distance."""
     data = Dataset(spark, sf_dir)
     clubs = stage(data.clubs())
-    index = CompressedIndex.create(scratch_folder(spark, "codes"), clubs)
-    lists = index.search_lists(data.players().withColumn("query_vector", F.col("vector")))
-    hits = attach_candidates(lists, clubs.frame, ["vector"])
-    scored = score_pairs(hits, "query_vector", "vector", DIM)
+    codes = CompressedIndex.create(scratch_folder(spark, "codes"), clubs)
+    lists = codes.search_lists(data.players().withColumn("query_vector", F.col("vector")))
+    scored = rescore(lists, codes.index, clubs)
     return scored.select("roleid", "ranking", "clubid", "code_distance", "distance")

@@ -13,11 +13,12 @@ from nearwise.config import streaming_session
 from nearwise.plans.indexing import centre_components
 from nearwise.plans.maintenance import served_hits
 from nearwise.sources.dataset import Dataset
-from nearwise.sources.feeds import REQUEST_SCHEMA, UPDATE_SCHEMA, stream_feed
+from nearwise.sources.feeds import REQUEST_SCHEMA, UPDATE_SCHEMA, VISIT_SCHEMA, stream_feed
 from nearwise.sources.replay import replay_feed
 from nearwise.storage.index_store import IndexStore
 from nearwise.storage.keyed_table import KeyedTable
 from nearwise.storage.scratch import scratch_folder
+from nearwise.streaming.attribution import attribute_visits
 from nearwise.streaming.batches import await_all
 from nearwise.streaming.requests import (
     ANSWER_SCHEMA,
@@ -34,7 +35,11 @@ from nearwise.streaming.updates import (
 
 DELIVERIES = 3
 MAX_DRIFT = 0.05
-_SCHEMAS = {"search_requests": REQUEST_SCHEMA, "club_updates": UPDATE_SCHEMA}
+_SCHEMAS = {
+    "search_requests": REQUEST_SCHEMA,
+    "club_updates": UPDATE_SCHEMA,
+    "club_visits": VISIT_SCHEMA,
+}
 
 
 def stream_request_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def stream_request_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     data, output = Dataset(spark, sf_dir), f"{scratch_folder(spark, 'answers')}/answers"
     index = data.club_index()
     _replay(data, "search_requests", lambda feed, at: answer_requests(feed, index, output, at))
-    return spark.read.schema(ANSWER_SCHEMA).parquet(output).drop("batch")
+    return spark.read.schema(ANSWER_SCHEMA).parquet(output).drop("index_version", "batch")
 
 
 def stream_latest_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,14 +83,14 @@ def stream_train_centroids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return centre_components(spark, centres, vector_count=counts)
 
 
-def stream_rebuild_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_rebuild_on_drift(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
     """Serve requests from an index that a second stream updates, and retrains when it drifts.
 
-    Both jobs keep running throughout. Each batch of requests takes the index's latest commit, so
-    serving never waits for training. The replay lets each delivery settle before the next, which
-    makes the answers the same from run to run.
+    Both jobs keep running throughout, and requests arrive while updates and training are under
+    way. Each batch of them takes the latest commit of ``<work>/index``, and names it as
+    ``index_version``. Only the last requests wait until all updates are in.
     """
-    data, work = Dataset(spark, sf_dir), scratch_folder(spark, "live")
+    data, work = Dataset(spark, sf_dir), work or scratch_folder(spark, "live")
     store = create_trained_index(f"{work}/index", data.clubs())
     updates, update_deliveries = _feed(data, "club_updates")
     requests, request_deliveries = _feed(data, "search_requests")
@@ -93,17 +98,29 @@ def stream_rebuild_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     upkeep = maintain_index(updates, store, f"{work}/upkeep", max_drift=MAX_DRIFT, **live)
     serving = answer_requests(requests, store.open, f"{work}/answers", f"{work}/serving", **live)
     try:
-        for _ in range(DELIVERIES):
-            for deliveries, queries in ((update_deliveries, upkeep), (request_deliveries, serving)):
-                next(deliveries)
-                for query in queries:
-                    query.processAllAvailable()
+        for delivery in update_deliveries:
+            for query in upkeep if delivery == DELIVERIES - 1 else []:
+                query.processAllAvailable()
+            next(request_deliveries)
+            for query in serving:
+                query.processAllAvailable()
     finally:
         for query in upkeep + serving:
             query.stop()
     return spark.read.schema(ANSWER_SCHEMA).parquet(f"{work}/answers")
 
 
+def stream_visit_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credit each visit to its player's latest request of the last day that listed the club."""
+    data, table = Dataset(spark, sf_dir), KeyedTable(spark, scratch_folder(spark, "credits"))
+    index, progress = data.club_index(), scratch_folder(spark, "progress")
+    requests, request_deliveries = _feed(data, "search_requests")
+    visits, visit_deliveries = _feed(data, "club_visits")
+    for _ in zip(request_deliveries, visit_deliveries):
+        await_all(attribute_visits(requests, visits, index, table, progress))
+    return table.read()
+
+
 def _feed(data: Dataset, name: str) -> tuple[DataFrame, Iterator[int]]:
     inbox = scratch_folder(data.spark, "inbox")
     stream = stream_feed(streaming_session(data.spark), inbox, _SCHEMAS[name])

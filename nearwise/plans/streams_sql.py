@@ -12,11 +12,24 @@ from nearwise.plans.common_sql import (
     within,
 )
 
+_ANSWERS = {
+    "p": probed(REQUESTS),
+    "c": probed(CLUBS),
+    "hits": nearest("p", "c", within(10), k="coalesce(wanted, 100)"),
+}
+
 STREAM_REQUEST_SEARCH = statement(
-    "SELECT request_id, ranking, roleid, clubid, distance FROM hits",
-    p=probed(REQUESTS),
-    c=probed(CLUBS),
-    hits=nearest("p", "c", within(10), k="coalesce(wanted, 100)"),
+    "SELECT request_id, ranking, roleid, clubid, distance FROM hits", **_ANSWERS
+)
+
+STREAM_VISIT_ATTRIBUTION = statement(
+    """
+    SELECT visit_id, roleid, clubid, joined, request_id, ranking
+    FROM club_visits JOIN hits USING (roleid, clubid)
+    WHERE epoch_us(visited_at) - epoch_us(received_at) BETWEEN 0 AND 86400000000
+    QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY received_at DESC, request_id DESC) = 1
+    """,
+    **_ANSWERS,
 )
 
 STREAM_LATEST_RESULTS = statement(

@@ -1,6 +1,15 @@
 """What the visit plans without a learned model return, in DuckDB SQL."""
 
-from nearwise.plans.common_sql import CLUBS, PLAYERS, distance, statement
+from nearwise.plans.common_sql import (
+    CLUBS,
+    PLAYERS,
+    distance,
+    nearest,
+    numbered,
+    probed,
+    statement,
+    within,
+)
 
 _SCORED = f"""
     SELECT visit_id, roleid, clubid, {distance("p.v", "c.v")} AS distance
@@ -18,3 +27,38 @@ TOP_VISITORS_PER_CLUB = statement(
     QUALIFY ranking < 100""",
     scored=_SCORED,
 )
+
+_MEAN = ", ".join(f"sum(v[{i}]) / count(*)" for i in range(1, 65))
+_COLD = f"""
+    SELECT roleid, [{_MEAN}] AS v, count(*) AS source_clubs
+    FROM visited JOIN c USING (clubid)
+    WHERE roleid NOT IN (SELECT roleid FROM ({PLAYERS}) WHERE list_min(v) != 0 OR list_max(v) != 0)
+    GROUP BY roleid"""
+_UNVISITED = "NOT EXISTS (FROM visited x WHERE x.roleid = q.roleid AND x.clubid = c.clubid)"
+
+RETRIEVE_COLD_PLAYERS = statement(
+    "SELECT roleid, clubid, ranking, distance, source_clubs FROM hits",
+    visited="SELECT DISTINCT roleid, clubid FROM club_visits WHERE roleid IS NOT NULL",
+    c=probed(CLUBS),
+    p=probed(numbered(_COLD)),
+    hits=nearest("p", "c", f"{within(10)} AND {_UNVISITED}"),
+)
+
+RECOMMEND_FROM_PEERS = statement(
+    """
+    SELECT roleid,
+           (row_number() OVER (PARTITION BY roleid ORDER BY peer_count DESC, peer_distance, clubid)
+               - 1)::INT AS ranking,
+           clubid, peer_count, peer_distance
+    FROM votes ANTI JOIN joins USING (roleid, clubid)
+    QUALIFY ranking < 100""",
+    joins="""
+        SELECT DISTINCT roleid, clubid FROM club_visits
+        WHERE joined AND roleid IS NOT NULL AND clubid IS NOT NULL""",
+    p=probed(PLAYERS),
+    c="SELECT roleid AS peer, v, cells FROM p SEMI JOIN joins USING (roleid)",
+    hits=nearest("p", "c", f"{within(4)} AND q.roleid != c.peer", key="peer"),
+    votes="""
+        SELECT hits.roleid, clubid, count(*)::INT AS peer_count, min(distance) AS peer_distance
+        FROM hits JOIN joins ON joins.roleid = peer GROUP BY ALL""",
+)

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.config import require_choice
 from nearwise.sinks.csv import WRITE_MODES
-from nearwise.sources.catalog import table_name
+from nearwise.sources.catalog import location_clause, table_name
 
 
-def ensure_result_table(spark: SparkSession, name: str) -> None:
-    """Create the result table unless it exists."""
+def ensure_result_table(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the result table unless it exists. With a ``location``, its files outlast it."""
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table_name(name)} (
             roleid STRING COMMENT 'The player that was searched for',
             clubid STRING COMMENT 'A club near that player',
             ranking INT COMMENT 'The place of the club in the list, from 0',
             distance DOUBLE COMMENT 'Squared Euclidean distance between their vectors')
-        USING parquet
+        USING parquet {location_clause(location) if location else ""}
         COMMENT 'The nearest clubs of each player'""")
 
 

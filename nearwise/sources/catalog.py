@@ -1,11 +1,15 @@
 """Catalog tables, named ``db::table`` or ``db.table``."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearwise.functions.vectors import quoted
 from nearwise.operators.vectors import pack_vectors
+from nearwise.storage.scratch import scratch_folder
 
 
 def table_name(name: str) -> str:
@@ -21,10 +25,25 @@ def read_vector_table(spark: SparkSession, name: str, dim: int | None = None) ->
     return pack_vectors(spark.table(table_name(name)), dim=dim)
 
 
+def location_clause(folder: str) -> str:
+    """The SQL that places a database or table in a folder."""
+    return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Create a database whose tables are kept in ``folder``."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {table_name(name)} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE {table_name(name)} {location_clause(folder)}")
+
+
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database in a scratch folder, which leaves the catalog after the block."""
+    name = f"nearwise_{uuid.uuid4().hex}"
+    create_database(spark, name, scratch_folder(spark, "database"))
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
 
 
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:

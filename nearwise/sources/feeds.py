@@ -1,4 +1,4 @@
-"""The feeds of search requests and club updates, read as streams of Parquet files."""
+"""The feeds of search requests, club updates and club visits, read as streams of Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ UPDATE_SCHEMA = (
     "update_id BIGINT, clubid BIGINT, kind STRING, embedding ARRAY<FLOAT>, "
     "changed_at TIMESTAMP, received_at TIMESTAMP"
 )
+VISIT_SCHEMA = "visit_id BIGINT, roleid BIGINT, clubid BIGINT, visited_at TIMESTAMP, joined BOOLEAN"
 
 
 def with_vector(feed: DataFrame) -> DataFrame:

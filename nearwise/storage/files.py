@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -16,12 +16,15 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(self.path)
+        self._path = self._path_class(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> "Location":
+        return Location(self.spark, self._system.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -32,6 +35,15 @@ class Location:
         """The sorted names in this folder, hidden ones aside; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._sorted_entries()]
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob, also those that Spark would not read."""
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path, wanted)]
+
+    def depth(self) -> int:
+        """The number of names in the full path."""
+        return self._system.makeQualified(self._path).depth()
+
     def last(self) -> "Location | None":
         """The last of ``names``, found without fetching the others from the JVM."""
         entries = self._sorted_entries()
@@ -90,3 +102,14 @@ class TemporaryFolder(Location):
 
     def __exit__(self, *_) -> None:
         self.release()
+
+
+class CheckpointFolder(Location):
+    """The files of a checkpoint that this application has just made."""
+
+    def __init__(self, checkpointed: DataFrame):
+        rows = checkpointed._jdf.queryExecution().analyzed().rdd()
+        super().__init__(checkpointed.sparkSession, rows.getCheckpointFile().get())
+
+    def release(self) -> None:
+        self._system.delete(self._path, True)

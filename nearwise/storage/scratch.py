@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from nearwise.config import session_settings
-from nearwise.storage.files import Location, TemporaryFolder
+from nearwise.storage.files import CheckpointFolder, Location, TemporaryFolder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_gathered: ContextVar[list[CheckpointFolder] | None] = ContextVar("checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +51,38 @@ class Workspace(TemporaryFolder):
         return _with_totals(self.store, frame, totals)
 
 
+class Checkpoints:
+    """Checkpoints that are removed together, for work that would otherwise pile them up."""
+
+    def __init__(self) -> None:
+        self._folders: list[CheckpointFolder] = []
+
+    @contextmanager
+    def gathering(self) -> Iterator[None]:
+        """Take over the checkpoints that this thread makes within a block."""
+        token = _gathered.set(self._folders)
+        try:
+            yield
+        finally:
+            _gathered.reset(token)
+
+    def release(self) -> None:
+        """Remove them. The frames that read them can no longer be used."""
+        while self._folders:
+            self._folders.pop().release()
+
+
+@contextmanager
+def passing_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints that are made within a block when it ends."""
+    made = Checkpoints()
+    try:
+        with made.gathering():
+            yield
+    finally:
+        made.release()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder within the shared one. It lasts as long as the application."""
     return Workspace(spark, label).path
@@ -56,7 +91,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, with fixed rows and partitions."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (folders := _gathered.get()) is not None:
+        folders.append(CheckpointFolder(stored))
+    return stored
 
 
 def checkpoint_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearwise.operators.index import IvfIndex
 from nearwise.operators.vectors import stage
+from nearwise.storage.scratch import passing_checkpoints
 
 BatchHandler = Callable[[DataFrame, int], object]
 """Takes a micro-batch and its number. After a failure it may get the same batch again."""
@@ -15,13 +16,17 @@ BatchHandler = Callable[[DataFrame, int], object]
 def for_each_batch(
     stream: DataFrame, handle: BatchHandler, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle`` with the new or changed rows of each micro-batch that has any."""
+    """Call ``handle`` with the new or changed rows of each micro-batch that has any.
+
+    All checkpoints that are made for a batch are removed after it.
+    """
 
     def run(batch: DataFrame, number: int) -> None:
-        # Computing the batch once and in full is what commits the state of the operators above it.
-        staged = stage(batch)
-        if staged.rows:
-            handle(staged.frame, number)
+        with passing_checkpoints():
+            # Computing the batch once and in full commits the state of the operators above it.
+            staged = stage(batch)
+            if staged.rows:
+                handle(staged.frame, number)
 
     return _writer(stream, progress, every).outputMode("update").foreachBatch(run).start()
 
@@ -37,15 +42,33 @@ def search_stream(
 ) -> StreamingQuery:
     """Search each micro-batch of a streaming vector table and pass its lists to ``sink``.
 
-    ``index`` is either fixed, or a function that gives the one to use for the next batch.
+    ``index`` is as ``index_per_batch`` takes it.
     """
+    current = index_per_batch(index)
 
     def search(batch: DataFrame, number: int) -> None:
-        sink((index() if callable(index) else index).search_lists(batch, k, nprobe), number)
+        sink(current().search_lists(batch, k, nprobe), number)
 
     return for_each_batch(queries, search, progress, every)
 
 
+def index_per_batch(index: IvfIndex | Callable[[], IvfIndex]) -> Callable[[], IvfIndex]:
+    """A stream's source of indexes, from a fixed one or a function that gives the next batch's.
+
+    A function's indexes belong to that stream, which releases each once another takes its place.
+    """
+    in_use: IvfIndex | None = None
+
+    def current() -> IvfIndex:
+        nonlocal in_use
+        previous, in_use = in_use, index() if callable(index) else index
+        if previous not in (None, in_use):
+            previous.release()
+        return in_use
+
+    return current
+
+
 def quarantine_stream(
     rejected: DataFrame, folder: str, progress: str, every: str | None = None
 ) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Serving and monitoring a stream of search requests.
 
 A request may come again or arrive late by any amount, and still counts exactly once. So there is no
-watermark and the state grows with the ids seen; give large feeds the RocksDB state store.
+watermark and the state grows with the ids seen; ``config.streaming_session`` keeps it on disk.
 """
 
 from collections.abc import Callable
@@ -19,16 +19,22 @@ from nearwise.kernels.centres import Centres
 from nearwise.kernels.metrics import SQUARED_L2
 from nearwise.operators.cells import with_cell_columns
 from nearwise.operators.index import IvfIndex
-from nearwise.operators.neighbors import flatten_neighbors
+from nearwise.operators.knn import search_any_length
 from nearwise.operators.updates import latest_requests
 from nearwise.operators.vectors import check_vectors
 from nearwise.sinks.quarantine import folder_for
 from nearwise.storage.files import Location
 from nearwise.storage.keyed_table import KeyedTable
-from nearwise.streaming.batches import for_each_batch, quarantine_stream, search_stream
+from nearwise.streaming.batches import (
+    for_each_batch,
+    index_per_batch,
+    quarantine_stream,
+    search_stream,
+)
 
 ANSWER_SCHEMA = (
-    "request_id BIGINT, ranking INT, roleid BIGINT, clubid BIGINT, distance DOUBLE, batch BIGINT"
+    "request_id BIGINT, ranking INT, roleid BIGINT, clubid BIGINT, distance DOUBLE, "
+    "index_version BIGINT, batch BIGINT"
 )
 SERVING_SCHEMA = (
     "roleid BIGINT, sent_at TIMESTAMP, request_id BIGINT, "
@@ -50,7 +56,8 @@ def answer_requests(
     """Append each request's ``wanted`` nearest clubs, once, to a table of ``ANSWER_SCHEMA``.
 
     Every micro-batch has a partition of its own, which a replay overwrites. Requests with an
-    unusable vector or ``wanted`` below 1 go to ``<output>_quarantine``.
+    unusable vector or ``wanted`` below 1 go to ``<output>_quarantine``. A list that may be longer
+    than ``Limits.task_rows`` is ranked across tasks.
     """
     require_positive(nprobe=nprobe, default_k=default_k)
     answers = Location(requests.sparkSession, output)
@@ -60,13 +67,17 @@ def answer_requests(
     fresh = checked.where("reason IS NULL").select("request_id", "roleid", "wanted", "vector")
     fresh = fresh.dropDuplicates(["request_id"])
 
-    def write(lists: DataFrame, number: int) -> None:
-        hits = flatten_neighbors(lists.drop("wanted"))
+    k, current = F.coalesce("wanted", F.lit(default_k)), index_per_batch(index)
+
+    def answer(batch: DataFrame, number: int) -> None:
+        index = current()
+        hits = search_any_length(index, batch, k, nprobe)
+        hits = hits.drop("wanted").withColumn("index_version", F.lit(index.version).cast("long"))
         hits.write.parquet(f"{answers.path}/batch={number}", mode="overwrite")
 
-    k, rejected = F.coalesce("wanted", F.lit(default_k)), checked.where("reason IS NOT NULL")
+    rejected = checked.where("reason IS NOT NULL")
     return [
-        search_stream(fresh, index, k, nprobe, write, f"{progress}/search", every),
+        for_each_batch(fresh, answer, f"{progress}/search", every),
         quarantine_stream(rejected, folder_for(output), f"{progress}/quarantine", every),
     ]
 

@@ -1,16 +1,24 @@
 """Searching player shards as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearwise.config import BATCH_NPROBE, DIM, K, require_positive
 from nearwise.operators.index import IvfIndex
 from nearwise.operators.neighbors import to_batch_result
-from nearwise.sinks.csv import MAX_BATCH_ROWS, write_csv_batches
-from nearwise.sinks.quarantine import folder_for
-from nearwise.sources.shards import parse_lines, player_vectors, rejected_lines, stream_shard_lines
+from nearwise.operators.tasks import side_by_side
+from nearwise.sinks import quarantine
+from nearwise.sinks.csv import MAX_BATCH_ROWS, read_result_csv, write_csv_batches
+from nearwise.sources.shards import (
+    parse_lines,
+    player_vectors,
+    rejected_lines,
+    stream_shard_lines,
+    without_valid_text,
+)
 from nearwise.storage.files import Location
-from nearwise.streaming.batches import quarantine_stream, search_stream
+from nearwise.streaming.batches import for_each_batch
 
 
 def retrieve_file_stream(
@@ -27,21 +35,30 @@ def retrieve_file_stream(
     files_per_batch: int = 1000,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Write the results of each shard that appears in ``players`` to ``<output>/file_name=<name>``.
+    """Write the results of each file that appears in ``players`` to a subfolder of ``output``.
 
-    A batch takes the files that are there and waits for no others. Searching a file again replaces
-    its folder, so it adds no rows, even if the saved progress is lost.
+    A batch takes the files that are there and waits for no others. It is parsed once, for both the
+    results and the quarantine. Searching a file again replaces its subfolder in either, so it adds
+    no rows, even if the saved progress is lost.
     """
     require_positive(nprobe=nprobe, k=k, max_rows=max_rows, files_per_batch=files_per_batch)
     Location(spark, output).make_folder()
     parsed = parse_lines(stream_shard_lines(spark, players, files_per_batch), dim)
+    parsed = without_valid_text(parsed).withColumn("source", F.concat_ws(".", "file_name", "piece"))
+    reject = quarantine.to_partitions(quarantine.folder_for(output, "player"), "source")
 
-    def write(lists: DataFrame, _: int) -> None:
-        result = to_batch_result(lists, "file_name")
-        write_csv_batches(result, output, max_rows, mode="replace", by="file_name")
+    def search(batch: DataFrame) -> None:
+        lists = index.search_lists(player_vectors(batch, "source"), k, nprobe)
+        write_csv_batches(to_batch_result(lists, "source"), output, max_rows, "replace", "source")
 
-    queries, rejects = player_vectors(parsed, "file_name"), folder_for(output, "player")
-    return [
-        search_stream(queries, index, k, nprobe, write, f"{progress}/search", every),
-        quarantine_stream(rejected_lines(parsed), rejects, f"{progress}/quarantine", every),
-    ]
+    def handle(batch: DataFrame, _: int) -> None:
+        side_by_side(spark, lambda: search(batch), lambda: reject(rejected_lines(batch)))
+
+    return [for_each_batch(parsed.drop("piece"), handle, progress, every)]
+
+
+def read_streamed_results(spark: SparkSession, output: str) -> DataFrame:
+    """The results of ``retrieve_file_stream``, each with the ``file_name`` of its shard."""
+    results = read_result_csv(spark, output, by="source STRING")
+    name = F.regexp_replace("source", r"\.\w+\z", "").alias("file_name")
+    return results.select(name, *results.columns[1:])

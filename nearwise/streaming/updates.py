@@ -1,17 +1,17 @@
 """Following a stream of club updates with the index and with its centres."""
 
 import logging
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nearwise.config import DIM, NLIST, require_positive
 from nearwise.kernels.centres import Centres
-from nearwise.operators.kmeans import iterate, train_centroids
+from nearwise.operators.kmeans import Iteration, iterate, settle_centroids, train_centroids
 from nearwise.operators.updates import rejected_updates, winning_updates
-from nearwise.operators.vectors import Staged, check_vectors, stage
+from nearwise.operators.vectors import check_vectors, stage
 from nearwise.sinks.quarantine import folder_for
 from nearwise.storage.files import Location
 from nearwise.storage.index_store import IndexStore
@@ -37,13 +37,17 @@ def maintain_index(
     Every batch is one commit, after which the index can be searched. Updates that do not count go
     to a folder named like the index's, plus ``_quarantine``.
 
-    With ``max_drift``, ``retrain_if_drifted`` follows each batch.
+    With ``max_drift``, the distances of each batch's vectors are added to the index's running
+    sums, in the same commit, and ``retrain_if_drifted`` follows.
     """
 
     def apply(changes: DataFrame, _: int) -> None:
-        store.apply(changes)
-        if max_drift is not None:
-            retrain_if_drifted(store, max_drift, nlist)
+        if max_drift is None:
+            store.apply(changes)
+            return
+        placed = iterate(changes.where("vector IS NOT NULL"), store.centres())
+        store.apply(changes, **_sums(placed, store.table.current().properties))
+        retrain_if_drifted(store, max_drift, nlist)
 
     rejects = folder_for(store.table.root.path)
     return [
@@ -57,32 +61,47 @@ def create_trained_index(
 ) -> IndexStore:
     """Train and store an index, noting its ``spread``. An empty one gets a single cell."""
     staged = stage(candidates)
-    centres, spread = _trained(staged, nlist)
-    if not len(centres):
-        centres = Centres.numbered(np.zeros((1, dim)))
-    return IndexStore.create(path, staged.frame, centres, spread=spread)
+    centres = train_centroids(staged, nlist) or Centres.numbered(np.zeros((1, dim)))
+    notes = _yardstick(iterate(staged.frame, centres))
+    return IndexStore.create(path, staged.frame, centres, **notes)
 
 
 def retrain_if_drifted(store: IndexStore, max_drift: float, nlist: int = NLIST) -> bool:
-    """Retrain an index whose spread has grown by more than the share ``max_drift`` since training.
+    """Give an index better centres if its spread has grown by more than the share ``max_drift``.
 
-    The spread is the clubs' mean distance to their centres. Readers keep using the old version
-    until the new one is committed.
+    The spread is the clubs' mean distance to their centres. It is followed through running sums
+    over the vectors that the index has taken in, so nothing is read until it has drifted. Training
+    goes on from the current centres, unless they are too few, and its result is swapped in only if
+    that lowers the spread. Readers keep using the old version until the new one is committed.
     """
     version = store.table.current()
-    lists = store.lists(version)
-    spread = lists.agg(F.avg("centre_distance")).first()[0] or 0.0
-    if spread <= (1 + max_drift) * version.properties.get("spread", 0.0):
+    notes = defaultdict(float, version.properties)
+    if notes["distances"] <= (1 + max_drift) * notes["spread"] * notes["vectors"]:
+        return False
+    lists, centres = store.lists(version), store.centres(version)
+    clubs = stage(lists.select(lists.columns[0], "vector"))
+    before = iterate(clubs.frame, centres)
+    if len(centres) < min(nlist, clubs.rows):
+        centres = train_centroids(clubs, nlist)
+    else:
+        centres = settle_centroids(clubs.frame, before.moved)
+    after = iterate(clubs.frame, centres)
+    if after.objective >= before.objective:
+        store.table.set_properties(**_yardstick(before))
         return False
-    centres, new_spread = _trained(stage(lists.select(lists.columns[0], "vector")), nlist)
-    store.reassign(centres, spread=new_spread)
-    log.info("retrained the index: its spread fell from %.4g to %.4g", spread, new_spread)
+    store.reassign(centres, **_yardstick(after))
+    log.info("retraining cut the spread by %.1f%%", 100 - 100 * after.objective / before.objective)
     return True
 
 
-def _trained(staged: Staged, nlist: int) -> tuple[Centres, float]:
-    centres = train_centroids(staged, nlist)
-    return centres, iterate(staged.frame, centres).objective / max(staged.rows, 1)
+def _sums(placed: Iteration, earlier: dict) -> dict:
+    added = {"vectors": int(placed.counts.sum()), "distances": placed.objective}
+    return {name: earlier.get(name, 0) + value for name, value in added.items()}
+
+
+def _yardstick(placed: Iteration) -> dict:
+    sums = _sums(placed, {})
+    return {**sums, "spread": sums["distances"] / max(sums["vectors"], 1)}
 
 
 def learn_centres(

@@ -1,15 +1,19 @@
 """Checks of the plans whose answer is open within a bound, against all pairs in NumPy."""
 
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import compress
 from math import ceil
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
+from nearwise import train_centroids
+from nearwise.kernels.arrays import to_matrix
 from nearwise.plans import common_sql as sql
 from nearwise.plans.indexing_sql import REFINE_CENTROIDS
 from nearwise.plans.visits_sql import SCORE_PAIRS
-from tests.support import run_sql, squared_distances
+from tests.support import run_sql, squared_distances, vector_table
 
 
 def load(folder, relation, key):
@@ -50,32 +54,46 @@ def full_lists(result, queries, candidates, key, column, costs, length, sign=1):
     return found, np.sort(costs, axis=1)[:, :length]
 
 
-def trained_search(result, players, clubs, recall, order=lambda clubid: clubid):
-    """Lists hold true distances in order, and on average the share ``recall`` of the nearest."""
-    (player_ids, queries), (club_ids, candidates) = players, clubs
-    distances = squared_distances(queries, candidates)
-    rows_of, places_of = defaultdict(list), defaultdict(list)
-    for positions, ids in ((rows_of, player_ids), (places_of, club_ids)):
-        for position, name in enumerate(ids):
-            positions[str(name)].append(position)
-    lists = defaultdict(list)
-    for *player, clubid, ranking, distance in zip(*result.to_pydict().values()):
-        player = "/".join(map(str, player))
-        assert distance in distances[np.ix_(rows_of[player], places_of[str(clubid)])]
-        lists[player].append((ranking, distance, order(clubid)))
-    if not distances.size:
-        return
+def trained_centres(clubs, nlist=100):
+    """The centres that the library learns from these clubs, which depend on nothing else."""
+    ids, vectors = clubs
+    return train_centroids(vector_table(SparkSession.active(), "id", vectors, ids), nlist).vectors
+
+
+def probes_needed(queries, candidates, centres):
+    """For every pair, the number of probes at which the query reaches the candidate."""
+    order = squared_distances(queries, centres).argsort(axis=1, kind="stable")
+    return 1 + order.argsort(axis=1)[:, squared_distances(candidates, centres).argmin(axis=1)]
+
 
-    depth, shares = min(ceil(len(candidates) / 50), 100), []
-    for player, (row, *more) in rows_of.items():
-        hits = sorted(lists[player])
-        assert max(Counter(hit[0] for hit in hits).values(), default=0) <= 1 + len(more)
-        if not more:
-            assert [hit[0] for hit in hits] == list(range(min(len(hits), 100)))
-            assert hits == sorted(hits, key=lambda hit: hit[1:])
-            limit = np.sort(distances[row])[depth - 1]
-            shares.append(sum(hit[1] <= limit for hit in hits[:depth]) / depth)
-    assert np.mean(shares) >= recall
+def reached_lists(queries, clubs, centres, nprobe):
+    """Each query's whole ordered list of the ``(distance, clubid)`` that it reaches."""
+    ids, candidates = clubs
+    reached = probes_needed(queries, candidates, centres) <= nprobe
+    pairs = zip(squared_distances(queries, candidates).tolist(), reached)
+    return [sorted(compress(zip(distances, ids), mask)) for distances, mask in pairs]
+
+
+def trained_search(result, players, clubs, nprobe, recall):
+    """The lists are whole, and hold on average the share ``recall`` of the true nearest."""
+    found = Counter(
+        ("/".join(map(str, player)), str(clubid), ranking, distance)
+        for *player, clubid, ranking, distance in zip(*result.to_pydict().values())
+    )
+    if not (players[0] and clubs[0]):
+        assert not found
+        return
+    lists = reached_lists(players[1], clubs, trained_centres(clubs), nprobe)
+    expected = Counter(
+        (str(player), str(clubid), ranking, distance)
+        for player, hits in zip(players[0], lists)
+        for ranking, (distance, clubid) in enumerate(hits[:100])
+    )
+    assert not found - expected and not expected - found
+    depth = min(ceil(len(clubs[0]) / 50), 100)
+    limits = np.sort(squared_distances(players[1], clubs[1]))[:, depth - 1]
+    near = [sum(hit[0] <= limit for hit in hits[:depth]) for hits, limit in zip(lists, limits)]
+    assert np.mean(near) >= recall * depth
 
 
 def shard_vectors(folder, table, key):
@@ -84,18 +102,37 @@ def shard_vectors(folder, table, key):
 
 def check_csv_retrieval(result, folder):
     players = shard_vectors(folder, "player_lines", sql.normalized("id"))
-    trained_search(result, players, shard_vectors(folder, "club_lines", "id"), recall=0.85)
+    trained_search(result, players, shard_vectors(folder, "club_lines", "id"), 10, recall=0.85)
 
 
 def check_batch_retrieval(result, folder):
     players = shard_vectors(folder, "player_lines", f"batch || '/' || {sql.normalized('id')}")
-    trained_search(result, players, shard_vectors(folder, "club_lines", "id"), recall=0.6)
+    trained_search(result, players, shard_vectors(folder, "club_lines", "id"), 4, recall=0.6)
 
 
 def check_table_retrieval(result, folder):
     players = load(folder, sql.PLAYER_ROWS, "roleid")
     clubs = load(folder, sql.CLUB_ROWS, "clubid")
-    trained_search(result, players, clubs, recall=0.85, order=int)
+    trained_search(result, players, clubs, 10, recall=0.85)
+
+
+def check_journal(result, folder):
+    counts = "batch, file_name, count(*) - count(reason), count(reason)"
+    shards = f"SELECT {counts} FROM ({sql.parsed_lines('player_lines')}) GROUP BY ALL ORDER BY 1"
+    batches, players = shard_vectors(folder, "player_lines", "batch")
+    clubs = shard_vectors(folder, "club_lines", "id")
+    lists = reached_lists(players, clubs, trained_centres(clubs), 4) if clubs[0] else []
+    expected, attempt = [], 1
+    for batch, name, valid, rejected in zip(*run_sql(shards, folder).to_pydict().values()):
+        if attempt == 1 and not valid:
+            expected.append((1, batch, name, "failed", 0, rejected, 0, 0))
+            attempt = 2
+        own = [hits[:100] for of, hits in zip(batches, lists) if of == batch and hits]
+        stored = sum(map(len, own)), pytest.approx(sum(hits[0][0] for hits in own))
+        expected.append((attempt, batch, name, "stored", valid, rejected, *stored))
+    found = sorted(zip(*result.to_pydict().values()))
+    assert [row[:-1] for row in found] == expected and all(row[-1] >= 0 for row in found)
+    assert sum(row[-2] for row in found) <= 1.1 * summed_spread(players, clubs[1])
 
 
 def check_trained_centres(result, folder):
@@ -134,11 +171,18 @@ def check_balanced_cells(result, folder):
 
 
 def check_tuning(result, folder):
+    """Every shape has its true recall, at the fewest probes that reach the target."""
     frame = result.to_pandas()
-    if not (load(folder, sql.PLAYERS, "roleid")[0] and load(folder, sql.CLUBS, "clubid")[0]):
+    players, clubs = load(folder, sql.PLAYERS, "roleid")[1], load(folder, sql.CLUBS, "clubid")
+    if not (len(players) and clubs[0]):
         assert frame.empty
         return
-    assert (frame.recall >= 0.9).all() and (frame.nprobe <= frame.nlist).all()
+    truth = squared_distances(players, clubs[1]).argsort(axis=1, kind="stable")[:, :100]
+    for trial in frame.itertuples():
+        needed = probes_needed(players, clubs[1], trained_centres(clubs, trial.nlist))
+        needed = np.take_along_axis(needed, truth, axis=1)
+        assert (needed < trial.nprobe).mean() < 0.9 <= trial.recall
+        assert trial.recall == pytest.approx((needed <= trial.nprobe).mean())
     seconds = frame.build_seconds + frame.search_seconds
     assert seconds[frame.chosen].tolist() == [seconds.min()]
 
@@ -187,6 +231,24 @@ def check_seats(result, folder):
     assert {row[0]: row[1:] for row in zip(*result.to_pydict().values())} == expected
 
 
+def check_diversity(result, folder):
+    hits = sql.statement(
+        "SELECT roleid, clubid, distance FROM hits ORDER BY roleid, ranking", **sql.index_search(10)
+    )
+    clubids, clubs = load(folder, sql.CLUBS, "clubid")
+    between, expected = squared_distances(clubs, clubs), []
+    for roleid, own in run_sql(hits, folder).to_pandas().groupby("roleid"):
+        ids, distances, picked = own.clubid.tolist(), own.distance.to_numpy(), [0]
+        apart = between[np.ix_(*[np.searchsorted(clubids, ids)] * 2)]
+        expected.append((roleid, 0, ids[0], 0, distances[0], None))
+        for place in range(1, min(10, len(ids))):
+            gaps = apart[picked].min(axis=0)
+            _, n = min((cost, n) for n, cost in enumerate(distances - gaps / 2) if n not in picked)
+            expected.append((roleid, place, ids[n], n, distances[n], gaps[n]))
+            picked.append(n)
+    assert sorted(zip(*result.to_pydict().values())) == expected
+
+
 def check_quantiles(result, folder):
     hits = run_sql(
         sql.statement("SELECT ranking, distance FROM hits", **sql.index_search(10)), folder
@@ -243,18 +305,27 @@ def check_rerank(result, folder):
         assert area_under_curve(frame.score) >= area_under_curve(-frame.distance) + 0.01
 
 
-def check_live_answers(result, folder):
-    """Each request is answered once, from vectors that its clubs really had at some time."""
-    requests = run_sql(f"FROM ({sql.REQUESTS}) WHERE coalesce(wanted, 100) > 0", folder).to_pylist()
-    requests = {request["request_id"]: request for request in requests}
-    clubids, states = load(folder, f"FROM ({sql.CLUB_STATES}) WHERE v IS NOT NULL", "clubid")
-    frame = result.to_pandas().sort_values(["request_id", "distance", "clubid"])
-    if load(folder, sql.CLUBS, "clubid")[0]:
-        assert set(frame.request_id) == set(requests)
-    for request_id, hits in frame.groupby("request_id"):
-        request = requests[request_id]
-        assert hits.ranking.tolist() == list(range(min(len(hits), request["wanted"] or 100)))
-        possible = set(zip(clubids, squared_distances(np.array([request["v"]]), states)[0]))
-        assert hits.clubid.is_unique and set(zip(hits.clubid, hits.distance)) <= possible
-    last_answers = frame[frame.batch == frame.batch.max()]
-    assert set(last_answers.clubid) <= set(load(folder, sql.UPDATED_CLUBS, "clubid")[0])
+def check_live_answers(result, folder, store):
+    """Each request has its whole list from the version that it names, and retraining helps."""
+    versions = [store.table.version(n + 1) for n in range(store.table.current().number)]
+    centres = [store.centres(version).vectors for version in versions]
+    stored = [store.lists(version).orderBy("clubid").toArrow() for version in versions]
+    clubs = [(x["clubid"].to_pylist(), to_matrix(x["vector"], 64)) for x in stored]
+    for held, relation in ((clubs[0], sql.CLUBS), (clubs[-1], sql.UPDATED_CLUBS)):
+        np.testing.assert_equal(held, load(folder, relation, "clubid"))
+    swaps = [n for n in range(1, len(versions)) if not np.array_equal(centres[n], centres[n - 1])]
+    assert swaps
+    for n in swaps:
+        assert summed_spread(clubs[n][1], centres[n]) < summed_spread(clubs[n][1], centres[n - 1])
+
+    frame = result.to_pandas().sort_values("ranking")
+    answers = dict(list(frame.groupby("request_id")))
+    assert frame.index_version.max() == len(versions)
+    wanting = f"FROM ({sql.REQUESTS}) WHERE coalesce(wanted, 100) > 0"
+    for request in run_sql(wanting, folder).to_pylist():
+        hits = answers.pop(request["request_id"], frame[:0])
+        n = max(hits.index_version, default=1) - 1
+        (reached,) = reached_lists(np.array([request["v"]]), clubs[n], centres[n], 10)
+        expected = list(enumerate(reached[: request["wanted"] or 100]))
+        assert list(zip(hits.ranking, zip(hits.distance, hits.clubid))) == expected
+    assert not answers

@@ -29,6 +29,9 @@ SHARDS = [
     "part-[x]*",
     "part-～",
     "part-\U0001f600",
+    "part-00000._COPYING_",
+    "part-2025-03-01T10:00.csv",
+    "part-00009.csv.gz",
 ]
 OTHER_FILES = [
     "_SUCCESS",

@@ -5,19 +5,22 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from nearwise import Centres, IvfIndex, retrieve_csv, retrieve_csv_batches, retrieve_table
 from nearwise.__main__ import main
+from nearwise.jobs.attempts import EmptyShard, read_journal
 from nearwise.jobs.shard_run import ShardRun
 from nearwise.operators.neighbors import RESULT_SCHEMA
-from nearwise.sinks.csv import read_result_csv, write_csv
+from nearwise.sinks.csv import read_result_csv, write_csv, write_csv_batches
 from nearwise.sinks.quarantine import InvalidInput
-from nearwise.sources.catalog import create_database
-from nearwise.sources.shards import read_vector_csv, union_shards
+from nearwise.sources.catalog import create_database, temporary_database
+from nearwise.sources.replay import lay_out_files
+from nearwise.sources.shards import UnreadableShard, read_vector_csv, union_shards
 from nearwise.streaming.batches import await_all
 from nearwise.streaming.shards import retrieve_file_stream
-from tests.support import rows
+from tests.support import limits, rows
 
 SMALL = {"dim": 2, "nlist": 2, "nprobe": 2, "k": 2}
 RESULT = [
@@ -67,6 +70,26 @@ def test_shards_are_numbered_by_path_across_folders(spark, clubs, tmp_path):
     assert rows(numbered) == [(1, "10"), (1, "11"), (2, "020"), (2, "22"), (4, "10")]
 
 
+@pytest.mark.parametrize("name", ["part-1._COPYING_", "part-10:00.csv"])
+def test_a_shard_that_spark_would_not_read_is_an_error(spark, tmp_path, name):
+    folder = folder_of(tmp_path, {"part-0": "1,0,0\n", name: "2,0,0\n"})
+    with pytest.raises(UnreadableShard, match=name):
+        read_vector_csv(spark, folder, 2)
+
+
+def test_a_large_shard_is_laid_out_in_pieces_and_read_as_one(spark, tmp_path):
+    lines = spark.range(900).selectExpr(
+        "if(id < 890, 'part-a:b', 'part-c') AS file_name", "id + 1 AS line_no", "id || ',1' AS line"
+    )
+    with limits(spark, task_rows=100):
+        folder = lay_out_files(lines, f"{tmp_path}/a folder")
+    assert max(file.read_text().count("\n") for file in Path(folder).glob("*/*.txt")) <= 100
+    folder_of(Path(folder, "part-backups"), {"part-0": "5,1\n"})
+    folder_of(Path(folder), {"part-b": "5,1\n"})
+    batches = union_shards(spark, [folder], 1).groupBy("batch").count()
+    assert rows(batches) == [(1, 890), (2, 1), (3, 10)]
+
+
 @pytest.mark.parametrize(
     "line", ["1,0", "2,1,1,1", "3,x,1", "4,,1", "5,NaN,1", "6,1e39,1", ",1,1", " "]
 )
@@ -97,6 +120,20 @@ def test_csv_job_appends_overwrites_and_quarantines(spark, players, clubs, outpu
     assert rows(read_result_csv(spark, output)) == sorted(RESULT * 2)
     retrieve_csv(spark, players, clubs, output, mode="overwrite", **SMALL)
     assert rows(read_result_csv(spark, output)) == RESULT
+    assert spark.read.parquet(f"{output}_quarantine").count() == 2
+
+
+@pytest.mark.parametrize("write", [write_csv, write_csv_batches])
+def test_a_failed_overwrite_keeps_the_old_rows(spark, output, write):
+    def stored():
+        return {file: file.read_bytes() for file in Path(output).parent.rglob("*.csv")}
+
+    result = spark.range(50).selectExpr("id", "id % 2 AS batch")
+    write(result, output)
+    before = stored()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write(result.where("assert_true(id < 40) IS NULL"), output, mode="overwrite")
+    assert before and stored() == before
 
 
 def test_batch_job_reports_the_rows_of_this_run_per_batch(spark, players, clubs, output):
@@ -138,7 +175,7 @@ def test_table_job_creates_appends_overwrites_and_quarantines(spark, tmp_path):
         assert rows(spark.table(result)) == sorted(expected * copies)
     assert spark.catalog.getTable(result).description
     assert all(column.description for column in spark.catalog.listColumns(result))
-    rejected = spark.table(f"{result}_quarantine").distinct()
+    rejected = spark.table(f"{result}_quarantine")
     assert rows(rejected) == [("player", "5", [None, 0.0], "bad_component")]
 
 
@@ -168,6 +205,46 @@ def test_a_resumed_run_keeps_finished_batches_and_replaces_the_rest(spark, playe
         run().pending()
 
 
+def test_the_command_line_resumes_a_run_with_its_index_and_its_stored_batches(
+    spark, players, clubs, output
+):
+    def run(*options):
+        sizes = [f"--{name}={value}" for name, value in SMALL.items()]
+        main(["shard-by-shard", players, clubs, output, *sizes, *options])
+
+    with pytest.raises(EmptyShard, match="part-1"):
+        run("--on-empty=fail")
+    stored = {file: file.stat().st_mtime_ns for file in Path(output, "batch=1").iterdir()}
+    folder_of(Path(clubs), {"part-2": "99,9,4\n"})
+    with pytest.raises(InvalidInput, match="x-part-2"):
+        run("--on-invalid=fail")
+    # Made-up remains of a write that was cut off, and of its entry in the journal.
+    folder_of(Path(output, "batch=3"), {"part-cut.csv": "4,22,0,1.0\n4,0"})
+    torn = '{"attempt": 2, "batch": 3, "file_name": "x-part-2.csv", "outcome": "stored", "val'
+    folder_of(Path(output, "_run", "journal"), {"torn.json": torn})
+    run()
+    run()
+
+    assert all(file.stat().st_mtime_ns == changed for file, changed in stored.items())
+    assert rows(read_result_csv(spark, output, by="batch INT").drop("batch")) == RESULT
+    assert spark.read.parquet(f"{output}_quarantine/side=player").count() == 2
+    assert rows(read_journal(spark, output).drop("seconds")) == [
+        (1, 1, "part-0", "stored", 2, 0, 4, 1.0),
+        (1, 2, "part-1", "failed", 0, 0, 0, 0.0),
+        (2, 2, "part-1", "stored", 0, 0, 0, 0.0),
+        (2, 3, "x-part-2.csv", "failed", 1, 2, 0, 0.0),
+        (3, 3, "x-part-2.csv", "stored", 1, 2, 2, 1.0),
+    ]
+    with pytest.raises(ValueError, match="was begun with"):
+        run("--k=3")
+
+
+def test_a_temporary_database_leaves_the_catalog(spark):
+    with temporary_database(spark) as name:
+        spark.range(1).write.saveAsTable(f"{name}.numbers")
+    assert not spark.catalog.databaseExists(name)
+
+
 def test_streamed_files_are_answered_once_even_if_progress_is_lost(
     spark, players, index, output, tmp_path
 ):

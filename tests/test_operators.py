@@ -190,9 +190,9 @@ def test_codes_are_short_and_rank_nearly_like_the_vectors(spark, tmp_path):
     index = CompressedIndex(spark, f"{tmp_path}/index")
     assert {len(row.code) for row in index.codes.collect()} == {8}
     truth = squared_distances(players, clubs).argsort(axis=1)[:, :10]
-    with limits(spark, unindexed_rows=100):
-        lists = index.search_lists(vector_table(spark, "roleid", players), 10)
-        hits = flatten_neighbors(lists).collect()
+    assert index.codes.select("cell").distinct().count() > 40
+    lists = index.search_lists(vector_table(spark, "roleid", players), 10)
+    hits = flatten_neighbors(lists).collect()
     assert sum(hit.clubid in truth[hit.roleid] for hit in hits) >= 0.85 * truth.size
 
 

@@ -2,26 +2,41 @@
 
 import re
 from datetime import datetime
+from functools import partial
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from nearwise import Centres, IndexStore, IvfIndex
+from nearwise.config import session_settings, streaming_session
 from nearwise.jobs import refresh
+from nearwise.operators.cells import assign_cells
+from nearwise.operators.knn import search_any_length
+from nearwise.operators.updates import winning_updates
+from nearwise.operators.vectors import stage
 from nearwise.sinks import quarantine
-from nearwise.sources.feeds import REQUEST_SCHEMA, UPDATE_SCHEMA, stream_feed, with_vector
+from nearwise.sources.feeds import (
+    REQUEST_SCHEMA,
+    UPDATE_SCHEMA,
+    VISIT_SCHEMA,
+    stream_feed,
+    with_vector,
+)
 from nearwise.storage import keyed_table
 from nearwise.storage.keyed_table import KeyedTable
 from nearwise.storage.scratch import shared_folder
-from nearwise.streaming import batches
+from nearwise.streaming import attribution, batches
 from nearwise.streaming import requests as request_streams
 from nearwise.streaming import updates as update_streams
 from nearwise.streaming.batches import await_all
-from tests.support import limits, physical_plan, rows, vector_table
+from tests.support import limits, physical_plan, rows, settings, vector_table
 
 CENTRES = Centres.numbered(np.array([[0.0], [10.0]]))
 
@@ -63,11 +78,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
-@pytest.mark.parametrize("base_rows", [4, 100])
-def test_compaction_keeps_the_latest_row_of_every_key(spark, tmp_path, monkeypatch, base_rows):
+@pytest.mark.parametrize(("base_rows", "by"), [(4, None), (100, None), (100, "value")])
+def test_compaction_keeps_the_latest_row_of_every_key(spark, tmp_path, monkeypatch, base_rows, by):
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
     table, expected = KeyedTable(spark, tmp_path), dict.fromkeys(range(base_rows), 0)
-    table.replace(spark.createDataFrame(expected.items(), "id long, value long"))
+    table.replace(spark.createDataFrame(expected.items(), "id long, value long"), by)
     first_version = table.read()
     for value, key in enumerate([1, 500, 1, 2], 1):
         table.upsert(spark.createDataFrame([(key, value)], "id long, value long"))
@@ -93,11 +108,27 @@ def test_a_tiled_search_reads_only_the_probed_cells_of_a_stored_index(spark, sto
     assert rows(hits) == [(0, 2, 0, 3.25**2)]
 
 
-def test_one_cell_is_read_without_the_others(store, tmp_path):
-    # The other cell's files are deliberately corrupted.
-    for file in tmp_path.glob("index/data/*/cell=0/*.parquet"):
+def test_one_cell_is_read_without_the_others(spark, store, tmp_path):
+    for puts in ([(1, 4, [8.0]), (2, 5, [0.0])], [(3, 1, [7.0]), (4, 4, [3.0])]):
+        feed = updates_of(spark, *((n, club, "put", vector, n) for n, club, vector in puts))
+        store.apply(winning_updates(with_vector(feed), "clubid", 1))
+    # The other cell's files are deliberately corrupted, in the base and in both change sets.
+    files = list(tmp_path.glob("index/data/*/cell=0/*.parquet"))
+    for file in files:
         file.write_bytes(b"unreadable")
-    assert rows(store.lists().where("cell = 1").select("clubid", "vector")) == [(3, [9.0])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cell = store.lists().where("cell = 1").select("clubid", "vector")
+        assert len(files) == 3 and rows(cell) == [(1, [7.0]), (3, [9.0])]
+        assert "SortMergeJoin" not in physical_plan(cell)
+
+
+def test_changes_whose_keys_would_not_fit_a_broadcast_are_folded_in(spark, store):
+    with limits(spark, broadcast_bytes=12):
+        for club, change_sets in ((1, 1), (2, 0)):
+            feed = with_vector(updates_of(spark, (club, club, "delete", None, 1)))
+            store.apply(winning_updates(feed, "clubid", 1))
+            assert len(store.table.current().changes) == change_sets
+    assert rows(store.lists().select("clubid")) == [(3,)]
 
 
 def test_an_index_of_another_dimension_is_refused(store):
@@ -163,7 +194,7 @@ def deliver(spark, tmp_path, monkeypatch):
 
         return real(stream, handle_then_crash, *options)
 
-    for module in (batches, request_streams, update_streams):
+    for module in (attribution, batches, request_streams, update_streams):
         monkeypatch.setattr(module, "for_each_batch", for_each_batch)
 
     def run(records, job, *arguments, crash=False, **options):
@@ -227,6 +258,89 @@ def test_a_drifted_index_is_retrained_and_deleted_clubs_stay_deleted(
     assert list(found) == [[(1,), (2,), (3,)], [(2,), (3,), (4,)]]
 
 
+def test_centres_that_are_no_better_are_not_swapped_in(spark, clubs, tmp_path, monkeypatch):
+    store = update_streams.create_trained_index(f"{tmp_path}/index", clubs, nlist=2, dim=1)
+    trained = store.table.current().properties
+    store.table.set_properties(distances=99.0)
+    monkeypatch.setattr(update_streams, "settle_centroids", lambda *_: CENTRES)
+    assert not update_streams.retrain_if_drifted(store, 0.1, nlist=2)
+    assert store.table.current().properties == trained
+    monkeypatch.setattr(store, "lists", Mock(side_effect=AssertionError("the index was read")))
+    assert not update_streams.retrain_if_drifted(store, 0.1, nlist=2)
+
+
+def test_requests_are_answered_while_a_retraining_is_held_open(
+    spark, clubs, deliver, tmp_path, monkeypatch
+):
+    begun, allowed, settle = Event(), Event(), update_streams.settle_centroids
+
+    def held_open(*arguments):
+        begun.set()
+        assert allowed.wait(120)
+        return settle(*arguments)
+
+    monkeypatch.setattr(update_streams, "settle_centroids", held_open)
+    store = update_streams.create_trained_index(f"{tmp_path}/index", clubs, nlist=2, dim=1)
+    updates_of(spark, (1, 4, "put", [99.0], 1)).write.parquet(f"{tmp_path}/updates")
+    updates = stream_feed(spark, f"{tmp_path}/updates", UPDATE_SCHEMA)
+    options = {"max_drift": 0.1, "nlist": 2, "dim": 1}
+    upkeep = update_streams.maintain_index(updates, store, f"{tmp_path}/upkeep", **options)
+    try:
+        assert begun.wait(120)
+        job = request_streams.answer_requests, store.open, f"{tmp_path}/answers"
+        deliver(requests_of(spark, (1, 5, 1, [98.0], 1)), *job)
+    finally:
+        allowed.set()
+        await_all(upkeep)
+    answers = spark.read.parquet(f"{tmp_path}/answers").select("clubid", "index_version")
+    assert rows(answers) == [(4, 2)] and store.centres().vectors.max() == 99
+
+
+def test_a_long_stream_leaves_no_checkpoints_or_broadcasts_behind(spark, clubs, tmp_path):
+    context, found = spark.sparkContext, []
+    lists = stage(assign_cells(clubs, CENTRES))
+
+    def leftovers():
+        checkpoints = Path(urlsplit(context.getCheckpointDir()).path).glob("rdd-*")
+        return {*checkpoints, *Path(context._temp_dir).iterdir()}
+
+    requests = requests_of(spark, *((n, n, 1, [1.0], 1) for n in range(20)))
+    requests.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": "unset"}):
+        session = streaming_session(spark, 1)
+    stream = stream_feed(session, f"{tmp_path}/inbox", REQUEST_SCHEMA, bytes_per_batch=1)
+    stream, before = stream.dropDuplicates(["request_id"]), leftovers()
+
+    def sink(answers, _):
+        found.extend(answers.collect())
+
+    search = partial(batches.search_stream, stream, lambda: IvfIndex(CENTRES, lists), 1, 1, sink)
+    await_all([query := search(f"{tmp_path}/progress")])
+    assert len(found) == len(query.recentProgress) == 20 and len(leftovers() - before) <= 1
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+
+
+def test_a_list_beyond_one_tasks_share_is_ranked_as_rows(spark):
+    players = vector_table(spark, "roleid", [[0], [0]], [3, 25])
+    with limits(spark, task_rows=10):
+        index = IvfIndex.from_centres(vector_table(spark, "clubid", np.c_[:30]), CENTRES)
+        hits = search_any_length(index, players, F.col("roleid"), 2)
+    assert rows(hits) == [(wanted, n, n, n * n) for wanted in (3, 25) for n in range(wanted)]
+    assert "Window" in physical_plan(hits)
+
+
+def test_a_late_request_corrects_the_credit_of_a_visit(spark, clubs, deliver, tmp_path):
+    table, index = KeyedTable(spark, f"{tmp_path}/credits"), IvfIndex.from_centres(clubs, CENTRES)
+    visits = [(1, 5, 2, day(29), True), (2, 5, 2, day(27), None), (3, 5, 3, day(28), False)]
+    spark.createDataFrame(visits, VISIT_SCHEMA).write.parquet(f"{tmp_path}/visits")
+    visits = stream_feed(spark, f"{tmp_path}/visits", VISIT_SCHEMA)
+    job = attribution.attribute_visits, visits, index, table
+    deliver(requests_of(spark, (7, 5, 2, [1.0], 1)), *job)
+    assert rows(table.read()) == [(1, 5, 2, True, 7, 1)]
+    deliver(requests_of(spark, (8, 5, 1, [2.0], 1), (6, 5, None, [9.0], 1)), *job, crash=True)
+    assert rows(table.read()) == [(1, 5, 2, True, 8, 0), (3, 5, 3, False, 6, 0)]
+
+
 def test_centres_learn_from_each_update_once(spark, deliver, tmp_path):
     job = update_streams.learn_centres, CENTRES, f"{tmp_path}/centres"
     first = (1, 1, "put", [1.0], 1)

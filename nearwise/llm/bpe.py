@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from nearwise.kernels.arrays import slices, to_lists, to_numpy
 from nearwise.llm.text import chunk_slices, strings
-from nearwise.llm.word_shuffle import BLOCK_BYTES, Encoder, encode_by_distinct_words
+from nearwise.llm.word_shuffle import (
+    BLOCK_BYTES,
+    Encoder,
+    encode_by_distinct_words,
+    releasing_memory,
+)
 
 # The pre-tokens of GPT-2: contractions, then letters, digits or symbols after an optional space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,9 +97,9 @@ def bpe_decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.concat_arrays([join(lists[rows]) for rows in slices(0, len(lists), 256)])
+            yield from (join(lists[rows]) for rows in slices(0, len(lists), 128))
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(releasing_memory(decode), "binary")("ids"))
 
 
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:

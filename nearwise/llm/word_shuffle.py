@@ -63,14 +63,24 @@ def encode_by_distinct_words(
     texts = spread_small(texts_of(docs)).sortWithinPartitions("doc_id", "text")
     # A parcel is routed by its bucket, as a negative number, and a layout by its block. Both sides
     # of the join read this one shuffle, so the texts are split once and the layouts move once.
-    sent = texts.mapInArrow(explode, schema).repartition("route")
+    sent = texts.mapInArrow(releasing_memory(explode), schema).repartition("route")
     answers = sent.mapInArrow(
         partial(_answer, make_encoder=make_encoder),
         "route long, bucket long, sizes binary, content binary",
     )
     parcels = F.collect_list(F.struct("bucket", "sizes", "content")).alias("answers")
     joined = sent.join(answers.groupBy("route").agg(parcels).hint("merge"), "route")
-    return joined.mapInArrow(partial(_reassemble, finish=finish), columns)
+    return joined.mapInArrow(releasing_memory(partial(_reassemble, finish=finish)), columns)
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same task, after which its worker does not sit idle on Arrow's freed buffers."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
 
 
 def _pack(numbers: np.ndarray) -> bytes:

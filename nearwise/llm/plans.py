@@ -76,7 +76,7 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 
 
 def quality_model(spark: SparkSession, folder: str) -> Forest:
-    """The quality model of a folder's documents, fitted outside the held-out third of its labels."""
+    """The quality model of a folder's documents, fitted to two thirds of its labels."""
     data = Dataset(spark, folder)
     return fit_quality(data.table("documents"), _training_labels(data, "quality", _in_fold(1, 3)))
 

@@ -24,7 +24,7 @@ def fit_quality(
     max_examples: int = MAX_EXAMPLES,
     boosting: Boosting = Boosting(),
 ) -> Forest:
-    """Learn from ``labels`` (``doc_id`` and a ``label`` of 1 for good) what good documents are like.
+    """Learn from ``labels`` (``doc_id`` and a ``label`` of 1 for good) what good texts are like.
 
     The statistics of at most ``max_examples`` labelled documents are collected to grow the trees.
     With labels of one class every text gets that class, and with none every text scores 0.5.
@@ -47,7 +47,7 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: Forest, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, as they are, to which ``score_quality`` gives at least ``threshold``."""
+    """The rows of ``docs``, unchanged, to which ``score_quality`` gives at least ``threshold``."""
     return spread_small(docs).where(_score(model) >= threshold)
 
 

@@ -2,6 +2,8 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
 
 def within_distance(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions make the strings equal.
@@ -15,7 +17,12 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     for _ in ("from the front", "from the back"):
         shared = len(commonprefix([one, other]))
         one, other = one[shared:][::-1], other[shared:][::-1]
-    return max(len(one), len(other)) <= limit or edit_distance(one, other) <= limit
+    if max(len(one), len(other)) <= limit:
+        return True
+    # Cutting as much from the end of both never adds to their distance, and is far cheaper.
+    cut = max(0, min(len(one), len(other)) - 3 * limit // 2)
+    heads = one[: len(one) - cut], other[: len(other) - cut]
+    return edit_distance(*heads) <= limit and (not cut or edit_distance(one, other) <= limit)
 
 
 def _word_by_word(one: list[str], other: list[str]) -> int:
@@ -37,9 +44,9 @@ def edit_distance(one: str, other: str) -> int:
     """The distance, by Myers's bit-parallel method with a whole column in one integer."""
     if not one:
         return len(other)
-    matches: dict[str, int] = {}
-    for place, character in enumerate(one):
-        matches[character] = matches.get(character, 0) | 1 << place
+    codes = np.frombuffer(one.encode("utf-32-le"), np.uint32)
+    places = ((c, np.packbits(codes == ord(c), bitorder="little")) for c in set(one) & set(other))
+    matches = {character: int.from_bytes(bits, "little") for character, bits in places}
     column = (1 << len(one)) - 1
     rises, falls = column, 0
     for character in other:

@@ -10,8 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 from tokenizers import Tokenizer
 
+from nearwise.functions.vectors import quoted
 from nearwise.kernels.arrays import slices, to_numpy
 from nearwise.llm.complements import Pattern, plan_sequences
 from nearwise.llm.documents import keep_result, map_chunks, texts_of
@@ -76,9 +78,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``sequence_id`` and ``offset`` are replaced. No rows give no rows.
     """
     _require_capacity(capacity)
-    row = F.struct("*").alias("row")
-    rows = pieces.select(F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size"), row)
-    rows = keep_result(rows.withColumn("draw", F.xxhash64("row")), "pieces")
+    size = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size")
+    plain = [quoted(x.name) for x in pieces.schema if isinstance(x.dataType, AtomicType)]
+    rows = pieces.select(size, F.xxhash64(*plain).alias("draw"), F.struct("*").alias("row"))
+    rows = keep_result(rows, "pieces")
     rows = rows.withColumn("share", F.pmod("draw", F.lit(shuffle_partitions(pieces))))
     shares = rows.groupBy("size", "share").count()
     patterns = plan_sequences(dict(rows.groupBy("size").count().collect()), capacity)

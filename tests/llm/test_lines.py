@@ -96,6 +96,13 @@ def test_edit_distance_is_that_of_the_full_table(one, other, limit):
     assert within_distance(one, other, limit) == (levenshtein(one, other) <= limit)
 
 
+def test_very_long_lines_of_the_same_few_words_are_told_apart():
+    random = Random(4)
+    one, other = (" ".join(random.choices(["left", "right", "up"], k=20_000)) for _ in range(2))
+    assert not within_distance(one, other, len(one) // 20)
+    assert within_distance(one, reworded(random, one, 100), len(one) // 20)
+
+
 def test_cuts_may_overlap_and_keep_lines_apart():
     assert cut_out("A. B. C.\nD. E.", [[6, 12], [3, 9]]) == "A.\nE."
     assert cut_out("A. B. C.", [[3, 6]]) == "A. C."

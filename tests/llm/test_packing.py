@@ -90,7 +90,8 @@ def test_pieces_hold_the_tokenizers_ids_in_few_sequences(spark, name):
 
 def test_other_columns_are_carried_and_equal_rows_get_their_own_places(spark):
     carried = [f"'x' AS {name}" for name in (*CLASHING, "n", "sequence_id", "offset")]
-    packed = pack_pieces(spark.range(900).selectExpr("3 AS length", *carried), 10).toPandas()
+    pieces = spark.range(900).selectExpr("3 AS length", "map(1, 2) AS `a.map`", *carried)
+    packed = pack_pieces(pieces, 10).toPandas()
     assert len(packed) == 900 and assert_gapless(packed, 10) == 300
     assert (packed[[*CLASHING, "n"]] == "x").all(axis=None)
 

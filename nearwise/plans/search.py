@@ -21,6 +21,9 @@ from nearwise.sources.dataset import Dataset
 from nearwise.storage.index_store import IndexStore
 from nearwise.storage.scratch import scratch_folder
 
+# The estimate of recall is somewhat hopeful on large tables, so this leaves room above 0.9.
+EXPECTED_RECALL = 0.98
+
 
 def exact_knn_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every player row's true 100 nearest club rows: the answer that an index approximates."""
@@ -107,7 +110,7 @@ def similar_players(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's approximately nearest 100 other players."""
     players = stage(Dataset(spark, sf_dir).players())
     others = replace(players, frame=players.frame.toDF("similar_id", "vector"))
-    hits = knn.knn_join_at_recall(players, others, skip_self=True)
+    hits = knn.knn_join_at_recall(players, others, K, EXPECTED_RECALL, skip_self=True)
     return hits.select("roleid", "ranking", "similar_id", "distance")
 
 
@@ -136,7 +139,7 @@ def cosine_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def inner_product_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's 100 clubs of approximately the highest dot product."""
     data = Dataset(spark, sf_dir)
-    hits = knn.knn_join_at_recall(data.players(), data.clubs(), metric=INNER_PRODUCT)
+    hits = knn.knn_join_at_recall(data.players(), data.clubs(), K, EXPECTED_RECALL, INNER_PRODUCT)
     return hits.select("roleid", "ranking", "clubid", "score")
 
 

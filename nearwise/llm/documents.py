@@ -66,18 +66,18 @@ def keep_result(frame: DataFrame, label: str) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every row of ``docs`` as the struct ``row``, beside its document's row of ``findings``.
+    """Each row with an id as the struct ``row``, beside its document's row of ``findings``.
 
-    Within the struct, no column of ``docs`` can clash with another. Rows without an id have no
-    findings, and bypass the join, where they would all meet in one task.
+    Within the struct, no column of ``docs`` can clash with another. Rows without an id are left to
+    the caller, since they would all meet in one task. Findings are never broadcast: they grow with
+    the corpus, and Spark would judge them by their compressed size.
     """
-    rows = docs.select(
+    rows = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.hash(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("version"),
         F.struct("*").alias("row"),
     )
-    joined = rows.where("doc_id IS NOT NULL").join(findings, IDENTITY, "left")
-    return joined.unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
+    return rows.join(findings.hint("merge"), IDENTITY, "left")
 
 
 def remove_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -95,6 +95,7 @@ def remove_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     text, cuts = F.col("row.text").cast("string"), F.col("cuts")
     shortened = F.arrow_udf(run, "string")(F.when(cuts.isNotNull(), text), cuts)
     edited = attach(docs, keep_result(gathered, "cuts")).select("row", shortened.alias("rest"))
+    edited = edited.union(docs.where("doc_id IS NULL").select(F.struct("*"), F.lit(None)))
     removed = F.when(F.col("rest").isNotNull(), F.length(text) - F.length("rest")).otherwise(0)
     row = F.col("row").withField("text", F.coalesce("rest", text))
     row = row.withField("removed_chars", removed.cast("long"))

@@ -71,7 +71,7 @@ def drop_near_duplicates(
     """
     labelled = _label(docs, words, threshold, tiling)
     losers = labelled.where("NOT first").select(*IDENTITY, F.lit(True).alias("lost")).distinct()
-    rows = attach(docs.where("doc_id IS NOT NULL"), losers).where("doc_id IS NOT NULL")
+    rows = attach(docs, losers)
     copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy("lost"))
     stay = rows.where("lost IS NULL").withColumn("copy", copy).where("copy = 1")
     return stay.select("row.*").union(docs.where("doc_id IS NULL"))
@@ -84,7 +84,7 @@ def _label(docs: DataFrame, words: int, threshold: float, tiling: Tiling) -> Dat
     texts = versioned(docs)
 
     def fetch(items: DataFrame) -> DataFrame:
-        wanted = texts.join(items.select("node", *IDENTITY), IDENTITY)
+        wanted = texts.join(items.select("node", *IDENTITY).hint("merge"), IDENTITY)
         return wanted.select("node", "text").dropDuplicates(["node"])
 
     sketch = partial(_sketch_chunk, words=words, band=band_width(threshold))

@@ -16,6 +16,7 @@ from nearwise.llm.text import (
     Words,
     fold_alphanumeric,
     hash_runs,
+    hash_windows,
     mix,
     offsets_of,
     places_in,
@@ -37,12 +38,20 @@ class SpanSize:
     """When consecutive sentences are long enough not to repeat by chance.
 
     That is at so many ``sentences`` with so many ``words`` in all, or at ``enough_words`` in any
-    number of sentences.
+    number of sentences. Where sentences run on so that ``passage_words`` words hold no such span,
+    ``run_on_words`` of these words stand in for one.
     """
 
     sentences: int = 3
     words: int = 20
     enough_words: int = 30
+    run_on_words: int = 40
+    passage_words: int = 51
+
+    def __post_init__(self) -> None:
+        require_positive(**vars(self))
+        if self.run_on_words > self.passage_words:
+            raise ValueError("run_on_words must be at most passage_words")
 
 
 def dedup_passages(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
@@ -54,12 +63,15 @@ def dedup_passages(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     sentence do not count. A span's first occurrence is the earliest in the document with the
     smallest id; the sentences of all others go, also within that document.
 
+    A sentence is cut into only where a span of run-on words repeats. These spans are chosen by
+    their words and not by their place, so no verbatim copy of a passage of ``size.passage_words``
+    stays whole, even if it has no punctuation or was pasted into the middle of a sentence.
+
     Null and empty texts, and rows without an id, pass unchanged, and a text that loses everything
     becomes empty. Rows that share an id are one document: they take nothing from each other. Other
     columns are carried along, but one that is called ``removed_chars`` is replaced. No rows give
     no rows.
     """
-    require_positive(sentences=size.sentences, words=size.words, enough_words=size.enough_words)
     texts = versioned(docs).where("doc_id IS NOT NULL")
     with Workspace(docs.sparkSession, "spans") as work:
         spans = work.store(map_chunks(texts, _SPANS, partial(_describe_spans, size=size)))
@@ -111,24 +123,65 @@ def _spans(owners: np.ndarray, counts: np.ndarray, size: SpanSize) -> tuple[np.n
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _describe_spans(chunk: pa.RecordBatch, size: SpanSize) -> dict:
-    characters = Characters(strings(chunk["text"]))
+def _run_on_starts(words: Words, first: np.ndarray, stop: np.ndarray, size: SpanSize) -> np.ndarray:
+    """The first words of the spans for passages that hold none of the words' ``first:stop`` runs.
+
+    A run counts only with a word of the passage on either side, since the sentence ends around it
+    are then the same in every copy. Each other passage picks the start with the lowest hash, so
+    neighbours mostly agree (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+    """
+    total = len(words.hashes)
+    soonest = np.full(total + 1, total)
+    np.minimum.at(soonest, first, stop)
+    soonest = np.minimum.accumulate(soonest[::-1])[::-1][1:]
+    text_stops = np.repeat(np.cumsum(words.per_text), words.per_text)
+    bare = np.flatnonzero(np.arange(total) + size.passage_words <= np.minimum(soonest, text_stops))
+    chosen = bare
+    for step in range(1, size.passage_words - size.run_on_words + 1):
+        chosen = np.where(words.hashes[bare + step] < words.hashes[chosen], bare + step, chosen)
+    return chosen[np.diff(chosen, prepend=-1) != 0]
+
+
+def _hashed_spans(characters: Characters, size: SpanSize) -> list[np.ndarray]:
+    """Each span's start, end and two hashes, in order of their starts."""
     words = Words(characters, fold_alphanumeric)
     owners, counts, starts, ends = _sentences(characters, words)
     first, last = _spans(owners, counts, size)
-    owners, lengths = owners[first], last - first + 1
+    lengths, before = last - first + 1, offsets_of(counts)
     covered = np.repeat(first, lengths) + places_in(lengths)
-    hashes, checks = (
-        hash_runs(hash_runs(words.hashes, counts, seed)[covered], lengths, seed) for seed in (1, 2)
-    )
-    again = np.ones(len(first), bool)
+    whole = [starts[first], ends[last]]
+
+    heads = _run_on_starts(words, before[first], before[last + 1], size)
+    tails = words.ends[heads + size.run_on_words - 1]
+    run_on = [words.starts[heads], tails + (characters.codes[tails] == ord(" "))]
+    for seed in (1, 2):
+        whole.append(hash_runs(hash_runs(words.hashes, counts, seed)[covered], lengths, seed))
+        run_on.append(hash_windows(words.hashes, heads, size.run_on_words, seed))
+    columns = [np.concatenate(both) for both in zip(whole, run_on)]
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
+
+
+def _describe_spans(chunk: pa.RecordBatch, size: SpanSize) -> dict:
+    """A row for each span. Overlapping repeats within a text need no join, and make one row."""
+    characters = Characters(strings(chunk["text"]))
+    starts, ends, hashes, checks = _hashed_spans(characters, size)
+    owners = characters.text_of(starts)
+    again = np.ones(len(starts), bool)
     again[np.unique(hashes + mix(owners), return_index=True)[1]] = False
+
+    repeats, wanted = np.flatnonzero(again), ~again
+    reached = np.maximum.accumulate(np.concatenate([[0], ends[repeats]]))
+    leading = np.flatnonzero(starts[repeats] >= reached[:-1])
+    ends[repeats[leading]] = np.maximum.reduceat(ends[repeats], leading)
+    wanted[repeats[leading]] = True
+    owners = owners[wanted]
     return {
-        "hash": hashes.view(np.int64),
-        "check": checks.astype(np.int32),
+        "hash": hashes[wanted].view(np.int64),
+        "check": checks[wanted].astype(np.int32),
         "doc_id": chunk["doc_id"].take(owners),
         "version": chunk["version"].take(owners),
-        "start": (starts[first] - characters.offsets[owners]).astype(np.int32),
-        "end": (ends[last] - characters.offsets[owners]).astype(np.int32),
-        "again": again,
+        "start": (starts[wanted] - characters.offsets[owners]).astype(np.int32),
+        "end": (ends[wanted] - characters.offsets[owners]).astype(np.int32),
+        "again": again[wanted],
     }

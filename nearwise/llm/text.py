@@ -79,6 +79,15 @@ def hash_runs(values: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndar
     return np.diff(_running_hashes(mix(values, seed), lengths, seed)[offsets_of(lengths)])
 
 
+def hash_windows(values: np.ndarray, starts: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """A polynomial hash of the ``width`` values from each start on, at no cost for overlaps."""
+    powers, inverses = (
+        np.cumprod(np.full(len(values), base, np.uint64)) for base in (_STEP, pow(_STEP, -1, 2**64))
+    )
+    running = offsets_of(mix(values, seed) * powers)
+    return (running[starts + width] - running[starts]) * inverses[starts]
+
+
 def _running_hashes(mixed: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """Running sums of hashed values, each times a random odd number for its place in its run."""
     factors = mix(~np.arange(lengths.max(initial=0)), seed) | 1

@@ -7,7 +7,7 @@ import pytest
 
 from nearwise.llm import dedup_passages
 from nearwise.llm.passages import SpanSize
-from tests.llm.corpus import documents, in_order, odd_rows, prose, sentence
+from tests.llm.corpus import documents, in_order, odd_rows, prose, sentence, words
 from tests.support import rows
 
 
@@ -59,6 +59,43 @@ def test_the_first_copy_and_all_other_text_stay_as_they_are(spark):
     assert result.columns == docs.columns
 
 
+def test_no_copy_of_a_long_passage_stays_whole_however_it_is_punctuated(spark):
+    random, records, surroundings = Random(6), [], {}
+
+    def rambling(count, chance):
+        return " ".join(word + "." * (random.random() < chance) for word in words(random, count))
+
+    for case in range(300):
+        chance = random.choice([0, 0.02, 0.05, 0.1])
+        passage = rambling(random.choice([51, 51, 60, 200]), chance)
+        for doc_id in (case, 1000 + case):
+            before, after = (rambling(random.choice([0, 3, 70]), chance) for _ in range(2))
+            records.append((doc_id, f"{before} {passage} {after}"))
+            surroundings[doc_id] = before, after
+
+    found = rows(dedup_passages(documents(spark, records)))
+    for (doc_id, old), (_, new, _) in zip(in_order(records), found, strict=True):
+        before, after = surroundings[doc_id]
+        assert new.startswith(before) and new.endswith(after)
+        assert new == old if doc_id < 1000 else len(old.split()) - len(new.split()) >= 20
+
+
+def test_run_on_text_loses_only_long_repeats(spark):
+    random = Random(7)
+    shared, long = words(random, 39), words(random, 2000)
+    texts = [words(random, 60) + shared + words(random, 60) for _ in range(2)]
+    texts += [long, ["lead", *long, "tail"], ["spam"] * 100_000]
+    found = rows(dedup_passages(documents(spark, [*enumerate(map(" ".join, texts))])))
+    assert [removed for _, _, removed in found[:3]] == [0, 0, 0]
+    assert all(0 < len(text.split()) <= 24 for _, text, _ in found[3:])
+
+
+@pytest.mark.parametrize("sizes", [{"words": 0}, {"run_on_words": 52}])
+def test_impossible_sizes_are_refused(sizes):
+    with pytest.raises(ValueError):
+        SpanSize(**sizes)
+
+
 def test_texts_without_any_word(spark):
     records = [(1, None), (2, ""), (3, "?! ...")]
     assert rows(dedup_passages(documents(spark, records))) == [(*row, 0) for row in records]

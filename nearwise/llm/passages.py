@@ -1,7 +1,7 @@
 """Removing passages that repeat, by hashing sliding spans of sentences."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,12 @@ from nearwise.storage.scratch import Workspace
 
 # With 96 bits, even 10^13 different spans are unlikely to include two with the same key.
 _KEY = ["hash", "check"]
+_RANGE = [*IDENTITY, "start", "end"]
 _SPANS = "hash long, check int, doc_id long, version int, start int, end int, again boolean"
 
+# Spans are joined in so many shares of their hashes, so one share's shuffle is on disk at a time.
+_SHARES = 2
+
 # What may stand between two words: white space, a full stop, and an end that needs no space.
 _SPACE, _STOP = 1, 2
 _STOPS, _ENDS = ".!?…؟।", "\n。！？"
@@ -75,9 +79,16 @@ def dedup_passages(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     texts = versioned(docs).where("doc_id IS NOT NULL")
     with Workspace(docs.sparkSession, "spans") as work:
         spans = work.store(map_chunks(texts, _SPANS, partial(_describe_spans, size=size)))
-        shared = in_groups(spans.where("NOT again"), _KEY, ["doc_id"], owner=F.min("doc_id"))
-        later = shared.where("doc_id > owner").drop("owner").unionByName(spans.where("again"))
-        return remove_ranges(docs, later.select(*IDENTITY, "start", "end"))
+        shares = (spans.where(f"NOT again AND pmod(hash, {_SHARES}) = {n}") for n in range(_SHARES))
+        later = [work.store(_in_later_documents(share)) for share in shares]
+        repeats = reduce(DataFrame.union, later, spans.where("again").select(_RANGE))
+        return remove_ranges(docs, repeats)
+
+
+def _in_later_documents(spans: DataFrame) -> DataFrame:
+    """The ranges of the spans that a document with a smaller id holds too."""
+    shared = in_groups(spans, _KEY, ["doc_id"], owner=F.min("doc_id"))
+    return shared.where("doc_id > owner").select(_RANGE)
 
 
 def _mark(character: str) -> int:

@@ -33,6 +33,9 @@ _LINES = (
     "simhash binary"
 )
 _LOWEST_BITS = 0x0101010101010101
+# A block leaves out a part only of a line with so many words, and at most this share of its
+# letters. What is left of others would be shared by too many unlike lines.
+_MIN_WORDS, _MAX_LEFT_OUT = 6, 1 / 3
 
 
 def dedup_lines(
@@ -45,11 +48,12 @@ def dedup_lines(
     """``docs`` with one occurrence left of each group of similar lines, and ``removed_chars``.
 
     A line's normal form is its words in lower case, without punctuation and with every digit as 0.
-    Its SimHash, over its distinct words, has so many ``blocks``. Two lines are linked if they agree
-    in a whole block, as they must if fewer than ``blocks`` bits differ, and if the edit similarity
-    of their normal forms (1 - distance / longer length) reaches ``similarity``. Of each connected
-    group, the first line of the document with the smallest id stays. Unrelated lines share a block
-    by chance once in ``256 ** block_bytes`` pairs, so give billions of lines 5 or 6 bytes.
+    Its SimHash has so many ``blocks``, each over the distinct words outside one part of the line.
+    Two lines are linked if they agree in a whole block, as they must if fewer than ``blocks`` bits
+    differ or if only such a part was reworded, and if the edit similarity of their normal forms
+    (1 - distance / longer length) reaches ``similarity``. Of each connected group, the first line
+    of the document with the smallest id stays. Unrelated lines share a block by chance once in
+    ``256 ** block_bytes`` pairs, so give billions of lines 5 or 6 bytes.
 
     Lines without a letter or digit always stay. Null and empty texts, and rows without an id, pass
     unchanged, and a text that loses every line becomes empty. Rows that are equal in id and text
@@ -67,7 +71,7 @@ def dedup_lines(
     slack = 1 - Fraction(similarity).limit_denominator()
     fetch, compare = partial(_fetch, texts), partial(_compare, blocks=blocks, slack=slack)
     with Workspace(docs.sparkSession, "lines") as work:
-        lines = map_chunks(texts, _LINES, partial(_describe_lines, size=blocks * block_bytes))
+        lines = map_chunks(texts, _LINES, partial(_describe_lines, blocks=blocks, size=block_bytes))
         lines = work.store(lines.withColumn("node", F.monotonically_increasing_id()))
         groups = similar_groups(lines, F.array(*keys), fetch, compare, work, tiling)
         place = F.struct(*IDENTITY, "start")
@@ -87,19 +91,19 @@ def normal_form(line: str) -> str:
     return " ".join(folded.split())
 
 
-def simhashes(features: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+def simhashes(features: np.ndarray, counts: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     """``size`` bytes for each consecutive, non-empty set of features: the majority of each bit.
 
     Votes are added eight to a long, 255 features at a time. Half of the bits give a tie to 1.
     """
     loads = -(-counts // 255)
     starts = np.repeat(offsets_of(counts)[:-1], loads) + 255 * places_in(loads)
-    tallies = np.empty((len(starts), 8 * -(-size // 8)), np.uint64)
-    for column in range(0, tallies.shape[1], 8):
-        bits = mix(features, column)
-        for shift in range(8):
+    tallies = np.empty((len(starts), size), np.uint64)
+    for column in range(0, size, 8):
+        bits = mix(features, seed * size + column)
+        for shift in range(min(8, size - column)):
             tallies[:, column + shift] = np.add.reduceat((bits >> shift) & _LOWEST_BITS, starts)
-    tallies, firsts = tallies.view(np.uint8)[:, : 8 * size], offsets_of(loads)
+    tallies, firsts = tallies.view(np.uint8), offsets_of(loads)
     votes = tallies[firsts[:-1]].astype(np.int32)
     for line in np.flatnonzero(loads > 1):
         votes[line] = tallies[firsts[line] : firsts[line + 1]].sum(axis=0)
@@ -107,14 +111,41 @@ def simhashes(features: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray
     return np.packbits(2 * votes + ties > counts.astype(np.int32)[:, None], axis=1)
 
 
-def _describe_lines(chunk: pa.RecordBatch, size: int) -> dict:
+def block_simhashes(words: Words, counts: np.ndarray, blocks: int, size: int) -> np.ndarray:
+    """So many ``blocks`` of ``size`` bytes for each consecutive, non-empty line of words.
+
+    A line is cut into as many parts of about equally many words. A word that occurs in only one
+    part has no vote in that part's block, so replacing it leaves the block as it is.
+    """
+    owners, tag_bits = owners_of(counts), blocks.bit_length()
+    parts = places_in(counts) * blocks // counts.take(owners)
+    slots = owners * blocks + parts
+    letters = np.bincount(slots, words.lengths, len(counts) * blocks).reshape(-1, blocks)
+    allowed = np.where(counts >= _MIN_WORDS, letters.sum(axis=1) * _MAX_LEFT_OUT, 0)
+    tags = np.where((letters <= allowed[:, None]).take(slots), parts, blocks).view(np.uint64)
+
+    tagged, counts = distinct_per_run(words.hashes << tag_bits | tags, counts)
+    features, offsets = tagged >> tag_bits, offsets_of(counts)
+    fresh = np.ones(len(features) + 1, bool)
+    fresh[1:-1] = features[1:] != features[:-1]
+    fresh[offsets] = True
+    silent_in = np.where(fresh[1:], tagged - (features << tag_bits), blocks)
+
+    def block(number: int) -> np.ndarray:
+        voters = np.flatnonzero(fresh[:-1] & (silent_in != number))
+        return simhashes(features.take(voters), np.diff(voters.searchsorted(offsets)), size, number)
+
+    return np.hstack([block(number) for number in range(blocks)])
+
+
+def _describe_lines(chunk: pa.RecordBatch, blocks: int, size: int) -> dict:
     characters = Characters(strings(chunk["text"]))
     words, offsets = Words(characters, _fold), characters.line_offsets()
     counts = words.counts_between(offsets)
     worded = counts > 0
     starts, sizes, counts = offsets[:-1][worded], np.diff(offsets)[worded], counts[worded]
     owners = characters.text_of(starts)
-    fingerprints = simhashes(*distinct_per_run(words.hashes, counts), size)
+    fingerprints = block_simhashes(words, counts, blocks, size)
     return {
         "doc_id": chunk["doc_id"].take(owners),
         "version": chunk["version"].take(owners),

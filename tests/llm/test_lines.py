@@ -34,9 +34,14 @@ def levenshtein(one, other):
 
 
 def simhash_blocks(form):
-    features = np.unique(Words(Characters([form]), fold_alphanumeric).hashes)
-    fingerprint = simhashes(features, np.array([len(features)]), 32).tobytes()
-    return {(block, fingerprint[4 * block : 4 * block + 4]) for block in range(8)}
+    hashes, blocks = Words(Characters([form]), fold_alphanumeric).hashes % 2**60, set()
+    lengths = np.array([len(word) for word in form.split()])
+    for block in range(8):
+        left_out = np.arange(len(hashes)) * 8 // len(hashes) == block
+        left_out &= len(hashes) >= 6 and 3 * lengths[left_out].sum() <= lengths.sum()
+        features = np.unique(hashes[~left_out])
+        blocks.add((block, simhashes(features, np.array([len(features)]), 4, block).tobytes()))
+    return blocks
 
 
 def brute_force(records):
@@ -82,6 +87,17 @@ def test_one_line_of_each_connected_group_stays(spark):
     assert rows(result.select(carried).distinct()) == [("x",) * len(carried)]
 
 
+def test_a_line_with_one_word_replaced_goes_exactly_if_it_is_similar(spark):
+    random = Random(8)
+    originals = [sentence(random, length) for length in (7, 8, 12, 20, 50, 200) for _ in range(30)]
+    variants = [reworded(random, line, 1) for line in originals]
+    found = rows(dedup_lines(documents(spark, [*enumerate(originals + variants)])))
+    forms = zip(map(normal_form, originals), map(normal_form, variants))
+    similar = [100 * edit_distance(a, b) <= 15 * max(len(a), len(b)) for a, b in forms]
+    assert [text == "" for _, text, _ in found] == [False] * len(originals) + similar
+    assert 150 < sum(similar) < len(similar)
+
+
 def test_simhash_is_the_majority_of_each_bit_however_many_the_features():
     counts = np.array([1, 3, 255, 257, 1001])
     features = mix(np.arange(counts.sum()))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
+from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,34 +82,51 @@ def dedup_lines(
         return remove_ranges(docs, later)
 
 
+@cache
 def _fold(character: str) -> int:
     return ord("0") if character.isdecimal() else fold_alphanumeric(character)
 
 
-def normal_form(line: str) -> str:
-    """The form in which lines are compared."""
-    folded = line.translate({ord(character): _fold(character) or " " for character in set(line)})
-    return " ".join(folded.split())
+def normal_forms(lines: list[str]) -> list[str]:
+    """The forms in which lines are compared."""
+    characters = Characters(lines)
+    folded = characters.translate(lambda character: _fold(character) or ord(" "), np.uint32)
+    kept = folded != ord(" ")
+    kept[1:] |= kept[:-1]
+    joined = folded[kept].tobytes().decode("utf-32-le")
+    offsets = offsets_of(np.add.reduceat(kept, characters.offsets[:-1], dtype=np.int32))
+    return [joined[start:stop].rstrip(" ") for start, stop in pairwise(offsets.tolist())]
 
 
-def simhashes(features: np.ndarray, counts: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
+def simhashes(
+    features: np.ndarray, counts: np.ndarray, size: int, voters: list[np.ndarray] | None = None
+) -> np.ndarray:
     """``size`` bytes for each consecutive, non-empty set of features: the majority of each bit.
 
+    ``voters`` marks, for each of several equal blocks of the bytes, the features that count there.
     Votes are added eight to a long, 255 features at a time. Half of the bits give a tie to 1.
     """
-    loads = -(-counts // 255)
-    starts = np.repeat(offsets_of(counts)[:-1], loads) + 255 * places_in(loads)
+    voters = voters or [np.ones(len(features), bool)]
+    loads, heads, width = -(-counts // 255), offsets_of(counts)[:-1], size // len(voters)
+    starts = np.repeat(heads, loads) + 255 * places_in(loads)
     tallies = np.empty((len(starts), size), np.uint64)
-    for column in range(0, size, 8):
-        bits = mix(features, seed * size + column)
-        for shift in range(min(8, size - column)):
-            tallies[:, column + shift] = np.add.reduceat((bits >> shift) & _LOWEST_BITS, starts)
+    turnouts = np.empty((len(counts), len(voters), 1), np.int32)
+    mask, lanes = np.empty((2, len(features)), np.uint64)
+    for byte in range(size):
+        if byte % 8 == 0:
+            bits = mix(features, byte)
+        if byte % width == 0:
+            mask[:] = voters[byte // width]
+            turnouts[:, byte // width, 0] = np.add.reduceat(mask, heads)
+            mask *= _LOWEST_BITS
+        tallies[:, byte] = np.add.reduceat(np.bitwise_and(bits, mask, out=lanes), starts)
+        bits >>= 1
     tallies, firsts = tallies.view(np.uint8), offsets_of(loads)
     votes = tallies[firsts[:-1]].astype(np.int32)
     for line in np.flatnonzero(loads > 1):
         votes[line] = tallies[firsts[line] : firsts[line + 1]].sum(axis=0)
-    ties = np.arange(8 * size, dtype=np.int32) % 2
-    return np.packbits(2 * votes + ties > counts.astype(np.int32)[:, None], axis=1)
+    votes += votes + np.arange(8 * size, dtype=np.int32) % 2
+    return np.packbits(votes.reshape(-1, len(voters), 8 * width) > turnouts).reshape(-1, size)
 
 
 def block_simhashes(words: Words, counts: np.ndarray, blocks: int, size: int) -> np.ndarray:
@@ -129,13 +147,9 @@ def block_simhashes(words: Words, counts: np.ndarray, blocks: int, size: int) ->
     fresh = np.ones(len(features) + 1, bool)
     fresh[1:-1] = features[1:] != features[:-1]
     fresh[offsets] = True
-    silent_in = np.where(fresh[1:], tagged - (features << tag_bits), blocks)
-
-    def block(number: int) -> np.ndarray:
-        voters = np.flatnonzero(fresh[:-1] & (silent_in != number))
-        return simhashes(features.take(voters), np.diff(voters.searchsorted(offsets)), size, number)
-
-    return np.hstack([block(number) for number in range(blocks)])
+    silent_in = np.where(fresh[1:], tagged - (features << tag_bits), blocks).astype(np.int32)
+    voters = [fresh[:-1] & (silent_in != block) for block in range(blocks)]
+    return simhashes(features, counts, blocks * size, voters)
 
 
 def _describe_lines(chunk: pa.RecordBatch, blocks: int, size: int) -> dict:
@@ -164,15 +178,16 @@ def _fetch(texts: DataFrame, lines: DataFrame) -> DataFrame:
         sources, wanted = strings(chunk["text"]), chunk["lines"].flatten()
         owners = owners_of(to_numpy(chunk["lines"].value_lengths()))
         places = zip(owners, wanted.field("start").to_pylist(), wanted.field("size").to_pylist())
-        forms = [normal_form(sources[owner][start : start + size]) for owner, start, size in places]
+        written = [sources[owner][start : start + size] for owner, start, size in places]
         return {
             "node": wanted.field("node"),
             "simhash": wanted.field("simhash"),
-            "line": pa.array(forms, pa.string()),
+            "line": pa.array(normal_forms(written), pa.string()),
         }
 
     listed = F.collect_list(F.struct("node", "simhash", "start", "size")).alias("lines")
-    sources = texts.join(lines.groupBy(IDENTITY).agg(listed), IDENTITY).select("text", "lines")
+    by_document = lines.groupBy(IDENTITY).agg(listed).hint("shuffle_hash")
+    sources = texts.join(by_document, IDENTITY).select("text", "lines")
     forms = map_chunks(sources, "node long, simhash binary, line string", cut)
     return forms.dropDuplicates(["node"])
 

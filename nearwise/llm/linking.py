@@ -65,11 +65,11 @@ def similar_groups(
     """
     copies = in_groups(items.select("node", *DIGEST), DIGEST, ["node"], component=F.min("node"))
     copies = work.store(copies.where("node != component").select("node", "component"))
-    originals = items.join(copies, "node", "left_anti")
+    originals = items.join(copies.hint("shuffle_hash"), "node", "left_anti")
     entries = originals.select("node", "size", F.explode(buckets).alias("bucket"))
     members = in_groups(entries, ["bucket"], ["node"], hub=F.min("node"))
     members = work.store(members.select("hub", "node", "size").distinct())
-    contents = work.store(fetch(items.join(members, "node", "left_semi")))
+    contents = work.store(fetch(items.join(members.hint("shuffle_hash"), "node", "left_semi")))
 
     def components_in(tiles: DataFrame, *tile: str) -> DataFrame:
         filled = tiles.join(contents.hint("merge"), "node")
@@ -170,5 +170,5 @@ def with_group_totals(
 ) -> DataFrame:
     """The items that ``similar_groups`` linked to any other, with their component's ``totals``."""
     ends = groups.select(F.explode(F.array("node", "component")).alias("node"), "component")
-    linked = work.store(items.join(ends.dropDuplicates(["node"]), "node"))
+    linked = work.store(items.join(ends.dropDuplicates(["node"]).hint("shuffle_hash"), "node"))
     return in_groups(linked, ["component"], ["node"], **totals)

@@ -1,15 +1,16 @@
 """Line deduplication, against a comparison of all pairs of lines."""
 
 from random import Random
+from unicodedata import category
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearwise.llm import dedup_lines
 from nearwise.llm.documents import cut_out
 from nearwise.llm.edit_distance import edit_distance, within_distance
-from nearwise.llm.lines import normal_form, simhashes
+from nearwise.llm.lines import normal_forms, simhashes
 from nearwise.llm.linking import Tiling
 from nearwise.llm.text import Characters, Words, fold_alphanumeric, mix
 from tests.llm.corpus import (
@@ -33,6 +34,11 @@ def levenshtein(one, other):
     return row[-1]
 
 
+def normal_form(line):
+    spaced = (c if category(c)[0] in "LMN" else " " for c in line)
+    return " ".join("".join("0" if c.isdecimal() else c.lower()[0] for c in spaced).split())
+
+
 def simhash_blocks(form):
     hashes, blocks = Words(Characters([form]), fold_alphanumeric).hashes % 2**60, set()
     lengths = np.array([len(word) for word in form.split()])
@@ -40,7 +46,8 @@ def simhash_blocks(form):
         left_out = np.arange(len(hashes)) * 8 // len(hashes) == block
         left_out &= len(hashes) >= 6 and 3 * lengths[left_out].sum() <= lengths.sum()
         features = np.unique(hashes[~left_out])
-        blocks.add((block, simhashes(features, np.array([len(features)]), 4, block).tobytes()))
+        fingerprint = simhashes(features, np.array([len(features)]), 32).tobytes()
+        blocks.add((block, fingerprint[4 * block : 4 * block + 4]))
     return blocks
 
 
@@ -98,6 +105,12 @@ def test_a_line_with_one_word_replaced_goes_exactly_if_it_is_similar(spark):
     assert 150 < sum(similar) < len(similar)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(), min_size=1))
+def test_lines_are_normalised_together_as_one_by_one(lines):
+    assert normal_forms(lines) == [*map(normal_form, lines)]
+
+
 def test_simhash_is_the_majority_of_each_bit_however_many_the_features():
     counts = np.array([1, 3, 255, 257, 1001])
     features = mix(np.arange(counts.sum()))

@@ -10,71 +10,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearwise.config import require_positive
-from nearwise.kernels.arrays import rows_to_bytes, to_numpy
 from nearwise.llm.documents import IDENTITY, map_chunks, remove_ranges, versioned
 from nearwise.llm.edit_distance import within_distance
+from nearwise.llm.line_buckets import heads_agree, heads_of, line_hubs
+from nearwise.llm.line_keys import allowed_edits
 from nearwise.llm.linking import Tiling, similar_groups, with_group_totals
-from nearwise.llm.text import (
-    Characters,
-    Words,
-    distinct_per_run,
-    fold_alphanumeric,
-    hash_runs,
-    mix,
-    offsets_of,
-    owners_of,
-    places_in,
-    strings,
-)
+from nearwise.llm.text import Characters, Words, fold_alphanumeric, hash_runs, offsets_of, strings
 from nearwise.storage.scratch import Workspace
 
 _LINES = (
-    "doc_id long, version int, start int, size int, digest_high long, digest_low long, "
-    "simhash binary"
+    "doc_id long, version int, start int, size int, digest_high long, digest_low long, text string"
 )
-_LOWEST_BITS = 0x0101010101010101
-# A block leaves out a part only of a line with so many words, and at most this share of its
-# letters. What is left of others would be shared by too many unlike lines.
-_MIN_WORDS, _MAX_LEFT_OUT = 6, 1 / 3
+# So few lines are compared sooner than their heads are.
+_FEW_LINES = 8
 
 
 def dedup_lines(
     docs: DataFrame,
     similarity: float = 0.85,
-    blocks: int = 8,
-    block_bytes: int = 4,
+    miss_chance: float = 0.01,
     tiling: Tiling = Tiling(block_rows=128),
 ) -> DataFrame:
     """``docs`` with one occurrence left of each group of similar lines, and ``removed_chars``.
 
     A line's normal form is its words in lower case, without punctuation and with every digit as 0.
-    Its SimHash has so many ``blocks``, each over the distinct words outside one part of the line.
-    Two lines are linked if they agree in a whole block, as they must if fewer than ``blocks`` bits
-    differ or if only such a part was reworded, and if the edit similarity of their normal forms
-    (1 - distance / longer length) reaches ``similarity``. Of each connected group, the first line
-    of the document with the smallest id stays. Unrelated lines share a block by chance once in
-    ``256 ** block_bytes`` pairs, so give billions of lines 5 or 6 bytes.
+    Two lines are linked if the edit similarity of their normal forms (1 - distance / longer length)
+    reaches ``similarity``. Of each connected group, the first line of the document with the
+    smallest id stays.
+
+    No pair of lines of up to 48 characters is missed. Longer ones are found by a run of characters
+    that they share. Its size is chosen so that a pair just at ``similarity``, with its edits at
+    random places, lacks one with at most ``miss_chance``. Fewer edits, or edits of whole words,
+    leave longer runs, and evenly spaced ones shorter. With a ``miss_chance`` of 0 no pair at all is
+    missed, but far more unrelated lines meet.
 
     Lines without a letter or digit always stay. Null and empty texts, and rows without an id, pass
     unchanged, and a text that loses every line becomes empty. Rows that are equal in id and text
     are one document and get the same result. Other columns are carried along, but one that is
     called ``removed_chars`` is replaced. No rows give no rows.
     """
-    require_positive(blocks=blocks, block_bytes=block_bytes)
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")
+    if not 0 <= miss_chance < 1:
+        raise ValueError(f"miss_chance must be at least 0 and below 1, not {miss_chance}")
     texts = versioned(docs).where("doc_id IS NOT NULL")
-    keys = [
-        F.xxhash64(F.lit(block), F.substring("simhash", 1 + block * block_bytes, block_bytes))
-        for block in range(blocks)
-    ]
     slack = 1 - Fraction(similarity).limit_denominator()
-    fetch, compare = partial(_fetch, texts), partial(_compare, blocks=blocks, slack=slack)
+    hubs = partial(line_hubs, slack=slack, miss_chance=miss_chance)
     with Workspace(docs.sparkSession, "lines") as work:
-        lines = map_chunks(texts, _LINES, partial(_describe_lines, blocks=blocks, size=block_bytes))
+        lines = map_chunks(texts, _LINES, _describe_lines)
         lines = work.store(lines.withColumn("node", F.monotonically_increasing_id()))
-        groups = similar_groups(lines, F.array(*keys), fetch, compare, work, tiling)
+        groups = similar_groups(lines, hubs, _fetch, partial(_compare, slack=slack), work, tiling)
         place = F.struct(*IDENTITY, "start")
         places = lines.select("node", *IDENTITY, "start", "size")
         linked = with_group_totals(places, groups, work, head=F.min(place))
@@ -98,68 +83,15 @@ def normal_forms(lines: list[str]) -> list[str]:
     return [joined[start:stop].rstrip(" ") for start, stop in pairwise(offsets.tolist())]
 
 
-def simhashes(
-    features: np.ndarray, counts: np.ndarray, size: int, voters: list[np.ndarray] | None = None
-) -> np.ndarray:
-    """``size`` bytes for each consecutive, non-empty set of features: the majority of each bit.
-
-    ``voters`` marks, for each of several equal blocks of the bytes, the features that count there.
-    Votes are added eight to a long, 255 features at a time. Half of the bits give a tie to 1.
-    """
-    voters = voters or [np.ones(len(features), bool)]
-    loads, heads, width = -(-counts // 255), offsets_of(counts)[:-1], size // len(voters)
-    starts = np.repeat(heads, loads) + 255 * places_in(loads)
-    tallies = np.empty((len(starts), size), np.uint64)
-    turnouts = np.empty((len(counts), len(voters), 1), np.int32)
-    mask, lanes = np.empty((2, len(features)), np.uint64)
-    for byte in range(size):
-        if byte % 8 == 0:
-            bits = mix(features, byte)
-        if byte % width == 0:
-            mask[:] = voters[byte // width]
-            turnouts[:, byte // width, 0] = np.add.reduceat(mask, heads)
-            mask *= _LOWEST_BITS
-        tallies[:, byte] = np.add.reduceat(np.bitwise_and(bits, mask, out=lanes), starts)
-        bits >>= 1
-    tallies, firsts = tallies.view(np.uint8), offsets_of(loads)
-    votes = tallies[firsts[:-1]].astype(np.int32)
-    for line in np.flatnonzero(loads > 1):
-        votes[line] = tallies[firsts[line] : firsts[line + 1]].sum(axis=0)
-    votes += votes + np.arange(8 * size, dtype=np.int32) % 2
-    return np.packbits(votes.reshape(-1, len(voters), 8 * width) > turnouts).reshape(-1, size)
-
-
-def block_simhashes(words: Words, counts: np.ndarray, blocks: int, size: int) -> np.ndarray:
-    """So many ``blocks`` of ``size`` bytes for each consecutive, non-empty line of words.
-
-    A line is cut into as many parts of about equally many words. A word that occurs in only one
-    part has no vote in that part's block, so replacing it leaves the block as it is.
-    """
-    owners, tag_bits = owners_of(counts), blocks.bit_length()
-    parts = places_in(counts) * blocks // counts.take(owners)
-    slots = owners * blocks + parts
-    letters = np.bincount(slots, words.lengths, len(counts) * blocks).reshape(-1, blocks)
-    allowed = np.where(counts >= _MIN_WORDS, letters.sum(axis=1) * _MAX_LEFT_OUT, 0)
-    tags = np.where((letters <= allowed[:, None]).take(slots), parts, blocks).view(np.uint64)
-
-    tagged, counts = distinct_per_run(words.hashes << tag_bits | tags, counts)
-    features, offsets = tagged >> tag_bits, offsets_of(counts)
-    fresh = np.ones(len(features) + 1, bool)
-    fresh[1:-1] = features[1:] != features[:-1]
-    fresh[offsets] = True
-    silent_in = np.where(fresh[1:], tagged - (features << tag_bits), blocks).astype(np.int32)
-    voters = [fresh[:-1] & (silent_in != block) for block in range(blocks)]
-    return simhashes(features, counts, blocks * size, voters)
-
-
-def _describe_lines(chunk: pa.RecordBatch, blocks: int, size: int) -> dict:
-    characters = Characters(strings(chunk["text"]))
+def _describe_lines(chunk: pa.RecordBatch) -> dict:
+    texts = strings(chunk["text"])
+    characters = Characters(texts)
     words, offsets = Words(characters, _fold), characters.line_offsets()
     counts = words.counts_between(offsets)
     worded = counts > 0
     starts, sizes, counts = offsets[:-1][worded], np.diff(offsets)[worded], counts[worded]
     owners = characters.text_of(starts)
-    fingerprints = block_simhashes(words, counts, blocks, size)
+    forms = normal_forms([line for text in texts for line in text.split("\n")])
     return {
         "doc_id": chunk["doc_id"].take(owners),
         "version": chunk["version"].take(owners),
@@ -167,39 +99,24 @@ def _describe_lines(chunk: pa.RecordBatch, blocks: int, size: int) -> dict:
         "size": sizes.astype(np.int32),
         "digest_high": hash_runs(words.hashes, counts, 1).view(np.int64),
         "digest_low": hash_runs(words.hashes, counts, 2).view(np.int64),
-        "simhash": rows_to_bytes(fingerprints).cast(pa.binary()),
+        "text": pa.array(forms, pa.string()).filter(worded),
     }
 
 
-def _fetch(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(node, simhash, line)`` with the normal forms of some lines, cut from their documents."""
-
-    def cut(chunk: pa.RecordBatch) -> dict:
-        sources, wanted = strings(chunk["text"]), chunk["lines"].flatten()
-        owners = owners_of(to_numpy(chunk["lines"].value_lengths()))
-        places = zip(owners, wanted.field("start").to_pylist(), wanted.field("size").to_pylist())
-        written = [sources[owner][start : start + size] for owner, start, size in places]
-        return {
-            "node": wanted.field("node"),
-            "simhash": wanted.field("simhash"),
-            "line": pa.array(normal_forms(written), pa.string()),
-        }
-
-    listed = F.collect_list(F.struct("node", "simhash", "start", "size")).alias("lines")
-    by_document = lines.groupBy(IDENTITY).agg(listed).hint("shuffle_hash")
-    sources = texts.join(by_document, IDENTITY).select("text", "lines")
-    forms = map_chunks(sources, "node long, simhash binary, line string", cut)
-    return forms.dropDuplicates(["node"])
+def _fetch(lines: DataFrame) -> DataFrame:
+    return lines.select("node", "text")
 
 
-def _compare(tile: pa.RecordBatch, blocks: int, slack: Fraction) -> tuple[np.ndarray, Callable]:
-    lines, fingerprints = tile["line"].to_pylist(), tile["simhash"].to_pylist()
-    values = np.frombuffer(b"".join(fingerprints), f"S{len(fingerprints[0]) // blocks}")
-    share_a_block = (values.reshape(-1, 1, blocks) == values.reshape(-1, blocks)).any(axis=2)
+def _compare(tile: pa.RecordBatch, slack: Fraction) -> tuple[np.ndarray, Callable]:
+    lines = tile["text"].to_pylist()
+    sizes = np.array([len(line) for line in lines])
+    limits, lost = allowed_edits(sizes, slack), sizes[:, None] - sizes
+    possible = (lost >= 0) & (lost <= limits[:, None])
+    if len(lines) > _FEW_LINES:
+        pairs = possible.nonzero()
+        possible[pairs] = heads_agree(heads_of(Characters(lines)), sizes, *pairs, slack)
 
     def confirm(one: int, other: int) -> bool:
-        longer = max(len(lines[one]), len(lines[other]))
-        limit = longer * slack.numerator // slack.denominator
-        return within_distance(lines[one], lines[other], limit)
+        return within_distance(lines[one], lines[other], int(max(limits[one], limits[other])))
 
-    return share_a_block, confirm
+    return possible | possible.T, confirm

@@ -33,6 +33,9 @@ DIGEST = ["digest_high", "digest_low"]
 Fetch = Callable[[DataFrame], DataFrame]
 """From some rows of the items, ``node`` and whatever the comparison needs, one row per node."""
 
+Hubs = Callable[[DataFrame], DataFrame]
+"""From the distinct items, ``(hub, node, size)`` for groups to compare. A hub is in its group."""
+
 Comparison = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[int, int], bool]]]
 """From a tile, the matrix of pairs that may be linked, and a test that decides one of them."""
 
@@ -52,7 +55,7 @@ class Tiling:
 
 def similar_groups(
     items: DataFrame,
-    buckets: Column,
+    buckets: Column | Hubs,
     fetch: Fetch,
     compare: Comparison,
     work: Workspace,
@@ -61,13 +64,17 @@ def similar_groups(
     """``(node, component)`` for every item that is linked, directly or not, to a smaller one.
 
     ``items`` is a stored table with a unique ``node``, the two ``DIGEST`` columns and a ``size``
-    in characters. ``buckets`` is an array of longs. The component is named by its smallest node.
+    in characters. ``buckets`` is an array of longs, or a function that finds the hubs itself. The
+    component is named by its smallest node.
     """
     copies = in_groups(items.select("node", *DIGEST), DIGEST, ["node"], component=F.min("node"))
     copies = work.store(copies.where("node != component").select("node", "component"))
     originals = items.join(copies.hint("shuffle_hash"), "node", "left_anti")
-    entries = originals.select("node", "size", F.explode(buckets).alias("bucket"))
-    members = in_groups(entries, ["bucket"], ["node"], hub=F.min("node"))
+    if isinstance(buckets, Column):
+        entries = originals.select("node", "size", F.explode(buckets).alias("bucket"))
+        members = in_groups(entries, ["bucket"], ["node"], hub=F.min("node"))
+    else:
+        members = buckets(originals)
     members = work.store(members.select("hub", "node", "size").distinct())
     contents = work.store(fetch(items.join(members.hint("shuffle_hash"), "node", "left_semi")))
 

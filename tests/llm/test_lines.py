@@ -1,18 +1,20 @@
 """Line deduplication, against a comparison of all pairs of lines."""
 
+from itertools import combinations
 from random import Random
 from unicodedata import category
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearwise.llm import dedup_lines
 from nearwise.llm.documents import cut_out
 from nearwise.llm.edit_distance import edit_distance, within_distance
-from nearwise.llm.lines import normal_forms, simhashes
+from nearwise.llm.line_keys import surviving_run
+from nearwise.llm.lines import normal_forms
 from nearwise.llm.linking import Tiling
-from nearwise.llm.text import Characters, Words, fold_alphanumeric, mix
 from tests.llm.corpus import (
     CLASHING,
     components,
@@ -39,29 +41,23 @@ def normal_form(line):
     return " ".join("".join("0" if c.isdecimal() else c.lower()[0] for c in spaced).split())
 
 
-def simhash_blocks(form):
-    hashes, blocks = Words(Characters([form]), fold_alphanumeric).hashes % 2**60, set()
-    lengths = np.array([len(word) for word in form.split()])
-    for block in range(8):
-        left_out = np.arange(len(hashes)) * 8 // len(hashes) == block
-        left_out &= len(hashes) >= 6 and 3 * lengths[left_out].sum() <= lengths.sum()
-        features = np.unique(hashes[~left_out])
-        fingerprint = simhashes(features, np.array([len(features)]), 32).tobytes()
-        blocks.add((block, fingerprint[4 * block : 4 * block + 4]))
-    return blocks
+def is_similar(one, other):
+    return 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+
+
+def mistyped(random, line, edits):
+    """The line with so many made-up typos."""
+    characters = list(line)
+    for place in random.sample(range(len(line)), edits):
+        characters[place] = random.choice(["", "x", f"{line[place]}y"])
+    return "".join(characters)
 
 
 def brute_force(records):
     texts = sorted({record for record in records if None not in record})
     lines = [(text, n, line) for text in texts for n, line in enumerate(text[1].split("\n"))]
     lines = [(text, n, normal_form(line)) for text, n, line in lines if normal_form(line)]
-    blocks = [simhash_blocks(form) for _, _, form in lines]
-
-    def linked(one, other):
-        a, b = lines[one][2], lines[other][2]
-        return blocks[one] & blocks[other] and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
-
-    labels = components(len(lines), linked)
+    labels = components(len(lines), lambda one, other: is_similar(lines[one][2], lines[other][2]))
     later = {lines[place][:2] for place, label in enumerate(labels) if place != label}
 
     def shortened(record):
@@ -111,12 +107,33 @@ def test_lines_are_normalised_together_as_one_by_one(lines):
     assert normal_forms(lines) == [*map(normal_form, lines)]
 
 
-def test_simhash_is_the_majority_of_each_bit_however_many_the_features():
-    counts = np.array([1, 3, 255, 257, 1001])
-    features = mix(np.arange(counts.sum()))
-    alone = np.unpackbits(simhashes(features, np.ones(len(features), int), 12), axis=1)
-    majorities = [bits.mean(axis=0) > 0.5 for bits in np.split(alone, np.cumsum(counts)[:-1])]
-    assert (np.unpackbits(simhashes(features, counts, 12), axis=1) == majorities).all()
+def test_scattered_edits_are_found_as_by_comparing_all_pairs(spark):
+    random, lines = Random(9), []
+    for length in (12, 20, 30, 60) * 8:
+        line = sentence(random, length)
+        parts = line.split()
+        del parts[random.randrange(length)]
+        variants = reworded(random, line, length // 9), mistyped(random, line, len(line) // 9)
+        lines += [line, random.choice([*variants, " ".join(parts)])]
+    records = [*enumerate(lines)]
+    found = rows(dedup_lines(documents(spark, records)))
+    assert found == brute_force(records) and sum(text == "" for _, text, _ in found) >= 28
+
+
+def test_without_a_miss_chance_evenly_spaced_edits_are_found(spark):
+    random = Random(10)
+    lines = [normal_form(sentence(random, length)) for length in (8, 14, 28, 55, 110, 300)]
+    # Made-up corruption of every seventh character.
+    lines += ["".join("x" if n % 7 == 6 else c for n, c in enumerate(line)) for line in lines]
+    found = rows(dedup_lines(documents(spark, [*enumerate(lines)]), miss_chance=0))
+    assert [text == "" for _, text, _ in found] == [False] * 6 + [True] * 6
+
+
+@pytest.mark.parametrize("miss_chance", [0, 0.01, 0.3])
+def test_the_surviving_run_is_that_of_all_placings_of_the_edits(miss_chance):
+    longest = np.array([np.diff([-1, *at, 27]).max() - 1 for at in combinations(range(27), 4)])
+    run = surviving_run(27, 4, miss_chance)
+    assert (longest < run).mean() <= miss_chance < (longest <= run).mean()
 
 
 @given(st.text("ab é", max_size=40), st.text("ab é", max_size=40), st.integers(0, 20))

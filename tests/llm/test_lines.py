@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearwise.llm import dedup_lines
+from nearwise.llm import dedup_lines, line_buckets
 from nearwise.llm.documents import cut_out
 from nearwise.llm.edit_distance import edit_distance, within_distance
 from nearwise.llm.line_keys import surviving_run
@@ -153,3 +153,17 @@ def test_cuts_may_overlap_and_keep_lines_apart():
     assert cut_out("A. B. C.\nD. E.", [[6, 12], [3, 9]]) == "A.\nE."
     assert cut_out("A. B. C.", [[3, 6]]) == "A. C."
     assert cut_out("A. B.", [[3, 6]]) == "A."
+
+
+@pytest.mark.parametrize("crowded_rows", [2, line_buckets.CROWDED_ROWS])
+def test_short_lines_with_typos_are_found_as_by_comparing_all_pairs(
+    spark, monkeypatch, crowded_rows
+):
+    monkeypatch.setattr(line_buckets, "CROWDED_ROWS", crowded_rows)
+    random, lines = Random(11), ["Back to th top", "Back to the top"]
+    for length in (1, 2, 3, 4, 5) * 12:
+        line = normal_form(f"{random.choice(['', 'More on'])} {sentence(random, length)}")[:42]
+        lines += [line, mistyped(random, line, len(line) * 15 // 100 + random.choice([0, 0, 1]))]
+    records = [*enumerate(lines)]
+    found = rows(dedup_lines(documents(spark, records), tiling=Tiling(hub_rows=12, block_rows=12)))
+    assert found == brute_force(records) and sum(text == "" for _, text, _ in found) >= 35

@@ -18,10 +18,23 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_WARRANTY = """The Software is provided "as is", without warranty of any kind, express or
+implied, including but not limited to the warranties of merchantability, fitness for a particular
+purpose and noninfringement. In no event shall the authors or copyright holders be liable for any
+claim, damages or other liability, whether in an action of contract, tort or otherwise, arising
+from, out of or in connection with the Software or the use or other dealings in the Software."""
+
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
 with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
+_ISC_WARRANTY = """The software is provided "as is" and the author disclaims all warranties with
+regard to this software including all implied warranties of merchantability and fitness. In no event
+shall the author be liable for any special, direct, indirect, or consequential damages or any
+damages whatsoever resulting from loss of use, data or profits, whether in an action of contract,
+negligence or other tortious action, arising out of or in connection with the use or performance of
+this software."""
+
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
@@ -33,6 +46,16 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_WARRANTY = """This software is provided by the copyright holders and contributors "as is" and
+any express or implied warranties, including, but not limited to, the implied warranties of
+merchantability and fitness for a particular purpose are disclaimed. In no event shall the copyright
+holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or
+consequential damages (including, but not limited to, procurement of substitute goods or services;
+loss of use, data, or profits; or business interruption) however caused and on any theory of
+liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
+
 _APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -50,6 +73,17 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. The software is provided "as is", without
+warranty of any kind, express or implied, including but not limited to the warranties of
+merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors
+be liable for any claim, damages or other liability, whether in an action of contract, tort or
+otherwise, arising from, out of or in connection with the software or the use or other dealings in
+the software. For more information, please refer to https://unlicense.org"""
+
 # The GNU licenses by name, kind and version.
 _GNU = (
     ("GPL-2.0", "", "2"),
@@ -79,6 +113,11 @@ TEMPLATES = (
     Template("Apache-2.0", "licensed under the Apache License, Version 2.0", "Apache 2"),
     Template("MPL-2.0", _MOZILLA_NOTICE, "Mozilla 2"),
     Template("Unlicense", _UNLICENSE),
+    Template("MIT", f"{_MIT_GRANT} {_MIT_WARRANTY}"),
+    Template("ISC", f"{_ISC_GRANT} {_ISC_WARRANTY}"),
+    Template("BSD-2-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_WARRANTY}"),
+    Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_WARRANTY}", "endorse"),
+    Template("Unlicense", f"{_UNLICENSE} {_UNLICENSE_REST}"),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(

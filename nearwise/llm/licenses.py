@@ -1,6 +1,7 @@
 """Finding license texts and notices in documents, by patience alignment with templates."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -14,10 +15,12 @@ from pyspark.sql.types import DataType
 from nearwise.kernels.arrays import to_numpy
 from nearwise.llm.documents import spread_small, text_function
 from nearwise.llm.license_templates import TEMPLATES, Template
-from nearwise.llm.patience import align
+from nearwise.llm.patience import Pair, align
 from nearwise.llm.text import Characters, Words, fold_alphanumeric, offsets_of, owners_of
 
 _MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
+# However short a notice is, it may hold one phrase of so many words, like "terms of the".
+_PHRASE_WORDS = 5
 
 
 def scan_licenses(
@@ -27,8 +30,9 @@ def scan_licenses(
 
     Words are compared without case and punctuation. ``coverage`` is the share of a template's words
     that align with the characters from ``start`` to ``end``. It must reach ``min_coverage``, and so
-    must the share of aligned words within that range. Of matches that overlap, the one with the
-    most aligned and fewest other words is reported, and of equal ones the earlier template.
+    must the share of aligned words within that range, where one inserted phrase of up to five words
+    does not count. Of matches that overlap, the one with the most aligned and fewest other words is
+    reported, and of equal ones the earlier template.
 
     Null and empty texts have no matches. Every row is scanned on its own, whether its id is null or
     repeated. Other columns are carried along, but one that is called ``licenses`` is replaced. No
@@ -100,27 +104,44 @@ class Scanner:
         starts = np.flatnonzero(self._uses[template].take(numbers))
         places = np.arange(len(starts))
         density = np.searchsorted(starts, starts + len(wording)) - places
-        untried = np.searchsorted(starts, starts + reach) - places >= needed
+        untried = np.searchsorted(starts, starts + reach + _PHRASE_WORDS) - places >= needed
         for place in places[untried][np.argsort(-density[untried], kind="stable")].tolist():
             if not untried[place]:
                 continue
-            start = int(starts[place])
-            pairs = self._dense_part(align(numbers[start : start + reach].tolist(), wording))
-            aligned = {wording[position] for _, position in pairs}
-            if len(pairs) >= needed and self._essential[template] <= aligned:
-                first, last = start + pairs[0][0], start + pairs[-1][0]
-                if len(pairs) >= self._min_coverage * (last - first + 1):
-                    others = len(wording) + last - first + 1 - 2 * len(pairs)
-                    coverage = len(pairs) / len(wording)
-                    yield _Match(others - len(pairs), template, first, last, coverage)
-                    untried[slice(*np.searchsorted(starts, [first, last + 1]))] = False
+            start, found = int(starts[place]), []
+            # The wider stretch may repeat words that are anchors in the narrower one.
+            for width in (reach, reach + _PHRASE_WORDS):
+                pairs = align(numbers[start : start + width].tolist(), wording)
+                found += self._accepted(pairs, start, template) if len(pairs) >= needed else ()
+            if found:
+                yield (best := min(found))
+                untried[slice(*np.searchsorted(starts, [best.first, best.last + 1]))] = False
+
+    def _accepted(self, pairs: list[Pair], start: int, template: int) -> Iterator[_Match]:
+        """The matches in an alignment, with no gap and with each in turn as the inserted phrase."""
+        wording, needed = self._words[template], self._needed[template]
+        gaps = [(after, after - before - 1) for (before, _), (after, _) in pairwise(pairs)]
+        for phrase in [{}, *({at: size} for at, size in gaps if 0 < size <= _PHRASE_WORDS)]:
+            part = self._dense_part(pairs, phrase)
+            aligned = {wording[position] for _, position in part}
+            if len(part) >= needed and self._essential[template] <= aligned:
+                first, last = start + part[0][0], start + part[-1][0]
+                spared = sum(phrase.get(position, 0) for position, _ in part[1:])
+                if len(part) >= self._min_coverage * (last - first + 1 - spared):
+                    others = len(wording) + last - first + 1 - 2 * len(part)
+                    coverage = len(part) / len(wording)
+                    yield _Match(others - len(part), template, first, last, coverage)
 
     @staticmethod
-    def _dense_part(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-        """The run of pairs that most outnumbers the words inserted between them."""
+    def _dense_part(pairs: list[Pair], phrase: dict[int, int]) -> list[Pair]:
+        """The run of pairs that most outnumbers the words inserted between them.
+
+        ``phrase`` says how many of the words before a position do not count.
+        """
         best, best_worth, first, worth = slice(0), 0.0, 0, 0.0
         for place, (position, _) in enumerate(pairs):
-            worth -= (position - pairs[place - 1][0] - 1) / 2 if place else 0
+            if place:
+                worth -= (position - pairs[place - 1][0] - 1 - phrase.get(position, 0)) / 2
             if worth < 0:
                 first, worth = place, 0.0
             worth += 1

@@ -77,6 +77,29 @@ def test_the_words_alone_are_no_match(scan, text):
     assert scan(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "name", "coverage"),
+    [
+        ("Released under the terms of the MIT License", "MIT", 1.0),
+        ("Released under the terms and conditions of the MIT License", "MIT", 1.0),
+        ("under the terms of the MIT license", "MIT", 0.8),
+        ("Licensed under the terms of the Apache License, Version 2.0", "Apache-2.0", 1.0),
+    ],
+)
+def test_a_short_notice_may_hold_an_inserted_phrase(scan, text, name, coverage):
+    assert scan(f"{text}. {prose(Random(6), 3)}") == [(name, coverage, 0, len(text))]
+
+
+def test_a_whole_license_is_matched_to_the_end_of_its_warranty(scan):
+    text = f"""{MIT}
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"""
+    assert scan(text) == [("MIT", 1.0, 0, len(text))]
+
+
 def test_several_notices_are_each_reported(scan):
     found = scan("All rights reserved. All rights reserved. Licensed under the MIT license. " + MIT)
     reserved = "LicenseRef-All-Rights-Reserved", 1.0

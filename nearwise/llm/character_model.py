@@ -56,6 +56,11 @@ def symbol_runs(texts: list[str], noise: Stretches | None = None) -> np.ndarray:
     if noise:
         starts, ends = noise(characters)
         symbols[np.repeat(starts, ends - starts) + places_in(ends - starts)] = GAP
+    return runs_of(symbols)
+
+
+def runs_of(symbols: np.ndarray) -> np.ndarray:
+    """``context * SYMBOLS + symbol`` for each of some symbols, the last of which is a gap."""
     runs, within_word = symbols.astype(np.int32), np.ones(len(symbols), bool)
     for back in range(1, ORDER):
         earlier = np.roll(symbols, back)
@@ -65,8 +70,12 @@ def symbol_runs(texts: list[str], noise: Stretches | None = None) -> np.ndarray:
 
 
 def smoothed_costs(counts: np.ndarray) -> np.ndarray:
-    """Costs from the counts of ``symbol_runs``, by Witten-Bell interpolation of all orders."""
-    counts = counts.reshape((SYMBOLS,) * ORDER).astype(np.float64)
+    """Costs from the counts of ``symbol_runs``, by Witten-Bell interpolation of all orders.
+
+    The texts that the model judges were counted too. One sighting of each run is left out, so that
+    a disguised word does not vouch for itself.
+    """
+    counts = np.maximum(counts - 1, 0).reshape((SYMBOLS,) * ORDER).astype(np.float64)
     counts[(GAP,) * ORDER] = 0
     chances = np.full(SYMBOLS, 1 / SYMBOLS)
     for forgotten in range(ORDER - 1, -1, -1):

@@ -3,16 +3,19 @@
 A disguise is treated as a noisy channel. Each run of one character has a few readings, each at a
 price: itself, one or two of a letter that it is or resembles, or nothing. Viterbi's algorithm finds
 the path through that lattice with the lowest sum of prices and costs under the character model.
-Only stretches that show a sign of disguise are decoded, and all other text stands for itself.
+
+Stretches that show a sign of disguise are decoded first. A doubled letter or a space within a word
+is no such sign, so the model then weighs every one of them, and those it doubts are decoded too.
 """
 
+from collections.abc import Callable
 from itertools import groupby, pairwise
-from math import inf
+from math import inf, log
 
 import numpy as np
 
 from nearwise.kernels.arrays import grouped
-from nearwise.llm.character_model import CONTEXTS, GAP, SYMBOLS, symbol_of
+from nearwise.llm.character_model import CONTEXTS, GAP, ORDER, SYMBOLS, Stretches, runs_of, symbol_of
 from nearwise.llm.text import Characters
 
 # Digits and symbols, with the letters that they are written for.
@@ -44,11 +47,16 @@ SEPARATORS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH JOINER}"
 _SUBSTITUTED, _DROPPED, _DOUBLED, _STRETCHED = 2.0, 1.0, 3.0, 1.0
 # A look-alike among letters is seldom meant as itself, and nor is a space between lone letters.
 _ODD_LITERAL, _JOINED = 4.0, -2.0
+# Dropping a space or half of a doubled letter, where nothing else hints at a disguise.
+_UNHINTED = 6.0
 # Paths that fall this far behind the best one are not followed.
 _BEAM = 16.0
 _MAX_REMEMBERED = 200_000
 
 _SPACE, _LATIN, _LETTER, _LEET, _ENDS_WORDS, _HOMOGLYPH, _SEPARATOR = (1 << n for n in range(7))
+_LINE_BREAK = 1 << 7
+
+Reading = tuple[str, list[int], float]
 
 
 class Decoder:
@@ -56,30 +64,96 @@ class Decoder:
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs
-        self._stretches: dict[str, str] = {}
+        self._marked: dict[str, str] = {}
+        self._unmarked: dict[str, str] = {}
 
     def restore(self, texts: list[str]) -> list[str]:
-        """The texts, with every suspicious stretch replaced by its likeliest reading."""
+        """The texts, with each suspicious or unlikely stretch replaced by its likeliest reading."""
+        texts = self._rewrite(texts, suspicious_stretches, self.decode, self._marked)
+        return self._rewrite(texts, self._unlikely_stretches, self._mend, self._unmarked)
+
+    def decode(self, stretch: str) -> str:
+        """The likeliest reading of a stretch that starts and ends between words."""
+        return "".join(output for _, output in self._best_path(stretch, readings_of))
+
+    def _mend(self, stretch: str) -> str:
+        """Decode plain letters. A change stands only if it gives a word that the model knows."""
+        path, mended = self._best_path(stretch, _plain_readings), []
+        for _, steps in groupby(path, lambda step: step[1].isspace()):
+            written, output = map("".join, zip(*steps))
+            mended.append(output if output == written or self._is_wordlike(output) else written)
+        return "".join(mended)
+
+    def _is_wordlike(self, word: str) -> bool:
+        """Whether a word is likelier under the model than as random letters."""
+        runs = runs_of(np.array([*map(symbol_of, word), GAP]))
+        return self._costs[runs].mean() < log(SYMBOLS)
+
+    def _unlikely_stretches(self, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
+        """Words, and runs of them, that cost much less without a doubled letter or a space.
+
+        Half the price is enough, since one disguise in a word hides part of what another costs.
+        """
+        symbols, codes = characters.translate(symbol_of), characters.translate(_lower, np.uint32)
+        runs, edges = runs_of(symbols), np.flatnonzero(np.diff(symbols != GAP, prepend=False))
+        starts, ends = edges[::2].copy(), edges[1::2].copy()
+        doubled = np.flatnonzero((codes[:-1] == codes[1:]) & (symbols[1:] != GAP)) + 1
+        doubled = doubled[self._savings(symbols, runs, doubled, doubled + 1) > _UNHINTED / 2]
+        unlikely, joined = np.zeros(len(starts), bool), np.zeros(len(starts) + 1, bool)
+        unlikely[np.searchsorted(starts, doubled, "right") - 1] = True
+        blank = np.logical_and.reduceat(characters.translate(_is_blank, bool), edges)[1:-1:2]
+        joined[1:-1] = blank & (self._savings(symbols, runs, ends[:-1], starts[1:]) > _UNHINTED / 2)
+        unlikely |= joined[:-1] | joined[1:]
+        return starts[unlikely & ~joined[:-1]], ends[unlikely & ~joined[1:]]
+
+    def _savings(
+        self, symbols: np.ndarray, runs: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """By how much the cost falls without each of some letters or gaps that follow a letter."""
+        run, within_word = runs.take(starts), np.ones(len(starts), bool)
+        savings, context = self._costs.take(run), run // SYMBOLS
+        for ahead in range(ORDER - 1):
+            symbol = symbols.take(stops + ahead, mode="clip")
+            run, before = context * SYMBOLS + symbol, runs.take(stops + ahead, mode="clip")
+            savings += (self._costs.take(before) - self._costs.take(run)) * within_word
+            context, within_word = run % CONTEXTS, within_word & (symbol != GAP)
+        return savings
+
+    @staticmethod
+    def _rewrite(
+        texts: list[str], stretches_of: Stretches, read: Callable[[str], str], known: dict[str, str]
+    ) -> list[str]:
+        def remembered(stretch: str) -> str:
+            if stretch not in known:
+                if len(known) >= _MAX_REMEMBERED:
+                    known.clear()
+                if len(stretch) > 64:
+                    return read(stretch)
+                known[stretch] = read(stretch)
+            return known[stretch]
+
         characters = Characters(texts)
-        starts, ends = suspicious_stretches(characters)
+        starts, ends = stretches_of(characters)
         owners = characters.text_of(starts)
         bounds = np.column_stack([starts, ends]) - characters.offsets[owners, None]
         restored = list(texts)
         for owner, stretches in grouped(owners):
             cuts = [0, *bounds[stretches].ravel().tolist(), None]
             parts = [texts[owner][start:stop] for start, stop in pairwise(cuts)]
-            parts[1::2] = map(self._remembered, parts[1::2])
+            parts[1::2] = map(remembered, parts[1::2])
             restored[owner] = "".join(parts)
         return restored
 
-    def decode(self, stretch: str) -> str:
-        """The likeliest reading of a stretch that starts and ends between words."""
-        cost_at = self._costs.item
+    def _best_path(
+        self, stretch: str, column: Callable[[str], list[Reading]]
+    ) -> list[tuple[str, str]]:
+        """Each run of one character, with its output on the cheapest path."""
+        cost_at, pieces = self._costs.item, ["".join(x) for _, x in groupby(stretch, str.lower)]
         # The cheapest path to each context, with its output as a chain of pairs.
         paths: dict[int, tuple] = {0: (0.0, None)}
         limit = _BEAM
-        for _, written in groupby(stretch, str.lower):
-            extended, lowest, readings = {}, inf, readings_of("".join(written))
+        for written in pieces:
+            extended, lowest, readings = {}, inf, column(written)
             for context, (cost, trail) in paths.items():
                 for output, symbols, price in readings if cost <= limit else ():
                     following, total = context, cost + price
@@ -95,26 +169,24 @@ class Decoder:
         while trail:
             trail, output = trail
             outputs.append(output)
-        return "".join(reversed(outputs))
+        return list(zip(pieces, reversed(outputs)))
+
 
-    def _remembered(self, stretch: str) -> str:
-        if stretch not in self._stretches:
-            if len(self._stretches) >= _MAX_REMEMBERED:
-                self._stretches.clear()
-            if len(stretch) > 64:
-                return self.decode(stretch)
-            self._stretches[stretch] = self.decode(stretch)
-        return self._stretches[stretch]
+def _plain_readings(written: str) -> list[Reading]:
+    """The column for a run of one letter or space in a stretch without a sign of disguise."""
+    symbol = symbol_of(written[0])
+    prices = {written[:copies].strip(): _UNHINTED for copies in (1, 2)} | {written: 0.0}
+    return [(output, [symbol] * len(output), price) for output, price in prices.items()]
 
 
-def readings_of(written: str) -> list[tuple[str, list[int], float]]:
+def readings_of(written: str) -> list[Reading]:
     """The lattice's column for a run of one character: each reading's output, symbols and price."""
     first, count = written[0], len(written)
     letters = LEETSPEAK.get(first) or HOMOGLYPHS.get(first.lower(), "")
     odd = letters and (count == 1 or first.isalpha())
     readings = [(written, [symbol_of(first)] * count, _ODD_LITERAL if odd else 0)]
-    if first in SEPARATORS:
-        readings.append(("", [], _JOINED if first == " " else _DROPPED * count))
+    if first in SEPARATORS or _is_blank(first):
+        readings.append(("", [], _JOINED if first.isspace() else _DROPPED * count))
     for letter in (first if first.isalpha() else "") + letters:
         for copies in range(1, min(count, 2) + 1):
             price = 0 if count == copies else _DOUBLED if count == 2 else _STRETCHED
@@ -150,17 +222,26 @@ def suspicious_stretches(characters: Characters) -> tuple[np.ndarray, np.ndarray
 
     letter_like = (flags & (_LETTER | _ENDS_WORDS)) != 0
     single = np.add.reduceat(letter_like, starts, dtype=np.int32) == 1
-    spaced = single[:-1] & single[1:] & (starts[1:] - ends[:-1] <= 2)
-    spaced &= (codes[ends[:-1]] == ord(" ")) & (codes[starts[1:] - 1] == ord(" "))
+    lines = np.searchsorted(np.flatnonzero(flags & _LINE_BREAK), starts)
+    spaced = single[:-1] & single[1:] & (lines[:-1] == lines[1:])
     spaced = np.pad(spaced, 1)[: len(starts) + 1]
     joined = spaced & (np.roll(spaced, 1) | np.roll(spaced, -1))
     suspicious |= joined[:-1] | joined[1:]
     return starts[suspicious & ~joined[:-1]], ends[suspicious & ~joined[1:]]
 
 
+def _lower(character: str) -> int:
+    return ord(character.lower()[0])
+
+
+def _is_blank(character: str) -> bool:
+    """Whether a character is white space within a line."""
+    return character.isspace() and character.splitlines() == [character]
+
+
 def _flags(character: str) -> int:
     if character.isspace():
-        return _SPACE
+        return _SPACE if _is_blank(character) else _SPACE | _LINE_BREAK
     return (
         _LETTER * character.isalpha()
         | _LATIN * (character.isalpha() and character.isascii())

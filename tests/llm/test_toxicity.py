@@ -29,6 +29,13 @@ DISGUISES = {
     "clo-wn": "clown",
     "worthle$$": "worthless",
     "worthlessssss": "worthless",
+    "iidiot": "idiot",
+    "sttupid": "stupid",
+    "wortthless": "worthless",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "s\tt\tu\tp\ti\td": "stupid",
+    "c   l   o   w   n": "clown",
 }
 
 

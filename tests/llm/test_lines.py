@@ -1,10 +1,12 @@
 """Line deduplication, against a comparison of all pairs of lines."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,8 @@ from hypothesis import strategies as st
 from nearwise.llm import dedup_lines, line_buckets
 from nearwise.llm.documents import cut_out
 from nearwise.llm.edit_distance import edit_distance, within_distance
-from nearwise.llm.line_keys import surviving_run
+from nearwise.llm.line_bounds import Screen
+from nearwise.llm.line_keys import repeat_themselves, surviving_run
 from nearwise.llm.lines import normal_forms
 from nearwise.llm.linking import Tiling
 from tests.llm.corpus import (
@@ -26,6 +29,8 @@ from tests.llm.corpus import (
 )
 from tests.support import rows
 
+SLACK = Fraction(15, 100)
+
 
 def levenshtein(one, other):
     row = list(range(len(other) + 1))
@@ -167,3 +172,63 @@ def test_short_lines_with_typos_are_found_as_by_comparing_all_pairs(
     records = [*enumerate(lines)]
     found = rows(dedup_lines(documents(spark, records), tiling=Tiling(hub_rows=12, block_rows=12)))
     assert found == brute_force(records) and sum(text == "" for _, text, _ in found) >= 35
+
+
+def entries_of(lines):
+    cuts, _ = line_buckets.search_settings(SLACK, 0.01)
+    columns = np.arange(len(lines)), np.array(lines, object), np.array([*map(len, lines)])
+    shares = dict.fromkeys(cuts, range(256))
+    return line_buckets.entries_of(*columns, repeat_themselves(lines), shares, SLACK)
+
+
+@pytest.mark.parametrize("length", [49, 60, 100, 120, 200, 400, 780, 1540])
+def test_pairs_just_at_the_threshold_meet_under_few_keys(length):
+    random, lines = Random(length), []
+    for _ in range(2000):
+        line = "".join(random.choices("abcdefghijklmnopqrstuvw ", k=length))
+        lines += [line, mistyped(random, line, length * 15 // 100)]
+    entries, (_, edits) = entries_of(lines), line_buckets.search_settings(SLACK, 0.01)
+    members = pa.Table.from_batches(line_buckets.groups_in(entries, SLACK, edits))
+    pairs = {(row["hub"], row["node"]) for row in members.to_pylist() if row["hub"] != row["node"]}
+    assert pairs <= {(n, n + 1) for n in range(0, 4000, 2)} and len(pairs) >= 1980
+    assert len(entries) < 150 * len(lines)
+
+
+def test_a_line_that_repeats_itself_meets_its_mistyped_copy():
+    random, (_, edits), met = Random(12), line_buckets.search_settings(SLACK, 0.01), 0
+    for _ in range(200):
+        line = ("".join(random.choices("abcdefghijklm ", k=random.randint(3, 40))) * 500)[:1400]
+        entries = entries_of([line, mistyped(random, line, 210)])
+        met += any(map(len, line_buckets.groups_in(entries, SLACK, edits)))
+    assert met >= 198
+
+
+def test_a_crowded_bucket_is_passed_on_while_it_arrives(monkeypatch):
+    monkeypatch.setattr(line_buckets, "TASK_ENTRIES", 10)
+    entries, read = np.zeros(1000, line_buckets.ENTRY), []
+    entries["node"] = np.arange(1000)
+
+    def batches():
+        for part in np.split(entries, 40):
+            read.append(part)
+            yield pa.record_batch({"entries": [part.tobytes()]})
+
+    groups = line_buckets._split_buckets(batches(), SLACK, edits=16, crowded_rows=5)
+    first = next(groups)
+    assert len(read) == 1
+    members = pa.Table.from_batches([first, *groups]).to_pydict()
+    assert members["hub"] == [0] * 1000 and members["node"] == [*range(1000)]
+
+
+@pytest.mark.parametrize("length", [20, 64, 130, 600])
+def test_the_screen_passes_exactly_the_similar_pairs_of_few_letters(length):
+    random, lines = Random(length), []
+    while len(lines) < 1200:
+        line = "".join(random.choices("abc ", k=length + random.randrange(9)))
+        edits, place = random.randint(length // 12, length // 5), random.randrange(length)
+        moved = line[edits // 2 : place] + "x" * (edits // 2) + line[place:]
+        other = random.choice([mistyped(random, line, edits), moved, line[edits:], line[:-edits]])
+        if 100 * abs(len(line) - len(other)) <= 15 * max(len(line), len(other)):
+            lines += sorted([line, other], key=len, reverse=True)
+    passed = Screen(lines, SLACK).may_be_similar(np.arange(0, 1200, 2), np.arange(1, 1200, 2))
+    assert passed.tolist() == [*map(is_similar, lines[::2], lines[1::2])] and not passed.all()

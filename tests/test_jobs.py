@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from nearwise import Centres, IvfIndex, retrieve_csv, retrieve_csv_batches, retrieve_table
 from nearwise.__main__ import main
-from nearwise.jobs.attempts import EmptyShard, read_journal
+from nearwise.jobs.attempts import EmptyShard, read_journal, retrieve_shard_by_shard
 from nearwise.jobs.shard_run import ShardRun
 from nearwise.operators.neighbors import RESULT_SCHEMA
 from nearwise.sinks.csv import read_result_csv, write_csv, write_csv_batches
@@ -259,3 +259,17 @@ def test_streamed_files_are_answered_once_even_if_progress_is_lost(
     assert run("progress") == everything
     assert run("fresh-progress") == everything
     assert spark.read.parquet(f"{output}_quarantine/side=player").count() == 2
+
+
+def test_the_search_of_a_shard_is_planned_from_its_own_files(
+    spark, players, clubs, tmp_path, monkeypatch
+):
+    search, folders = IvfIndex.search, []
+
+    def recording(index, queries, *settings):
+        folders.append({Path(file).parent.name for file in queries.inputFiles()})
+        return search(index, queries, *settings)
+
+    monkeypatch.setattr(IvfIndex, "search", recording)
+    retrieve_shard_by_shard(spark, players, clubs, f"{tmp_path}/results", **SMALL)
+    assert folders == [{"batch=1"}, {"batch=3"}]

@@ -39,7 +39,7 @@ def search_saved_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def search_in_tiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten-probe search as it runs when the clubs are too many to broadcast: by shuffle."""
+    """The ten-probe search as it runs when the clubs are too many to broadcast: in tiles."""
     data = Dataset(spark, sf_dir)
     centres, limits = data.start_centres(), replace(Limits.of(spark), broadcast_bytes=0)
     index = IvfIndex(centres, assign_cells(data.club_rows(), centres), limits=limits)

@@ -57,3 +57,8 @@ def test_the_lists_of_several_lanes_are_merged(spark, players, metric):
     dealt = index_of(spark, metric, broadcast_bytes=0, lane_candidates=200)
     found, expected = (x.search_lists(players, 4, None) for x in (dealt, index_of(spark, metric)))
     assert rows(found) == rows(expected)
+
+
+def test_a_probed_search_holds_no_shuffled_tile_whole(players, swept, held):
+    found, expected = (index.search_lists(players, 3, 10) for index in (swept, held))
+    assert "CoGroups" not in physical_plan(found) and rows(found) == rows(expected)

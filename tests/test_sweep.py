@@ -62,3 +62,9 @@ def test_the_lists_of_several_lanes_are_merged(spark, players, metric):
 def test_a_probed_search_holds_no_shuffled_tile_whole(players, swept, held):
     found, expected = (index.search_lists(players, 3, 10) for index in (swept, held))
     assert "CoGroups" not in physical_plan(found) and rows(found) == rows(expected)
+
+
+def test_each_query_keeps_its_own_probes_and_length(players, swept, held):
+    k, nprobe = F.expr("roleid % 7 + 1"), F.expr("roleid % 13 + 1")
+    found, expected = (index.search_lists(players, k, nprobe) for index in (swept, held))
+    assert "Exchange" not in physical_plan(found) and rows(found) == rows(expected)

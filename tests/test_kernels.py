@@ -130,3 +130,18 @@ def test_partial_lists_are_merged_across_batches():
 def test_portions_shrink_as_lists_grow():
     batch = pa.record_batch({Work.K: [10, 10, 2**31 - 1, 2**31 - 1, 10]})
     assert [portion.num_rows for portion in portions([batch])] == [3, 1, 1]
+
+
+def test_places_of_cells_rank_only_as_many_centres_as_they_need(monkeypatch):
+    random, nearest, ranked = np.random.default_rng(3), Centres.nearest, []
+    points, vectors = (random.integers(0, 6, (count, 3)).astype(float) for count in (50, 300))
+    order = squared_distances(points, vectors).argsort(axis=1, kind="stable")
+
+    def recording(centres, some, count, metric):
+        ranked.append(len(some) * min(count, len(centres)))
+        return nearest(centres, some, count, metric)
+
+    monkeypatch.setattr(Centres, "nearest", recording)
+    rows, places = np.repeat(np.arange(50), 4), np.append(random.integers(0, 12, 199), 299)
+    assert (Centres.numbered(vectors).places(points, rows, order[rows, places]) == places).all()
+    assert sum(ranked) < order.size / 8

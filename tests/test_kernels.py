@@ -145,3 +145,9 @@ def test_places_of_cells_rank_only_as_many_centres_as_they_need(monkeypatch):
     rows, places = np.repeat(np.arange(50), 4), np.append(random.integers(0, 12, 199), 299)
     assert (Centres.numbered(vectors).places(points, rows, order[rows, places]) == places).all()
     assert sum(ranked) < order.size / 8
+
+
+def test_a_full_batch_of_plain_queries_is_searched_in_small_portions():
+    queries = np.zeros((10_000, 1), np.float32)
+    probed, exact = (portions([batch_of(queries, 100, n)], 500) for n in (10, None))
+    assert [*map(len, probed)] == [2048] * 4 + [1808] and max(map(len, exact)) < 600

@@ -19,6 +19,7 @@ from nearwise.operators.matching import assign_seats
 from nearwise.operators.neighbors import flatten_neighbors
 from nearwise.operators.quantization import CompressedIndex
 from nearwise.operators.ranking import rank_within, top_k
+from nearwise.operators.recommendations import recommend_from_peers
 from nearwise.operators.sampling import sample_rows
 from nearwise.operators.vectors import check_vectors, normalize_ids, pack_vectors
 from tests.support import limits, physical_plan, rows, settings, squared_distances, vector_table
@@ -229,3 +230,12 @@ def test_scorer_learns_which_component_matters(spark):
     )
     first, second, constant, *_ = PairScorer.fit(visits, 3).weights
     assert first < -5 * abs(second) and constant == 0
+
+
+def test_the_votes_of_peers_are_counted_and_ranked_after_one_shuffle(spark):
+    columns = "roleid long, neighbors array<struct<peer: long, distance: double>>"
+    lists = spark.createDataFrame([(1, [(2, 0.5), (3, 2.0)]), (2, [(1, 0.5)]), (3, [])], columns)
+    choices = [(1, 10), (2, 10), (2, 11), (3, 11), (3, 12)]
+    best = recommend_from_peers(lists, spark.createDataFrame(choices, "roleid long, clubid long"))
+    assert physical_plan(best).count("Exchange hashpartitioning") == 1
+    assert rows(best) == [(1, 0, 11, 2, 0.5), (1, 1, 12, 1, 2.0)]

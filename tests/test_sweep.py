@@ -68,3 +68,9 @@ def test_each_query_keeps_its_own_probes_and_length(players, swept, held):
     k, nprobe = F.expr("roleid % 7 + 1"), F.expr("roleid % 13 + 1")
     found, expected = (index.search_lists(players, k, nprobe) for index in (swept, held))
     assert "Exchange" not in physical_plan(found) and rows(found) == rows(expected)
+
+
+def test_true_lists_need_no_copy_of_a_query_for_each_cell(players, swept):
+    found = swept.search_lists(players, 30, None).select("roleid", "neighbors.clubid")
+    truth = squared_distances(QUERIES, CANDIDATES).argsort(axis=1, kind="stable")[:, :30]
+    assert "Exchange" not in physical_plan(found) and rows(found) == [*enumerate(truth.tolist())]

@@ -74,3 +74,9 @@ def test_true_lists_need_no_copy_of_a_query_for_each_cell(players, swept):
     found = swept.search_lists(players, 30, None).select("roleid", "neighbors.clubid")
     truth = squared_distances(QUERIES, CANDIDATES).argsort(axis=1, kind="stable")[:, :30]
     assert "Exchange" not in physical_plan(found) and rows(found) == [*enumerate(truth.tolist())]
+
+
+def test_counts_within_a_radius_need_no_shuffled_tiles(players, swept):
+    found = swept.count_within(players, {"near": 6}).select("roleid", "near")
+    counts = (squared_distances(QUERIES, CANDIDATES) <= 6).sum(axis=1)
+    assert "CoGroups" not in physical_plan(found) and rows(found) == [*enumerate(counts.tolist())]

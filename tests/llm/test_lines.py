@@ -4,6 +4,7 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 from unicodedata import category
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearwise.llm import dedup_lines, line_buckets
+from nearwise.llm import dedup_lines, line_bounds, line_buckets, line_links
 from nearwise.llm.documents import cut_out
 from nearwise.llm.edit_distance import edit_distance, within_distance
 from nearwise.llm.line_bounds import Screen
@@ -232,3 +233,32 @@ def test_the_screen_passes_exactly_the_similar_pairs_of_few_letters(length):
             lines += sorted([line, other], key=len, reverse=True)
     passed = Screen(lines, SLACK).may_be_similar(np.arange(0, 1200, 2), np.arange(1, 1200, 2))
     assert passed.tolist() == [*map(is_similar, lines[::2], lines[1::2])] and not passed.all()
+
+
+def test_long_lines_that_only_share_a_passage_are_never_aligned(monkeypatch):
+    # Made-up spam: one word over and over, after a common opening.
+    words = ["".join(letters) for letters in combinations("abcdefghij", 2)]
+    lines = [f"{'read on ' * 20}{f'{word} ' * 1000}" for word in words]
+    lines.append(lines[0].replace("ab", "xy", 100))
+    nodes, sizes = np.arange(len(lines)), [*map(len, lines)]
+    tile = pa.record_batch({"node": nodes, "component": nodes, "text": lines, "length": sizes})
+    monkeypatch.setattr(line_bounds, "_fill_strip", strips := Mock(wraps=line_bounds._fill_strip))
+    monkeypatch.setattr(line_links, "within_distance", checks := Mock(wraps=within_distance))
+    assert [*line_links.line_links([tile], SLACK)] == [(len(words), 0)]
+    assert (strips.call_count, checks.call_count) == (0, 1)
+
+
+def test_one_similar_pair_does_not_keep_the_screen_running(monkeypatch):
+    random = Random(13)
+    lines = ["".join(random.choices("abcd", k=2000)) for _ in range(200)]
+    monkeypatch.setattr(line_bounds, "_fill_strip", strips := Mock(wraps=line_bounds._fill_strip))
+    passed = Screen(lines, SLACK).may_be_similar(np.zeros(200, int), np.arange(200))
+    assert passed.tolist() == [True] + [False] * 199 and strips.call_count <= 12
+
+
+@settings(deadline=None)
+@given(st.text("ab é", min_size=1), st.text("ab é", min_size=1), st.sampled_from([1, 40, 300]))
+def test_counted_runs_never_overstate_the_distance(one, other, times):
+    lines = [one * times, other * times]
+    for counts in Screen(lines, SLACK).counts:
+        assert counts.least_edits(np.array([0, 1]), np.array([1, 0])).max() <= edit_distance(*lines)

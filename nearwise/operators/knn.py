@@ -43,21 +43,28 @@ def mutual_knn_join(left: DataFrame, right: DataFrame, k: int = K) -> DataFrame:
     """The pairs that are among each other's true ``k`` nearest. Both tables need unique ids.
 
     Returns both ids, ``ranking`` in the left row's list, ``reverse_ranking`` in the right row's,
-    and ``distance``. Only the right lists are joined hit by hit, so pass the larger table first.
+    and ``distance``. Only the right rows' lists are stored, so pass the larger table first.
+
+    Each right row is indexed with the last entry of its own list. That tells a left row on the spot
+    which of its hits are mutual, and only those are shuffled: at most ``k`` for any right row.
     """
     left_id, right_id = left.columns[0], right.columns[0]
-    left, right = stage(left), stage(right)
-    lists = IvfIndex.for_exact_search(right).search_lists(left.frame, k, None)
-    listed = lists.select(left_id, F.col("neighbors")[right_id].alias("listed"))
-    reverse = IvfIndex.for_exact_search(left).search(right.frame, k, None)
-    paired = lookup(reverse, listed, "inner", salt_by=[right_id])
-    return paired.select(
-        left_id,
-        right_id,
-        (F.array_position("listed", F.col(right_id)) - 1).cast("int").alias("ranking"),
-        F.col("ranking").alias("reverse_ranking"),
-        "distance",
-    ).where("ranking >= 0")
+    left = stage(left.select(left_id, "vector"))
+    asking = right.select(right_id, "vector", F.col("vector").alias("_own"))
+    lists = IvfIndex.for_exact_search(left).search_lists(asking, k, None)
+    last = F.try_element_at("neighbors", F.lit(-1))
+    ends = {"_reach": last["distance"], "_last": last[left_id]}
+    lists = lists.withColumns({**ends, "_listed": F.col("neighbors")[left_id]})
+    lists = checkpoint(lists.drop("neighbors").withColumnRenamed("_own", "vector"))
+
+    index = IvfIndex.for_exact_search(lists.drop("_listed"))
+    hits = index.search(left.frame, k, None, carry=list(ends))
+    outranked = F.expr("distance = _reach") & (F.col(left_id) > F.col("_last"))
+    mutual = hits.where("distance <= _reach").where(~outranked.eqNullSafe(True))
+    paired = mutual.join(lists.select(right_id, "_listed").hint("merge"), right_id)
+    place = (F.array_position("_listed", F.col(left_id)) - 1).cast("int").alias("reverse_ranking")
+    ranked = paired.select(left_id, right_id, "ranking", place, "distance")
+    return ranked.where(F.col(left_id).isNotNull())
 
 
 def knn_join_at_recall(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearwise import COSINE, INNER_PRODUCT, Centres, IvfIndex, Limits, exact_knn_join, ivf_knn_join
 from nearwise.kernels.metrics import SquaredL2
 from nearwise.operators.cells import assign_cells
+from nearwise.operators.knn import mutual_knn_join
 from nearwise.operators.neighbors import pad_neighbors
 from nearwise.operators.recall import recall_curves
 from nearwise.operators.tiled_search import TiledSearch
@@ -167,3 +168,18 @@ def test_the_measured_size_decides_between_broadcast_and_tiles(spark, players, c
         small, large = (physical_plan(exact_knn_join(players, x, k=1)) for x in (clubs, long_ids))
     assert "CoGroups" not in small and "CoGroups" in large
     assert "Cartesian" not in small + large and "NestedLoop" not in small + large
+
+
+@pytest.mark.parametrize("sizes", [{}, {"broadcast_bytes": 0, "sweep_queries": 1}])
+def test_only_mutual_hits_leave_the_search_even_among_many_ties(spark, sizes):
+    left, right = (np.random.default_rng(count).integers(0, 4, (count, 2)) for count in (200, 50))
+    distances = squared_distances(left, right)
+    forth, back = (distances.argsort(axis, stable=True).argsort(axis) for axis in (1, 0))
+    pairs = zip(*np.nonzero((forth < 5) & (back < 5)))
+    with limits(spark, **sizes):
+        tables = vector_table(spark, "roleid", left), vector_table(spark, "clubid", right)
+        found = mutual_knn_join(*tables, 5)
+    steps = physical_plan(found)
+    assert rows(found) == [(*pair, forth[pair], back[pair], distances[pair]) for pair in pairs]
+    assert "BroadcastExchange" not in steps
+    assert steps.index("Exchange") < steps.index("Filter") < steps.index("MapInArrow")

@@ -183,3 +183,9 @@ def test_only_mutual_hits_leave_the_search_even_among_many_ties(spark, sizes):
     assert rows(found) == [(*pair, forth[pair], back[pair], distances[pair]) for pair in pairs]
     assert "BroadcastExchange" not in steps
     assert steps.index("Exchange") < steps.index("Filter") < steps.index("MapInArrow")
+
+
+def test_an_exact_index_does_not_assign_its_cells_anew_on_each_read(spark, clubs):
+    with limits(spark, unindexed_rows=2):
+        index = IvfIndex.for_exact_search(clubs)
+    assert len(index.centres) > 1 and "MapInArrow" not in physical_plan(index.lists)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nearwise.plans import retrieval
+from nearwise.plans import evaluation, retrieval
 from nearwise.storage import shared_table
 from nearwise.storage.shared_table import SharedTable
 from tests import datasets
@@ -16,6 +16,7 @@ from tests.test_plans import check, run
 LARGE = pa.table({"number": np.arange(1 << 20)})
 PLANS = [
     retrieval.resume_shard_run,
+    evaluation.worst_served_players,
 ]
 
 

@@ -1,13 +1,15 @@
 """An index that fits a broadcast is held once by a machine, not once by each Python worker."""
 
 import pickle
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from nearwise.plans import evaluation, retrieval
+from nearwise.kernels.arrays import rows_to_lists, to_matrix
+from nearwise.plans import evaluation, retrieval, search
 from nearwise.storage import shared_table
 from nearwise.storage.shared_table import SharedTable
 from tests import datasets
@@ -17,6 +19,7 @@ LARGE = pa.table({"number": np.arange(1 << 20)})
 PLANS = [
     retrieval.resume_shard_run,
     evaluation.worst_served_players,
+    search.self_knn_join,
 ]
 
 
@@ -54,3 +57,12 @@ def test_no_worker_gets_a_copy_of_the_index(spark, folder, plan, broadcast, monk
     monkeypatch.setattr(shared_table, "COPIED_BYTES", 0)
     check(spark, plan, run(spark, plan, folder, tmp_path), folder, tmp_path)
     assert not any(isinstance(call.args[0], pa.Table) for call in broadcast.call_args_list)
+
+
+def test_checking_vectors_takes_no_memory_for_each_component():
+    vectors = rows_to_lists(np.ones((10_000, 64), np.float32))
+    tracemalloc.start()
+    to_matrix(vectors, 64)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 16 * len(vectors)

@@ -20,6 +20,7 @@ PLANS = [
     retrieval.resume_shard_run,
     evaluation.worst_served_players,
     search.self_knn_join,
+    search.search_until_full,
 ]
 
 

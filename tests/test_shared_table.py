@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from nearwise.kernels.arrays import rows_to_lists, to_matrix
-from nearwise.plans import evaluation, retrieval, search
+from nearwise.plans import evaluation, lists, retrieval, search
 from nearwise.storage import shared_table
 from nearwise.storage.shared_table import SharedTable
 from tests import datasets
@@ -21,6 +21,7 @@ PLANS = [
     evaluation.worst_served_players,
     search.self_knn_join,
     search.search_until_full,
+    lists.attach_club_profiles,
 ]
 
 

@@ -22,6 +22,7 @@ PLANS = [
     search.self_knn_join,
     search.search_until_full,
     lists.attach_club_profiles,
+    retrieval.retrieve_csv_batches,
 ]
 
 

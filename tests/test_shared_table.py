@@ -23,6 +23,7 @@ PLANS = [
     search.search_until_full,
     lists.attach_club_profiles,
     retrieval.retrieve_csv_batches,
+    evaluation.club_exposure,
 ]
 
 

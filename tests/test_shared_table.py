@@ -24,6 +24,7 @@ PLANS = [
     lists.attach_club_profiles,
     retrieval.retrieve_csv_batches,
     evaluation.club_exposure,
+    search.radius_match_counts,
 ]
 
 

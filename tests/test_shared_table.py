@@ -25,6 +25,7 @@ PLANS = [
     retrieval.retrieve_csv_batches,
     evaluation.club_exposure,
     search.radius_match_counts,
+    retrieval.retrieve_file_stream,
 ]
 
 

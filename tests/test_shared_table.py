@@ -26,6 +26,7 @@ PLANS = [
     evaluation.club_exposure,
     search.radius_match_counts,
     retrieval.retrieve_file_stream,
+    evaluation.join_hit_rate,
 ]
 
 

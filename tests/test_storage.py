@@ -349,3 +349,23 @@ def test_centres_learn_from_each_update_once(spark, deliver, tmp_path):
     centres, counts = update_streams.learned_centres(spark, f"{tmp_path}/centres", CENTRES)
     assert (centres.vectors.tolist(), counts.tolist()) == ([[2.0], [10.0]], [2, 0])
     assert len(list(Path(tmp_path, "centres").glob("*.parquet"))) == 2
+
+
+def test_a_list_that_names_an_updated_club_is_searched_only_once(
+    spark, clubs, tmp_path, monkeypatch, strategy
+):
+    players = vector_table(spark, "roleid", [[0], [3], [9]])
+    index = IvfIndex.from_centres(clubs, CENTRES)
+    table = refresh.publish_lists(index.search_lists(players, 1, 1), tmp_path)
+    search_lists, searched = IvfIndex.search_lists, []
+
+    def recorded(self, queries, *settings):
+        searched.append(rows(queries.select("roleid")))
+        return search_lists(self, queries, *settings)
+
+    monkeypatch.setattr(IvfIndex, "search_lists", recorded)
+    updates = with_vector(updates_of(spark, (1, 0, "put", [4.0], 1), (2, 3, "delete", None, 1)))
+    refresh.refresh_after_club_changes(table, players, index, updates, 1, 1, dim=1)
+    assert searched == [[(0,), (1,)], [(1,), (2,)]]
+    stored = table.read().select("roleid", "neighbors")
+    assert rows(stored) == [(0, [(1, 1)]), (1, [(0, 1)]), (2, [])]

@@ -262,3 +262,25 @@ def test_counted_runs_never_overstate_the_distance(one, other, times):
     lines = [one * times, other * times]
     for counts in Screen(lines, SLACK).counts:
         assert counts.least_edits(np.array([0, 1]), np.array([1, 0])).max() <= edit_distance(*lines)
+
+
+def test_lines_that_share_a_piece_by_chance_are_parted_without_an_alignment(monkeypatch):
+    sequels = np.random.default_rng(14).integers(-(2**63), 2**63, (2, 2000, 3))
+    align = Mock(wraps=line_bounds._distance_to_a_start)
+    monkeypatch.setattr(line_bounds, "_distance_to_a_start", align)
+    assert not line_bounds.sequels_agree(*sequels, np.full(2000, 200), np.full(2000, 16)).any()
+    assert sum(len(call.args[2]) for call in align.call_args_list) < 20
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnopqrstuvw "])
+def test_sequels_agree_just_when_their_alignment_allows(letters):
+    random, lines = Random(15), []
+    for _ in range(3000):
+        line = "".join(random.choices(letters, k=random.randint(2, 80)))
+        lines += [line, mistyped(random, line, random.randrange(len(line) // 2))]
+    rings, edits = line_bounds.Rings(lines, line_bounds.SEQUEL), np.arange(3000) % 17
+    sequels, sizes = line_bounds.sequels_of(rings, rings.offsets[:-1]), rings.sizes[1::2]
+    one, other = sequels[::2], sequels[1::2]
+    aligned = line_bounds._distance_to_a_start(one.T, other.T, np.minimum(sizes, 48)) <= edits
+    assert line_bounds.sequels_agree(one, other, sizes, edits).tolist() == aligned.tolist()
+    assert 500 < aligned.sum() < 2500

@@ -284,3 +284,47 @@ def test_sequels_agree_just_when_their_alignment_allows(letters):
     aligned = line_bounds._distance_to_a_start(one.T, other.T, np.minimum(sizes, 48)) <= edits
     assert line_bounds.sequels_agree(one, other, sizes, edits).tolist() == aligned.tolist()
     assert 500 < aligned.sum() < 2500
+
+
+def tile_of(lines, first_node=0):
+    nodes, sizes = np.arange(len(lines)) + first_node, [*map(len, lines)]
+    return pa.record_batch({"node": nodes, "component": nodes, "text": lines, "length": sizes})
+
+
+def test_sequels_within_a_shared_passage_agree_without_an_alignment(monkeypatch):
+    sequels = np.random.default_rng(16).integers(-(2**63), 2**63, (500, 3))
+    monkeypatch.setattr(line_bounds, "_distance_to_a_start", align := Mock(return_value=0))
+    sizes, edits = np.full(500, 200), np.full(500, 3)
+    assert line_bounds.sequels_agree(sequels, sequels ^ 0b10101, sizes, edits).all()
+    assert not align.called
+
+
+def test_plain_near_copies_are_confirmed_without_being_screened(monkeypatch):
+    random = Random(17)
+    lines = [normal_form(sentence(random, 60)) for _ in range(300)]
+    tiles = [tile_of([line, mistyped(random, line, 3)], 2 * n) for n, line in enumerate(lines)]
+    monkeypatch.setattr(line_bounds, "_fill_strip", strips := Mock(wraps=line_bounds._fill_strip))
+    assert sorted(line_links.line_links(tiles, SLACK)) == [(n + 1, n) for n in range(0, 600, 2)]
+    assert not strips.called
+
+
+def test_lines_of_the_same_passages_in_other_orders_are_linked_as_by_all_pairs():
+    random = Random(18)
+    passages = [normal_form(sentence(random, 12)) for _ in range(4)]
+    lines = [" ".join(random.sample(passages, 4)) for _ in range(60)]
+    lines = [mistyped(random, line, random.choice([1, 2, 30])) for line in lines]
+    labels = components(len(lines), lambda one, other: is_similar(lines[one], lines[other]))
+    links = [(node, label) for node, label in enumerate(labels) if node != label]
+    assert sorted(line_links.line_links([tile_of(lines)], SLACK)) == links and 20 < len(links) < 50
+
+
+def test_a_limited_edit_distance_is_exact_up_to_its_limit_and_stops_soon_after():
+    random = Random(19)
+    for _ in range(100):
+        one = "".join(random.choices("abc ", k=random.randint(1, 150)))
+        other = mistyped(random, one, random.randrange(len(one)))[random.randrange(20) :]
+        distance = levenshtein(one, other)
+        for pair in ((one, other), (other, one)):
+            assert edit_distance(*pair, distance) == distance
+            assert all(x < edit_distance(*pair, x) <= distance for x in range(0, distance, 7))
+    assert 10 < edit_distance("a" * 5000, "b" * 5000, 10) < 100
